@@ -1,0 +1,22 @@
+"""Distinct rows of a stream in which one row may come millions of times."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changetide.schema import POSITION
+
+DEFAULT_SPREAD = 64
+
+
+def distinct_events(events: DataFrame, columns: Sequence[str], spread: int = DEFAULT_SPREAD) -> DataFrame:
+    """Each combination of ``columns`` once. One of them carries the watermark that bounds the state.
+
+    Streaming deduplication has no step before its shuffle, so copies are first dealt out to
+    ``spread`` groups by their position in the topic. At most that many then meet in one task.
+    """
+    dealt = events.select(*columns, F.pmod(F.xxhash64(*POSITION), F.lit(spread)).alias("_group"))
+    return dealt.dropDuplicates().drop("_group").dropDuplicates()
