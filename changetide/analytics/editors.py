@@ -31,7 +31,7 @@ def fast_unflagged_editors(events: DataFrame, min_rate: int = 10, span: int = MI
         .agg(F.countDistinct("meta.id").alias("edits"))
     )
     return (
-        with_trailing(per_second, ["user"], "timestamp", (span - 1, 0), {"rate": F.sum("edits")})
+        with_trailing(per_second, ["user"], "timestamp", span, {"rate": F.sum("edits")})
         .groupBy("user")
         .agg(
             F.sum("edits").alias("edits"),

@@ -25,19 +25,21 @@ def editor_segments(events: DataFrame, segments: int = 5, attempts: int = 3) ->
         "minor_share": F.sum("minor") / F.sum("rows"),
     }
     users = materialize(per_server.groupBy("user").agg(*as_numbers(features)), "editor-features")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(1))
 
     # Most users look exactly like many others, so k-means runs on the distinct points, weighted.
     vectors = assembler(features)
-    model = _best_of(vectors.transform(users.groupBy(*features).count()), segments, attempts)
+    points = materialize(users.groupBy(*features).count(), "editor-points")
+    segments = min(segments, points.count())
+    if segments < 2:
+        return users.withColumn("segment", F.lit(1))
+    model = _best_of(vectors.transform(points), segments, attempts)
     centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return model.transform(vectors.transform(users)).select(*users.columns, numbers[F.col("prediction")].alias("segment"))
+    segment = F.lit([sorted(centres).index(centre) + 1 for centre in centres])[F.col("prediction")]
+    return model.transform(vectors.transform(users)).select(*users.columns, segment.alias("segment"))
 
 
 def _best_of(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
     """K-means ends in a local optimum, so it is run to convergence from several starts."""
-    points = materialize(points, "editor-points")
-    models = (KMeans(k=segments, weightCol="count", maxIter=200, tol=1e-6, seed=seed).fit(points) for seed in range(attempts))
+    k_means = KMeans(k=segments, weightCol="count", maxIter=200, tol=1e-6)
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost)

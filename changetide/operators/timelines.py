@@ -15,18 +15,17 @@ STRETCH_IN_SPANS = 64
 
 
 def with_trailing(
-    rows: DataFrame, keys: Sequence[str], time: str, back: tuple[int, int], measures: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], time: str, span: int, measures: Mapping[str, Column]
 ) -> DataFrame:
-    """Add aggregates over the key's rows from ``back[0]`` to ``back[1]`` seconds earlier, both included.
+    """Add aggregates over the key's rows in the ``span`` seconds that end with each row's own.
 
     ``rows`` has one row per key and non-negative ``time``. A timeline is cut into stretches, each
     of which also gets a copy of the end of the one before, so a task sees a bounded number of
     rows per key however long the timeline is.
     """
-    farthest, nearest = back
-    stretch = farthest * STRETCH_IN_SPANS
-    own, needed_until = quotient(time, stretch), quotient(F.col(time) + farthest, stretch)
-    window = Window.partitionBy(*keys, "_stretch").orderBy(time).rangeBetween(-farthest, -nearest)
+    stretch = span * STRETCH_IN_SPANS
+    own, needed_until = quotient(time, stretch), quotient(F.col(time) + span - 1, stretch)
+    window = Window.partitionBy(*keys, "_stretch").orderBy(time).rangeBetween(1 - span, 0)
     return (
         rows.withColumn("_stretch", F.explode(F.sequence(own, needed_until)))
         .withColumns({name: measure.over(window) for name, measure in measures.items()})

@@ -9,7 +9,7 @@ from changetide.plans import sql
 from changetide.sources.tables import Tables
 from changetide.storage.scratch import materialize
 
-_REVISIONS_SQL = f"""(
+REVISIONS_SQL = f"""(
     SELECT *, row_number() OVER page AS revision_no, lag(revision) OVER page AS earlier,
            lead(revision) OVER page AS later
     FROM (
@@ -22,8 +22,8 @@ _REVISIONS_SQL = f"""(
     WINDOW page AS (PARTITION BY server_name, title ORDER BY made, id, author, old_size NULLS FIRST, new_size)
 )"""
 
-_REVERTS_SQL = f"""(
-    SELECT * FROM {_REVISIONS_SQL}
+REVERTS_SQL = f"""(
+    SELECT * FROM {REVISIONS_SQL}
     WHERE author <> earlier.author AND earlier.old_size <> earlier.new_size
       AND old_size = earlier.new_size AND new_size = earlier.old_size
 )"""
@@ -120,7 +120,7 @@ PAGE_SIZE_HISTORY_SQL = f"""
     SELECT server_name, title, revision_no, id, author AS "user", new_size AS size,
            {sql.instant("made")} AS valid_from, {sql.instant("later.made")} AS valid_to,
            coalesce(old_size <> earlier.new_size, false) AS chain_break
-    FROM {_REVISIONS_SQL}
+    FROM {REVISIONS_SQL}
 """
 
 
@@ -132,7 +132,7 @@ def size_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 SIZE_REVERTS_SQL = f"""
     SELECT server_name, title, revision_no, author AS reverter, earlier.author AS reverted_user,
            made - earlier.made AS seconds_to_revert, old_size::BIGINT - new_size AS bytes_undone
-    FROM {_REVERTS_SQL}
+    FROM {REVERTS_SQL}
 """
 
 
@@ -145,7 +145,7 @@ EDIT_WARS_SQL = f"""
     WITH blows AS (
         SELECT server_name, title, least(author, earlier.author) AS user_a,
                greatest(author, earlier.author) AS user_b, author, made
-        FROM {_REVERTS_SQL}
+        FROM {REVERTS_SQL}
     ), paused AS (
         SELECT *, made - lag(made) OVER (PARTITION BY server_name, title, user_a, user_b ORDER BY made) AS pause
         FROM blows

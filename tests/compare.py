@@ -43,11 +43,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
-def assert_matches_sql(result, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows."""
+def assert_matches_sql(result, sql: str, data_dir: str) -> int:
+    """Same column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert _layout(actual.schema) == _layout(expected.schema)
     assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def _layout(fields) -> list[tuple]:
