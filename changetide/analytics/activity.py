@@ -11,6 +11,9 @@ from changetide.functions.events import hashtags, is_human
 from changetide.operators.events import having, humans, timed
 from changetide.operators.ranking import top_per_key
 
+# One task merges the frequent-item summaries of all others, so their number is bounded.
+MAX_SUMMARIES = 4096
+
 
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Bot and human totals by hour, server and type (``level`` 3), with subtotals up to everything (0)."""
@@ -112,7 +115,7 @@ def heavy_users(events: DataFrame, share: float = 0.005) -> DataFrame:
     A second pass counts only those, so the figures are exact.
     """
     users = having(events, "user").select("user")
-    candidates = users.freqItems(["user"], share / 2).first()[0]
+    candidates = users.coalesce(MAX_SUMMARIES).freqItems(["user"], share / 2).first()[0]
     counts = users.groupBy(F.when(F.col("user").isin(candidates), F.col("user")).alias("user")).count()
     return (
         counts.agg(F.collect_list(F.struct("user", "count")).alias("users"), F.sum("count").alias("total_events"))

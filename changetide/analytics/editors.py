@@ -9,7 +9,7 @@ from changetide.functions.clock import HOUR, MINUTE, floor_to
 from changetide.functions.columns import quotient, wide
 from changetide.operators.events import having, humans, saves, timed
 from changetide.operators.percentiles import cumulative_histogram, percentile
-from changetide.operators.sequences import along, balanced_slices, previous, uncut
+from changetide.operators.sequences import along, balanced_slices, previous
 from changetide.operators.timelines import with_trailing
 
 
@@ -147,9 +147,8 @@ def _paces(events: DataFrame, max_pause: int) -> DataFrame:
     slices = balanced_slices(seconds, ["user"], ["timestamp"])
     steps = along(seconds.distinct(), ["user"], ["timestamp"], {"before": previous("timestamp")}, slices)
     # A user's pauses add up to less than 130 years, so fewer than 100,000 of them can differ.
-    pauses = cumulative_histogram(
-        steps.where(F.col("before").isNotNull()), ["user"], F.col("timestamp") - F.col("before.timestamp"), uncut()
-    )
+    pause = F.col("timestamp") - F.col("before.timestamp")
+    pauses = cumulative_histogram(steps.where(F.col("before").isNotNull()), ["user"], pause, few_values=True)
     ends_session = F.col("value") > max_pause
     return pauses.groupBy("user").agg(
         (F.sum(F.when(ends_session, F.col("rows_at")).otherwise(0)) + 1).alias("sessions"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.clock import MINUTE
-from changetide.graphs.nodes import numbered
-from changetide.graphs.pagerank import with_pagerank
+from changetide.graphs.pagerank import pagerank
 from changetide.graphs.paths import shortest_paths
 from changetide.operators.events import having, humans, of_type, saves, timed
 from changetide.operators.joins import look_up
@@ -22,17 +21,7 @@ MEMBERSHIP_COMMENT = r"(?s)\A\[\[(.+)\]\] (?:put in|taken out)\z"
 def page_attention_rank(events: DataFrame, max_pause: int = 30 * MINUTE, iterations: int = 20) -> DataFrame:
     """PageRank over the moves that human editors make from one page to the next."""
     moves = materialize(_moves(events, max_pause), "moves")
-    nothing = F.lit(0)
-    ends = moves.select("origin", "moves", nothing).union(moves.select("goal", nothing, "moves"))
-    pages = numbered(
-        ends.toDF("page", "moves_out", "moves_in")
-        .groupBy("page")
-        .agg(F.sum("moves_out").alias("moves_out"), F.sum("moves_in").alias("moves_in"))
-    )
-    edges = look_up(moves, pages.select(F.col("page").alias("origin"), "node", "moves_out"), ["origin"])
-    edges = look_up(edges, pages.select("page", "node").toDF("goal", "target"), ["goal"])
-    edges = materialize(edges.select("node", "target", (F.col("moves") / F.col("moves_out")).alias("share")), "edges")
-    return with_pagerank(pages, edges, iterations).select("page.*", "moves_in", "score")
+    return pagerank(moves, iterations).select("name.*", F.col("weight_in").alias("moves_in"), "score")
 
 
 def category_memberships(events: DataFrame) -> DataFrame:
@@ -95,7 +84,7 @@ def _bundled(leaves: DataFrame) -> DataFrame:
 
 
 def _moves(events: DataFrame, max_pause: int) -> DataFrame:
-    """How often editors went from page ``origin`` straight to page ``goal``."""
+    """How often editors went from page ``origin`` straight to page ``goal``, as ``weight``."""
     order = ["timestamp", *PAGE]
     visits = timed(having(humans(saves(events)), "user", *PAGE)).select("user", *order)
     slices = balanced_slices(visits, ["user"], order)
@@ -104,5 +93,5 @@ def _moves(events: DataFrame, max_pause: int) -> DataFrame:
         along(visits.distinct(), ["user"], order, {"before": previous(*order)}, slices)
         .where((origin != goal) & (F.col("timestamp") - F.col("before.timestamp") <= max_pause))
         .groupBy(origin.alias("origin"), goal.alias("goal"))
-        .agg(F.count("*").alias("moves"))
+        .agg(F.count("*").alias("weight"))
     )

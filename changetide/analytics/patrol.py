@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetide.functions.clock import sent_at
 from changetide.operators.events import having, humans, saves, timed
+from changetide.operators.percentiles import cumulative_histogram, percentile
 from changetide.operators.ranking import top_per_key
 
 
@@ -27,6 +29,26 @@ def patrol_backlog(events: DataFrame) -> DataFrame:
     )
 
 
+def patrol_delay(events: DataFrame) -> DataFrame:
+    """Exact percentiles, per server, of the seconds from a change's first sending to its first as patrolled."""
+    patrolled = F.col("patrolled")
+    waits = (
+        having(saves(events), "server_name", "meta.id", "patrolled")
+        .groupBy("server_name", "meta.id")
+        .agg((F.min(F.when(patrolled, sent_at())) - F.min(F.when(~patrolled, sent_at()))).alias("wait"))
+        .where(F.col("wait") >= 0)
+    )
+    return (
+        cumulative_histogram(waits, ["server_name"], F.col("wait"))
+        .groupBy("server_name")
+        .agg(
+            F.sum("rows_at").alias("patrols"),
+            *(percentile(percent).alias(f"wait_p{percent}") for percent in (50, 90)),
+            F.max("value").alias("wait_max"),
+        )
+    )
+
+
 def review_sample(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each server's human saves, with the weights that scale it up again.
 

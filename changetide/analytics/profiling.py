@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX
+from changetide.functions.clock import is_plausible
+from changetide.functions.events import is_human
 from changetide.functions.json_text import is_object, members, value_kind, without_string_values
 from changetide.schema import EVENT_COLUMNS, JSON_NAMES, leaf_fields
 from changetide.storage.scratch import materialize
@@ -32,6 +35,18 @@ def field_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_servers(events: DataFrame, server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> DataFrame:
+    """Server names with capitals, or dots or spaces at an end, and the changes that the minute counts lose to that."""
+    name = F.col("server_name")
+    host = F.lower(F.btrim(name, F.lit(". ")))
+    uncounted = is_human() & is_plausible() & host.endswith(server_suffix) & ~name.endswith(server_suffix)
+    return (
+        events.where(name != host)
+        .groupBy(name, host.alias("host"))
+        .agg(F.count("*").alias("events"), F.count_if(uncounted).alias("uncounted_changes"))
+    )
+
+
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Every member path of the JSON objects in ``line``, two levels deep: its kind and how often it is filled.
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changetide.functions.clock import HOUR
+from changetide.functions.clock import HOUR, MINUTE
+from changetide.functions.events import is_human
 from changetide.operators.events import having, saves, timed
 from changetide.operators.sequences import SequenceFunction, along, balanced_slices, following, position, previous
 from changetide.operators.timelines import merge_spells
@@ -82,6 +83,24 @@ def edit_wars(events: DataFrame, max_pause: int = HOUR, min_reverts: int = 3) ->
     )
 
 
+def first_save_outcomes(events: DataFrame, min_pause: int = 30 * MINUTE) -> DataFrame:
+    """Whether humans save again more than ``min_pause`` after their first save, by its server and its fate."""
+    history = revisions(events, {"after": following(*REVISION)}, [F.bool_and(is_human()).alias("by_human")])
+    reverted = undoes(F.col("after"), this_revision())
+    editors = (
+        history.where("by_human")
+        .groupBy("user")
+        .agg(
+            F.min(F.struct("timestamp", *PAGE, "revision_no", reverted.alias("reverted"))).alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
+    returned = F.count_if(F.col("last") - F.col("first.timestamp") > min_pause)
+    return editors.groupBy("first.server_name", "first.reverted").agg(
+        F.count("*").alias("editors"), returned.alias("returned"), (returned / F.count("*")).alias("return_rate")
+    )
+
+
 def _reverts(events: DataFrame) -> DataFrame:
     before = F.col("before")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX, Report, fields_read_by, standing_reports
 from changetide.operators.codec import decode_changes
+from changetide.schema import COLUMN_NAMES, JSON_NAMES
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import LARGE_STATE, StreamJob, run_jobs
@@ -43,13 +44,19 @@ def consume(
 
     jobs = {}
     if CAPTURE_ALL in names:
-        jobs[CAPTURE_ALL] = archive_sink(decode_changes(payloads), f"{output}/{ARCHIVE_FOLDER}")
+        jobs[CAPTURE_ALL] = archive_job(decode_changes(payloads), output)
     for name, report in reports.items():
         jobs[name] = report_job(report, decode_changes(payloads, report.fields), output)
     run_jobs(jobs.values(), live, limit)
     return {name: job.result() for name, job in jobs.items()}
 
 
+def archive_job(events: DataFrame, output: str) -> StreamJob:
+    """Append every event as JSON Lines under the feed's own member names, so that the archive is a recording too."""
+    job = archive_sink(events.withColumnsRenamed(JSON_NAMES), f"{output}/{ARCHIVE_FOLDER}")
+    return job.with_result(lambda: job.result().withColumnsRenamed(COLUMN_NAMES))
+
+
 def report_job(report: Report, events: DataFrame, output: str) -> StreamJob:
     """A report over a stream: running totals as a snapshot, time windows as a changelog."""
     rows, path = report.build(events), f"{output}/{report.folder}"
@@ -64,8 +71,10 @@ def _consume_recorded(
 ) -> dict[str, DataFrame]:
     results = {}
     if capture_all:
-        events = decode_changes(payloads)
-        results[CAPTURE_ALL] = _stored(events, f"{output}/{ARCHIVE_FOLDER}") if output else events
+        results[CAPTURE_ALL] = events = decode_changes(payloads)
+        if output:
+            archive = _stored(events.withColumnsRenamed(JSON_NAMES), f"{output}/{ARCHIVE_FOLDER}")
+            results[CAPTURE_ALL] = archive.withColumnsRenamed(COLUMN_NAMES)
     if reports:
         events = decode_changes(payloads, fields_read_by(list(reports.values())))
         if len(reports) > 1:

@@ -12,6 +12,8 @@ HOUR = 3_600
 DAY = 86_400
 YEAR_2100 = 4_102_444_800
 
+ISO_UTC_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
+
 
 def is_plausible(seconds: ColumnOrName = "timestamp") -> Column:
     """Whether epoch seconds lie in 1970-2099. A clock that sends milliseconds does not."""
@@ -28,6 +30,11 @@ def event_date(seconds: ColumnOrName = "timestamp") -> Column:
     return F.when(is_plausible(seconds), F.date_from_unix_date(quotient(seconds, DAY).cast("int")))
 
 
+def sent_at() -> Column:
+    """``meta.dt``, when this copy of the event was sent, in whole epoch seconds; null unless it is a UTC time."""
+    return F.when(F.col("meta.dt").rlike(ISO_UTC_TIME), F.unix_seconds(F.col("meta.dt").try_cast("timestamp")))
+
+
 def floor_to(step: int, seconds: ColumnOrName = "timestamp") -> Column:
     """Epoch seconds at the start of their ``step``-second period."""
     seconds = as_column(seconds)

@@ -2,29 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from changetide.functions.columns import quotient
+from changetide.graphs.nodes import numbered
 from changetide.operators.joins import look_up
-from changetide.storage.scratch import Iterates
+from changetide.storage.scratch import Iterates, materialize
 
+# The edges of a hub are dealt out to lanes of at most about this weight.
+WEIGHT_PER_LANE = 10_000
 
-def with_pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Add ``score`` to stored ``nodes``, given stored edges ``(node, target, share)``.
 
-    The shares of a node's edges add up to one. Only what flows along edges is kept between
-    iterations: scores add up to one, so the rest is what is spread evenly, be it by damping or
-    by nodes without edges.
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(name, weight_in, score)`` for the nodes of stored, distinct edges ``(origin, goal, weight)``.
+
+    Weights are counts. The edges are partitioned once, and an iteration shuffles only scores.
+    Only what flows along edges is kept between iterations: scores add up to one, so the rest is
+    what is spread evenly, be it by damping or by nodes without edges.
     """
-    count = max(nodes.count(), 1)
+    nodes = _nodes(edges)
+    count = nodes.count()
+    if not count:
+        return nodes.select("name", "weight_in", F.lit(0.0).alias("score"))
 
-    def score(inflows: DataFrame) -> Column:
-        along_edges = inflows.agg(F.zeroifnull(F.sum("inflow"))).scalar()
+    def score(along_edges: float) -> Column:
         return (1 - damping * along_edges) / count + damping * F.zeroifnull("inflow")
 
+    lane = ["node", "lane"]
+    routes = materialize(_routes(edges, nodes), "routes").repartition(*lane).sortWithinPartitions(*lane).persist()
     states = Iterates("inflows")
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(iterations):
-        flows = look_up(edges, inflows, ["node"], "left").withColumn("flow", F.col("share") * score(inflows))
-        inflows = states.advance(flows.groupBy(F.col("target").alias("node")).agg(F.sum("flow").alias("inflow")))
-    return nodes.join(inflows, "node", "left").withColumn("score", score(inflows)).drop("inflow")
+    inflows, along_edges = nodes.select("node", "lanes", F.lit(0.0).alias("inflow")).limit(0), 0.0
+    try:
+        for _ in range(iterations):
+            per_lane = inflows.select("node", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "inflow")
+            total = Observation()
+            inflows = states.advance(
+                routes.join(per_lane, lane, "left")
+                .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
+                .agg(F.sum(F.col("share") * score(along_edges)).alias("inflow"))
+                .observe(total, F.sum("inflow").alias("inflow"))
+            )
+            along_edges = total.get["inflow"]
+    finally:
+        routes.unpersist()
+    return nodes.join(inflows, "node", "left").select("name", "weight_in", score(along_edges).alias("score"))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    nothing = F.lit(0)
+    ends = edges.select("origin", "weight", nothing).union(edges.select("goal", nothing, "weight"))
+    return numbered(
+        ends.toDF("name", "weight_out", "weight_in")
+        .groupBy("name")
+        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
+        .withColumn("lanes", quotient("weight_out", WEIGHT_PER_LANE) + 1)
+    )
+
+
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to a ``target``, and in which ``lane``."""
+    origins = nodes.select(F.col("name").alias("origin"), "node", "lanes", "weight_out")
+    goals = nodes.select("name", "node", "lanes").toDF("goal", "target", "target_lanes")
+    lane, share = F.pmod(F.xxhash64("target"), "lanes") + 1, F.col("weight") / F.col("weight_out")
+    ends = look_up(look_up(edges, origins, ["origin"]), goals, ["goal"])
+    return ends.select("node", lane.alias("lane"), "target", "target_lanes", share.alias("share"))

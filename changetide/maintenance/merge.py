@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changetide.operators.joins import narrowed_to
 from changetide.operators.ranking import first_per_key
 from changetide.schema import EVENT_COLUMNS, event_schema
 from changetide.storage.keyed_table import KeyedTable
@@ -32,6 +33,8 @@ class MergedArchive:
         has_id = F.col("event_id").isNotNull()
         winners = first_per_key(events.where(has_id), ["event_id"], [F.desc(field) for field in VERSION_ORDER])
         stored = self._events.read().select("event_id", _version().alias("stored"))
+        if self._events.version() >= 0:
+            stored = narrowed_to(stored, events, ["event_id"])
         action = F.when(F.col("stored").isNull(), "inserted").when(_version() > F.col("stored"), "updated")
         changes = (
             winners.join(stored, "event_id", "left")
@@ -42,6 +45,10 @@ class MergedArchive:
         if not self.without_id.has(number):
             self.without_id.publish(events.where(~has_id).drop("event_id"), number)
 
+    def next_merge(self) -> int:
+        """A number that no merge has used yet."""
+        return max(self._events.version() + 1, self.without_id.next_version())
+
     def read(self) -> DataFrame:
         """The current version of every event."""
         return self._events.read()

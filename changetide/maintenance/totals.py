@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changetide.functions.clock import HOUR, event_date, period_start
 from changetide.operators.events import having, timed
-from changetide.operators.joins import look_up
+from changetide.operators.joins import look_up, narrowed_to
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.versions import VersionedFolder
 
@@ -36,10 +36,12 @@ class HourlyTotals:
             F.col("meta.id").alias("event_id"),
             event_date().alias("event_date"),
         )
-        # There are fewer than 50,000 plausible days; broadcasting them prunes the ledger's partitions.
-        days = F.broadcast(ids.select("event_date").distinct())
-        counted = self._counted.read().join(days, "event_date", "left_semi").select(*ids.columns)
-        new_ids = look_up(ids.distinct(), counted, ids.columns, "left_anti")
+        new_ids = ids.distinct()
+        if self._counted.versions():
+            # There are fewer than 50,000 plausible days; broadcasting them prunes the ledger's partitions.
+            days = F.broadcast(ids.select("event_date").distinct())
+            counted = self._counted.read().join(days, "event_date", "left_semi").select(*ids.columns)
+            new_ids = look_up(new_ids, narrowed_to(counted, ids, ["event_id"]), ids.columns, "left_anti")
         self._counted.publish(new_ids, self._counted.next_version(), ["event_date"])
         self._catch_up()
 

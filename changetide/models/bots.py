@@ -15,11 +15,11 @@ from changetide.functions.text import comment_habits, shape, words
 from changetide.models.scoring import as_numbers, assembler, fit_scorer, with_score
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, timed
-from changetide.operators.joins import look_up
+from changetide.operators.joins import look_up, narrowed_to
 from changetide.schema import POSITION
 from changetide.storage.scratch import materialize
 from changetide.streaming.jobs import StreamJob
-from changetide.streaming.sinks import archive_sink
+from changetide.streaming.sinks import enriching_sink
 
 EVENT_FIELDS = ("type", "namespace", "minor", "comment", "length", "server_name")
 TOKEN_BUCKETS = 2**14
@@ -57,12 +57,16 @@ def train_event_scorer(archive: DataFrame, model_path: str) -> None:
 
 def event_scores_job(records: DataFrame, model_path: str, archive: DataFrame, path: str) -> StreamJob:
     """Append a score for every identified event; ``unseen`` marks those that training cannot have met."""
-    archived = having(archive, "meta.id").groupBy(F.col("meta.id").alias("event_id")).agg(F.lit(False).alias("unseen"))
+    ids = having(archive, "meta.id").select(F.col("meta.id").alias("event_id")).distinct()
+    archived = materialize(ids, "archived-ids").withColumn("unseen", F.lit(False))
     events = having(decode_records(records, ["meta.id", "bot", *EVENT_FIELDS]), "meta.id")
     tokens = events.select(*POSITION, "bot", F.col("meta.id").alias("event_id"), _event_tokens().alias("tokens"))
-    scored = with_score(tokens, PipelineModel.load(model_path))
-    marked = look_up(scored, materialize(archived, "archived-ids"), ["event_id"], "left").fillna({"unseen": True})
-    return archive_sink(marked.select(*POSITION, "bot", "unseen", "score"), path, "parquet")
+
+    def with_unseen(batch: DataFrame) -> DataFrame:
+        marked = look_up(batch, narrowed_to(archived, batch, ["event_id"]), ["event_id"], "left")
+        return marked.fillna({"unseen": True}).select(*POSITION, "bot", "unseen", "score")
+
+    return enriching_sink(with_score(tokens, PipelineModel.load(model_path)), path, with_unseen, "parquet")
 
 
 def _account_features() -> dict[str, Column]:

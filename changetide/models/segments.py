@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +42,11 @@ def editor_segments(events: DataFrame, segments: int = 5, attempts: int = 3) ->
 
 
 def _best_of(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
-    """K-means ends in a local optimum, so it is run to convergence from several starts."""
-    k_means = KMeans(k=segments, weightCol="count", maxIter=200, tol=1e-6)
-    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    """K-means ends in a local optimum, so it is run to convergence from several starts, side by side."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", maxIter=200, tol=1e-6, seed=seed).fit(points)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        fits = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in range(attempts)]
+    return min((each.result() for each in fits), key=lambda model: model.summary.trainingCost)

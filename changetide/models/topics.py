@@ -37,13 +37,16 @@ def comment_topics(
         return no_rows(events.sparkSession, TOPIC_MIX_SCHEMA)
 
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(comments)
-    documents = counter.transform(comments)
+    # Inference costs far more than a document's few bytes suggest, so every core gets a share.
+    vectors = counter.transform(comments).drop("words").repartition(events.sparkSession.sparkContext.defaultParallelism)
+    documents = materialize(vectors, "comment-vectors")
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(documents)
     descriptions = model.describeTopics(8).orderBy("topic").collect()
     top_words = F.lit([" ".join(counter.vocabulary[term] for term in topic.termIndices) for topic in descriptions])
+    shares = vector_to_array(F.col("topicDistribution"))
     return (
         model.transform(documents)
-        .select("server_name", "count", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("index", "share"))
+        .select("server_name", "count", F.posexplode(shares).alias("index", "share"))
         .groupBy("server_name", (F.col("index") + 1).alias("topic"), top_words[F.col("index")].alias("top_words"))
         .agg(F.sum("count").alias("comments"), (F.sum(F.col("share") * F.col("count")) / F.sum("count")).alias("share"))
     )

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from changetide.functions import sse
 from changetide.functions.columns import expand_once
 from changetide.functions.json_text import UNPARSED, if_complete, json_bytes, parse_object, utf8_text
-from changetide.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS, JSON_NAMES, POSITION, event_schema
-
-COLUMN_NAMES = {member: column for column, member in JSON_NAMES.items()}
+from changetide.schema import COLUMN_NAMES, ENVELOPE_SCHEMA, EVENT_COLUMNS, JSON_NAMES, POSITION, event_schema
 
 
 def sse_frames(captures: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,9 +70,9 @@ def decode_changes(payloads: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, k
     return parsed.withColumnsRenamed(COLUMN_NAMES)
 
 
-def decode_records(records: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+def decode_records(records: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """The events of topic records, beside each record's ``partition``, ``offset`` and ``record_time``."""
-    keep = [*POSITION, "record_time"]
+    keep = [*keep, *POSITION, "record_time"]
     return decode_changes(decode_envelope(records.withColumnRenamed("timestamp", "record_time"), keep), fields, keep)
 
 

@@ -1,4 +1,4 @@
-"""A many-to-one join that survives hot keys."""
+"""Many-to-one joins that survive hot keys, and that spare a large table the shuffle where they can."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from changetide.functions.columns import all_of
 
+# The most 8-byte key hashes that are ever broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` on keys of the same names, with null equal to null.
@@ -22,3 +25,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_looked_up_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` less rows that no key of ``rows`` can match, ahead of a join between the two.
+
+    A batch is usually tiny beside the history it is checked against, and the join would shuffle
+    all of that history. If ``rows`` are few, the hashes of their keys filter ``table`` while it is
+    scanned. If they are many, or a stream, ``table`` stays whole. ``rows`` are counted, so they
+    should be stored or cached.
+    """
+    if rows.isStreaming or rows.count() > MAX_BROADCAST_KEYS:
+        return table
+    wanted = rows.select(F.xxhash64(*keys).alias("_wanted"))
+    return table.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -7,24 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changetide.operators.sequences import along, running_sum, total
+from changetide.operators.sequences import along, running_sum, total, uncut
 
 
-def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: Column, slices: Column | None = None) -> DataFrame:
+def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: Column, few_values: bool = False) -> DataFrame:
     """One row per key and non-null ``value``, with the counts that place it in its group.
 
     ``rows_at`` rows have that value, ``rows_up_to`` have at most that value, and the group has
-    ``rows_in_all``. Keys may be null. Unless ``slices`` of ``value`` are given, a task accumulates
-    65,536 neighbouring values at most; sizes and seconds make at most twice as many such slices.
+    ``rows_in_all``. Keys may be null. Unless a group is known to have ``few_values``, a task
+    accumulates 65,536 neighbouring values at most; sizes and seconds make at most twice as many
+    such slices.
     """
     counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("rows_at"))
-    return along(
-        counts.withColumn("_group", F.struct(*keys)),
-        ["_group"],
-        ["value"],
-        {"rows_up_to": running_sum("rows_at"), "rows_in_all": total("rows_at")},
-        F.shiftright("value", 16) if slices is None else slices,
-    ).drop("_group")
+    # A slice that cannot be null leaves no filter to push down, so both readers of the counts share one scan.
+    slices = uncut() if few_values else F.shiftright(F.zeroifnull("value"), 16)
+    sums = {"rows_up_to": running_sum("rows_at"), "rows_in_all": total("rows_at")}
+    return along(counts.withColumn("_group", F.struct(*keys)), ["_group"], ["value"], sums, slices).drop("_group")
 
 
 def at_least_percentile(percent: int) -> Column:

@@ -19,7 +19,7 @@ from changetide.streaming.relay import republish
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to a new topic, and decode what was published: the same events."""
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    republish(Tables(spark, data_dir).archive(), topic)
+    republish(Tables(spark, data_dir).archive(spread=True), topic)
     return decode_changes(decode_envelope(topic.read()), keep=["event_type"])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changetide.plans import (
     activity,
     archive,
+    capacity,
     content,
     editors,
     history,
@@ -23,7 +24,21 @@ from changetide.plans import (
     stages,
 )
 
-MODULES = (live, recorded, history, quality, archive, activity, content, editors, monitors, networks, predictions, stages)
+MODULES = (
+    live,
+    recorded,
+    history,
+    quality,
+    capacity,
+    archive,
+    activity,
+    content,
+    editors,
+    monitors,
+    networks,
+    predictions,
+    stages,
+)
 
 
 class Query(NamedTuple):

@@ -162,6 +162,33 @@ EDIT_WARS_SQL = f"""
 """
 
 
+def first_save_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether being reverted puts people off: return rates after a first save that stood, and one that did not.
+
+    A human's first save is their earliest in the archive, and they have returned if they save
+    anywhere more than half an hour later. One row per server of that save and ``reverted``.
+    """
+    return revisions.first_save_outcomes(Tables(spark, data_dir).archive())
+
+
+FIRST_SAVE_OUTCOMES_SQL = f"""
+    WITH human AS (
+        SELECT (server_name, title, "timestamp", id, "user", length.old, length.new) AS revision
+        FROM wiki_changes WHERE {sql.SAVE} GROUP BY ALL HAVING NOT bool_or(bot)
+    ), firsts AS (
+        SELECT server_name, max(made) OVER (PARTITION BY author) - made > 1800 AS came_back,
+               (server_name, title, revision_no + 1) IN (SELECT (server_name, title, revision_no) FROM {REVERTS_SQL})
+               AS reverted
+        FROM {REVISIONS_SQL}
+        SEMI JOIN human ON revision IS NOT DISTINCT FROM (server_name, title, made, id, author, old_size, new_size)
+        QUALIFY row_number() OVER (PARTITION BY author ORDER BY made, server_name, title, revision_no) = 1
+    )
+    SELECT server_name, reverted, count(*) AS editors, count(*) FILTER (came_back) AS returned,
+           returned / editors AS return_rate
+    FROM firsts GROUP BY server_name, reverted
+"""
+
+
 def patrol_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that still await patrol on each server."""
     return patrol.patrol_backlog(Tables(spark, data_dir).archive())
@@ -179,6 +206,28 @@ PATROL_BACKLOG_SQL = f"""
 """
 
 
+def patrol_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long changes wait for their patrol on each server.
+
+    An event is sent again once it has been patrolled, and the wait lies between the two sendings.
+    One row per server: such patrols, and the median, 90th percentile and longest wait in seconds.
+    """
+    return patrol.patrol_delay(Tables(spark, data_dir).archive())
+
+
+PATROL_DELAY_SQL = f"""
+    WITH waits AS (
+        SELECT server_name, min(sent) FILTER (patrolled) - min(sent) FILTER (NOT patrolled) AS wait
+        FROM (SELECT *, epoch_us(TRY_CAST(meta.dt AS TIMESTAMP)) // 1000000 AS sent FROM wiki_changes)
+        WHERE {sql.SAVE} AND server_name IS NOT NULL AND meta.id IS NOT NULL AND meta.dt LIKE '____-__-__T__:__:__%Z'
+        GROUP BY server_name, meta.id
+    )
+    SELECT server_name, len(sorted) AS patrols, {sql.percentile("sorted", 50)} AS wait_p50,
+           {sql.percentile("sorted", 90)} AS wait_p90, sorted[-1] AS wait_max
+    FROM (SELECT server_name, list_sort(list(wait)) AS sorted FROM waits WHERE wait >= 0 GROUP BY ALL)
+"""
+
+
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Twenty human saves from every server, drawn at random but fixed by ``seed``, for checking by hand."""
     return patrol.review_sample(Tables(spark, data_dir).archive(), seed=seed)

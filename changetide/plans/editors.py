@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.analytics import editors
+from changetide.analytics import abuse, editors
 from changetide.plans import sql
 from changetide.sources.tables import Tables
 
@@ -114,3 +114,36 @@ EDITOR_CONCENTRATION_SQL = f"""
            sum(made * (n + 1 - 2 * place)) / (n * total) AS gini
     FROM ranked GROUP BY server_name, n, total
 """
+
+
+def cross_wiki_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users without the bot flag who save on four or more servers within ten minutes, as spammers do.
+
+    A new window starts every five minutes. One row per user: how many windows they qualify in, the
+    most servers in one, and the start of the first such window.
+    """
+    return abuse.cross_wiki_sprees(Tables(spark, data_dir).archive())
+
+
+CROSS_WIKI_SPREES_SQL = f"""
+    SELECT "user", count(*) AS windows, max(servers) AS peak_servers,
+           {sql.instant("first(start ORDER BY servers DESC, start)")} AS peak_start
+    FROM (
+        SELECT "user", start, count(DISTINCT server_name) AS servers
+        FROM (
+            SELECT *, {sql.window_starts(600, 300)} AS start FROM wiki_changes
+            WHERE {sql.SAVE} AND {sql.KNOWN_HUMAN} AND {sql.TIMED}
+        )
+        GROUP BY ALL HAVING servers >= 4
+    )
+    GROUP BY "user"
+"""
+
+
+def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose name reads like a busier account's: leads on impersonation.
+
+    Names read alike if they differ only in case, outer spaces, invisible characters or Unicode
+    form. One row per account that is not the busiest with its name, beside that busiest one.
+    """
+    return abuse.lookalike_accounts(Tables(spark, data_dir).archive())

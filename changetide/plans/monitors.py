@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changetide.plans import sql
 from changetide.sources.tables import Tables
 from changetide.storage.scratch import scratch_path
-from changetide.streaming import editors, pages, servers
+from changetide.streaming import editors, pages, servers, undeclared
 from changetide.streaming.jobs import StreamJob
 
 
@@ -145,6 +145,38 @@ LARGE_REMOVAL_ALERTS_STREAM_SQL = f"""
 """
 
 
+def schema_drift_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that events bring but the declared schema drops, noticed as soon as they first arrive.
+
+    One row per format version and undeclared top-level member: the records that have it, and the
+    record times of the first and the last.
+    """
+    return _watch(spark, data_dir, undeclared.schema_drift_job)
+
+
+SCHEMA_DRIFT_STREAM_SQL = f"""
+    SELECT schema_uri, member, count(*) AS records, min(record_time) AS first_seen, max(record_time) AS last_seen
+    FROM (SELECT schema_uri, record_time, unnest(list_distinct(json_keys(doc))) AS member FROM {sql.TOPIC_EVENTS})
+    WHERE member NOT IN {sql.DECLARED_MEMBERS} GROUP BY ALL
+"""
+
+
+def log_actions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks, deletions, moves, uploads and other logged actions per server and ten minutes.
+
+    The archive keeps only that an event is a log entry, so this is the one place that says of
+    what. The result is the latest revisions of the changelog, with the bots' part of each count.
+    """
+    return _watch(spark, data_dir, undeclared.log_actions_job)
+
+
+LOG_ACTIONS_STREAM_SQL = f"""
+    SELECT {sql.instant(sql.start_of(600))} AS window_start, {sql.instant(sql.start_of(600) + " + 600")} AS window_end,
+           server_name, log_type, log_action, count(*) AS actions, count(*) FILTER (bot) AS bot_actions
+    FROM {sql.TOPIC_EVENTS} WHERE type = 'log' AND {sql.TIMED} GROUP BY ALL
+"""
+
+
 def _watch(spark: SparkSession, data_dir: str, job_of: Callable[..., StreamJob], *tables: DataFrame) -> DataFrame:
     records = Tables(spark, data_dir).topic(streaming=True)
     return job_of(records, *tables, scratch_path(spark, "monitor")).catch_up()

@@ -17,7 +17,7 @@ def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the archive, then score every topic event for how automated it looks."""
     tables, path = Tables(spark, data_dir), scratch_path(spark, "bot-scores")
-    bots.train_event_scorer(tables.archive(), f"{path}/model")
+    bots.train_event_scorer(tables.archive(spread=True), f"{path}/model")
     job = bots.event_scores_job(tables.topic(streaming=True), f"{path}/model", tables.archive(), f"{path}/scores")
     return job.catch_up()
 

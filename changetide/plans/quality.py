@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changetide.analytics import profiling, transport
+from changetide.maintenance.repair import repair
 from changetide.plans import sql
-from changetide.schema import POSITION, leaf_fields
-from changetide.sources.tables import Tables
+from changetide.schema import CHANGE_EVENT, JSON_NAMES, POSITION, leaf_fields
+from changetide.sources.tables import SERVER_SUFFIX, Tables
 from changetide.storage.scratch import scratch_path
 from changetide.streaming import cleaning
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the good topic records, and list the damaged ones that were kept for repair."""
-    job = cleaning.quarantine_job(Tables(spark, data_dir).topic(streaming=True), scratch_path(spark, "quarantine"))
-    return job.catch_up().select(*POSITION, "reason", F.octet_length("value").alias("value_bytes"))
+    return _quarantined(spark, data_dir).select(*POSITION, "reason", F.octet_length("value").alias("value_bytes"))
 
 
 _MISFIT_SQL = " OR ".join(
@@ -38,6 +40,37 @@ DECODE_QUARANTINE_SQL = f"""
 """
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events of quarantined records whose damage is only one of form.
+
+    A missing envelope, member names in the wrong case and quoted numbers or flags are forgiven.
+    One row per recovered record: its position, the reason it was quarantined, and its event.
+    """
+    return repair(_quarantined(spark, data_dir))
+
+
+def _lenient_sql(doc: str, column: str, kind: str | Mapping) -> str:
+    """The member of a JSON object that fills a column, whatever its case and quoted or not."""
+    name = f"[key FOR key IN json_keys({doc}) IF lower(key) = '{JSON_NAMES.get(column, column)}'][-1]"
+    text = f"json_extract_string({doc}, '/' || {name})"
+    if isinstance(kind, Mapping):
+        inner = f"({sql.json_object(text)})"
+        fields = ", ".join(f"'{field}': {_lenient_sql(inner, field, child)}" for field, child in kind.items())
+        return f"CASE WHEN {inner} IS NOT NULL THEN {{{fields}}} END"
+    accepted = {"string": "(?s).*", "boolean": "true|false"}.get(kind, "-?[0-9]+")
+    return f"CASE WHEN regexp_full_match({text}, '{accepted}') THEN TRY_CAST({text} AS {kind}) END"
+
+
+_LENIENT_EVENT_SQL = ", ".join(f'{_lenient_sql("doc", name, kind)} AS "{name}"' for name, kind in CHANGE_EVENT.items())
+QUARANTINE_REPAIR_SQL = f"""
+    WITH damaged AS MATERIALIZED (
+        SELECT "partition", "offset", reason, {sql.json_object("coalesce(data, envelope)")} AS doc
+        FROM ({DECODE_QUARANTINE_SQL}) JOIN {sql.TOPIC_PAYLOADS} USING ("partition", "offset")
+    ), recovered AS MATERIALIZED (SELECT "partition", "offset", reason, {_LENIENT_EVENT_SQL} FROM damaged)
+    SELECT * FROM recovered WHERE NOT ({sql.ALL_NULL})
+"""
+
+
 def event_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record's event time, and whether it can be believed."""
     records = Tables(spark, data_dir).topic(streaming=True)
@@ -163,7 +196,7 @@ LATENESS_LIMIT_TRADEOFF_SQL = f"""
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each kind of archived event fills."""
-    return profiling.field_profile(Tables(spark, data_dir).archive())
+    return profiling.field_profile(Tables(spark, data_dir).archive(spread=True))
 
 
 FIELD_PROFILE_SQL = " UNION ALL ".join(
@@ -174,3 +207,31 @@ FIELD_PROFILE_SQL = " UNION ALL ".join(
     """
     for path in leaf_fields()
 )
+
+
+def misspelt_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server names that are a host's only but for capitals, or dots or spaces at an end.
+
+    The reports compare names exactly, so such a name splits its host's count. One row per name:
+    the host it means, its events, and the human changes that the minute counts miss because of it.
+    """
+    return profiling.misspelt_servers(Tables(spark, data_dir).archive(), SERVER_SUFFIX)
+
+
+MISSPELT_SERVERS_SQL = f"""
+    SELECT spelling AS server_name, host, count(*) AS events,
+           count(*) FILTER (counts AND NOT ends_with(spelling, '{SERVER_SUFFIX}')) AS uncounted_changes
+    FROM (
+        SELECT spelling, server_name AS host, {sql.ON_ENCYCLOPEDIA} AS counts
+        FROM (
+            SELECT bot, "timestamp", server_name AS spelling, lower(trim(server_name, '. ')) AS server_name
+            FROM wiki_changes
+        )
+    )
+    WHERE spelling <> host GROUP BY spelling, host
+"""
+
+
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = Tables(spark, data_dir).topic(streaming=True)
+    return cleaning.quarantine_job(records, scratch_path(spark, "quarantine")).catch_up()

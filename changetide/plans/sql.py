@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from changetide.schema import CHANGE_EVENT, JSON_NAMES
+from changetide.schema import CHANGE_EVENT, JSON_NAMES, LOG_MEMBERS
 from changetide.sources.tables import SERVER_SUFFIX
 
 TIMED = '"timestamp" BETWEEN 0 AND 4102444799'
@@ -14,6 +14,7 @@ KNOWN_HUMAN = 'NOT bot AND "user" IS NOT NULL'
 DELTA = "(length.new::BIGINT - length.old)"
 EVENT_DATE = f"""CASE WHEN {TIMED} THEN DATE '1970-01-01' + ("timestamp" // 86400)::INTEGER END"""
 EVENT = ", ".join(f'"{name}"' for name in CHANGE_EVENT)
+DECLARED_MEMBERS = tuple(JSON_NAMES.get(name, name) for name in CHANGE_EVENT)
 ALL_NULL = " AND ".join(f'"{name}" IS NULL' for name in CHANGE_EVENT)
 
 
@@ -62,13 +63,14 @@ def typed_member(path: str, kind: str | Mapping) -> str:
 def decoded(payloads: str) -> str:
     """A subquery that adds the event columns to rows with ``data``."""
     columns = ", ".join(
-        typed_member(f'$."{JSON_NAMES.get(name, name)}"', kind) + f' AS "{name}"' for name, kind in CHANGE_EVENT.items()
+        typed_member(f'$."{JSON_NAMES.get(name, name)}"', kind) + f' AS "{name}"'
+        for name, kind in (CHANGE_EVENT | LOG_MEMBERS).items()
     )
     return f"(SELECT *, {columns} FROM (SELECT *, {json_object('data')} AS doc FROM {payloads}))"
 
 
 TOPIC_PAYLOADS = f"""(
-    SELECT "partition", "offset", value, envelope, "timestamp" AS record_time,
+    SELECT topic, "partition", "offset", value, envelope, "timestamp" AS record_time,
            epoch_us("timestamp") // 1000000 AS arrived,
            json_extract_string(envelope, '$.data') AS data,
            json_extract_string(envelope, '$.event_type') AS event_type

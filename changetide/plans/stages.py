@@ -118,23 +118,28 @@ def with_length_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 WITH_LENGTH_DELTA_SQL = f"SELECT *, {sql.DELTA} AS delta_length FROM wiki_changes"
 
 
+def _in_windows_sql(size: int, slide: int) -> str:
+    return f"""
+        SELECT {sql.instant("start")} AS window_start, {sql.instant(f"start + {size}")} AS window_end,
+               meta.id AS event_id, "timestamp"
+        FROM (SELECT *, {sql.window_starts(size, slide)} AS start FROM wiki_changes WHERE {sql.TIMED})
+    """
+
+
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed event with the bounds of its minute."""
     return _in_windows(spark, data_dir, MINUTE, MINUTE)
 
 
+TUMBLING_WINDOW_SQL = _in_windows_sql(60, 60)
+
+
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed event four times, with the bounds of its sliding windows."""
     return _in_windows(spark, data_dir, SIZE_WINDOW, SIZE_SLIDE)
 
 
-TUMBLING_WINDOW_SQL, SLIDING_WINDOW_SQL = (
-    f"""
-    SELECT {sql.instant("start")} AS window_start, {sql.instant(f"start + {size}")} AS window_end, event_id, "timestamp"
-    FROM (SELECT *, meta.id AS event_id, {sql.window_starts(size, slide)} AS start FROM wiki_changes WHERE {sql.TIMED})
-    """
-    for size, slide in ((60, 60), (120, 30))
-)
+SLIDING_WINDOW_SQL = _in_windows_sql(120, 30)
 
 
 def count_by_server(spark: SparkSession, data_dir: str) -> DataFrame:

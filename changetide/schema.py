@@ -39,6 +39,10 @@ EVENT_COLUMNS = tuple(CHANGE_EVENT)
 
 # Columns whose member in the event's JSON goes by another name.
 JSON_NAMES = {"schema_uri": "$schema"}
+COLUMN_NAMES = {member: column for column, member in JSON_NAMES.items()}
+
+# Members that log events carry on the feed and the topic. The archive does not keep them.
+LOG_MEMBERS = {"log_type": "string", "log_action": "string"}
 
 # Titles recur across servers, so it takes both to name a page.
 PAGE = ("server_name", "title")
@@ -68,7 +72,7 @@ def event_schema(fields: Iterable[str] = EVENT_COLUMNS, json_names: bool = False
     chosen: dict = {}
     for path in fields:
         name, _, child = path.partition(".")
-        kind = CHANGE_EVENT[name]
+        kind = LOG_MEMBERS.get(name) or CHANGE_EVENT[name]
         label = JSON_NAMES.get(name, name) if json_names else name
         chosen[label] = {**chosen.get(label, {}), child: kind[child]} if child else kind
     return _ddl(chosen)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changetide.sources.files import FILES_OF_ANY_AGE
+
 
 def stream_captures(spark: SparkSession, path: str) -> DataFrame:
     """The ``body`` of each file that appears in a folder.
@@ -11,4 +13,4 @@ def stream_captures(spark: SparkSession, path: str) -> DataFrame:
     Whatever listens to the feed should move finished files in, and roll over to a new one every
     few megabytes: a file is the unit of parallelism.
     """
-    return spark.readStream.text(path, wholetext=True).withColumnRenamed("value", "body")
+    return spark.readStream.options(**FILES_OF_ANY_AGE).text(path, wholetext=True).withColumnRenamed("value", "body")

@@ -7,10 +7,13 @@ from pyspark.sql.types import StructType
 
 from changetide.storage.folders import Folder
 
+# By default a file source silently skips a file that is a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """Follow a folder and its sub-folders, or read a single file, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if Folder(spark, path).is_file():

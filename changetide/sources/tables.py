@@ -13,8 +13,8 @@ from changetide.storage.folders import Folder
 # How the names of the encyclopedia servers end in the stored tables.
 SERVER_SUFFIX = "quorpedia.example"
 
-# Spark reads up to 4 MiB of Parquet in one task, which can hold twelve times as much JSON.
-SINGLE_TASK_BYTES = 4 * 2**20
+# Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text.
+TASK_BYTES = 4 * 2**20
 WORTH_SPREADING_BYTES = 2**19
 
 
@@ -25,27 +25,33 @@ class Tables:
     spark: SparkSession
     path: str
 
-    def archive(self) -> DataFrame:
-        """Decoded events."""
-        return self.spark.read.schema(event_schema()).parquet(f"{self.path}/wiki_changes.parquet")
+    def archive(self, spread: bool = False) -> DataFrame:
+        """Decoded events. Ask to ``spread`` them for work that costs far more per row than reading it."""
+        events = self._read("wiki_changes", event_schema())
+        return self._spread(events, "wiki_changes") if spread else events
 
     def topic(self, streaming: bool = False) -> DataFrame:
         """Records of the message topic."""
-        return self._unparsed("topic_records", TOPIC_RECORD_SCHEMA, "offset", streaming)
+        return self._spread(self._read("topic_records", TOPIC_RECORD_SCHEMA, streaming), "topic_records", "offset")
 
     def recordings(self) -> DataFrame:
         """Lines of JSON Lines recordings."""
-        return self._unparsed("recorded_lines", RECORDED_LINE_SCHEMA, "line_no", streaming=False)
+        return self._spread(self._read("recorded_lines", RECORDED_LINE_SCHEMA), "recorded_lines", "line_no")
 
     def feed(self, streaming: bool = False) -> DataFrame:
         """Raw text of feed connections."""
-        return self._unparsed("feed_captures", FEED_CAPTURE_SCHEMA, "capture_id", streaming)
-
-    def _unparsed(self, name: str, schema: str, spread_by: str, streaming: bool) -> DataFrame:
-        """A table of text to parse, spread over the cores only if one task would get all of it."""
-        path = f"{self.path}/{name}.parquet"
-        rows = stream_parquet(self.spark, path, schema) if streaming else self.spark.read.schema(schema).parquet(path)
-        location = Folder(self.spark, path)
-        if location.is_file() and WORTH_SPREADING_BYTES <= location.size() <= SINGLE_TASK_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
+        return self._spread(self._read("feed_captures", FEED_CAPTURE_SCHEMA, streaming), "feed_captures", "capture_id")
+
+    def _location(self, name: str) -> Folder:
+        return Folder(self.spark, self.path) / f"{name}.parquet"
+
+    def _read(self, name: str, schema: str, streaming: bool = False) -> DataFrame:
+        path = self._location(name).path
+        return stream_parquet(self.spark, path, schema) if streaming else self.spark.read.schema(schema).parquet(path)
+
+    def _spread(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
+        """Deal rows out to all cores, but only if their table is one file that would leave most of them idle."""
+        table, cores = self._location(name), self.spark.sparkContext.defaultParallelism
+        if table.is_file() and WORTH_SPREADING_BYTES <= table.size() <= TASK_BYTES * cores // 2:
+            return rows.repartition(cores, *by)
         return rows

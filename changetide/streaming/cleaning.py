@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from changetide.functions.clock import DAY, MINUTE, event_time, is_plausible
 from changetide.functions.columns import all_of, expand_once
 from changetide.functions.json_text import UNPARSED, if_complete, is_object, parse_object, utf8_text
-from changetide.operators.codec import COLUMN_NAMES, decode_records
-from changetide.schema import ENVELOPE_SCHEMA, EVENT_COLUMNS, POSITION, event_schema
+from changetide.operators.codec import decode_records
+from changetide.schema import COLUMN_NAMES, ENVELOPE_SCHEMA, EVENT_COLUMNS, POSITION, event_schema
 from changetide.storage.versions import ROUTE, VersionedFolder
 from changetide.streaming.jobs import LARGE_STATE, StreamJob
 from changetide.streaming.sinks import routed_sink

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.analytics import reports
 from changetide.functions.clock import MINUTE, period_start
 from changetide.operators.codec import decode_records
+from changetide.operators.joins import look_up
+from changetide.operators.percentiles import cumulative_histogram
 from changetide.schema import POSITION
 from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import LARGE_STATE, StreamJob
@@ -62,23 +64,20 @@ def current_means_job(events: DataFrame, path: str) -> StreamJob:
 
 
 def snapshot_history_job(events: DataFrame, path: str) -> StreamJob:
-    """A ranked snapshot of the running server counts after every delivery, all of them kept."""
+    """A snapshot of the running server counts after every delivery, all of them kept and read back ranked."""
     counts = events.groupBy("server_name").agg(F.count("*").alias("count"), F.max("delivery_start").alias("last_seen"))
-    history = VersionedFolder(events.sparkSession, path, _ranked(counts).schema, "json")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        history.publish(_ranked(batch), batch_id)
-
-    return batch_sink(counts, path, "complete", write, history.has, lambda: history.read().drop(history.label))
-
-
-def _ranked(counts: DataFrame) -> DataFrame:
-    """One snapshot, which has a row per server and makes one sorted file."""
-    busiest_first = Window.orderBy(F.desc("count"))
-    whole = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.select(
-        F.max("last_seen").over(whole).alias("delivery_start"),
-        "server_name",
-        "count",
-        F.rank().over(busiest_first).alias("place"),
+    history = VersionedFolder(events.sparkSession, path, counts.schema, "json")
+    return batch_sink(counts, path, "complete", history.publish, history.has, lambda: _ranked(history))
+
+
+def _ranked(history: VersionedFolder) -> DataFrame:
+    """Every snapshot with its delivery and places. Only distinct counts are sorted: sqrt(2T) at most for T events."""
+    snapshots, version = history.read(), history.label
+    deliveries = snapshots.groupBy(version).agg(F.max("last_seen").alias("delivery_start"))
+    place = (F.col("rows_in_all") - F.col("rows_up_to") + 1).cast("int")
+    places = (
+        cumulative_histogram(snapshots, [version], F.col("count"), few_values=True)
+        .join(deliveries, version)
+        .select(version, F.col("value").alias("count"), "delivery_start", place.alias("place"))
     )
+    return look_up(snapshots, places, [version, "count"]).select("delivery_start", "server_name", "count", "place")

@@ -11,11 +11,11 @@ from changetide.functions.sketches import distinct_estimate, distinct_sketch
 from changetide.operators.aggregates import aggregate_by_window, time_window, watermarked
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, humans, of_type, timed
-from changetide.operators.joins import look_up
+from changetide.operators.joins import look_up, narrowed_to
 from changetide.schema import PAGE, POSITION
 from changetide.storage.scratch import materialize
 from changetide.streaming.jobs import LARGE_STATE, StreamJob
-from changetide.streaming.sinks import archive_sink, changelog_sink, upsert_sink
+from changetide.streaming.sinks import archive_sink, changelog_sink, enriching_sink, upsert_sink
 
 # Without this, all events of the busiest user are shuffled to one task to be merged there.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -56,7 +56,6 @@ def newcomers_job(records: DataFrame, archive: DataFrame, path: str) -> StreamJo
     """
     pair = ["server_name", "user"]
     known = materialize(having(archive, "user").select(*pair).distinct(), "known-editors")
-    known_users = known.groupBy("user").agg(F.lit(True).alias("known_elsewhere"))
     seen = (
         timed(having(humans(decode_records(records, [*pair, "bot", "timestamp"])), *pair))
         .groupBy(*pair)
@@ -64,7 +63,9 @@ def newcomers_job(records: DataFrame, archive: DataFrame, path: str) -> StreamJo
     )
 
     def unknown(batch: DataFrame) -> DataFrame:
-        newcomers = batch.join(known, pair, "left_anti").join(known_users, "user", "left")
+        known_pairs = narrowed_to(known, batch, ["user"])
+        known_users = known_pairs.groupBy("user").agg(F.lit(True).alias("known_elsewhere"))
+        newcomers = look_up(batch.join(known_pairs, pair, "left_anti"), known_users, ["user"], "left")
         return newcomers.select(*seen.columns, F.col("known_elsewhere").isNotNull().alias("known_elsewhere"))
 
     return upsert_sink(seen, path, pair, unknown).with_settings(LARGE_STATE)
@@ -85,4 +86,8 @@ def removal_alerts_job(
     removals = edits.where((old >= min_size) & (new * shrink_factor <= old)).select(
         *POSITION, *PAGE, "user", (-length_delta()).alias("bytes_removed")
     )
-    return archive_sink(look_up(removals, past, ["user"], "left").fillna({"archived_events": 0}), path)
+
+    def with_past(batch: DataFrame) -> DataFrame:
+        return look_up(batch, narrowed_to(past, batch, ["user"]), ["user"], "left").fillna({"archived_events": 0})
+
+    return enriching_sink(removals, path, with_past)

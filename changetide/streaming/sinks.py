@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +58,28 @@ def changelog_sink(
     return job.with_settings(ONLY_ON_INPUT)
 
 
-def upsert_sink(rows: DataFrame, path: str, keys: Sequence[str], finish: Transform = lambda batch: batch) -> StreamJob:
+def upsert_sink(rows: DataFrame, path: str, keys: Sequence[str], finish: Transform | None = None) -> StreamJob:
     """Keep a table with the current row of each key, passing changed rows through ``finish`` first."""
-    table = KeyedTable(rows.sparkSession, path, finish(rows).schema, keys)
+    table = KeyedTable(rows.sparkSession, path, (finish(rows) if finish else rows).schema, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(finish(batch), batch_id)
+        with _finished(batch, finish) as changes:
+            table.upsert(changes, batch_id)
 
     return batch_sink(rows, path, "update", write, table.has, table.read).with_settings(ONLY_ON_INPUT)
 
 
+def enriching_sink(rows: DataFrame, path: str, finish: Transform, file_format: str = "json") -> StreamJob:
+    """Append ``finish(batch)`` under ``batch_id=<n>``. Unlike a join on the stream, it can adapt to a batch's size."""
+    output = VersionedFolder(rows.sparkSession, path, finish(rows).schema, file_format)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with _finished(batch, finish) as enriched:
+            output.publish(enriched, batch_id)
+
+    return batch_sink(rows, path, "append", write, output.has, lambda: output.read().drop(output.label))
+
+
 def routed_sink(
     rows: DataFrame,
     path: str,
@@ -91,7 +104,7 @@ def batch_sink(
     rows: DataFrame,
     path: str,
     mode: str,
-    write: Callable[[DataFrame, int], None],
+    write: Callable[[DataFrame, int], object],
     is_written: Callable[[int], bool],
     result: Callable[[], DataFrame],
 ) -> StreamJob:
@@ -134,9 +147,18 @@ def publish_ordered(
         return output.publish(rows.sortWithinPartitions(*order) if order else rows, version)
     if not order:
         return output.publish(rows, version)
-    # A distributed sort reads its input twice, and the second time must not touch the state again.
-    rows.persist()
+    with _finished(rows, lambda batch: batch.orderBy(*order)) as ordered:
+        return output.publish(ordered, version)
+
+
+@contextmanager
+def _finished(batch: DataFrame, finish: Transform | None) -> Iterator[DataFrame]:
+    """``finish(batch)`` over a cached batch: sorts and size checks read it twice, but state must be updated once."""
+    if finish is None:
+        yield batch
+        return
+    batch.persist()
     try:
-        return output.publish(rows.orderBy(*order), version)
+        yield finish(batch)
     finally:
-        rows.unpersist()
+        batch.unpersist()
