@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.columns import quotient
@@ -36,14 +36,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     try:
         for _ in range(iterations):
             per_lane = inflows.select("node", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "inflow")
-            total = Observation()
             inflows = states.advance(
                 routes.join(per_lane, lane, "left")
                 .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
                 .agg(F.sum(F.col("share") * score(along_edges)).alias("inflow"))
-                .observe(total, F.sum("inflow").alias("inflow"))
             )
-            along_edges = total.get["inflow"]
+            along_edges = inflows.agg(F.sum("inflow")).first()[0]
     finally:
         routes.unpersist()
     return nodes.join(inflows, "node", "left").select("name", "weight_in", score(along_edges).alias("score"))

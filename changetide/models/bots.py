@@ -5,14 +5,13 @@ Neither model sees the bot flag or the user's name.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.events import KNOWN_TYPES, is_save, length_delta
 from changetide.functions.text import comment_habits, shape, words
-from changetide.models.scoring import as_numbers, assembler, fit_scorer, with_score
+from changetide.models.scoring import as_numbers, learn_score, save_scorer, with_saved_score
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, timed
 from changetide.operators.joins import look_up, narrowed_to
@@ -43,8 +42,8 @@ def classify_accounts(events: DataFrame, min_events: int = 3) -> DataFrame:
         )
     )
     accounts = materialize(accounts.where(F.col("events") >= min_events), "accounts")
-    scorer = fit_scorer(accounts.where(F.col("split") == "train"), F.col("is_bot"), assembler(features))
-    return with_score(accounts, scorer).select("user", "is_bot", "split", "score")
+    score = learn_score(accounts.where(F.col("split") == "train"), F.col("is_bot"), features)
+    return accounts.select("user", "is_bot", "split", score.alias("score"))
 
 
 def train_event_scorer(archive: DataFrame, model_path: str) -> None:
@@ -52,7 +51,7 @@ def train_event_scorer(archive: DataFrame, model_path: str) -> None:
     examples = having(archive, "bot").withColumn("tokens", _event_tokens())
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS, binary=True)
     # Unscaled, a rare word needs real evidence to earn a weight.
-    fit_scorer(examples, F.col("bot"), hashing, standardization=False, regParam=0.001).save(model_path)
+    save_scorer(examples, F.col("bot"), hashing, model_path, standardization=False, regParam=0.001)
 
 
 def event_scores_job(records: DataFrame, model_path: str, archive: DataFrame, path: str) -> StreamJob:
@@ -66,7 +65,7 @@ def event_scores_job(records: DataFrame, model_path: str, archive: DataFrame, pa
         marked = look_up(batch, narrowed_to(archived, batch, ["event_id"]), ["event_id"], "left")
         return marked.fillna({"unseen": True}).select(*POSITION, "bot", "unseen", "score")
 
-    return enriching_sink(with_score(tokens, PipelineModel.load(model_path)), path, with_unseen, "parquet")
+    return enriching_sink(with_saved_score(tokens, model_path), path, with_unseen, "parquet")
 
 
 def _account_features() -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changetide.analytics.revisions import REVISION, revisions, this_revision, undoes
 from changetide.functions.text import comment_habits, is_guest
-from changetide.models.scoring import as_numbers, assembler, fit_scorer, with_score
+from changetide.models.scoring import as_numbers, learn_score
 from changetide.operators.percentiles import overall_percentile
 from changetide.operators.sequences import following, previous
 from changetide.schema import PAGE
@@ -38,9 +38,8 @@ def revert_risk(events: DataFrame, training_percent: int = 75) -> DataFrame:
     edits = materialize(edits, "labelled-edits")
     cutoff = F.lit(overall_percentile(edits, "timestamp", training_percent))
     known_reverted = F.col("reverted") & (F.col("replaced") <= cutoff)
-    scorer = fit_scorer(edits.where(F.col("timestamp") <= cutoff), known_reverted, assembler(features))
-    scored = with_score(edits.where(F.col("timestamp") > cutoff), scorer)
-    return scored.select(*PAGE, "revision_no", "reverted", "score")
+    score = learn_score(edits.where(F.col("timestamp") <= cutoff), known_reverted, features)
+    return edits.where(F.col("timestamp") > cutoff).select(*PAGE, "revision_no", "reverted", score.alias("score"))
 
 
 def _history_features() -> dict[str, Column]:

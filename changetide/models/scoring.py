@@ -1,11 +1,16 @@
-"""Logistic regression as a score from 0 to 1."""
+"""Logistic regression as a score from 0 to 1.
+
+Without both classes there is nothing to learn, and every row gets the same score. A freshly
+fitted model is never applied itself: its training summary holds the session, which cannot be sent
+to tasks once any query in it has used an ``Observation``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -14,24 +19,24 @@ from pyspark.sql import functions as F
 UNDECIDED = 0.5
 
 
-def fit_scorer(training: DataFrame, label: Column, featurizer: Transformer, **options) -> PipelineModel:
-    """Learn a boolean ``label`` from the ``features`` that ``featurizer`` adds.
+def learn_score(training: DataFrame, label: Column, features: Collection[str]) -> Column:
+    """Learn a boolean ``label`` from numeric columns, and give the score as an expression over them."""
+    model = _fit(assembler(features).transform(training), label)
+    if model is None:
+        return F.lit(UNDECIDED)
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
-    Without both classes there is nothing to learn, and the model gives every row the same score.
-    """
-    examples = featurizer.transform(training).select("features", label.cast("double").alias("label")).persist()
-    try:
-        if examples.select("label").distinct().count() < 2:
-            return PipelineModel([featurizer])
-        regression = LogisticRegression(**{"regParam": 0.01, "maxIter": 30, "tol": 1e-4, **options})
-        return PipelineModel([featurizer, regression.fit(examples)])
-    finally:
-        examples.unpersist()
+
+def save_scorer(training: DataFrame, label: Column, featurizer: Transformer, path: str, **options) -> None:
+    """Learn a boolean ``label`` from the ``features`` that ``featurizer`` adds, and save both in a new folder."""
+    model = _fit(featurizer.transform(training), label, **options)
+    PipelineModel([featurizer, model] if model else [featurizer]).save(path)
 
 
-def with_score(rows: DataFrame, scorer: PipelineModel) -> DataFrame:
-    """Add ``score`` to a table or a stream."""
-    scored = scorer.transform(rows)
+def with_saved_score(rows: DataFrame, path: str) -> DataFrame:
+    """Add the ``score`` of a saved scorer to a table or a stream."""
+    scored = PipelineModel.load(path).transform(rows)
     score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.lit(UNDECIDED)
     return scored.select(*rows.columns, score.alias("score"))
 
@@ -41,5 +46,15 @@ def as_numbers(features: Mapping[str, Column]) -> list[Column]:
     return [F.coalesce(feature.cast("double"), F.lit(0.0)).alias(name) for name, feature in features.items()]
 
 
-def assembler(features: Mapping[str, Column]) -> VectorAssembler:
+def assembler(features: Collection[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
+def _fit(training: DataFrame, label: Column, **options) -> LogisticRegressionModel | None:
+    examples = training.select("features", label.cast("double").alias("label")).persist()
+    try:
+        if examples.select("label").distinct().count() < 2:
+            return None
+        return LogisticRegression(**{"regParam": 0.01, "maxIter": 30, "tol": 1e-4, **options}).fit(examples)
+    finally:
+        examples.unpersist()

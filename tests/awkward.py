@@ -11,9 +11,9 @@ from pathlib import Path
 
 from tests.builders import T0, envelope, payload, record, write_tables
 
-USERS = [None, "", "ann", "Ann", "ann ", "éva", "éva", "￿", "\U0001f600", "~guest-1", "192.0.2.7"]
+USERS = [None, "", "ann", "Ann", "ann ", "éva", "e\u0301va", "\uffff", "\U0001f600", "~guest-1", "192.0.2.7"]
 SERVERS = [None, "", "b.quorpedia.example", "notquorpedia.example", "A.QUORPEDIA.EXAMPLE", "a.quorpedia.example."]
-TITLES = [None, "", "A", "a", "B\nb", 'C"\\', "D]] put in", "E ", "F", "G", "H"]
+TITLES = [None, "", "A", "a", "B\nb", 'C"\\', "D]] put in", "E\u2028", "F", "G", "H"]
 COMMENTS = [None, "", " ", "#Tag #tag,x #t_2\n#z", "a#no #1no #é ##no\t#Yes", "/* Lead */ some words", "run 7: x"]
 SIZES = [None, 0, 50, 50, 500, 500, 500, 501, 2**31 - 1, -(2**31)]
 STRAY_TIMES = [None, 0, 0, 59, 600, -1, 4_102_444_800, T0 * 1000, 2**63 - 1, -(2**63), T0 - 86_401]
@@ -99,7 +99,7 @@ def _records(draw: random.Random, events: list[dict]) -> list[dict]:
 def _lines(draw: random.Random, events: list[dict]) -> list[dict]:
     texts = [payload(change) for change in events]
     texts += [f"  {text[:-1]},{draw.choice(EXTRA_MEMBERS)}}}\t" for text in texts[:40]]
-    texts += [*DAMAGED_PAYLOADS, "\t ", " "]
+    texts += [*DAMAGED_PAYLOADS, "\t ", "\u00a0"]
     return [{"recording_id": draw.choice([1, 1, 2]), "line_no": at + 1, "line": text} for at, text in enumerate(texts)]
 
 

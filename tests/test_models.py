@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from changetide.models import bots, forecast, reverts, segments, topics
@@ -167,8 +168,12 @@ def test_topic_shares_add_up_on_every_server(spark, any_dir):
         predictions.revert_risk_model,
         predictions.editor_segments,
         predictions.edit_rate_forecast,
+        predictions.comment_topics,
     ],
 )
 def test_awkward_rows_all_get_a_finite_answer(spark, awkward_dir, model):
-    answers = [row[-1] for row in rows(model(spark, awkward_dir))]
+    # A session that has observed a metric can no longer be serialized, so no model may take it along to a task.
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("id")).collect()
+    answers = [row[-1] for row in rows(model(session, awkward_dir))]
     assert answers and all(math.isfinite(answer) and answer >= 0 for answer in answers)

@@ -15,15 +15,18 @@ WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 # The result does not depend on the trigger interval, so the test need not wait half a minute.
 ARGUMENTS = {"live_trigger_revisions": {"interval": 1}}
 
+# What these look for is too rare to occur in the smaller tables, where no rows would match no rows.
+RARE = {"cross_wiki_sprees"}
+
 
 def run(spark, name, folder):
     return QUERIES[name].run(spark, folder, **ARGUMENTS.get(name, {}))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_stored_tables(spark, data_dir, name):
-    result = run(spark, name, data_dir)
-    assert assert_matches_sql(result, QUERIES[name].sql, data_dir) > 0
+def test_stored_tables(spark, data_dir, larger_dir, name):
+    folder = larger_dir if name in RARE else data_dir
+    assert assert_matches_sql(run(spark, name, folder), QUERIES[name].sql, folder) > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
