@@ -8,28 +8,25 @@ from pyspark.sql import functions as F
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX
 from changetide.functions.clock import is_plausible
 from changetide.functions.events import is_human
-from changetide.functions.json_text import is_object, members, value_kind, without_string_values
+from changetide.functions.json_text import is_object, members, outline, value_kind, without_string_values
 from changetide.schema import EVENT_COLUMNS, JSON_NAMES, leaf_fields
 from changetide.storage.scratch import materialize
 
 
 def field_profile(events: DataFrame) -> DataFrame:
     """Per change type and field: how often it is null or empty, and its exact number of values."""
-    cells = F.create_map(*(part for path in leaf_fields() for part in (F.lit(path), F.col(path).cast("string"))))
+    paths = list(leaf_fields())
+    cells = F.array(*(F.col(path).cast("string") for path in paths))
     value = F.col("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
-        events.select("type", F.explode(cells).alias("field", "value"))
-        .groupBy("type", "field", "value")
+        events.select("type", F.posexplode(cells).alias("index", "value"))
+        .groupBy("type", "index", "value")
         .count()
-        .groupBy("type", "field")
+        .groupBy("type", F.lit(paths)[F.col("index")].alias("field"))
         .agg(
             F.sum("count").alias("events"),
-            rows_where(value.isNull()).alias("nulls"),
-            rows_where(value == "").alias("empties"),
+            _rows_where(value.isNull()).alias("nulls"),
+            _rows_where(value == "").alias("empties"),
             F.count(value).alias("distinct_values"),
         )
     )
@@ -69,16 +66,26 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
 
 def _member_counts(lines: DataFrame) -> DataFrame:
-    """The range of kinds and the filled count per ``parent`` and ``name``; a null name is the parent itself."""
+    """The range of kinds and the filled count per ``parent`` and ``name``; a null name is the parent itself.
+
+    Events have few different outlines, so each of those is taken apart once, not each line.
+    """
     text = F.col("text")
     itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), text.alias("value")))
     with_children = F.when(text.startswith("{"), F.concat(itself, members(text))).otherwise(itself)
     return (
         lines.where(is_object("line"))
-        .select(F.inline(members(without_string_values("line"))).alias("parent", "text"))
-        .select("parent", F.inline(with_children).alias("name", "value"))
+        .groupBy(outline("line").alias("outline"))
+        .count()
+        .select("count", F.inline(members(without_string_values("outline"))).alias("parent", "text"))
+        .select("count", "parent", F.inline(with_children).alias("name", "value"))
         .groupBy("parent", "name", value_kind("value").alias("kind"))
-        .agg(F.count("value").alias("filled"))
+        .agg(_rows_where(F.col("value").isNotNull()).alias("filled"))
         .groupBy("parent", "name")
         .agg(F.min("kind").alias("least"), F.max("kind").alias("greatest"), F.sum("filled").alias("filled"))
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    """Aggregate rows that each stand for ``count`` others."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -16,8 +16,14 @@ STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def utf8_text(binary: ColumnOrName) -> Column:
-    """Bytes as text; null unless they are valid UTF-8."""
-    return F.try_validate_utf8(as_column(binary).cast("string"))
+    """Bytes as text; null unless they are valid UTF-8.
+
+    Validating byte by byte costs as much as parsing. ``split`` uses the JVM's far quicker decoder,
+    which puts a replacement character for every flaw, so only text that has one is validated.
+    """
+    text = as_column(binary).cast("string")
+    decodes_cleanly = F.size(F.split(text, "\N{REPLACEMENT CHARACTER}", 2)) == 1
+    return F.when(decodes_cleanly | F.is_valid_utf8(text), text)
 
 
 def json_bytes(struct: Column) -> Column:
@@ -59,6 +65,13 @@ def members(text: ColumnOrName) -> Column:
     return F.transform(F.array(F.map_entries(F.from_json(text, "map<string,string>"))), last_of_each)[0]
 
 
+def outline(text: ColumnOrName) -> Column:
+    """Valid JSON with the same members of the same kinds, but with most strings ``"0"`` and most integers ``0``."""
+    # A quote between a word character and a colon can only be the end of a member name.
+    plain_value = rf'"(?<=\w"):\s*+(?:(?<quote>"){STRING_CONTENT}"|-?\d{{1,18}}+(?![\d.eE]))'
+    return F.regexp_replace(text, plain_value, '":${quote}0${quote}')
+
+
 def without_string_values(text: ColumnOrName) -> Column:
     """Valid JSON with every string emptied except member names."""
     return F.regexp_replace(text, rf'("{STRING_CONTENT}"\s*:)|("){STRING_CONTENT}(")', "$1$2$3")

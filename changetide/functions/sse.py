@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changetide.functions.columns import ColumnOrName
+from changetide.functions.columns import ColumnOrName, as_column
 
 DEFAULT_EVENT_TYPE = "message"
 FRAME_END = "\n\n"
@@ -13,7 +13,8 @@ FRAME_END = "\n\n"
 
 def split_frames(body: ColumnOrName) -> Column:
     """Cut feed text after every empty line. Line ends become LF, and each piece keeps its own."""
-    text = F.replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    body = as_column(body)
+    text = F.when(body.contains("\r"), F.regexp_replace(body, "\r\n?", "\n")).otherwise(body)
     # No CR is left, so one can mark the cuts; splitting on a single character needs no regex engine.
     return F.split(F.replace(text, F.lit(FRAME_END), F.lit(FRAME_END + "\r")), "\r")
 

@@ -78,7 +78,7 @@ def decode_records(records: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, ke
 
 def line_payloads(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The payloads of a recording: every ``line`` that holds more than spaces and tabs."""
-    return lines.where(F.col("line").rlike(r"[^ \t]")).select(*keep, F.col("line").alias("data"))
+    return lines.where(F.ltrim("line", F.lit(" \t")) != "").select(*keep, F.col("line").alias("data"))
 
 
 def _parse(rows: DataFrame, text: Column, schema: str, keep: Sequence[str]) -> DataFrame:

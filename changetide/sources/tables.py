@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changetide.schema import FEED_CAPTURE_SCHEMA, RECORDED_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, event_schema
 from changetide.sources.files import stream_parquet
@@ -13,9 +14,10 @@ from changetide.storage.folders import Folder
 # How the names of the encyclopedia servers end in the stored tables.
 SERVER_SUFFIX = "quorpedia.example"
 
-# Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text.
-TASK_BYTES = 4 * 2**20
+# Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text, and never splits a row group.
 WORTH_SPREADING_BYTES = 2**19
+TASK_BYTES = 4 * 2**20
+LARGE_ROW_GROUP_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,15 @@ class Tables:
     def _spread(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
         """Deal rows out to all cores, but only if their table is one file that would leave most of them idle."""
         table, cores = self._location(name), self.spark.sparkContext.defaultParallelism
-        if table.is_file() and WORTH_SPREADING_BYTES <= table.size() <= TASK_BYTES * cores // 2:
+        if table.is_file() and table.size() >= WORTH_SPREADING_BYTES and _is_read_by_at_most(table, cores // 2):
             return rows.repartition(cores, *by)
         return rows
+
+
+def _is_read_by_at_most(file: Folder, tasks: int) -> bool:
+    """Whether so many tasks get all rows of a Parquet file. Where its size cannot tell, its footer is read."""
+    if file.size() <= tasks * TASK_BYTES:
+        return True
+    if file.size() > tasks * LARGE_ROW_GROUP_BYTES:
+        return False
+    return file.spark.read.parquet(file.path).select(F.spark_partition_id()).distinct().count() <= tasks

@@ -11,10 +11,13 @@ from changetide.operators.aggregates import time_window, watermarked, window_bou
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, humans, of_type, saves, timed
 from changetide.schema import PAGE
-from changetide.streaming.distinct import distinct_events
 from changetide.streaming.jobs import LARGE_STATE, ONLY_ON_INPUT, StreamJob
+from changetide.streaming.shuffles import decoded_once, distinct_events
 from changetide.streaming.sinks import archive_sink, upsert_sink
 
+# The periods of the follow-up join, in multiples of its time limit. One creation in this many reaches into a second.
+PERIOD_IN_SPANS = 4
+
 
 def page_state_job(records: DataFrame, path: str) -> StreamJob:
     """Keep every page's latest change, creation time and number of changes.
@@ -58,7 +61,7 @@ def hot_pages_job(
     editor's first edit in a window adds one to a plain sum.
     """
     events = decode_records(records, [*PAGE, "type", "bot", "user", "timestamp"])
-    edits = watermarked(having(humans(saves(events)), *PAGE, "user"), lateness)
+    edits = watermarked(decoded_once(having(humans(saves(events)), *PAGE, "user")), lateness)
     edits = edits.withColumn("window", time_window(size, slide))
     keys = ["window", *PAGE]
     first_edits = distinct_events(edits, [*keys, "user"]).select(*keys, F.lit(True).alias("is_first"))
@@ -79,12 +82,14 @@ def followups_job(
     Either may arrive first; the join keeps both until the watermark rules out a partner. Its key
     includes a period of time and one of ``spread`` lanes, so that a page in a rush is shared
     among tasks: an edit goes to one of these, the far rarer creation to all it could match.
+    Saved progress holds these keys, so ``within`` and ``spread`` are fixed for an output folder.
     """
-    events = timed(having(decode_records(records, [*PAGE, "type", "user", "timestamp"]), *PAGE, "user"))
-    period = quotient("timestamp", within)
+    events = decode_records(records, [*PAGE, "type", "user", "timestamp"])
+    events = decoded_once(timed(having(saves(events), *PAGE, "user")))
+    period, last_period = (quotient(F.col("timestamp") + later, within * PERIOD_IN_SPANS) for later in (0, within))
     creations = (
         _distinct_saves(events, "new", lateness)
-        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("period", F.explode(F.sequence(period, last_period)))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
         .alias("creation")
     )
