@@ -1,29 +1,24 @@
-"""Relay a feed of wiki changes, follow it live, and analyse what has been stored."""
+"""Commands that follow the feed or the topic."""
 
 from __future__ import annotations
 
-import argparse
-import logging
-import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX
+from changetide.cli.options import add_archive_options, add_command, add_topic_options, chosen_archive, chosen_topic
 from changetide.consumer import consume
+from changetide.models.bots import event_scores_job
 from changetide.operators.codec import decode_envelope, line_payloads
-from changetide.plans.catalog import catalog
-from changetide.schema import event_schema
-from changetide.session import build_session
 from changetide.sources.feed import stream_captures
 from changetide.sources.recordings import read_recordings
-from changetide.sources.topic import DEFAULT_BROKERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from changetide.streaming import cleaning, editors, pages, servers
-from changetide.streaming.jobs import JobFailed, run_jobs
+from changetide.streaming import cleaning, editors, pages, servers, undeclared
+from changetide.streaming.jobs import StreamJob, run_jobs
+from changetide.streaming.progress import logged_progress
 from changetide.streaming.relay import relay_job
 
-log = logging.getLogger(__name__)
-
 # The consumer's jobs: their flags and what they do.
 JOB_FLAGS = {
     "capture_all": ("-a", "--capture-all", "archive every decoded event"),
@@ -38,6 +33,8 @@ MONITORS = {
     "quarantine": cleaning.quarantine_job,
     "validate-times": cleaning.time_validation_job,
     "dedup": cleaning.dedup_job,
+    "schema-drift": undeclared.schema_drift_job,
+    "log-actions": undeclared.log_actions_job,
     "closed-minutes": servers.closed_minutes_job,
     "silences": servers.silence_job,
     "page-state": pages.page_state_job,
@@ -47,112 +44,99 @@ MONITORS = {
     "active-editors": editors.active_editors_job,
 }
 MONITORS_WITH_ARCHIVE = {"newcomers": editors.newcomers_job, "removal-alerts": editors.removal_alerts_job}
+BOT_SCORES = "bot-scores"
+MONITOR_NAMES = (*MONITORS, *MONITORS_WITH_ARCHIVE, BOT_SCORES)
+
+
+def add_commands(commands) -> None:
+    relay = add_command(commands, "relay", _relay)
+    relay.add_argument("captures", help="folder into which finished capture files are moved")
+
+    consumer = add_command(commands, "consume", _consume)
+    for job, (short, long, purpose) in JOB_FLAGS.items():
+        consumer.add_argument(short, long, dest="jobs", action="append_const", const=job, help=purpose)
+    consumer.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
+    consumer.add_argument("--server-suffix", default=ENCYCLOPEDIA_SUFFIX, help="how encyclopedia servers' names end")
+
+    watch = add_command(commands, "watch", _watch)
+    watch.add_argument("monitors", nargs="+", choices=MONITOR_NAMES, metavar="monitor", help="any of: %(choices)s")
+    watch.add_argument("--model", metavar="PATH", help=f"what 'train' has saved, for {BOT_SCORES}")
+    add_archive_options(watch, required=False)
+
+    for command in (relay, consumer, watch):
+        add_topic_options(command)
+        _add_run_options(command)
+
 
+def missing_option(options: Namespace) -> str | None:
+    """What a command lacks that its parser cannot know about."""
+    if options.command == "consume" and not options.jobs:
+        return "choose at least one job"
+    for monitor in getattr(options, "monitors", ()):
+        if monitor not in MONITORS and not options.archive:
+            return f"{monitor} needs --archive"
+        if monitor == BOT_SCORES and not options.model:
+            return f"{monitor} needs --model"
+    return None
+
+
+def _add_run_options(command: ArgumentParser) -> None:
+    run = command.add_argument_group("run")
+    run.add_argument("-o", "--output", default="output", help="folder for results and progress (default: %(default)s)")
+    run.add_argument("-l", "--limit", type=float, metavar="SECONDS", help="stop after this long; 0 means no limit")
+    run.add_argument("--backlog", action="store_true", help="stop once what is there now has been processed")
+    run.add_argument("--max-per-batch", type=int, metavar="N", help="most Kafka records, or files, in one batch")
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status."""
-    options = _parse(argv)
-    if options.command == "list":
-        for name, query in catalog().items():
-            print(f"{name:32} {query.purpose}")
-        return 0
-    try:
-        options.run(spark or build_session(), options)
-    except JobFailed:
-        log.exception("a job failed, and the others were stopped")
-        return 1
-    except KeyboardInterrupt:
-        log.warning("interrupted; the next run resumes from the saved progress")
-    return 0
 
+def _relay(spark: SparkSession, options: Namespace) -> None:
+    """Publish captured feed text to the topic.
 
-def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = relay_job(stream_captures(spark, options.captures), _topic(spark, options), f"{options.output}/relay")
-    run_jobs([job], live=not options.backlog, limit=options.limit)
+    Every frame that has data becomes one keyless JSON envelope. Payloads are passed on unread.
+    """
+    captures = stream_captures(spark, options.captures, options.max_per_batch)
+    _run(spark, [relay_job(captures, chosen_topic(spark, options), f"{options.output}/relay")], options)
 
 
-def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
+def _consume(spark: SparkSession, options: Namespace) -> None:
+    """Run the archive and the standing reports.
+
+    The chosen jobs run side by side, each with its own folder and saved progress under the output.
+    """
     if options.recorded:
         payloads = line_payloads(read_recordings(spark, options.recorded))
     else:
-        payloads = decode_envelope(_topic(spark, options).stream())
-    pace = {"live": not options.backlog, "limit": options.limit}
-    consume(payloads, options.jobs, options.output, server_suffix=options.server_suffix, **pace)
-
-
-def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = _topic(spark, options).stream()
-    jobs = []
-    for name in dict.fromkeys(options.monitors):
-        path = f"{options.output}/{name}"
-        if name in MONITORS:
-            jobs.append(MONITORS[name](records, path))
-        else:
-            archive = spark.read.format(options.archive_format).schema(event_schema()).load(options.archive)
-            jobs.append(MONITORS_WITH_ARCHIVE[name](records, archive, path))
-    run_jobs(jobs, live=not options.backlog, limit=options.limit)
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = catalog()[options.name].run(spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+        payloads = decode_envelope(_records(spark, options))
+    with logged_progress(spark):
+        consume(payloads, options.jobs, options.output, server_suffix=options.server_suffix, **_pace(options))
 
 
-def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
-    if options.topic_folder:
-        return FolderTopic(spark, options.topic_folder, options.topic, options.max_per_batch)
-    return KafkaTopic(spark, options.brokers, options.topic, options.max_per_batch)
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Run cleaning jobs and monitors over the topic.
 
+    Each writes to the folder of its name under the output, and resumes from there.
+    """
+    records = _records(spark, options)
+    _run(spark, [_monitor(name, records, options) for name in dict.fromkeys(options.monitors)], options)
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="changetide", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    streaming = [_stream_options()]
 
-    relay = commands.add_parser("relay", parents=streaming, help="publish captured feed text to the topic")
-    relay.add_argument("captures", help="folder into which finished capture files are moved")
-    relay.set_defaults(run=_relay)
+def _monitor(name: str, records: DataFrame, options: Namespace) -> StreamJob:
+    path = f"{options.output}/{name}"
+    if name in MONITORS:
+        return MONITORS[name](records, path)
+    archive = chosen_archive(records.sparkSession, options)
+    if name == BOT_SCORES:
+        return event_scores_job(records, options.model, archive, path)
+    return MONITORS_WITH_ARCHIVE[name](records, archive, path)
 
-    consumer = commands.add_parser("consume", parents=streaming, help="run the archive and the standing reports")
-    for job, (short, long, purpose) in JOB_FLAGS.items():
-        consumer.add_argument(short, long, dest="jobs", action="append_const", const=job, help=purpose)
-    consumer.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
-    consumer.add_argument("--server-suffix", default=ENCYCLOPEDIA_SUFFIX, help="how encyclopedia servers' names end")
-    consumer.set_defaults(run=_consume)
 
-    watch = commands.add_parser("watch", parents=streaming, help="run cleaning jobs and monitors over the topic")
-    watch.add_argument("monitors", nargs="+", choices=[*MONITORS, *MONITORS_WITH_ARCHIVE])
-    watch.add_argument("--archive", help=f"folder of archived events, for {' and '.join(MONITORS_WITH_ARCHIVE)}")
-    watch.add_argument("--archive-format", default="parquet", choices=["parquet", "json"])
-    watch.set_defaults(run=_watch)
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return chosen_topic(spark, options, options.max_per_batch).stream()
 
-    query = commands.add_parser("query", help="run a named query over a data folder")
-    query.add_argument("name", choices=list(catalog()), metavar="name", help="one of those that 'list' shows")
-    query.add_argument("data", help="folder with the four Parquet tables")
-    query.add_argument("-o", "--output", help="new folder for the result as Parquet; without it, rows are shown")
-    query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="show the named queries")
+def _pace(options: Namespace) -> dict:
+    return {"live": not options.backlog, "limit": options.limit or None}
 
-    options = parser.parse_args(argv)
-    if options.command == "consume" and not options.jobs:
-        consumer.error("choose at least one job")
-    if options.command == "watch" and not options.archive and MONITORS_WITH_ARCHIVE.keys() & options.monitors:
-        watch.error("these monitors need --archive")
-    return options
-
-
-def _stream_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    brokers = os.environ.get("KAFKA_SERVERS", DEFAULT_BROKERS)
-    options.add_argument("--brokers", default=brokers, help=f"Kafka brokers (default: $KAFKA_SERVERS or {DEFAULT_BROKERS})")
-    options.add_argument("--topic", default=DEFAULT_TOPIC, help="topic name (default: %(default)s)")
-    options.add_argument("--topic-folder", help="folder of Parquet records to use instead of Kafka")
-    options.add_argument("--max-per-batch", type=int, help="most Kafka records, or topic files, in one batch")
-    options.add_argument("-o", "--output", default="output", help="folder for results and progress (default: output)")
-    options.add_argument("-l", "--limit", type=float, metavar="SECONDS", help="stop after this long")
-    options.add_argument("--backlog", action="store_true", help="stop once what is there now has been processed")
-    return options
+
+def _run(spark: SparkSession, jobs: Iterable[StreamJob], options: Namespace) -> None:
+    with logged_progress(spark):
+        run_jobs(jobs, **_pace(options))

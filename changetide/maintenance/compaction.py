@@ -13,6 +13,7 @@ from changetide.storage.scratch import materialize
 from changetide.storage.versions import VersionedFolder, stage
 
 GROUP = ("event_date", "server_name")
+FIGURES = ("rows_in", "empty_rows", "repeats", "rows_out")
 
 
 class RowsUnaccountedFor(RuntimeError):
@@ -50,5 +51,4 @@ def _accounts(read: DataFrame, written: DataFrame) -> DataFrame:
         written.select(*GROUP, (F.col("copies") - 1).alias("repeats"), F.lit(1).alias("rows_out")),
         allowMissingColumns=True,
     )
-    figures = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_in", "empty_rows", "repeats", "rows_out"))
-    return entries.groupBy(*GROUP).agg(*figures)
+    return entries.groupBy(*GROUP).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in FIGURES))

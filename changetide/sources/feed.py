@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.sources.files import FILES_OF_ANY_AGE
+from changetide.sources.files import file_stream
 
 
-def stream_captures(spark: SparkSession, path: str) -> DataFrame:
-    """The ``body`` of each file that appears in a folder.
+def stream_captures(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The ``body`` of each file that appears in a folder, at most ``max_files`` per batch.
 
     Whatever listens to the feed should move finished files in, and roll over to a new one every
     few megabytes: a file is the unit of parallelism.
     """
-    return spark.readStream.options(**FILES_OF_ANY_AGE).text(path, wholetext=True).withColumnRenamed("value", "body")
+    return file_stream(spark, max_files).text(path, wholetext=True).withColumnRenamed("value", "body")

@@ -1,21 +1,26 @@
-"""Parquet files as a stream."""
+"""Files as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from changetide.storage.folders import Folder
 
 # By default a file source silently skips a file that is a week older than the newest it has seen.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of every file that appears in a folder, at most ``max_files`` per batch."""
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
-    """Follow a folder and its sub-folders, or read a single file, at most ``max_files`` per batch."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    """Follow a folder of Parquet files and its sub-folders, or read a single file."""
+    reader = file_stream(spark, max_files).schema(schema).option("recursiveFileLookup", True)
     if Folder(spark, path).is_file():
         # A file source refuses the path of a file, but accepts a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from changetide.storage.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tidying: ContextVar[ExitStack | None] = ContextVar("tidying", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under the cluster's ``spark.checkpoint.dir``."""
@@ -21,7 +26,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="changetide-"))
         root = context.getCheckpointDir()
-    return OwnFolder(Folder(spark, root), purpose)
+    folder = OwnFolder(Folder(spark, root), purpose)
+    if on_leaving := _tidying.get():
+        on_leaving.callback(folder.delete)
+    return folder
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Delete, on leaving, the scratch folders made inside the block.
+
+    Results are read from those folders lazily, so store or show them before the block ends.
+    """
+    with ExitStack() as on_leaving:
+        on_leaving.callback(_tidying.reset, _tidying.set(on_leaving))
+        yield
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changetide.storage.folders import Folder, OwnFolder
 
 # Instants are written to JSON in UTC and to the microsecond, whatever the session's time zone.
-FILE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # The column that names a row's output for ``publish_routed``.
 ROUTE = "route"
@@ -77,8 +77,8 @@ class VersionedFolder:
         """The rows of the newest version."""
         return self.read(self.versions()[-1:]).drop(self.label)
 
-    def _reader(self):
-        return self.spark.read.format(self.file_format).options(**FILE_OPTIONS).schema(self.schema)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).schema(self.schema)
 
     def _is_empty(self, staged: Folder) -> bool:
         """Judged from the files, since asking the DataFrame would compute it a second time."""
@@ -90,7 +90,7 @@ class VersionedFolder:
 def stage(rows: DataFrame, root: Folder, file_format: str, partition_by: Sequence[str] = ()) -> OwnFolder:
     """Write rows to a new folder under ``root`` that readers of ``root`` ignore."""
     staged = OwnFolder(root / "_staging", "write")
-    rows.write.format(file_format).options(**FILE_OPTIONS).partitionBy(*partition_by).save(staged.path)
+    rows.write.format(file_format).options(**WRITE_OPTIONS).partitionBy(*partition_by).save(staged.path)
     return staged
 
 

@@ -28,6 +28,7 @@ LARGE_STATE = {
 
 # A batch without input only acts on the watermark. Jobs that publish nothing then can leave that to the next batch.
 ONLY_ON_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+ALSO_ON_WATERMARK = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 # Spark's default manager starts several shell commands for each checkpoint file on a local disk.
 LOCAL_DISK = {
@@ -72,7 +73,7 @@ class StreamJob:
         trigger = {"processingTime": duration(self.live_interval)} if live else {"availableNow": True}
         writer = self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / CHECKPOINT).path)
         with session_settings(self.folder.spark, {**self._local_defaults(), **self.settings}):
-            return writer.start()
+            return writer.start(queryName=self.folder.path)
 
     def catch_up(self) -> DataFrame:
         """Work off the backlog and read the output."""

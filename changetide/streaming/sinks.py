@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from changetide.operators.ranking import first_per_key
 from changetide.storage.folders import Folder
 from changetide.storage.keyed_table import KeyedTable
-from changetide.storage.versions import FILE_OPTIONS, VersionedFolder, publish_routed
-from changetide.streaming.jobs import CHECKPOINT, ONLY_ON_INPUT, StreamJob
+from changetide.storage.versions import WRITE_OPTIONS, VersionedFolder, publish_routed
+from changetide.streaming.jobs import ALSO_ON_WATERMARK, CHECKPOINT, ONLY_ON_INPUT, StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -20,13 +20,13 @@ Transform = Callable[[DataFrame], DataFrame]
 def archive_sink(rows: DataFrame, path: str, file_format: str = "json", partition_by: Sequence[str] = ()) -> StreamJob:
     """Append every row once, through Spark's own file sink."""
     spark = rows.sparkSession
-    writer = rows.writeStream.format(file_format).options(path=path, **FILE_OPTIONS).partitionBy(*partition_by)
+    writer = rows.writeStream.format(file_format).options(path=path, **WRITE_OPTIONS).partitionBy(*partition_by)
 
     def read() -> DataFrame:
-        stored = spark.read.format(file_format).options(**FILE_OPTIONS).schema(rows.schema).load(path)
+        stored = spark.read.format(file_format).schema(rows.schema).load(path)
         return stored.select(*rows.columns)
 
-    return StreamJob(Folder(spark, path), writer, read)
+    return StreamJob(Folder(spark, path), writer, read, settings=ALSO_ON_WATERMARK)
 
 
 def snapshot_sink(rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False) -> StreamJob:

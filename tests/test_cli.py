@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import logging
 from pathlib import Path
 
 import pytest
 
 from changetide.cli import main
+from changetide.cli.streams import MONITOR_NAMES
+from changetide.maintenance.merge import MergedArchive
+from changetide.maintenance.totals import HourlyTotals
 from changetide.plans.catalog import catalog
-from tests.builders import event, events_frame, payload
-from tests.compare import rows
+from changetide.sources.archive import read_archive
+from tests.builders import T0, event, events_frame, payload
+from tests.compare import assert_same_rows, rows
 
 
 def test_relay_and_consumer_stop_and_restart_independently(spark, tmp_path, out):
@@ -39,17 +44,63 @@ def test_recorded_mode_stores_every_chosen_result(spark, tmp_path, out):
 
 
 def test_monitors_run_side_by_side(spark, inbox, tmp_path, out):
-    archive = str(tmp_path / "archive")
+    archive, model = str(tmp_path / "archive"), str(tmp_path / "model")
     events_frame(spark, [event()]).write.parquet(archive)
+    assert main(["train", model, "--archive", archive], spark) == 0
     inbox.send(event(0, (900, 0), uid="a"))
-    options = ["--archive", archive, "--topic-folder", inbox.topic.path, "--output", out, "--backlog"]
-    assert main(["watch", "dedup", "removal-alerts", *options], spark) == 0
+    options = ["--archive", archive, "--model", model, "--topic-folder", inbox.topic.path, "--output", out, "--backlog"]
+    assert main(["watch", *MONITOR_NAMES, *options], spark) == 0
+    assert {commit.parents[2].name for commit in Path(out).glob("*/_checkpoint/commits/0")} == set(MONITOR_NAMES)
     assert spark.read.parquet(f"{out}/dedup/clean").count() == spark.read.json(f"{out}/removal-alerts").count() == 1
 
 
-def test_a_named_query_is_stored(spark, data_dir, out):
-    assert main(["query", "count_by_type", data_dir, "--output", out], spark) == 0
+def test_late_events_are_logged(spark, inbox, out, caplog):
+    for at in (1000, 1001, 0):
+        inbox.send(event(at))
+        assert main(["consume", "-e", "--topic-folder", inbox.topic.path, "--output", out, "--backlog"], spark) == 0
+    warnings = {entry.getMessage() for entry in caplog.records if entry.levelno == logging.WARNING}
+    assert warnings == {f"{out}/edits_per_minute: batch 2 dropped 1 updates that came too late"}
+
+
+def test_the_upkeep_commands_take_the_archive_that_the_consumer_writes(spark, inbox, out):
+    events = [event(uid="a", schema_uri="/change/1"), event(uid="a", schema_uri="/change/1"), event(uid="b"), {}]
+    inbox.send(*events)
+    assert main(["consume", "-a", "--topic-folder", inbox.topic.path, "--output", out, "--backlog"], spark) == 0
+    archive = ["--archive", f"{out}/archive", "--archive-format", "json"]
+    for command in ("compact", "merge", "merge", "refresh-totals", "refresh-totals"):
+        assert main([command, f"{out}/{command}", *archive], spark) == 0
+    assert main(["republish", "--topic-folder", f"{out}/again", *archive], spark) == 0
+    assert main(["consume", "-a", "--topic-folder", f"{out}/again", "-o", f"{out}/second", "--backlog"], spark) == 0
+
+    assert_same_rows(read_archive(spark, f"{out}/compact/compaction=0"), events_frame(spark, events[1:3]))
+    assert sorted(rows(MergedArchive(spark, f"{out}/merge").read().select("event_id"))) == [("a",), ("b",)]
+    assert rows(HourlyTotals(spark, f"{out}/refresh-totals").read().drop("server_name")) == [(T0, 2)]
+    assert_same_rows(read_archive(spark, f"{out}/second/archive", "json"), events_frame(spark, events))
+
+
+def test_quarantined_records_are_repaired(spark, inbox, out):
+    # Made-up damage: a flag in quotes, a missing envelope, and a record that was cut off.
+    inbox.send(event(id=1), event(id=2, bot="true"), payload(event(id=3)).encode(), payload(event(id=4)).encode()[:-1])
+    assert main(["watch", "quarantine", "--topic-folder", inbox.topic.path, "--output", out, "--backlog"], spark) == 0
+    assert main(["repair", f"{out}/quarantine/quarantine", f"{out}/repaired"], spark) == 0
+    assert_same_rows(read_archive(spark, f"{out}/repaired"), events_frame(spark, [event(id=2, bot=True), event(id=3)]))
+
+
+def test_a_backfilled_archive_can_be_queried(spark, tmp_path, out):
+    recording = tmp_path / "night.jsonl"
+    recording.write_text(payload(event()))
+    for _ in range(2):
+        assert main(["backfill", str(recording), f"{out}/wiki_changes.parquet"], spark) == 0
+    assert main(["query", "count_by_type", out, "--output", f"{out}/result"], spark) == 0
+    assert rows(spark.read.parquet(f"{out}/result")) == [("edit", 1)]
+
+
+def test_a_named_query_is_stored_and_leaves_no_scratch_folders(spark, data_dir, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert main(["query", "edits_by_type_stream", data_dir, "--output", out], spark) == 0
     assert spark.read.parquet(out).columns == ["type", "count"]
+    assert set(shared.iterdir()) == before
 
 
 def test_the_list_names_every_query(capsys):
@@ -57,7 +108,9 @@ def test_the_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
 
 
-@pytest.mark.parametrize("arguments", [["consume"], ["watch", "newcomers"], ["query", "no_such_query", "."]])
+@pytest.mark.parametrize(
+    "arguments", ["consume", "watch newcomers", "watch bot-scores --archive a", "compact b", "query no_such_query ."]
+)
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())
