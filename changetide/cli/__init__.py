@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("changetide").setLevel(logging.INFO)
     try:
         with tidy_scratch():
-            options.run(spark or build_session(), options)
+            options.run(spark or _own_session(), options)
     except JobFailed:
         log.exception("a job failed, and the others were stopped")
         return 1
@@ -36,6 +37,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _own_session() -> SparkSession:
+    """A session in a process that stops its jobs in good order when it is interrupted or told to end."""
+    spark = build_session()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, signal.default_int_handler)
+    return spark
+
+
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="changetide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,7 +15,7 @@ from changetide.session import is_local, session_settings
 from changetide.storage.folders import Folder
 
 CHECKPOINT = "_checkpoint"
-POLL_SECONDS = 0.2
+POLL_SECONDS = 0.02
 
 # For state that grows with the number of users, pages or events: kept on disk, saved as changes.
 LARGE_STATE = {
@@ -120,5 +119,5 @@ def run_jobs(
                     raise JobFailed(f"the job writing to {path} failed") from error
             if not busy or time.monotonic() >= deadline:
                 return
-            with suppress(StreamingQueryException):
-                busy[0].awaitTermination(POLL_SECONDS)
+            # Unlike a wait inside the JVM, a sleep can be interrupted cleanly.
+            time.sleep(POLL_SECONDS)

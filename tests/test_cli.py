@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import logging
+import signal
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -54,6 +57,17 @@ def test_monitors_run_side_by_side(spark, inbox, tmp_path, out):
     assert spark.read.parquet(f"{out}/dedup/clean").count() == spark.read.json(f"{out}/removal-alerts").count() == 1
 
 
+@pytest.mark.parametrize("request_to_end", [signal.SIGINT, signal.SIGTERM])
+def test_a_live_run_stops_its_jobs_when_told_to_end(inbox, out, request_to_end):
+    inbox.send(event())
+    command = [sys.executable, "-m", "changetide", "consume", "-s", "--topic-folder", inbox.topic.path, "-o", out, "-l60"]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], stderr=subprocess.PIPE, text=True) as run:
+        next(line for line in run.stderr if "batch 0 read 1 rows" in line)
+        run.send_signal(request_to_end)
+        assert "server_counts: stopped" in run.stderr.read()
+    assert run.returncode == 130
+
+
 def test_late_events_are_logged(spark, inbox, out, caplog):
     for at in (1000, 1001, 0):
         inbox.send(event(at))
