@@ -26,10 +26,13 @@ class EditorGraph(NamedTuple):
 
 
 def editor_graph(events: DataFrame) -> EditorGraph:
-    """The distinct pairs of editor and page, by integer ids and with the degree of each end."""
+    """The distinct pairs of editor and page, by integer ids and with the degree of each end.
+
+    Most pages have one editor. They count in that editor's degree, but link nobody and get no id.
+    """
     pairs = materialize(having(humans(saves(events)), "user", *PAGE).select("user", *PAGE).distinct(), "editor-pages")
     editors = numbered(pairs.groupBy("user").count()).toDF("user", "member_degree", "member")
-    pages = numbered(pairs.groupBy(*PAGE).count()).toDF(*PAGE, "item_degree", "item")
+    pages = numbered(pairs.groupBy(*PAGE).count().where(F.col("count") > 1)).toDF(*PAGE, "item_degree", "item")
     links = look_up(look_up(pairs, pages, PAGE), editors, ["user"]).drop("user", *PAGE)
     return EditorGraph(editors, materialize(links, "links"))
 
@@ -42,12 +45,16 @@ def coediting_components(events: DataFrame) -> DataFrame:
     """
     editors, links = editor_graph(events)
     anchors = links.groupBy("item").agg(F.min("member").alias("anchor"))
-    ties = look_up(links.where(F.col("item_degree") > 1), anchors, ["item"]).where(F.col("member") != F.col("anchor"))
-    components = connected_components(ties.select(F.col("member").alias("a"), F.col("anchor").alias("b")).distinct())
-    pages_anchored = anchors.groupBy(F.col("anchor").alias("member")).agg(F.count("*").alias("pages"))
-    members = _with_group(editors.join(pages_anchored, "member", "left"), components)
+    ties = look_up(links, anchors, ["item"]).where(F.col("member") != F.col("anchor"))
+    ties = materialize(ties.groupBy("member", "anchor").count(), "ties")
+    components = connected_components(ties.select(F.col("member").alias("a"), F.col("anchor").alias("b")))
+    # A page counts for its anchor alone.
+    tied_pages = ties.groupBy("member").agg(F.sum("count").alias("tied_pages"))
+    members = _with_group(editors.join(tied_pages, "member", "left"), components)
     summaries = members.groupBy("group").agg(
-        F.min("user").alias("component"), F.count("*").alias("component_users"), F.sum("pages").alias("component_pages")
+        F.min("user").alias("component"),
+        F.count("*").alias("component_users"),
+        F.sum(F.col("member_degree") - F.zeroifnull("tied_pages")).alias("component_pages"),
     )
     return look_up(members.select("user", "group"), summaries, ["group"]).drop("group")
 
@@ -69,16 +76,21 @@ def editing_communities(events: DataFrame) -> DataFrame:
     shares no page is a community alone.
     """
     editors, links = editor_graph(events)
-    shared = links.where(F.col("item_degree") > 1).drop("member_degree")
-    shared = look_up(shared, shared.groupBy("member").agg(F.count("*").alias("member_degree")), ["member"])
-    members = _with_group(editors, find_communities(materialize(shared, "shared-links")))
-    summaries = members.groupBy("group").agg(F.min("user").alias("community"), F.count("*").alias("community_users"))
-    pages = (
+    shared_degrees = links.groupBy("member").agg(F.count("*").alias("member_degree"))
+    links = materialize(look_up(links.drop("member_degree"), shared_degrees, ["member"]), "shared-links")
+    members = _with_group(editors, find_communities(links))
+    repeats = (
         look_up(links, members.select("member", "group"), ["member"])
         .groupBy("group")
-        .agg(F.countDistinct("item").alias("community_pages"))
+        .agg((F.count("*") - F.countDistinct("item")).alias("repeats"))
+    )
+    summaries = (
+        members.groupBy("group")
+        .agg(F.min("user").alias("community"), F.count("*").alias("community_users"), F.sum("member_degree").alias("pairs"))
+        .join(repeats, "group", "left")
+        .withColumn("community_pages", F.col("pairs") - F.zeroifnull("repeats"))
     )
-    return look_up(members.select("user", "group"), summaries.join(pages, "group"), ["group"]).drop("group")
+    return look_up(members.select("user", "group"), summaries, ["group"]).drop("group", "pairs", "repeats")
 
 
 def similar_editors(events: DataFrame, min_pages: int = 3) -> DataFrame:

@@ -12,6 +12,8 @@ from changetide.operators.percentiles import cumulative_histogram, percentile
 from changetide.operators.sequences import along, balanced_slices, previous
 from changetide.operators.timelines import with_trailing
 
+SERVERS_PER_STEP = 32
+
 
 def editor_profiles(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     """One row per user, bots included: volume, home server, sessions and pace.
@@ -99,18 +101,21 @@ def server_editor_overlap(events: DataFrame) -> DataFrame:
     """How many human editors each two servers share, for the servers that share any.
 
     No editor is joined with anything. Editors with the same set of servers become one weighted
-    row, and equal tails of those sorted sets are merged again before they are counted.
+    row, and equal tails of those sorted sets are merged again before they are counted. A long set
+    is shared out in steps, so that an editor who is on every server does not stall one task.
     """
     memberships = having(humans(events), "server_name", "user").select("server_name", "user").distinct()
     sizes = memberships.groupBy("server_name").count()
+    count = F.size("servers")
     shared = (
         memberships.groupBy("user")
         .agg(F.sort_array(F.collect_list("server_name")).alias("servers"))
-        .where(F.size("servers") > 1)
-        .groupBy("servers")
+        .where(count > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), count - 1, F.lit(SERVERS_PER_STEP))))
+        .groupBy(F.slice("servers", "start", count).alias("servers"))
         .agg(F.count("*").alias("editors"))
-        .select("*", F.posexplode("servers").alias("index", "server_a"))
-        .groupBy("server_a", F.slice("servers", F.col("index") + 2, F.size("servers")).alias("tail"))
+        .select("*", F.posexplode(F.slice("servers", 1, SERVERS_PER_STEP)).alias("index", "server_a"))
+        .groupBy("server_a", F.slice("servers", F.col("index") + 2, count).alias("tail"))
         .agg(F.sum("editors").alias("editors"))
         .withColumn("server_b", F.explode("tail"))
         .groupBy("server_a", "server_b")

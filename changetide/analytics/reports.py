@@ -6,7 +6,7 @@ stream of revisions cannot be sorted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -121,6 +121,6 @@ def standing_reports(server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> dict[str, Repo
     }
 
 
-def fields_read_by(reports: Sequence[Report]) -> list[str]:
+def fields_read_by(reports: Iterable[Report]) -> list[str]:
     """The event fields that any of the reports needs."""
     return list(dict.fromkeys(field for report in reports for field in report.fields))

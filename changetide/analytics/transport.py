@@ -18,6 +18,7 @@ from changetide.operators.codec import (
     sse_frames,
 )
 from changetide.operators.events import having, timed
+from changetide.operators.joins import narrowed_to
 from changetide.operators.percentiles import cumulative_histogram, percentile
 from changetide.operators.sequences import along, balanced_slices, max_before
 from changetide.storage.scratch import materialize
@@ -25,6 +26,8 @@ from changetide.storage.scratch import materialize
 # Lateness limits, in seconds, that are worth comparing.
 CANDIDATE_LIMITS = (0, 30, 60, 120, 300, 900, 3600)
 
+SOURCE_LOG = ("source_topic", "source_partition")
+
 
 def feed_frame_audit(captures: DataFrame) -> DataFrame:
     """Per feed connection: frames seen and relayed, whether it broke off, and the id to resume from."""
@@ -73,25 +76,21 @@ def relay_loss_audit(captures: DataFrame, records: DataFrame) -> DataFrame:
 
 def feed_offset_gaps(events: DataFrame) -> DataFrame:
     """The ranges of positions in the source's own log that no event has, as after an outage."""
-    log = ["source_topic", "source_partition"]
+    position = [*SOURCE_LOG, "offset"]
     positions = (
         having(events, "meta.topic", "meta.partition", "meta.offset")
         .select("meta.topic", "meta.partition", "meta.offset", "meta.dt")
-        .toDF(*log, "offset", "dt")
+        .toDF(*position, "dt")
     )
-    distinct = positions.groupBy(*log, "offset").agg(F.min("dt").alias("resumed_dt"))
-    slices = balanced_slices(positions, log, ["offset"])
+    jumps = materialize(_offset_jumps(positions), "offset-jumps")
+    resumed = narrowed_to(positions, jumps, position).groupBy(*position).agg(F.min("dt").alias("resumed_dt"))
     lower, upper = F.col("lower"), F.col("offset")
-    return (
-        along(distinct, log, ["offset"], {"lower": max_before("offset")}, slices)
-        .where(lower + 1 < upper)
-        .select(
-            *log,
-            (lower + 1).alias("first_missing"),
-            (upper - 1).alias("last_missing"),
-            (upper - lower - 1).alias("missing"),
-            "resumed_dt",
-        )
+    return jumps.join(resumed, position).select(
+        *SOURCE_LOG,
+        (lower + 1).alias("first_missing"),
+        (upper - 1).alias("last_missing"),
+        (upper - lower - 1).alias("missing"),
+        "resumed_dt",
     )
 
 
@@ -137,3 +136,26 @@ def lateness_limit_tradeoff(records: DataFrame, limits: Sequence[int] = CANDIDAT
         for index, limit in enumerate(limits)
     )
     return per_minute.select(F.inline(F.array(*outcomes)))
+
+
+def _offset_jumps(positions: DataFrame) -> DataFrame:
+    """Each ``offset`` that lies more than one above the next ``lower`` one of its log.
+
+    Offsets are dense, so they are shuffled and sorted as one bit each, in blocks of 64.
+    """
+    bit = F.expr("shiftleft(1L, int(offset & 63))")
+    blocks = materialize(
+        positions.groupBy(*SOURCE_LOG, floor_to(64, "offset").alias("block")).agg(
+            F.bit_or(bit).alias("bits"), F.max("offset").alias("last")
+        ),
+        "offset-blocks",
+    )
+    slices = balanced_slices(blocks, SOURCE_LOG, ["block"])
+    offsets = F.filter(F.sequence("block", "last"), lambda _, index: F.bit_get("bits", index) == 1)
+    return (
+        along(blocks, SOURCE_LOG, ["block"], {"before": max_before("last")}, slices)
+        .withColumn("offset", offsets)
+        .withColumn("lower", F.array_prepend("offset", F.col("before")))
+        .select(*SOURCE_LOG, F.inline(F.arrays_zip("lower", "offset")))
+        .where(F.try_add("lower", F.lit(1)) < F.col("offset"))
+    )

@@ -12,6 +12,7 @@ from changetide.cli.options import add_archive_options, add_command, add_topic_o
 from changetide.consumer import consume
 from changetide.models.bots import event_scores_job
 from changetide.operators.codec import decode_envelope, line_payloads
+from changetide.sources.archive import follow_archive
 from changetide.sources.feed import stream_captures
 from changetide.sources.recordings import read_recordings
 from changetide.streaming import cleaning, editors, pages, servers, undeclared
@@ -55,7 +56,9 @@ def add_commands(commands) -> None:
     consumer = add_command(commands, "consume", _consume)
     for job, (short, long, purpose) in JOB_FLAGS.items():
         consumer.add_argument(short, long, dest="jobs", action="append_const", const=job, help=purpose)
-    consumer.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
+    source = consumer.add_mutually_exclusive_group()
+    source.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
+    source.add_argument("--cleaned", metavar="PATH", help="follow the events that a cleaning job passes on instead")
     consumer.add_argument("--server-suffix", default=ENCYCLOPEDIA_SUFFIX, help="how encyclopedia servers' names end")
 
     watch = add_command(commands, "watch", _watch)
@@ -103,11 +106,13 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     The chosen jobs run side by side, each with its own folder and saved progress under the output.
     """
     if options.recorded:
-        payloads = line_payloads(read_recordings(spark, options.recorded))
+        source = line_payloads(read_recordings(spark, options.recorded))
+    elif options.cleaned:
+        source = follow_archive(spark, options.cleaned, options.max_per_batch)
     else:
-        payloads = decode_envelope(_records(spark, options))
+        source = decode_envelope(_records(spark, options))
     with logged_progress(spark):
-        consume(payloads, options.jobs, options.output, server_suffix=options.server_suffix, **_pace(options))
+        consume(source, options.jobs, options.output, server_suffix=options.server_suffix, **_pace(options))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX, Report, fields_read_by, standing_reports
 from changetide.operators.codec import decode_changes
-from changetide.schema import COLUMN_NAMES, JSON_NAMES
+from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, require_columns
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import LARGE_STATE, StreamJob, run_jobs
@@ -20,7 +20,7 @@ JOB_NAMES = (CAPTURE_ALL, *standing_reports())
 
 
 def consume(
-    payloads: DataFrame,
+    source: DataFrame,
     names: Sequence[str],
     output: str | None = None,
     *,
@@ -28,7 +28,7 @@ def consume(
     limit: float | None = None,
     server_suffix: str = ENCYCLOPEDIA_SUFFIX,
 ) -> dict[str, DataFrame]:
-    """Run the named jobs over event payloads (a ``data`` column) and return each job's result.
+    """Run the named jobs over payloads (a ``data`` column) or decoded events, and return each job's result.
 
     Over a stream the jobs run at the same time, each with a folder and saved progress of its own
     under ``output``. They end with the backlog, or if ``live`` when interrupted, and in any case
@@ -37,16 +37,16 @@ def consume(
     if unknown := sorted(set(names) - set(JOB_NAMES)):
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(JOB_NAMES)}")
     reports = {name: report for name, report in standing_reports(server_suffix).items() if name in names}
-    if not payloads.isStreaming:
-        return _consume_recorded(payloads, reports, CAPTURE_ALL in names, output)
+    if not source.isStreaming:
+        return _consume_recorded(source, reports, CAPTURE_ALL in names, output)
     if output is None:
         raise ValueError("a stream needs an output folder")
 
     jobs = {}
     if CAPTURE_ALL in names:
-        jobs[CAPTURE_ALL] = archive_job(decode_changes(payloads), output)
+        jobs[CAPTURE_ALL] = archive_job(_events(source), output)
     for name, report in reports.items():
-        jobs[name] = report_job(report, decode_changes(payloads, report.fields), output)
+        jobs[name] = report_job(report, _events(source, report.fields), output)
     run_jobs(jobs.values(), live, limit)
     return {name: job.result() for name, job in jobs.items()}
 
@@ -66,18 +66,25 @@ def report_job(report: Report, events: DataFrame, output: str) -> StreamJob:
     return job.with_settings(LARGE_STATE) if "user" in report.keys else job
 
 
+def _events(source: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    if "data" in source.columns:
+        return decode_changes(source, fields)
+    require_columns(source, *fields)
+    return source.select(*fields)
+
+
 def _consume_recorded(
-    payloads: DataFrame, reports: dict[str, Report], capture_all: bool, output: str | None
+    source: DataFrame, reports: dict[str, Report], capture_all: bool, output: str | None
 ) -> dict[str, DataFrame]:
     results = {}
     if capture_all:
-        results[CAPTURE_ALL] = events = decode_changes(payloads)
+        results[CAPTURE_ALL] = events = _events(source)
         if output:
             archive = _stored(events.withColumnsRenamed(JSON_NAMES), f"{output}/{ARCHIVE_FOLDER}")
             results[CAPTURE_ALL] = archive.withColumnsRenamed(COLUMN_NAMES)
     if reports:
-        events = decode_changes(payloads, fields_read_by(list(reports.values())))
-        if len(reports) > 1:
+        events = _events(source, fields_read_by(reports.values()))
+        if len(reports) > 1 and "data" in source.columns:
             # Parsing is most of the work, so it is done once for all.
             events = materialize(events, "recorded-events")
     for name, report in reports.items():

@@ -11,13 +11,12 @@ from changetide.storage.scratch import Iterates, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes of undirected edges ``(a, b)``; a component is one of its nodes.
+    """``(node, component)`` for the nodes of stored, undirected edges ``(a, b)``; a component is one of its nodes.
 
     Each step merges every node into whichever of itself and its neighbours hashes lowest. The
     graph shrinks by a constant factor each time, so even a long chain takes few steps.
     """
     remaining = Iterates("contracted-edges")
-    edges = remaining.advance(edges)
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_lowest_neighbours(edges, seed=len(merges)), "merges"))
@@ -31,9 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's choice. In every second step a leaf takes its neighbour regardless, which folds up a star at once."""
     own, other = F.xxhash64("node", F.lit(seed)), F.xxhash64("neighbour", F.lit(seed))
-    lower = F.when(own < other, F.col("node")).otherwise(F.col("neighbour"))
-    return from_both_ends(edges).groupBy("node").agg(F.min_by(lower, F.least(own, other)).alias("component"))
+    stays = (own < F.min(other)) & (F.count("*") > (0 if seed % 2 else 1))
+    choice = F.when(stays, F.col("node")).otherwise(F.min_by("neighbour", other))
+    return from_both_ends(edges).groupBy("node").agg(choice.alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

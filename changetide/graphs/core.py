@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changetide.graphs.components import connected_components
 from changetide.graphs.nodes import from_both_ends
 from changetide.operators.joins import look_up
-from changetide.storage.scratch import Iterates
+from changetide.storage.scratch import Iterates, materialize
 
 PEELS_PER_JOB = 6
 JOBS_BEFORE_CUTTING_CHAINS = 4
@@ -49,7 +49,7 @@ def _peel(nodes: DataFrame) -> DataFrame:
 
 def _without_loose_chains(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges among ``nodes``, less every run of nodes of degree two that ends in a leaf."""
-    chains = connected_components(_among(edges, nodes.where(F.col("degree") <= 2)))
+    chains = connected_components(materialize(_among(edges, nodes.where(F.col("degree") <= 2)), "chains"))
     loose = chains.join(nodes.where(F.col("degree") == 1), "node").select("component")
     cut_off = look_up(chains, loose, ["component"], "left_semi")
     return _among(edges, nodes.join(cut_off, "node", "left_anti"))

@@ -10,8 +10,9 @@ from changetide.graphs.nodes import numbered
 from changetide.operators.joins import look_up
 from changetide.storage.scratch import Iterates, materialize
 
-# The edges of a hub are dealt out to lanes of at most about this weight.
+# The edges of a hub are dealt out to lanes of about this weight, so that no task gets them all.
 WEIGHT_PER_LANE = 10_000
+MAX_LANES = 4096
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -26,25 +27,23 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if not count:
         return nodes.select("name", "weight_in", F.lit(0.0).alias("score"))
 
-    def score(along_edges: float) -> Column:
-        return (1 - damping * along_edges) / count + damping * F.zeroifnull("inflow")
-
-    lane = ["node", "lane"]
-    routes = materialize(_routes(edges, nodes), "routes").repartition(*lane).sortWithinPartitions(*lane).persist()
+    routes = materialize(_routes(edges, nodes), "routes").repartition("lane").sortWithinPartitions("lane").persist()
     states = Iterates("inflows")
-    inflows, along_edges = nodes.select("node", "lanes", F.lit(0.0).alias("inflow")).limit(0), 0.0
+    inflows, even = nodes.select("node", "lanes", F.lit(0.0).alias("inflow")).limit(0), 1 / count
     try:
         for _ in range(iterations):
-            per_lane = inflows.select("node", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "inflow")
+            lanes = F.sequence(_lane(0), _lane(F.col("lanes") - 1))
+            # Keeping the changing number out of the sums lets every iteration run the same compiled join.
+            received = F.sum(F.col("share") * F.zeroifnull("inflow")) + F.sum("share") * even
             inflows = states.advance(
-                routes.join(per_lane, lane, "left")
+                routes.join(inflows.select(F.explode(lanes).alias("lane"), "inflow"), "lane", "left")
                 .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
-                .agg(F.sum(F.col("share") * score(along_edges)).alias("inflow"))
+                .agg((damping * received).alias("inflow"))
             )
-            along_edges = inflows.agg(F.sum("inflow")).first()[0]
+            even = (1 - inflows.agg(F.sum("inflow")).first()[0]) / count
     finally:
         routes.unpersist()
-    return nodes.join(inflows, "node", "left").select("name", "weight_in", score(along_edges).alias("score"))
+    return nodes.join(inflows, "node", "left").select("name", "weight_in", (F.zeroifnull("inflow") + even).alias("score"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -54,14 +53,19 @@ def _nodes(edges: DataFrame) -> DataFrame:
         ends.toDF("name", "weight_out", "weight_in")
         .groupBy("name")
         .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
-        .withColumn("lanes", quotient("weight_out", WEIGHT_PER_LANE) + 1)
+        .withColumn("lanes", F.least(quotient("weight_out", WEIGHT_PER_LANE) + 1, F.lit(MAX_LANES)))
     )
 
 
 def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each ``node`` passes to a ``target``, and in which ``lane``."""
+    """The ``share`` of its score that a node passes to each ``target``, under one of the node's lanes."""
     origins = nodes.select(F.col("name").alias("origin"), "node", "lanes", "weight_out")
     goals = nodes.select("name", "node", "lanes").toDF("goal", "target", "target_lanes")
-    lane, share = F.pmod(F.xxhash64("target"), "lanes") + 1, F.col("weight") / F.col("weight_out")
+    lane, share = _lane(F.pmod(F.xxhash64("target"), "lanes")), F.col("weight") / F.col("weight_out")
     ends = look_up(look_up(edges, origins, ["origin"]), goals, ["goal"])
-    return ends.select("node", lane.alias("lane"), "target", "target_lanes", share.alias("share"))
+    return ends.select(lane.alias("lane"), "target", "target_lanes", share.alias("share"))
+
+
+def _lane(index: Column | int) -> Column:
+    """One number for a ``node`` and the index of one of its lanes."""
+    return F.col("node") * MAX_LANES + index

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, event_schema
+from changetide.sources.files import stream_parquet
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -12,3 +13,11 @@ def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -
     schema = event_schema(json_names=file_format == "json")
     stored = spark.read.format(file_format).schema(schema).load(path)
     return stored.withColumnsRenamed(COLUMN_NAMES).select(*EVENT_COLUMNS)
+
+
+def follow_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The events of a Parquet folder as it grows, such as what a cleaning job passes on.
+
+    Jobs that follow such a folder share its one decoding, and read only the columns they need.
+    """
+    return stream_parquet(spark, path, event_schema(), max_files)

@@ -103,6 +103,7 @@ def publish_routed(rows: DataFrame, root: Folder, outputs: Mapping[str, Versione
     (file_format,) = {output.file_format for output in outputs.values()}
     staged = stage(rows, root, file_format, [ROUTE])
     for route, output in outputs.items():
+        output.root.create()
         part = staged / f"{ROUTE}={route}"
         if part.exists() and not output.has(version):
             part.move_to(output.folder(version))

@@ -18,7 +18,7 @@ RELATIVE_TOLERANCE = 1e-9
 
 def check_parity(events: DataFrame, reports: Mapping[str, Report], path: str, batches: int = 3) -> DataFrame:
     """Replay events in time order, and compare what each report's stream wrote with its batch result."""
-    events = events.select(*fields_read_by(list(reports.values())))
+    events = events.select(*fields_read_by(reports.values()))
     cuts = events.approxQuantile("timestamp", [step / batches for step in range(1, batches)], 0.01)
     batch = sum((F.when(F.col("timestamp") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     replay = Replay(events, batch, f"{path}/replay")

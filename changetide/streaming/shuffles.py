@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changetide.functions.columns import expand_once
 from changetide.schema import POSITION
 
-DEFAULT_SPREAD = 64
+DEFAULT_SPREAD = 4096
 
 
 def decoded_once(events: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ def routed_sink(
     def is_written(batch_id: int) -> bool:
         return all(output.has(batch_id) for output in outputs.values())
 
-    return batch_sink(rows, path, mode, write, is_written, result)
+    # With a file open for each output, a task need not sort its rows by route.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(outputs) + 1)}
+    return batch_sink(rows, path, mode, write, is_written, result).with_settings(open_files)
 
 
 def batch_sink(

@@ -68,6 +68,14 @@ def test_a_live_run_stops_its_jobs_when_told_to_end(inbox, out, request_to_end):
     assert run.returncode == 130
 
 
+def test_reports_over_validated_events_are_not_rushed_by_a_clock_that_runs_ahead(spark, inbox, out):
+    for at in (9000, 0, 1):
+        inbox.send(event(at))
+        assert main(["watch", "validate-times", "--topic-folder", inbox.topic.path, "-o", out, "--backlog"], spark) == 0
+        assert main(["consume", "-e", "--cleaned", f"{out}/validate-times/valid", "-o", out, "--backlog"], spark) == 0
+    assert sorted(rows(spark.read.json(f"{out}/edits_per_minute").select("edits_per_minute"))) == [(1,), (2,)]
+
+
 def test_late_events_are_logged(spark, inbox, out, caplog):
     for at in (1000, 1001, 0):
         inbox.send(event(at))

@@ -6,11 +6,14 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
-from changetide.analytics import collaboration, navigation
+import pytest
+
+from changetide.analytics import collaboration, editors, navigation
+from changetide.graphs import pagerank, paths
 from changetide.operators.sequences import SLICE_ROWS_SETTING
 from changetide.plans import networks, sql
 from changetide.session import session_settings
-from tests.builders import event, events_frame
+from tests.builders import event, events_frame, frame
 from tests.compare import assert_same_rows, duck, rows
 
 HUMAN_SAVES = f"FROM wiki_changes WHERE {sql.SAVE} AND {sql.KNOWN_HUMAN} AND {sql.HAS_PAGE}"
@@ -95,7 +98,19 @@ def test_similar_editors_are_all_found_for_small_and_large_sets(spark):
         assert_same_rows(collaboration.similar_editors(saves), expected)
 
 
-def test_page_attention_rank(spark, any_dir):
+def test_servers_overlap_through_an_editor_who_is_everywhere(spark):
+    draw = random.Random(8)
+    users = {f"server{at}": {"everywhere", *draw.sample("abcdefgh", draw.randrange(5))} for at in range(70)}
+    expected = [
+        (a, b, len(users[a]), len(users[b]), shared := len(users[a] & users[b]), shared / len(users[a] | users[b]))
+        for a, b in itertools.combinations(sorted(users), 2)
+    ]
+    events = events_frame(spark, [event(user=user, server_name=server) for server in users for user in users[server]])
+    assert_same_rows(editors.server_editor_overlap(events), expected)
+
+
+def test_page_attention_rank(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(pagerank, "WEIGHT_PER_LANE", 3)
     query = f'SELECT DISTINCT "user", "timestamp", (server_name, title) {HUMAN_SAVES} AND {sql.TIMED}'
     moves = [
         (origin, goal)
@@ -114,6 +129,19 @@ def test_page_attention_rank(spark, any_dir):
     assert_same_rows(found, [(*page, arriving[page], score) for page, score in scores.items()])
 
 
+@pytest.mark.parametrize("candidates_per_path", [0, 1, 1000])
+def test_shortest_paths_do_not_depend_on_the_strides(spark, monkeypatch, candidates_per_path):
+    draw = random.Random(9)
+    edges = {tuple(draw.sample(range(40), 2)) for _ in range(100)} | {(at, at + 1) for at in range(39, 50)}
+    steps, frontier = {}, edges
+    while frontier:
+        steps |= dict.fromkeys(frontier, max(steps.values(), default=0) + 1)
+        frontier = {(source, to) for source, via in frontier for same, to in edges if same == via} - steps.keys()
+    monkeypatch.setattr(paths, "CANDIDATES_PER_PATH", candidates_per_path)
+    found = paths.shortest_paths(frame(spark, edges, "source int, target int"))
+    assert_same_rows(found, [(*ends, length) for ends, length in steps.items()])
+
+
 def test_category_reach_through_a_deep_loop(spark):
     links = [(f"C{at}", f"C{(at + 1) % 21}") for at in range(21)] + [("C0", "leaf"), ("C20", "leaf"), ("top", "C1")]
     events = [event(type="categorize", title=category, comment=f"[[{member}]] put in") for category, member in links]
