@@ -9,7 +9,7 @@ from changetide.functions.clock import HOUR, MINUTE, floor_to
 from changetide.functions.columns import quotient, wide
 from changetide.operators.events import having, humans, saves, timed
 from changetide.operators.percentiles import cumulative_histogram, percentile
-from changetide.operators.sequences import along, balanced_slices, previous
+from changetide.operators.sequences import along_distinct, previous
 from changetide.operators.timelines import with_trailing
 
 SERVERS_PER_STEP = 32
@@ -148,9 +148,7 @@ def _volumes(events: DataFrame) -> DataFrame:
 
 
 def _paces(events: DataFrame, max_pause: int) -> DataFrame:
-    seconds = events.select("user", "timestamp")
-    slices = balanced_slices(seconds, ["user"], ["timestamp"])
-    steps = along(seconds.distinct(), ["user"], ["timestamp"], {"before": previous("timestamp")}, slices)
+    steps = along_distinct(events.select("user", "timestamp"), ["user"], ["timestamp"], {"before": previous("timestamp")})
     # A user's pauses add up to less than 130 years, so fewer than 100,000 of them can differ.
     pause = F.col("timestamp") - F.col("before.timestamp")
     pauses = cumulative_histogram(steps.where(F.col("before").isNotNull()), ["user"], pause, few_values=True)

@@ -10,7 +10,7 @@ from changetide.graphs.pagerank import pagerank
 from changetide.graphs.paths import shortest_paths
 from changetide.operators.events import having, humans, of_type, saves, timed
 from changetide.operators.joins import look_up
-from changetide.operators.sequences import along, balanced_slices, previous
+from changetide.operators.sequences import along_distinct, previous
 from changetide.schema import PAGE
 from changetide.storage.scratch import materialize
 
@@ -87,10 +87,9 @@ def _moves(events: DataFrame, max_pause: int) -> DataFrame:
     """How often editors went from page ``origin`` straight to page ``goal``, as ``weight``."""
     order = ["timestamp", *PAGE]
     visits = timed(having(humans(saves(events)), "user", *PAGE)).select("user", *order)
-    slices = balanced_slices(visits, ["user"], order)
     origin, goal = F.struct("before.server_name", "before.title"), F.struct(*PAGE)
     return (
-        along(visits.distinct(), ["user"], order, {"before": previous(*order)}, slices)
+        along_distinct(visits, ["user"], order, {"before": previous(*order)})
         .where((origin != goal) & (F.col("timestamp") - F.col("before.timestamp") <= max_pause))
         .groupBy(origin.alias("origin"), goal.alias("goal"))
         .agg(F.count("*").alias("weight"))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.clock import HOUR, MINUTE
-from changetide.functions.events import is_human
-from changetide.operators.events import having, saves, timed
-from changetide.operators.sequences import SequenceFunction, along, balanced_slices, following, position, previous
+from changetide.operators.events import having, humans, saves, timed
+from changetide.operators.sequences import SequenceFunction, along_distinct, following, position, previous
 from changetide.operators.timelines import merge_spells
 from changetide.schema import PAGE
 
@@ -18,17 +17,14 @@ from changetide.schema import PAGE
 REVISION = ("timestamp", "id", "user", "old", "new")
 
 
-def revisions(
-    events: DataFrame, neighbours: Mapping[str, SequenceFunction], details: Sequence[Column] = ()
-) -> DataFrame:
+def revisions(events: DataFrame, neighbours: Mapping[str, SequenceFunction], **details: Column) -> DataFrame:
     """Each page's distinct revisions with their ``revision_no`` and the given ``neighbours``.
 
-    ``details`` are aggregates over the rows that report the same revision.
+    Where the rows that report one revision differ in one of the ``details``, it has the greatest.
     """
-    saved = timed(having(saves(events), *PAGE, "id", "user", "length.new")).select("*", "length.old", "length.new")
-    distinct = saved.groupBy(*PAGE, *REVISION).agg(*details) if details else saved.select(*PAGE, *REVISION).distinct()
-    slices = balanced_slices(saved, PAGE, REVISION)
-    return along(distinct, PAGE, REVISION, {"revision_no": position(), **neighbours}, slices)
+    saved = timed(having(saves(events), *PAGE, "id", "user", "length.new")).select("*", "length.*").withColumns(details)
+    functions = {"revision_no": position(), **neighbours}
+    return along_distinct(saved.select(*PAGE, *REVISION, *details), PAGE, REVISION, functions)
 
 
 def this_revision() -> Column:
@@ -85,10 +81,10 @@ def edit_wars(events: DataFrame, max_pause: int = HOUR, min_reverts: int = 3) ->
 
 def first_save_outcomes(events: DataFrame, min_pause: int = 30 * MINUTE) -> DataFrame:
     """Whether humans save again more than ``min_pause`` after their first save, by its server and its fate."""
-    history = revisions(events, {"after": following(*REVISION)}, [F.bool_and(is_human()).alias("by_human")])
+    history = revisions(events, {"after": following(*REVISION)}, bot=F.col("bot"))
     reverted = undoes(F.col("after"), this_revision())
     editors = (
-        history.where("by_human")
+        humans(history)
         .groupBy("user")
         .agg(
             F.min(F.struct("timestamp", *PAGE, "revision_no", reverted.alias("reverted"))).alias("first"),

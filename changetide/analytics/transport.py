@@ -20,7 +20,7 @@ from changetide.operators.codec import (
 from changetide.operators.events import having, timed
 from changetide.operators.joins import narrowed_to
 from changetide.operators.percentiles import cumulative_histogram, percentile
-from changetide.operators.sequences import along, balanced_slices, max_before
+from changetide.operators.sequences import along, max_before
 from changetide.storage.scratch import materialize
 
 # Lateness limits, in seconds, that are worth comparing.
@@ -118,11 +118,10 @@ def lateness_limit_tradeoff(records: DataFrame, limits: Sequence[int] = CANDIDAT
     """
     times = timed(decode_records(records, ["timestamp"])).select("partition", "offset", "timestamp")
     times = materialize(times, "event-times")
-    slices = balanced_slices(times, ["partition"], ["offset"])
     minute_end = floor_to(MINUTE) + MINUTE
     overdue = F.col("high_mark") - minute_end
     per_minute = (
-        along(times, ["partition"], ["offset"], {"high_mark": max_before("timestamp")}, slices)
+        along(times, ["partition"], ["offset"], {"high_mark": max_before("timestamp")})
         .groupBy(minute_end)
         .agg(F.count("*").alias("events"), F.array(*(F.count_if(overdue >= limit) for limit in limits)).alias("late"))
     )
@@ -150,10 +149,9 @@ def _offset_jumps(positions: DataFrame) -> DataFrame:
         ),
         "offset-blocks",
     )
-    slices = balanced_slices(blocks, SOURCE_LOG, ["block"])
     offsets = F.filter(F.sequence("block", "last"), lambda _, index: F.bit_get("bits", index) == 1)
     return (
-        along(blocks, SOURCE_LOG, ["block"], {"before": max_before("last")}, slices)
+        along(blocks, SOURCE_LOG, ["block"], {"before": max_before("last")})
         .withColumn("offset", offsets)
         .withColumn("lower", F.array_prepend("offset", F.col("before")))
         .select(*SOURCE_LOG, F.inline(F.arrays_zip("lower", "offset")))

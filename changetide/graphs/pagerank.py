@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changetide.functions.columns import quotient
 from changetide.graphs.nodes import numbered
 from changetide.operators.joins import look_up
-from changetide.storage.scratch import Iterates, materialize
+from changetide.storage.scratch import Iterates, cached, materialize
 
 # The edges of a hub are dealt out to lanes of about this weight, so that no task gets them all.
 WEIGHT_PER_LANE = 10_000
@@ -27,10 +27,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if not count:
         return nodes.select("name", "weight_in", F.lit(0.0).alias("score"))
 
-    routes = materialize(_routes(edges, nodes), "routes").repartition("lane").sortWithinPartitions("lane").persist()
+    routes = materialize(_routes(edges, nodes), "routes").repartition("lane").sortWithinPartitions("lane")
     states = Iterates("inflows")
     inflows, even = nodes.select("node", "lanes", F.lit(0.0).alias("inflow")).limit(0), 1 / count
-    try:
+    with cached(routes):
         for _ in range(iterations):
             lanes = F.sequence(_lane(0), _lane(F.col("lanes") - 1))
             # Keeping the changing number out of the sums lets every iteration run the same compiled join.
@@ -41,9 +41,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
                 .agg((damping * received).alias("inflow"))
             )
             even = (1 - inflows.agg(F.sum("inflow")).first()[0]) / count
-    finally:
-        routes.unpersist()
-    return nodes.join(inflows, "node", "left").select("name", "weight_in", (F.zeroifnull("inflow") + even).alias("score"))
+    score = F.zeroifnull("inflow") + even
+    return nodes.join(inflows, "node", "left").select("name", "weight_in", score.alias("score"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

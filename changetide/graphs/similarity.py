@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.operators.joins import look_up
-from changetide.operators.sequences import along, balanced_slices, position
+from changetide.operators.sequences import along, position
 from changetide.storage.scratch import materialize
 
 # Members with few items are the many, and one item says little about them: they meet on two.
@@ -54,10 +54,9 @@ def half_overlapping(links: DataFrame) -> DataFrame:
 
 def _single_items(links: DataFrame) -> DataFrame:
     """Each item of a large member as a witness; ``room`` is the overlap possible if it is the rarest shared."""
-    large = links.where(F.col("size") > FEW_ITEMS)
-    order = ["rarity", "item"]
-    ranked = along(large, ["member"], order, {"room": position()}, balanced_slices(large, ["member"], order))
-    return ranked.select("member", "size", F.array("item").alias("witness"), "room", F.lit(True).alias("can_be_smaller"))
+    ranked = along(links.where(F.col("size") > FEW_ITEMS), ["member"], ["rarity", "item"], {"room": position()})
+    witness = F.array("item").alias("witness")
+    return ranked.select("member", "size", witness, "room", F.lit(True).alias("can_be_smaller"))
 
 
 def _item_pairs(links: DataFrame) -> DataFrame:

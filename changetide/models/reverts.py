@@ -21,11 +21,7 @@ def revert_risk(events: DataFrame, training_percent: int = 75) -> DataFrame:
     hidden from training too, as it would be in service.
     """
     traits = {"minor": F.col("minor"), "bot": F.col("bot"), "article": F.col("namespace") == 0, **comment_habits()}
-    history = revisions(
-        events,
-        {"before": previous(*REVISION), "after": following(*REVISION)},
-        [F.max(trait).alias(name) for name, trait in traits.items()],
-    )
+    history = revisions(events, {"before": previous(*REVISION), "after": following(*REVISION)}, **traits)
     features = {**{name: F.col(name) for name in traits}, **_history_features()}
     edits = history.where(F.col("old").isNotNull()).select(
         *PAGE,

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetide.storage.scratch import cached
+
 UNDECIDED = 0.5
 
 
@@ -51,10 +53,7 @@ def assembler(features: Collection[str]) -> VectorAssembler:
 
 
 def _fit(training: DataFrame, label: Column, **options) -> LogisticRegressionModel | None:
-    examples = training.select("features", label.cast("double").alias("label")).persist()
-    try:
+    with cached(training.select("features", label.cast("double").alias("label"))) as examples:
         if examples.select("label").distinct().count() < 2:
             return None
         return LogisticRegression(**{"regParam": 0.01, "maxIter": 30, "tol": 1e-4, **options}).fit(examples)
-    finally:
-        examples.unpersist()

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from changetide.functions.columns import ColumnOrName
+from changetide.storage.scratch import cached
 
+# About the fewest rows that are worth a slice of their own.
 SLICE_ROWS_SETTING = "spark.changetide.sliceRows"
-DEFAULT_SLICE_ROWS = 500_000
+DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow until this many cuts are enough, which bounds what the plan has to carry.
+# Slices grow with the data, so that there are a few for each task and a plan never carries many more cuts than this.
+SLICES_PER_TASK = 8
 MAX_CUTS = 20_000
 SAMPLES_PER_SLICE = 8
 
@@ -98,14 +101,15 @@ def along(
     keys: Sequence[str],
     order: Sequence[str],
     functions: Mapping[str, SequenceFunction],
-    slices: Column,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add one column per function, computed over each key's rows in ascending ``order``.
 
     Keys must not be null, and no two rows of a key may tie in ``order``. ``slices`` must never
-    fall as ``order`` rises, and is null throughout for a key that stays in one piece.
+    fall as ``order`` rises, and is null throughout for a key that stays in one piece. Without them,
+    an extra pass over ``rows`` finds ``balanced_slices``.
     """
-    sliced = rows.withColumn("_slice", slices)
+    sliced = rows.withColumn("_slice", balanced_slices(rows, keys, order) if slices is None else slices)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     summaries = (
@@ -123,25 +127,36 @@ def along(
     )
 
 
+def along_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], functions: Mapping[str, SequenceFunction]
+) -> DataFrame:
+    """``along`` for rows with copies. Those that tie become one, with the greatest value of each other column."""
+    cuts = _cut_points(rows, keys, order)
+    sliced = rows.withColumn("_slice", _slice_number(rows, keys, order, cuts))
+    # One shuffle serves both steps, unless some row's copies fill a slice and must be combined before it.
+    if len(set(cuts)) == len(cuts):
+        sliced = sliced.repartition(*keys, "_slice") if cuts else sliced.repartition(*keys)
+    greatest = [F.max(name).alias(name) for name in rows.columns if name not in (*keys, *order)]
+    distinct = sliced.groupBy(*keys, *order, "_slice").agg(*greatest) if greatest else sliced.distinct()
+    return along(distinct, keys, order, functions, F.col("_slice"))
+
+
 def uncut() -> Column:
     """The slicing for sequences that are known to be short. Spark then plans a plain window."""
     return F.lit(None).cast("int")
 
 
 def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A slicing that cuts only the long sequences, at quantiles of their own rows.
+    """A slicing that cuts only the long sequences, at quantiles of their own rows."""
+    return _slice_number(rows, keys, order, _cut_points(rows, keys, order))
 
-    One pass over ``rows`` finds the cuts, so hand in the cheapest frame with these columns, such
-    as the scan before a ``distinct``. ``spark.changetide.sliceRows`` sets the size of a slice.
-    """
-    places = rows.select(*keys, *order)
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    while len(cuts := _cut_points(places, keys, order, slice_rows)) > MAX_CUTS:
-        slice_rows *= 8
+
+def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Row]) -> Column:
+    """How many of the cuts lie at or before a row, found by binary search; null for a key without cuts."""
     if not cuts:
         return uncut()
-
-    ladder = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts)}]"), ArrayType(places.schema))
+    places = f"[{','.join(cut.place for cut in cuts)}]"
+    ladder = F.from_json(F.lit(places), ArrayType(rows.select(*keys, *order).schema))
     place = F.struct(*keys, *order)
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
@@ -149,21 +164,28 @@ def balanced_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         return F.when(F.get(ladder, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
     is_cut = F.xxhash64(*keys).isin(sorted({cut.key_hash for cut in cuts}))
-    return F.when(is_cut, F.aggregate(strides, F.lit(0), bisect))
+    # Known not to be null, the search is left out wherever only ``is_cut`` is asked for.
+    return F.when(is_cut, F.zeroifnull(F.aggregate(strides, F.lit(0), bisect)))
 
 
-def _cut_points(places: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[Row]:
-    """About every ``slice_rows``-th row of each key, in order; one more than ``MAX_CUTS`` at most."""
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """The rows at which slices start, in order: every few of a key's rows in a sample of bounded size."""
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    return (
-        places.sample(per_slice / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % per_slice == 0)
-        .orderBy(*keys, *order)
-        .limit(MAX_CUTS + 1)
-        .select(F.xxhash64(*keys).alias("key_hash"), F.to_json(F.struct(*keys, *order)).alias("place"))
-        .collect()
-    )
+    wanted = per_slice * min(SLICES_PER_TASK * tasks, MAX_CUTS)
+    with cached(rows.select(*keys, *order).sample(per_slice / slice_rows, seed=0)) as sample:
+        if (sampled := sample.count()) < per_slice:
+            return []
+        return (
+            sample.sample(min(wanted / sampled, 1.0), seed=1)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("_rank") % per_slice == 0)
+            .orderBy(*keys, *order)
+            .select(F.xxhash64(*keys).alias("key_hash"), F.to_json(F.struct(*keys, *order)).alias("place"))
+            .collect()
+        )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -57,6 +57,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a ``with`` block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Iterates:
     """The successive states of an iteration, of which only the latest two stay on disk."""
 

@@ -11,6 +11,7 @@ from changetide.operators.aggregates import aggregate_by_window, time_window, wa
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, timed
 from changetide.operators.timelines import merge_spells
+from changetide.storage.scratch import cached
 from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import StreamJob
 from changetide.streaming.sinks import archive_sink, batch_sink
@@ -58,16 +59,13 @@ class SilenceLog:
             known = self._recent.read(earlier).select(*spans.columns)
             spans = spans.where(F.col("first") >= self._watermark(known)).union(known)
         resumed = F.lead("first").over(Window.partitionBy("server_name").orderBy("first"))
-        spells = merge_spells(spans, ["server_name"], self.quiet).withColumn("resumed", resumed).persist()
-        try:
+        with cached(merge_spells(spans, ["server_name"], self.quiet).withColumn("resumed", resumed)) as spells:
             watermark = self._watermark(spells)
             is_final = F.coalesce(F.col("resumed") <= watermark, F.lit(False))
             is_silent = F.col("resumed").isNotNull() | (F.col("last") + self.quiet < watermark)
             if not self._ended.has(batch_id):
                 self._ended.publish(spells.where(is_final), batch_id)
             self._recent.publish(spells.where(~is_final).withColumn("is_silent", is_silent), batch_id)
-        finally:
-            spells.unpersist()
         self._recent.retire_before(max(earlier, default=0))
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changetide.operators.ranking import first_per_key
 from changetide.storage.folders import Folder
 from changetide.storage.keyed_table import KeyedTable
+from changetide.storage.scratch import cached
 from changetide.storage.versions import WRITE_OPTIONS, VersionedFolder, publish_routed
 from changetide.streaming.jobs import ALSO_ON_WATERMARK, CHECKPOINT, ONLY_ON_INPUT, StreamJob
 
@@ -158,9 +159,6 @@ def _finished(batch: DataFrame, finish: Transform | None) -> Iterator[DataFrame]
     """``finish(batch)`` over a cached batch: sorts and size checks read it twice, but state must be updated once."""
     if finish is None:
         yield batch
-        return
-    batch.persist()
-    try:
-        yield finish(batch)
-    finally:
-        batch.unpersist()
+    else:
+        with cached(batch):
+            yield finish(batch)

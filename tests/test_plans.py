@@ -9,15 +9,16 @@ from contextlib import redirect_stdout
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changetide.operators import joins
+from changetide.operators import joins, sequences
 from changetide.plans import content, recorded, stages
 from changetide.session import session_settings
 from changetide.sources import tables
 from changetide.streaming import pages
 from tests.builders import event
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 
 SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,6 +56,17 @@ def test_a_stream_with_two_branches_reads_the_topic_once(inbox, out, job_of):
     assert plan(query).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(("copied", "shuffled_by"), [("id % 100 = 0", ["key"]), ("id % 3 = 0", ["key", "step", "_slice"])])
+def test_a_history_is_shuffled_by_key_unless_copies_must_be_combined_first(spark, copied, shuffled_by):
+    steps = spark.range(30_000).selectExpr(f"if({copied}, 0, id % 1000) AS key", f"if({copied}, 0, id) AS step")
+    with session_settings(spark, {sequences.SLICE_ROWS_SETTING: "2000"}):
+        numbered = sequences.along_distinct(steps, ["key"], ["step"], {"number": sequences.position()})
+    last_exchange = re.findall(r"Exchange hashpartitioning\((.*)\)", plan(numbered))[-1]
+    assert re.findall(r"(\w+)#", last_exchange) == shuffled_by
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("step"))
+    assert_same_rows(numbered, steps.distinct().withColumn("number", plain))
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan(content.top_pages_per_server(spark, data_dir)))
 
