@@ -86,7 +86,11 @@ def editing_communities(events: DataFrame) -> DataFrame:
     )
     summaries = (
         members.groupBy("group")
-        .agg(F.min("user").alias("community"), F.count("*").alias("community_users"), F.sum("member_degree").alias("pairs"))
+        .agg(
+            F.min("user").alias("community"),
+            F.count("*").alias("community_users"),
+            F.sum("member_degree").alias("pairs"),
+        )
         .join(repeats, "group", "left")
         .withColumn("community_pages", F.col("pairs") - F.zeroifnull("repeats"))
     )

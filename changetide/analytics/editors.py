@@ -101,8 +101,9 @@ def server_editor_overlap(events: DataFrame) -> DataFrame:
     """How many human editors each two servers share, for the servers that share any.
 
     No editor is joined with anything. Editors with the same set of servers become one weighted
-    row, and equal tails of those sorted sets are merged again before they are counted. A long set
-    is shared out in steps, so that an editor who is on every server does not stall one task.
+    row, and equal tails of those sorted sets are merged again before they are counted. A set of n
+    servers means n(n - 1)/2 result rows, so it is always small beside the result, and it is shared
+    out in steps, so that an editor who is on every server does not stall one task.
     """
     memberships = having(humans(events), "server_name", "user").select("server_name", "user").distinct()
     sizes = memberships.groupBy("server_name").count()
@@ -148,7 +149,8 @@ def _volumes(events: DataFrame) -> DataFrame:
 
 
 def _paces(events: DataFrame, max_pause: int) -> DataFrame:
-    steps = along_distinct(events.select("user", "timestamp"), ["user"], ["timestamp"], {"before": previous("timestamp")})
+    seconds = events.select("user", "timestamp")
+    steps = along_distinct(seconds, ["user"], ["timestamp"], {"before": previous("timestamp")})
     # A user's pauses add up to less than 130 years, so fewer than 100,000 of them can differ.
     pause = F.col("timestamp") - F.col("before.timestamp")
     pauses = cumulative_histogram(steps.where(F.col("before").isNotNull()), ["user"], pause, few_values=True)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX
 from changetide.sources.archive import read_archive
 from changetide.sources.topic import DEFAULT_BROKERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 
@@ -21,6 +22,12 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return command
 
 
+def add_suffix_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--server-suffix", default=ENCYCLOPEDIA_SUFFIX, help="how the encyclopedias' names end (default: %(default)s)"
+    )
+
+
 def add_topic_options(command: ArgumentParser) -> None:
     topic = command.add_argument_group("topic")
     brokers = os.environ.get("KAFKA_SERVERS", DEFAULT_BROKERS)

@@ -1,20 +1,34 @@
-"""Commands that list and run the named queries."""
+"""Commands that answer a question and change nothing."""
 
 from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from changetide.cli.options import add_command
+from changetide.analytics.acceptance import check_results
+from changetide.analytics.profiling import infer_schema
+from changetide.analytics.reports import standing_reports
+from changetide.cli.options import add_command, add_suffix_option
+from changetide.consumer import consume
+from changetide.operators.codec import line_payloads
 from changetide.plans.catalog import catalog
+from changetide.sources.recordings import read_recordings
 
 
 def add_commands(commands) -> None:
+    check, infer = add_command(commands, "check", _check), add_command(commands, "infer-schema", _infer_schema)
+    for command in (check, infer):
+        command.add_argument("recordings", help="JSON Lines files: a file, a folder or a pattern")
+    add_suffix_option(check)
+
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=list(catalog()), metavar="name", help="one of those that 'list' shows")
     query.add_argument("data", help="folder with the Parquet tables that the query reads")
-    query.add_argument("-o", "--output", help="new folder for the result as Parquet; without it, some rows are shown")
+
+    for command in (check, infer, query):
+        command.add_argument("-o", "--output", help="new folder for the whole result as Parquet")
+        command.add_argument("--rows", type=int, default=50, help="rows to show otherwise (default: %(default)s)")
     commands.add_parser("list", help="Show the named queries.")
 
 
@@ -23,10 +37,25 @@ def show_catalog() -> None:
         print(f"{name:32} {query.purpose}")
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Run the standing reports over recordings, and count the rows that break their acceptance rules."""
+    payloads = line_payloads(read_recordings(spark, options.recordings))
+    results = consume(payloads, list(standing_reports()), server_suffix=options.server_suffix)
+    _answer(check_results(results), options)
+
+
+def _infer_schema(spark: SparkSession, options: Namespace) -> None:
+    """List the members that recorded events have, those that decoding drops first."""
+    _answer(infer_schema(read_recordings(spark, options.recordings)).orderBy("declared", "path"), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder."""
-    result = catalog()[options.name].run(spark, options.data)
+    _answer(catalog()[options.name].run(spark, options.data), options)
+
+
+def _answer(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=60)
+        result.show(options.rows, truncate=60)

@@ -7,8 +7,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX
-from changetide.cli.options import add_archive_options, add_command, add_topic_options, chosen_archive, chosen_topic
+from changetide.cli.options import (
+    add_archive_options,
+    add_command,
+    add_suffix_option,
+    add_topic_options,
+    chosen_archive,
+    chosen_topic,
+)
 from changetide.consumer import consume
 from changetide.models.bots import event_scores_job
 from changetide.operators.codec import decode_envelope, line_payloads
@@ -16,7 +22,7 @@ from changetide.sources.archive import follow_archive
 from changetide.sources.feed import stream_captures
 from changetide.sources.recordings import read_recordings
 from changetide.streaming import cleaning, editors, pages, servers, undeclared
-from changetide.streaming.jobs import StreamJob, run_jobs
+from changetide.streaming.jobs import Pace, StreamJob, run_jobs
 from changetide.streaming.progress import logged_progress
 from changetide.streaming.relay import relay_job
 
@@ -59,7 +65,7 @@ def add_commands(commands) -> None:
     source = consumer.add_mutually_exclusive_group()
     source.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
     source.add_argument("--cleaned", metavar="PATH", help="follow the events that a cleaning job passes on instead")
-    consumer.add_argument("--server-suffix", default=ENCYCLOPEDIA_SUFFIX, help="how encyclopedia servers' names end")
+    add_suffix_option(consumer)
 
     watch = add_command(commands, "watch", _watch)
     watch.add_argument("monitors", nargs="+", choices=MONITOR_NAMES, metavar="monitor", help="any of: %(choices)s")
@@ -88,6 +94,7 @@ def _add_run_options(command: ArgumentParser) -> None:
     run.add_argument("-o", "--output", default="output", help="folder for results and progress (default: %(default)s)")
     run.add_argument("-l", "--limit", type=float, metavar="SECONDS", help="stop after this long; 0 means no limit")
     run.add_argument("--backlog", action="store_true", help="stop once what is there now has been processed")
+    run.add_argument("--every", type=int, metavar="SECONDS", help="time between the batches of every live job")
     run.add_argument("--max-per-batch", type=int, metavar="N", help="most Kafka records, or files, in one batch")
 
 
@@ -112,7 +119,7 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     else:
         source = decode_envelope(_records(spark, options))
     with logged_progress(spark):
-        consume(source, options.jobs, options.output, server_suffix=options.server_suffix, **_pace(options))
+        consume(source, options.jobs, options.output, _pace(options), options.server_suffix)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -138,10 +145,10 @@ def _records(spark: SparkSession, options: Namespace) -> DataFrame:
     return chosen_topic(spark, options, options.max_per_batch).stream()
 
 
-def _pace(options: Namespace) -> dict:
-    return {"live": not options.backlog, "limit": options.limit or None}
+def _pace(options: Namespace) -> Pace:
+    return Pace(live=not options.backlog, limit=options.limit or None, every=options.every)
 
 
 def _run(spark: SparkSession, jobs: Iterable[StreamJob], options: Namespace) -> None:
     with logged_progress(spark):
-        run_jobs(jobs, **_pace(options))
+        run_jobs(jobs, _pace(options))

@@ -11,7 +11,7 @@ from changetide.operators.codec import decode_changes
 from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, require_columns
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import VersionedFolder
-from changetide.streaming.jobs import LARGE_STATE, StreamJob, run_jobs
+from changetide.streaming.jobs import BACKLOG, LARGE_STATE, Pace, StreamJob, run_jobs
 from changetide.streaming.sinks import archive_sink, changelog_sink, in_order, publish_ordered, snapshot_sink
 
 CAPTURE_ALL = "capture_all"
@@ -23,16 +23,13 @@ def consume(
     source: DataFrame,
     names: Sequence[str],
     output: str | None = None,
-    *,
-    live: bool = False,
-    limit: float | None = None,
+    pace: Pace = BACKLOG,
     server_suffix: str = ENCYCLOPEDIA_SUFFIX,
 ) -> dict[str, DataFrame]:
     """Run the named jobs over payloads (a ``data`` column) or decoded events, and return each job's result.
 
     Over a stream the jobs run at the same time, each with a folder and saved progress of its own
-    under ``output``. They end with the backlog, or if ``live`` when interrupted, and in any case
-    after ``limit`` seconds. Over a table the results are stored only if ``output`` is given.
+    under ``output``. Over a table the results are stored only if ``output`` is given.
     """
     if unknown := sorted(set(names) - set(JOB_NAMES)):
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(JOB_NAMES)}")
@@ -47,7 +44,7 @@ def consume(
         jobs[CAPTURE_ALL] = archive_job(_events(source), output)
     for name, report in reports.items():
         jobs[name] = report_job(report, _events(source, report.fields), output)
-    run_jobs(jobs.values(), live, limit)
+    run_jobs(jobs.values(), pace)
     return {name: job.result() for name, job in jobs.items()}
 
 

@@ -14,31 +14,29 @@ from changetide.operators.ranking import first_per_key
 from changetide.storage.scratch import Iterates, materialize
 
 
-def find_communities(links: DataFrame, sweeps: int = 2, merges: int = 4) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``(member, community)`` for stored, distinct links ``(member, item, member_degree, item_degree)``.
 
-    In each of the ``sweeps``, items join the community that suits them best and then members do.
-    That yields many small groups, which ``merges`` passes then unite where it raises modularity.
+    First each item joins the member that suits it best, and each member the best of those groups.
+    The many small groups are then united, until a pass raises modularity by less than ``min_gain``.
     """
     total = max(links.count(), 1)
-    states = Iterates("communities")
-    members = links.select("member", "member_degree", F.col("member").alias("community")).distinct()
-    for _ in range(sweeps):
-        items = states.advance(_choose(links, "item", members, "member", total))
-        members = states.advance(_choose(links, "member", items, "item", total))
+    alone = links.select("member", "member_degree", F.col("member").alias("community")).distinct()
+    items = materialize(_choose(links, "item", alone, "member", total), "item-communities")
+    members = materialize(_choose(links, "member", items, "item", total), "member-communities")
 
+    members = members.select("member", "community")
     between = links.select("member", "item", F.lit(1).alias("links"))
-    labels = {"member": members.select("member", "community"), "item": items.select("item", "community")}
-    members = labels["member"]
+    between = _moved(_moved(between, "member", members), "item", items.select("item", "community"))
     contracted = Iterates("community-links")
-    for _ in range(merges):
-        for side, moves in labels.items():
-            between = _moved(between, side, moves)
+    while True:
         between = contracted.advance(between.groupBy("member", "item").agg(F.sum("links").alias("links")))
-        moves = materialize(_best_merges(between, total), "community-merges")
-        labels = {"member": moves, "item": moves}
+        merges = materialize(_best_merges(between, total), "community-merges")
+        moves = merges.select("community", "partner")
         members = _moved(members, "community", moves)
-    return members
+        if merges.agg(F.zeroifnull(F.sum("gain"))).first()[0] <= min_gain * total:
+            return members
+        between = _moved(_moved(between, "member", moves), "item", moves)
 
 
 def _choose(links: DataFrame, side: str, others: DataFrame, other_side: str, total: int) -> DataFrame:
@@ -52,7 +50,7 @@ def _choose(links: DataFrame, side: str, others: DataFrame, other_side: str, tot
 
 
 def _best_merges(between: DataFrame, total: int) -> DataFrame:
-    """``(community, partner)``: each community's best larger partner, if that one stays where it is."""
+    """``(community, partner, gain)``: the best larger partner of each community that none wishes to join."""
     nothing = F.lit(0)
     ends = between.select("member", "item", "links", nothing).union(between.select("item", "member", nothing, "links"))
     ends = ends.toDF("community", "partner", "from_members", "from_items")
@@ -65,9 +63,9 @@ def _best_merges(between: DataFrame, total: int) -> DataFrame:
     own, other = F.col("own"), F.col("other")
     gain = F.col("links") - own.members * (other["items"] / total) - other.members * (own["items"] / total)
     is_larger = F.array(other.members, "partner") > F.array(own.members, "community")
-    wishes = first_per_key(pairs.where(is_larger & (gain > 0)), ["community"], [gain.desc(), "partner"])
-    moving = wishes.select(F.col("community").alias("partner"))
-    return look_up(wishes.select("community", "partner"), moving, ["partner"], "left_anti")
+    options = pairs.where(is_larger & (gain > 0)).select("community", "partner", gain.alias("gain"))
+    wishes = first_per_key(options, ["community"], [F.desc("gain"), "partner"])
+    return wishes.join(wishes.select(F.col("partner").alias("community")).distinct(), "community", "left_anti")
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class HourlyTotals:
             days = F.broadcast(ids.select("event_date").distinct())
             counted = self._counted.read().join(days, "event_date", "left_semi").select(*ids.columns)
             new_ids = look_up(new_ids, narrowed_to(counted, ids, ["event_id"]), ids.columns, "left_anti")
-        self._counted.publish(new_ids, self._counted.next_version(), ["event_date"])
+        # Without rebalancing, every task would write a file for every day.
+        self._counted.publish(new_ids.hint("rebalance", "hour_start"), self._counted.next_version(), ["event_date"])
         self._catch_up()
 
     def read(self) -> DataFrame:

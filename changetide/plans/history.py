@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changetide.analytics.reports import standing_reports
 from changetide.consumer import report_job
 from changetide.plans import sql
-from changetide.sources.tables import SERVER_SUFFIX, Tables
+from changetide.sources.tables import Tables
 from changetide.storage.scratch import scratch_path
 from changetide.streaming import deliveries
 from changetide.streaming.jobs import StreamJob
@@ -31,7 +31,7 @@ def _with_cutoff_sql(qualifies: str, lateness: int) -> str:
 
 def edits_per_minute_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts under the two-minute lateness limit, with the events that came too late for each."""
-    report = standing_reports(SERVER_SUFFIX)["edits_per_minute"]
+    report = standing_reports(Tables(spark, data_dir).server_suffix)["edits_per_minute"]
     replay = _replay(spark, data_dir, "edits_per_minute")
     job = report_job(report, replay.stream(), scratch_path(spark, "late-minutes"))
     replay.run([job])

@@ -13,10 +13,11 @@ from changetide.operators.aggregates import count_by
 from changetide.operators.codec import decode_envelope, decode_records
 from changetide.operators.joins import look_up
 from changetide.plans import sql
-from changetide.sources.tables import SERVER_SUFFIX, Tables
+from changetide.sources.tables import Tables
 from changetide.sources.topic import FolderTopic
 from changetide.storage.scratch import materialize, scratch_path
 from changetide.storage.versions import VersionedFolder
+from changetide.streaming.jobs import Pace
 from changetide.streaming.parity import check_parity
 from changetide.streaming.relay import relay_job
 from changetide.streaming.replay import replay_in_halves
@@ -126,7 +127,7 @@ def timed_run_resume(spark: SparkSession, data_dir: str, limit: float | None = N
 
     def next_run() -> dict[str, DataFrame]:
         topic.deliver_next()
-        return consume(decode_envelope(topic.stream()), [CAPTURE_ALL, "server_counts"], path, limit=limit)
+        return consume(decode_envelope(topic.stream()), [CAPTURE_ALL, "server_counts"], path, Pace(limit=limit))
 
     first = materialize(next_run()["server_counts"].toDF("server_name", "first_count"), "first-snapshot")
     final = next_run()
@@ -156,9 +157,9 @@ def live_trigger_revisions(spark: SparkSession, data_dir: str, interval: int = 3
     The second half of the topic arrives while the job runs, and waits up to ``interval`` seconds
     for its turn. The run is cut after ``limit`` seconds, or as soon as nothing more can come.
     """
-    path = scratch_path(spark, "live-minutes")
-    report = standing_reports(SERVER_SUFFIX)["edits_per_minute"]
-    topic = replay_in_halves(decode_records(Tables(spark, data_dir).topic(), report.fields), f"{path}/topic")
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "live-minutes")
+    report = standing_reports(tables.server_suffix)["edits_per_minute"]
+    topic = replay_in_halves(decode_records(tables.topic(), report.fields), f"{path}/topic")
     job = report_job(report, topic.stream(), path).every(interval)
     topic.run_on_the_clock(job, limit)
     revisions = VersionedFolder(spark, job.folder.path, job.result().schema, "json").read()
@@ -179,7 +180,8 @@ LIVE_TRIGGER_REVISIONS_SQL = f"""
 
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive as a stream, and compare each standing report with its batch result."""
-    return check_parity(Tables(spark, data_dir).archive(), standing_reports(SERVER_SUFFIX), scratch_path(spark, "parity"))
+    tables = Tables(spark, data_dir)
+    return check_parity(tables.archive(), standing_reports(tables.server_suffix), scratch_path(spark, "parity"))
 
 
 BATCH_STREAM_PARITY_SQL = " UNION ALL ".join(
@@ -204,8 +206,9 @@ def _relayed(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def _consume_topic(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    payloads = decode_envelope(Tables(spark, data_dir).topic(streaming=True))
-    return consume(payloads, names, scratch_path(spark, "consumer"), server_suffix=SERVER_SUFFIX)
+    tables = Tables(spark, data_dir)
+    payloads = decode_envelope(tables.topic(streaming=True))
+    return consume(payloads, names, scratch_path(spark, "consumer"), server_suffix=tables.server_suffix)
 
 
 def _live_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -215,7 +215,8 @@ def misspelt_servers(spark: SparkSession, data_dir: str) -> DataFrame:
     The reports compare names exactly, so such a name splits its host's count. One row per name:
     the host it means, its events, and the human changes that the minute counts miss because of it.
     """
-    return profiling.misspelt_servers(Tables(spark, data_dir).archive(), SERVER_SUFFIX)
+    tables = Tables(spark, data_dir)
+    return profiling.misspelt_servers(tables.archive(), tables.server_suffix)
 
 
 MISSPELT_SERVERS_SQL = f"""

@@ -12,7 +12,7 @@ from changetide.maintenance.backfill import RecordedArchive
 from changetide.operators.codec import line_payloads
 from changetide.plans import sql
 from changetide.schema import EVENT_COLUMNS, leaf_fields
-from changetide.sources.tables import SERVER_SUFFIX, Tables
+from changetide.sources.tables import Tables
 from changetide.storage.scratch import scratch_path
 
 
@@ -124,7 +124,8 @@ RECORDED_SCHEMA_INFERENCE_SQL = f"""
 
 
 def _consume_recordings(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return consume(line_payloads(Tables(spark, data_dir).recordings()), names, server_suffix=SERVER_SUFFIX)
+    tables = Tables(spark, data_dir)
+    return consume(line_payloads(tables.recordings()), names, server_suffix=tables.server_suffix)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

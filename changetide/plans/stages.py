@@ -64,7 +64,8 @@ FILTER_HUMANS_SQL = "SELECT * FROM wiki_changes WHERE bot = false"
 
 def filter_server_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events on the encyclopedias."""
-    return events.on_servers(Tables(spark, data_dir).archive(), SERVER_SUFFIX)
+    tables = Tables(spark, data_dir)
+    return events.on_servers(tables.archive(), tables.server_suffix)
 
 
 FILTER_SERVER_SUFFIX_SQL = f"SELECT * FROM wiki_changes WHERE ends_with(server_name, '{SERVER_SUFFIX}')"
@@ -204,4 +205,5 @@ def _in_windows(spark: SparkSession, data_dir: str, size: int, slide: int) -> Da
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return standing_reports(SERVER_SUFFIX)[name].build(Tables(spark, data_dir).archive())
+    tables = Tables(spark, data_dir)
+    return standing_reports(tables.server_suffix)[name].build(tables.archive())

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_recordings(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of the text files at ``path``, with its file as ``recording_id``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("recording_id"), F.col("value").alias("line"))
+    return spark.read.text(path).select("_metadata.file_path", "value").toDF("recording_id", "line")
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

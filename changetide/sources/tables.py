@@ -11,7 +11,8 @@ from changetide.schema import FEED_CAPTURE_SCHEMA, RECORDED_LINE_SCHEMA, TOPIC_R
 from changetide.sources.files import stream_parquet
 from changetide.storage.folders import Folder
 
-# How the names of the encyclopedia servers end in the stored tables.
+# How the names of the encyclopedia servers end in the stored tables, unless the session says otherwise.
+SERVER_SUFFIX_SETTING = "spark.changetide.serverSuffix"
 SERVER_SUFFIX = "quorpedia.example"
 
 # Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text, and never splits a row group.
@@ -27,6 +28,10 @@ class Tables:
     spark: SparkSession
     path: str
 
+    @property
+    def server_suffix(self) -> str:
+        return self.spark.conf.get(SERVER_SUFFIX_SETTING, SERVER_SUFFIX)
+
     def archive(self, spread: bool = False) -> DataFrame:
         """Decoded events. Ask to ``spread`` them for work that costs far more per row than reading it."""
         events = self._read("wiki_changes", event_schema())

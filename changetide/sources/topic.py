@@ -14,6 +14,7 @@ from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import CHECKPOINT, StreamJob
 from changetide.streaming.sinks import batch_sink
 
+KAFKA_FORMAT = "kafka"
 DEFAULT_TOPIC = "sse-topic"
 DEFAULT_BROKERS = "localhost:9092"
 
@@ -45,19 +46,21 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """The records that the topic holds now."""
-        return self.spark.read.format("kafka").options(**self.read_options()).load()
+        return self.spark.read.format(KAFKA_FORMAT).options(**self.read_options()).load()
 
     def stream(self) -> DataFrame:
         """The records from the earliest on, at most ``max_per_batch`` in a batch."""
-        return self.spark.readStream.format("kafka").options(**self.stream_options()).load()
+        return self.spark.readStream.format(KAFKA_FORMAT).options(**self.stream_options()).load()
 
     def publish(self, values: DataFrame) -> None:
         """Send a table of ``value``s as keyless records."""
-        values.select("value").write.format("kafka").options(**self.write_options()).save()
+        values.select("value").write.format(KAFKA_FORMAT).options(**self.write_options()).save()
 
-    def publisher(self, values: DataFrame, progress_path: str) -> StreamJob:
+    def publisher(self, values: DataFrame, progress_path: str | None) -> StreamJob:
         """A job that sends a stream of ``value``s. Kafka may get a batch twice after a failure."""
-        writer = values.select("value").writeStream.format("kafka").options(**self.write_options())
+        if not progress_path:
+            raise ValueError("publishing to Kafka needs a folder for the job's progress")
+        writer = values.select("value").writeStream.format(KAFKA_FORMAT).options(**self.write_options())
         return StreamJob(Folder(self.spark, progress_path), writer, self.read)
 
 

@@ -41,6 +41,21 @@ class JobFailed(RuntimeError):
     """A stream ended with an error."""
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How jobs run: through the backlog or ``live`` until interrupted, and for ``limit`` seconds at most.
+
+    A live job starts a batch ``every`` so many seconds, or else at its own interval.
+    """
+
+    live: bool = False
+    limit: float | None = None
+    every: int | None = None
+
+
+BACKLOG = Pace()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the means to read what it has written.
@@ -67,9 +82,10 @@ class StreamJob:
         """The same job, read back in another way."""
         return replace(self, result=result)
 
-    def start(self, live: bool = False) -> StreamingQuery:
-        """Follow the source if ``live``; else work off what it holds now, and end."""
-        trigger = {"processingTime": duration(self.live_interval)} if live else {"availableNow": True}
+    def start(self, pace: Pace = BACKLOG) -> StreamingQuery:
+        """Follow the source if the pace is live; else work off what it holds now, and end."""
+        interval = self.live_interval if pace.every is None else pace.every
+        trigger = {"processingTime": duration(interval)} if pace.live else {"availableNow": True}
         writer = self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / CHECKPOINT).path)
         with session_settings(self.folder.spark, {**self._local_defaults(), **self.settings}):
             return writer.start(queryName=self.folder.path)
@@ -89,29 +105,25 @@ class StreamJob:
 
 
 @contextmanager
-def running(jobs: Iterable[StreamJob], live: bool) -> Iterator[dict[str, StreamingQuery]]:
+def running(jobs: Iterable[StreamJob], pace: Pace) -> Iterator[dict[str, StreamingQuery]]:
     """Start jobs side by side, and stop them all on leaving. Gives the queries by output folder."""
     with ExitStack() as stack:
         queries = {}
         for job in jobs:
-            queries[job.folder.path] = query = job.start(live)
+            queries[job.folder.path] = query = job.start(pace)
             stack.callback(query.stop)
         yield queries
 
 
 def run_jobs(
-    jobs: Iterable[StreamJob],
-    live: bool = False,
-    limit: float | None = None,
-    is_done: Callable[[StreamingQuery], bool] = lambda query: False,
+    jobs: Iterable[StreamJob], pace: Pace = BACKLOG, is_done: Callable[[StreamingQuery], bool] = lambda query: False
 ) -> None:
-    """Run jobs at once until all have ended or are done, one fails, or ``limit`` seconds have passed.
+    """Run jobs at once until all have ended or are done, one fails, or the time limit has passed.
 
-    Live jobs never end by themselves, so without a limit they run until interrupted. A batch
-    that the stop cuts short is done again by the next run.
+    A batch that the stop cuts short is done again by the next run.
     """
-    deadline = float("inf") if limit is None else time.monotonic() + limit
-    with running(jobs, live) as queries:
+    deadline = float("inf") if pace.limit is None else time.monotonic() + pace.limit
+    with running(jobs, pace) as queries:
         while True:
             busy = [query for query in queries.values() if query.isActive and not is_done(query)]
             for path, query in queries.items():

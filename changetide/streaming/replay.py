@@ -6,6 +6,7 @@ over history repeatable, and shows what the live job would have published along
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from changetide.sources.files import stream_parquet
 from changetide.storage.folders import Folder
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import stage
-from changetide.streaming.jobs import ONLY_ON_INPUT, StreamJob, run_jobs, running
+from changetide.streaming.jobs import ONLY_ON_INPUT, Pace, StreamJob, run_jobs, running
 
 DELIVERY = "delivery"
 
@@ -36,6 +37,7 @@ class Replay:
         self._arrived.create()
         if not self._waiting.exists():
             stage(rows.withColumn(DELIVERY, delivery), root, "parquet", [DELIVERY]).move_to(self._waiting)
+        self._numbers = deque(self._waiting.numbered(DELIVERY))
 
     def stream(self) -> DataFrame:
         """The rows that have arrived, and those still to come."""
@@ -47,15 +49,15 @@ class Replay:
 
     def deliver_next(self) -> bool:
         """Let one more delivery arrive. Returns whether there was one."""
-        waiting = self._waiting.numbered(DELIVERY)
-        if waiting:
-            name = f"{DELIVERY}={waiting[0]}"
-            (self._waiting / name).move_to(self._arrived / name)
-        return bool(waiting)
+        if not self._numbers:
+            return False
+        name = f"{DELIVERY}={self._numbers.popleft()}"
+        (self._waiting / name).move_to(self._arrived / name)
+        return True
 
     def run(self, jobs: Iterable[StreamJob]) -> None:
         """Feed all remaining deliveries to jobs that read ``stream()``, as exactly one batch each."""
-        with running([job.every(0).with_settings(ONLY_ON_INPUT) for job in jobs], live=True) as queries:
+        with running([job.with_settings(ONLY_ON_INPUT) for job in jobs], Pace(live=True, every=0)) as queries:
             while True:
                 for query in queries.values():
                     query.processAllAvailable()
@@ -72,7 +74,7 @@ class Replay:
             return bool(batches) and not self.deliver_next()
 
         if self.deliver_next():
-            run_jobs([job.with_settings(ONLY_ON_INPUT)], live=True, limit=limit, is_done=is_done)
+            run_jobs([job.with_settings(ONLY_ON_INPUT)], Pace(live=True, limit=limit), is_done)
 
 
 def replay_in_halves(records: DataFrame, path: str) -> Replay:

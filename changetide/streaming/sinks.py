@@ -113,8 +113,7 @@ def batch_sink(
 ) -> StreamJob:
     """Hand each batch to ``write``, unless it was written just before a stop and comes again."""
     folder = Folder(rows.sparkSession, path)
-    entries = folder.names()
-    if CHECKPOINT not in entries and any(not entry.startswith(("_", ".")) for entry in entries):
+    if not (folder / CHECKPOINT).exists() and any(not entry.startswith(("_", ".")) for entry in folder.names()):
         raise ValueError(f"{path} holds output but no saved progress; its batches would be taken for this job's")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:

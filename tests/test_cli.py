@@ -46,6 +46,15 @@ def test_recorded_mode_stores_every_chosen_result(spark, tmp_path, out):
     assert sizes == {**dict.fromkeys(singles, 1), "avg_edit_length": 4}
 
 
+def test_recordings_are_checked_and_their_members_listed(spark, tmp_path, capsys):
+    recording = tmp_path / "night.jsonl"
+    recording.write_text(payload(event(type="external", rank=0.5)))
+    for command in ("check", "infer-schema"):
+        assert main([command, str(recording)], spark) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|edits_by_type|type_known|1|1|false|" in shown and "|rank|double|1|false|" in shown
+
+
 def test_monitors_run_side_by_side(spark, inbox, tmp_path, out):
     archive, model = str(tmp_path / "archive"), str(tmp_path / "model")
     events_frame(spark, [event()]).write.parquet(archive)
@@ -60,7 +69,8 @@ def test_monitors_run_side_by_side(spark, inbox, tmp_path, out):
 @pytest.mark.parametrize("request_to_end", [signal.SIGINT, signal.SIGTERM])
 def test_a_live_run_stops_its_jobs_when_told_to_end(inbox, out, request_to_end):
     inbox.send(event())
-    command = [sys.executable, "-m", "changetide", "consume", "-s", "--topic-folder", inbox.topic.path, "-o", out, "-l60"]
+    options = ["--topic-folder", inbox.topic.path, "--output", out, "--limit", "60"]
+    command = [sys.executable, "-m", "changetide", "consume", "--server-counts", *options]
     with subprocess.Popen(command, cwd=Path(__file__).parents[1], stderr=subprocess.PIPE, text=True) as run:
         next(line for line in run.stderr if "batch 0 read 1 rows" in line)
         run.send_signal(request_to_end)
@@ -91,12 +101,14 @@ def test_the_upkeep_commands_take_the_archive_that_the_consumer_writes(spark, in
     archive = ["--archive", f"{out}/archive", "--archive-format", "json"]
     for command in ("compact", "merge", "merge", "refresh-totals", "refresh-totals"):
         assert main([command, f"{out}/{command}", *archive], spark) == 0
+    assert main(["consume", "-t", "--recorded", f"{out}/archive", "--output", out], spark) == 0
     assert main(["republish", "--topic-folder", f"{out}/again", *archive], spark) == 0
     assert main(["consume", "-a", "--topic-folder", f"{out}/again", "-o", f"{out}/second", "--backlog"], spark) == 0
 
     assert_same_rows(read_archive(spark, f"{out}/compact/compaction=0"), events_frame(spark, events[1:3]))
     assert sorted(rows(MergedArchive(spark, f"{out}/merge").read().select("event_id"))) == [("a",), ("b",)]
     assert rows(HourlyTotals(spark, f"{out}/refresh-totals").read().drop("server_name")) == [(T0, 2)]
+    assert rows(spark.read.json(f"{out}/edits_by_type").select("type", "count")) == [("edit", 3)]
     assert_same_rows(read_archive(spark, f"{out}/second/archive", "json"), events_frame(spark, events))
 
 

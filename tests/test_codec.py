@@ -107,8 +107,10 @@ def test_a_damaged_record_gets_the_first_reason_that_applies(spark):
         envelope('{"id":1,"meta":{"partition":3000000000}}'): "wrong_kind",
         envelope('{"id":null,"other":1}'): "no_known_field",
         envelope('{"meta":{}}'): None,
+        '{"data": "{\\"user\\":\\"\N{REPLACEMENT CHARACTER}\\"}"}'.encode(): None,
+        b'{"data": "{\\"id\\":1}", "other": "\xed\xa0\x80"}': "bad_envelope",
         envelope('{"user":5} more'): None,
     }
-    records = frame(spark, [(0, at, value) for at, value in enumerate(reasons)], "partition int, offset long, value binary")
+    records = frame(spark, [(0, *entry) for entry in enumerate(reasons)], "partition int, offset long, value binary")
     expected = [(reason, value if reason else None) for value, reason in reasons.items()]
     assert rows(diagnose(records).orderBy("offset").select("reason", "value")) == expected

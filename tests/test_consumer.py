@@ -13,7 +13,7 @@ from changetide.analytics.reports import standing_reports
 from changetide.consumer import JOB_NAMES, consume, report_job
 from changetide.operators.codec import decode_envelope, decode_records, encode_changes
 from changetide.sources.topic import FolderTopic, KafkaTopic
-from changetide.streaming.jobs import JobFailed, run_jobs, running
+from changetide.streaming.jobs import JobFailed, Pace, run_jobs, running
 from changetide.streaming.relay import republish
 from changetide.streaming.replay import Replay
 from changetide.streaming.sinks import archive_sink
@@ -104,7 +104,7 @@ def test_a_clock_in_milliseconds_closes_no_window(inbox, out):
 def test_a_live_run_ends_at_its_limit_and_the_next_completes_it(spark, inbox, out):
     inbox.send(*FIRST)
     started = time.monotonic()
-    consume(decode_envelope(inbox.stream()), JOB_NAMES, out, live=True, limit=1.5)
+    consume(decode_envelope(inbox.stream()), JOB_NAMES, out, Pace(live=True, limit=1.5))
     assert 1.5 <= time.monotonic() - started < 20
     assert spark.streams.active == []
     results = consume(decode_envelope(inbox.stream()), JOB_NAMES, out)
@@ -115,7 +115,7 @@ def test_live_minute_counts_wait_for_their_trigger(inbox, out):
     job = report_job(standing_reports()["edits_per_minute"], decode_records(inbox.stream()), out)
     assert job.live_interval == 30
     inbox.send(event())
-    with running([job.every(10**9)], live=True) as queries:
+    with running([job], Pace(live=True, every=10**9)) as queries:
         (query,) = queries.values()
         while query.isActive and not query.lastProgress:
             time.sleep(0.05)
@@ -129,7 +129,7 @@ def test_a_failing_job_is_named_and_ends_the_others(spark, inbox, out):
     healthy = archive_sink(inbox.stream(), f"{out}/healthy")
     broken = archive_sink(inbox.stream().where(F.assert_true(F.col("offset") < 0).isNull()), f"{out}/broken")
     with pytest.raises(JobFailed, match="broken"):
-        run_jobs([healthy, broken], live=True, limit=60)
+        run_jobs([healthy, broken], Pace(live=True, limit=60))
     assert spark.streams.active == []
 
 

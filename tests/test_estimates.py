@@ -80,7 +80,7 @@ def test_edit_size_quantiles(spark, any_dir):
 
 def test_edit_size_quantiles_of_a_crowded_window(spark):
     sizes = F.struct(F.lit(0).alias("old"), F.hash("id").alias("new"))
-    edits = spark.range(100_000).select(F.lit("edit").alias("type"), F.lit(T0).alias("timestamp"), sizes.alias("length"))
+    edits = spark.range(100_000).withColumns({"type": F.lit("edit"), "timestamp": F.lit(T0), "length": sizes})
     changes = sorted(change for (change,) in rows(edits.select("length.new")))
     for _, _, *quantiles in rows(content.edit_size_quantiles(edits)):
         assert_quantiles(quantiles, changes)

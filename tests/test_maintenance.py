@@ -55,8 +55,8 @@ def test_merging_the_same_events_again_changes_none(spark, out):
     news = events_frame(spark, [version("a", "2", wiki="resent"), version("b", "1"), version("c", None), {}])
     for _ in range(2):
         archive.merge(news, 1)
-    outcome = rows(archive.outcome(1).select("event_id", "comment", "wiki", "action"))
-    assert sorted(outcome) == [("a", None, "resent", "updated"), ("b", None, None, "kept"), ("c", None, None, "inserted")]
+    outcome = sorted(rows(archive.outcome(1).select("event_id", "comment", "wiki", "action")))
+    assert outcome == [("a", None, "resent", "updated"), ("b", None, None, "kept"), ("c", None, None, "inserted")]
     assert archive.without_id.read().count() == 2
 
     before = rows(archive.read())

@@ -70,7 +70,8 @@ def test_later_reverts_are_foreseen(spark, data_dir):
     exact = f"""
         WITH edits AS (SELECT * FROM {content.REVISIONS_SQL} WHERE old_size IS NOT NULL)
         SELECT server_name, title, revision_no,
-               (server_name, title, revision_no + 1) IN (SELECT (server_name, title, revision_no) FROM {content.REVERTS_SQL})
+               (server_name, title, revision_no + 1)
+               IN (SELECT (server_name, title, revision_no) FROM {content.REVERTS_SQL})
         FROM edits WHERE made > (SELECT {sql.percentile("list_sort(list(made))", 75)} FROM edits)
     """
     assert_same_rows([row[:4] for row in scored], duck(data_dir).sql(exact).fetchall())
@@ -112,7 +113,9 @@ def test_fewer_kinds_of_user_than_segments(spark):
 
 
 def test_the_forecast_beats_a_plain_one(spark, data_dir):
-    query = f'SELECT "timestamp", server_name FROM wiki_changes WHERE NOT bot AND server_name IS NOT NULL AND {sql.TIMED}'
+    query = f"""
+        SELECT "timestamp", server_name FROM wiki_changes WHERE NOT bot AND server_name IS NOT NULL AND {sql.TIMED}
+    """
     events = sorted(duck(data_dir).sql(query).fetchall())
     hour = events[math.ceil(0.9 * len(events)) - 1][0] // 3600 * 3600
     counts = Counter((server, time // 300 * 300) for time, server in events)
@@ -122,7 +125,8 @@ def test_the_forecast_beats_a_plain_one(spark, data_dir):
     assert_same_rows([row[:3] for row in found], expected)
 
     def error_of_mean(back: int) -> float:
-        means = (sum(counts[server, slot - 300 * (age + 1)] for age in range(back)) / back for server, slot, _ in expected)
+        ages = range(1, back + 1)
+        means = (sum(counts[server, slot - 300 * age] for age in ages) / back for server, slot, _ in expected)
         return sum((mean - actual) ** 2 for mean, (*_, actual) in zip(means, expected))
 
     error = sum((predicted - actual) ** 2 for *_, actual, predicted in found)

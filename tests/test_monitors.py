@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from changetide.streaming import cleaning, editors, pages, servers
+from changetide.streaming import cleaning, editors, pages, servers, undeclared
 from tests.builders import T0, event, events_frame, forget_last_commit
 from tests.compare import rows
 
 
+def since_t0(cell):
+    return cell - T0 if isinstance(cell, int) and cell > T0 / 2 else cell
+
+
 @pytest.fixture(params=["stopped", "crashed"])
 def step(request, inbox, out):
     """Send records, run a job over them, and give its result with times as seconds after ``T0``."""
@@ -19,7 +23,7 @@ def step(request, inbox, out):
         found = rows(result.select(*columns.split()) if columns else result)
         if request.param == "crashed":
             forget_last_commit(out)
-        relative = [tuple(cell - T0 if isinstance(cell, int) and cell > T0 / 2 else cell for cell in row) for row in found]
+        relative = [tuple(map(since_t0, row)) for row in found]
         return sorted(relative, key=lambda row: [(cell is None, cell) for cell in row])
 
     return run
@@ -90,6 +94,14 @@ def test_a_follow_up_is_matched_once_whichever_side_comes_first(step):
     assert step(pages.followups_job, *later, columns=columns) == [("ann", "bob", 50), ("ann", "eve", 1800)]
 
 
+def test_a_follow_up_is_matched_at_any_time_of_day(step):
+    starts = range(0, 15_000, 499)
+    creations = [event(at, type="new", title=str(at)) for at in starts]
+    edits = [event(at + later, user="bob", title=str(at)) for at in starts for later in (-1, 0, 1800, 1801)]
+    matches = step(pages.followups_job, *creations, *edits, columns="created_at edited_at")
+    assert matches == [(at, at + later) for at in starts for later in (0, 1800)]
+
+
 def test_events_that_can_match_no_more_are_forgotten(inbox, out):
     held = []
     for at in (0, 10_000, 20_000, 30_000):
@@ -118,7 +130,8 @@ def test_a_newcomer_has_one_current_row(spark, step):
         return editors.newcomers_job(records, archive, path)
 
     step(job, event(9000, user="fresh"), event(1, user="old"))
-    listed = step(job, event(5, user="fresh"), event(7, user="roamer"), columns="user first_seen events known_elsewhere")
+    columns = "user first_seen events known_elsewhere"
+    listed = step(job, event(5, user="fresh"), event(7, user="roamer"), columns=columns)
     assert listed == [("fresh", 5, 2, False), ("roamer", 7, 1, True)]
 
 
@@ -131,3 +144,17 @@ def test_each_large_removal_alerts_once(spark, step):
     step(job, event(0, (500, 50)), event(0, (500, 51)), event(0, (499, 0)), event(0, (500, 0), bot=None))
     alerts = step(job, event(0, (600, 0), user=None), columns="offset bytes_removed archived_events")
     assert alerts == [(0, 450, 2), (4, 600, 0)]
+
+
+def test_a_new_member_shows_from_its_first_arrival(step):
+    step(undeclared.schema_drift_job, event(), event(tags=[]), arrived=5)
+    members = step(undeclared.schema_drift_job, event(tags=None, rank=1), event(schema_uri="/2", rank=1), arrived=9)
+    assert members == [("/2", "rank", 1, 9, 9), (None, "rank", 1, 9, 9), (None, "tags", 2, 5, 9)]
+
+
+def test_logged_actions_revise_their_window(step):
+    block = {"type": "log", "log_type": "block", "log_action": "block"}
+    step(undeclared.log_actions_job, event(0, **block), event(1, log_type="not a log event"))
+    columns = "window_start log_type actions bot_actions"
+    actions = step(undeclared.log_actions_job, event(599, bot=True, **block), event(600, type="log"), columns=columns)
+    assert actions == [(0, "block", 2, 1), (600, None, 1, 0)]

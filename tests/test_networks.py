@@ -170,3 +170,23 @@ def test_communities_split_the_large_component_without_crossing_components(spark
     assert sorted(user for user, *_ in found) == sorted(component_of)
     assert all(component_of[user] == component_of[community] for user, community, *_ in found)
     assert 1 < max(size for _, _, size, _ in found) < max(size for _, size in component_of.values()) / 2
+
+
+def test_communities_hold_far_more_links_than_chance_and_count_their_pages(spark, larger_dir):
+    pairs = stored_pairs(larger_dir)
+    found = rows(networks.editing_communities(spark, larger_dir))
+    community_of = {user: community for user, community, *_ in found}
+    users, pages = Counter(community_of.values()), pages_by_user((community_of[user], page) for user, page in pairs)
+    assert all(sizes == [users[community], len(pages[community])] for _, community, *sizes in found)
+
+    visits = defaultdict(Counter)
+    for user, page in pairs:
+        visits[page][community_of[user]] += 1
+    shared = [visitors for visitors in visits.values() if visitors.total() > 1]
+    volumes = Counter(community for visitors in shared for community in visitors.elements())
+    links = volumes.total()
+    above_chance = sum(
+        max(count - visitors.total() * volumes[community] / links for community, count in visitors.items())
+        for visitors in shared
+    )
+    assert above_chance / links > 0.75

@@ -56,7 +56,9 @@ def test_a_stream_with_two_branches_reads_the_topic_once(inbox, out, job_of):
     assert plan(query).count("FileScan") == 1
 
 
-@pytest.mark.parametrize(("copied", "shuffled_by"), [("id % 100 = 0", ["key"]), ("id % 3 = 0", ["key", "step", "_slice"])])
+@pytest.mark.parametrize(
+    ("copied", "shuffled_by"), [("id % 100 = 0", ["key"]), ("id % 3 = 0", ["key", "step", "_slice"])]
+)
 def test_a_history_is_shuffled_by_key_unless_copies_must_be_combined_first(spark, copied, shuffled_by):
     steps = spark.range(30_000).selectExpr(f"if({copied}, 0, id % 1000) AS key", f"if({copied}, 0, id) AS step")
     with session_settings(spark, {sequences.SLICE_ROWS_SETTING: "2000"}):
@@ -72,7 +74,7 @@ def test_leaders_are_picked_before_the_shuffle(spark, data_dir):
 
 
 def test_a_look_up_beside_an_aggregate_splits_its_hot_key(spark):
-    facts = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    facts = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     with session_settings(spark, SMALL_SKEW):
         joined = joins.look_up(facts, facts.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
@@ -88,7 +90,7 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, ke
 
 
 @pytest.mark.parametrize(("row_groups", "is_spread"), [(1, True), (1000, False)])
-def test_a_table_is_shuffled_only_if_its_scan_would_leave_cores_idle(spark, tmp_path, monkeypatch, row_groups, is_spread):
+def test_a_table_is_shuffled_only_if_its_scan_leaves_cores_idle(spark, tmp_path, monkeypatch, row_groups, is_spread):
     lines = pa.table({"recording_id": [1] * 100_000, "line_no": range(100_000), "line": ["{}"] * 100_000})
     pq.write_table(lines, tmp_path / "recorded_lines.parquet", row_group_size=len(lines) // row_groups)
     monkeypatch.setattr(tables, "TASK_BYTES", 1024)

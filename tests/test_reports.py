@@ -10,10 +10,12 @@ from changetide.analytics.profiling import infer_schema
 from changetide.consumer import consume
 from changetide.operators.codec import encode_changes
 from changetide.plans import live, recorded
+from changetide.session import session_settings
 from changetide.sources.recordings import read_inferred
+from changetide.sources.tables import SERVER_SUFFIX_SETTING
 from changetide.streaming.parity import compare
 from tests.builders import T0, event, events_frame, frame, payload
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 
 EDGE_EVENTS = [
     event(0, (100, 150), user="u1"),
@@ -90,6 +92,12 @@ def test_totals_come_largest_first(spark, data_dir, query):
     assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1]
 
 
+def test_the_session_can_name_other_encyclopedias(spark, data_dir):
+    with session_settings(spark, {SERVER_SUFFIX_SETTING: "quordata.example"}):
+        minutes = recorded.edits_per_minute(spark, data_dir)
+    assert assert_matches_sql(minutes, recorded.EDITS_PER_MINUTE_SQL.replace("quorpedia", "quordata"), data_dir) > 0
+
+
 def test_layout_checks_notice_wrong_columns_and_wrong_order(events):
     results = consume(encode_changes(events), list(reports.standing_reports()))
     assert acceptance.layout_problems(results) == []
