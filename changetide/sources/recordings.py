@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+from changetide.session import session_settings
 
 
 def read_recordings(spark: SparkSession, path: str) -> DataFrame:
@@ -11,5 +14,19 @@ def read_recordings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Recorded events with every member they have, at the price of a first pass to infer the schema."""
-    return spark.read.json(path)
+    """Recorded events with undeclared members too, at the price of a first pass to infer the schema.
+
+    Spark refuses columns whose names differ only in case. Of such members the lower-case one is read.
+    """
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        schema = spark.read.json(path).schema
+    return spark.read.schema(_one_spelling_each(schema)).json(path)
+
+
+def _one_spelling_each(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_one_spelling_each(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names = {name.lower(): name for name in sorted(kind.names)}.values()
+    return StructType([StructField(name, _one_spelling_each(kind[name].dataType)) for name in sorted(names)])

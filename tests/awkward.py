@@ -65,6 +65,7 @@ def _event(draw: random.Random, users: list) -> dict:
     membership = f"[[{draw.choice(TITLES[1:] + ['Hot'])}]] {draw.choice(['put in', 'put in', 'taken out', 'put in '])}"
     meta = {
         "id": hot("same", [None, ""] + [f"e{draw.randrange(700)}"] * 30),
+        "request_id": hot("same", [None, "", *(f"r{number}" for number in range(40))]),
         "dt": draw.choice([None, "", *(f"2025-03-30T00:00:{second}Z" for second in ("01", "01.5", "02"))]),
         "topic": draw.choice(["north", "north", "", None]),
         "partition": draw.choice([0, 0, 1, None]),

@@ -77,6 +77,13 @@ def test_reports_run_on_recordings_with_an_inferred_schema(spark, events, tmp_pa
         assert_same_rows(report.build(inferred), report.build(events))
 
 
+def test_names_in_the_wrong_case_do_not_stop_the_inference(spark, tmp_path):
+    lines = ['{"id":1,"meta":{"id":"a"},"tags":[{"n":1}]}', '{"ID":2,"meta":{"Id":"b"},"tags":[{"N":2}],"Other":3}']
+    (tmp_path / "night.jsonl").write_text("\n".join(lines))
+    found = rows(read_inferred(spark, str(tmp_path)))
+    assert found == [(None, 1, ("a",), [{"n": 1}]), (3, None, (None,), [{"n": None}])]
+
+
 @pytest.mark.parametrize(
     "query",
     [
