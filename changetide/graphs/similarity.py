@@ -3,7 +3,9 @@
 An exact set-similarity join with prefix, length and position filters (Xiao et al., 2008). Each
 member's items are ranked from the most popular down. The rarest item that two members share
 limits their overlap to its rank, so only items far down the list can witness a match, and the
-item that everybody has never brings two members together. Nothing is capped or missed.
+item that everybody has never brings two members together. Any two large members share some rare
+item by chance, so they must show several witnesses (Wang, Li and Feng, 2012). Nothing is capped
+or missed.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changetide.functions.columns import quotient
 from changetide.operators.joins import look_up
 from changetide.operators.sequences import along, position
 from changetide.storage.scratch import materialize
@@ -28,18 +31,22 @@ def half_overlapping(links: DataFrame) -> DataFrame:
     links = links.where(F.col("item_degree") > 1).withColumnRenamed("member_degree", "size")
     links = links.select("member", "size", (-F.col("item_degree")).alias("rarity"), "item")
     witnesses = _item_pairs(links).unionByName(_single_items(links))
-    witnesses = materialize(witnesses.where(2 * F.col("room") >= F.col("size")), "witnesses")
-
-    # The index is at least a half if and only if three times the overlap reaches the sum of the sizes.
-    both_sizes = F.col("size") + F.col("other_size")
-    smaller = witnesses.where(F.col("can_be_smaller") & (3 * F.col("room") >= 2 * F.col("size")))
+    # A match takes at least half of the larger member's items, and two thirds of the smaller's.
+    size, room = F.col("size"), F.col("room")
+    witnesses = materialize(witnesses.where(room >= _least_room(quotient(size + 1, 2))), "witnesses")
+    smaller = witnesses.where(F.col("can_be_smaller") & (room >= _least_room(_overlap_needed(2 * size))))
     larger = witnesses.select("witness", "member", "size", "room").toDF("witness", "other", "other_size", "other_room")
+
+    both_sizes = size + F.col("other_size")
+    needed = _overlap_needed(both_sizes)
     candidates = (
         smaller.join(larger, "witness")
         .where(F.array("size", "member") < F.array("other_size", "other"))
-        .where(3 * F.least("room", "other_room") >= both_sizes)
-        .select("member", "other", "size", "other_size")
-        .distinct()
+        .where(F.least("room", "other_room") >= _least_room(needed))
+        .groupBy("member", "other", "size", "other_size")
+        .count()
+        .where(F.col("count") > needed - _least_room(needed))
+        .drop("count")
     )
     items = links.select("member", "item")
     return (
@@ -47,11 +54,21 @@ def half_overlapping(links: DataFrame) -> DataFrame:
         .join(items.toDF("other", "item"), ["other", "item"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
-        .where(3 * F.col("shared") >= both_sizes)
+        .where(F.col("shared") >= needed)
         .select("member", "other", "shared", (F.col("shared") / (both_sizes - F.col("shared"))).alias("jaccard"))
     )
 
 
+def _overlap_needed(both_sizes: Column) -> Column:
+    """The index is at least a half if and only if three times the overlap reaches the sum of the sizes."""
+    return quotient(both_sizes + 2, 3)
+
+
+def _least_room(overlap: Column) -> Column:
+    """The room from which witnesses count. The n-th shared item has room n or more, so a match has a tenth there."""
+    return overlap - quotient(overlap, 10)
+
+
 def _single_items(links: DataFrame) -> DataFrame:
     """Each item of a large member as a witness; ``room`` is the overlap possible if it is the rarest shared."""
     ranked = along(links.where(F.col("size") > FEW_ITEMS), ["member"], ["rarity", "item"], {"room": position()})

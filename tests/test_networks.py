@@ -84,7 +84,7 @@ def test_core_keeps_rings_and_bridges_but_no_tail_however_long(spark):
 def test_similar_editors_are_all_found_for_small_and_large_sets(spark):
     draw = random.Random(4)
     pages = {f"user{at}": set(draw.sample(range(14), draw.randint(1, 7))) | {"hub"} for at in range(120)}
-    for size in (6, 8, 9, 12, 16, 17, 40):
+    for size in (6, 8, 9, 12, 15, 16, 17, 40, 90):
         base = [f"{size}-{at}" for at in range(2 * size)]
         pages |= {f"twin{size}-{at}": set(base[at : at + size]) for at in range(size // 2 + 1)}
         pages[f"double{size}"] = set(base)
