@@ -67,6 +67,7 @@ class Report:
     keys: tuple[str, ...]
     folder: str
     windowed: bool = False
+    grows_with_traffic: bool = False
     sorted_by: str | None = None
     single_file: bool = False
     live_interval: int = 0
@@ -108,6 +109,7 @@ def standing_reports(server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> dict[str, Repo
             keys=("window_start", "user"),
             folder="user_counts",
             windowed=True,
+            grows_with_traffic=True,
             sorted_by="activity_count",
         ),
         "avg_edit_length_change": Report(

@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a command and return its exit status."""
     options = _parse(argv)
     if options.command == "list":
-        queries.show_catalog()
+        print(queries.describe(options.name))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changetide").setLevel(logging.INFO)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,16 @@ def add_commands(commands) -> None:
     for command in (check, infer, query):
         command.add_argument("-o", "--output", help="new folder for the whole result as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to show otherwise (default: %(default)s)")
-    commands.add_parser("list", help="Show the named queries.")
 
+    listing = commands.add_parser("list", help="Show the named queries, or what one of them returns.")
+    listing.add_argument("name", nargs="?", choices=list(catalog()), metavar="name", help="a query to describe in full")
 
-def show_catalog() -> None:
-    for name, query in catalog().items():
-        print(f"{name:32} {query.purpose}")
+
+def describe(name: str | None) -> str:
+    """All about one query, or a line on each."""
+    if name:
+        return inspect.getdoc(catalog()[name].run)
+    return "\n".join(f"{name:32} {query.purpose}" for name, query in catalog().items())
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:

@@ -11,7 +11,7 @@ from changetide.operators.codec import decode_changes
 from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, require_columns
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import VersionedFolder
-from changetide.streaming.jobs import BACKLOG, LARGE_STATE, Pace, StreamJob, run_jobs
+from changetide.streaming.jobs import BACKLOG, LARGE_STATE, SMALL_STATE, Pace, StreamJob, run_jobs
 from changetide.streaming.sinks import archive_sink, changelog_sink, in_order, publish_ordered, snapshot_sink
 
 CAPTURE_ALL = "capture_all"
@@ -57,10 +57,11 @@ def archive_job(events: DataFrame, output: str) -> StreamJob:
 def report_job(report: Report, events: DataFrame, output: str) -> StreamJob:
     """A report over a stream: running totals as a snapshot, time windows as a changelog."""
     rows, path = report.build(events), f"{output}/{report.folder}"
-    if not report.windowed:
-        return snapshot_sink(rows, path, report.order(), report.single_file)
-    job = changelog_sink(rows, path, report.keys, report.order(), report.single_file).every(report.live_interval)
-    return job.with_settings(LARGE_STATE) if "user" in report.keys else job
+    if report.windowed:
+        job = changelog_sink(rows, path, report.keys, report.order(), report.single_file)
+    else:
+        job = snapshot_sink(rows, path, report.order(), report.single_file)
+    return job.every(report.live_interval).with_settings(LARGE_STATE if report.grows_with_traffic else SMALL_STATE)
 
 
 def _events(source: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:

@@ -15,7 +15,11 @@ _HUMAN_MINUTES_SQL = f"""
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bot and human activity by hour, server and change type, with subtotals."""
+    """Bot and human activity by hour, server and change type, with subtotals.
+
+    ``level`` is how many of the three a row is grouped by, which tells a subtotal from a null
+    server or type. ``users`` is exact at every level.
+    """
     return activity.activity_rollup(Tables(spark, data_dir).archive())
 
 
@@ -29,7 +33,10 @@ ACTIVITY_ROLLUP_SQL = f"""
 
 
 def top_users_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most active humans of every minute."""
+    """The three most active humans of every minute.
+
+    Each has their ``share`` of all human events in that minute. The name settles a tie.
+    """
     return activity.top_users_per_minute(Tables(spark, data_dir).archive())
 
 
@@ -42,7 +49,11 @@ TOP_USERS_PER_MINUTE_SQL = f"""
 
 
 def edit_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart-ready minute series of human activity per server."""
+    """Chart-ready minute series of human activity per server.
+
+    Every hour in which a server was active has all sixty minutes, so that a chart shows lulls as
+    zeros, along with a five-minute ``moving_avg`` and a ``running_total``.
+    """
     return activity.edit_rate_series(Tables(spark, data_dir).archive())
 
 
@@ -59,7 +70,11 @@ EDIT_RATE_SERIES_SQL = f"""
 
 
 def edit_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes in which a server's human activity jumps far above its previous half-hour."""
+    """Minutes in which a server's human activity jumps far above its previous half-hour.
+
+    A spike has at least five events, and lies more than three standard deviations above the mean of
+    the thirty minutes before it.
+    """
     return activity.edit_rate_spikes(Tables(spark, data_dir).archive())
 
 
@@ -79,7 +94,11 @@ EDIT_RATE_SPIKES_SQL = f"""
 
 
 def comment_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Editing campaigns and tools, by the hashtags in comments."""
+    """Editing campaigns and tools, by the hashtags in comments.
+
+    One row per tag, in lower case: the events that carry it, the bots' part of them, and how many
+    users and servers it has reached.
+    """
     return activity.comment_hashtags(Tables(spark, data_dir).archive())
 
 
@@ -95,7 +114,11 @@ COMMENT_HASHTAGS_SQL = r"""
 
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that make at least half a percent of the feed."""
+    """The accounts that make at least half a percent of the feed.
+
+    One row per such user, with their ``events`` and the ``total_events`` of all users. Memory does
+    not grow with the number of users.
+    """
     return activity.heavy_users(Tables(spark, data_dir).archive())
 
 

@@ -17,7 +17,11 @@ from changetide.streaming.relay import republish
 
 
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive to a new topic, and decode what was published: the same events."""
+    """Publish the archive to a new topic, and decode what was published: the same events.
+
+    A new consumer can replay history from such a topic as if it were live. Nothing is lost on the
+    way, not even the difference between a missing struct and an empty one.
+    """
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
     republish(Tables(spark, data_dir).archive(spread=True), topic)
     return decode_changes(decode_envelope(topic.read()), keep=["event_type"])
@@ -27,7 +31,11 @@ ARCHIVE_REPUBLISH_SQL = f"SELECT 'message' AS event_type, {sql.EVENT} FROM wiki_
 
 
 def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic into the archive, leaving the current version of each event."""
+    """Merge the topic into the archive, leaving the current version of each event.
+
+    One row per event id, with the fields that rank its versions and the ``action`` that the merge
+    took: inserted, updated or kept. Events without an id are stored apart.
+    """
     tables = Tables(spark, data_dir)
     archive = MergedArchive(spark, scratch_path(spark, "merged-archive"))
     archive.merge(tables.archive(), number=0)
@@ -54,7 +62,11 @@ ARCHIVE_MERGE_SQL = f"""
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive without repeats and all-null rows, and account for every row."""
+    """Rewrite the archive without repeats and all-null rows, and account for every row.
+
+    One row per day and server, in which ``rows_in`` is the sum of ``empty_rows``, ``repeats`` and
+    ``rows_out``.
+    """
     return compact(Tables(spark, data_dir).archive(), scratch_path(spark, "compacted-archive"))
 
 
@@ -68,7 +80,11 @@ ARCHIVE_COMPACTION_SQL = f"""
 
 
 def hourly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly server totals from the archive, before and after a refresh from the overlapping topic."""
+    """Hourly server totals from the archive, before and after a refresh from the overlapping topic.
+
+    A total counts different event ids, so an event that both sources have counts once, and a late
+    one raises the hour in which it happened.
+    """
     tables = Tables(spark, data_dir)
     table = totals.HourlyTotals(spark, scratch_path(spark, "hourly-totals"))
     table.refresh(tables.archive())

@@ -30,7 +30,10 @@ REVERTS_SQL = f"""(
 
 
 def top_pages_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most edited pages of every server."""
+    """The ten most edited pages of every server.
+
+    Creations and bots count. ``editors`` tells one busy account from a crowd, and breaks ties.
+    """
     return content.top_pages_per_server(Tables(spark, data_dir).archive())
 
 
@@ -47,7 +50,11 @@ TOP_PAGES_PER_SERVER_SQL = f"""
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hour, the ten pages that gained the most human editors."""
+    """For every hour, the ten pages that gained the most human editors.
+
+    ``gain`` is a page's different editors in that hour less those in the hour before. Pages that
+    gained none are not listed.
+    """
     return content.trending_pages(Tables(spark, data_dir).archive())
 
 
@@ -68,7 +75,10 @@ TRENDING_PAGES_SQL = f"""
 
 
 def content_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages created and bytes added and removed per day, server and namespace."""
+    """Pages created and bytes added and removed per day, server and namespace.
+
+    ``unknown_size`` counts the saves that lack a size, and so are missing from the byte figures.
+    """
     return content.content_growth(Tables(spark, data_dir).archive())
 
 
@@ -83,7 +93,11 @@ CONTENT_GROWTH_SQL = f"""
 
 
 def edit_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spread of edit sizes for bots and humans on each server."""
+    """The exact spread of edit sizes for bots and humans on each server.
+
+    One blanked page can swamp a mean, so this gives the 5th, 50th and 95th percentile of the size
+    change, and a ``trimmed_mean`` of what lies between the outer two.
+    """
     return content.edit_size_percentiles(Tables(spark, data_dir).archive())
 
 
@@ -101,18 +115,31 @@ EDIT_SIZE_PERCENTILES_SQL = f"""
 
 
 def edit_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of edit size over sliding windows: a companion to the mean that outliers cannot move."""
+    """Approximate quantiles of edit size over sliding windows: a companion to the mean that outliers cannot move.
+
+    The windows are those of the mean. Each quantile is a change that really occurred, within a
+    thousandth of its true rank.
+    """
     return content.edit_size_quantiles(Tables(spark, data_dir).archive())
 
 
 def distinct_pages_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of pages per server and hour, and answer coarser distinct counts from those alone."""
+    """Store a sketch of pages per server and hour, and answer coarser distinct counts from those alone.
+
+    ``scope`` is server_hour, server, hour or all. ``events`` is exact, and ``pages`` is an estimate
+    with a standard error below 1%.
+    """
     sketches = materialize(content.page_sketches(Tables(spark, data_dir).archive()), "page-sketches")
     return content.distinct_pages_rollup(sketches)
 
 
 def page_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every page's size history as a table, and read it back."""
+    """Write every page's size history as a table, and read it back.
+
+    One row per revision, with its ``size`` and the time from which and until which it was current.
+    A ``chain_break`` is a revision that starts from another size than the one before it left, so
+    some are missing there.
+    """
     return materialize(revisions.page_size_history(Tables(spark, data_dir).archive()), "page-size-history")
 
 
@@ -125,7 +152,11 @@ PAGE_SIZE_HISTORY_SQL = f"""
 
 
 def size_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely reverts, told from page sizes."""
+    """Likely reverts, told from page sizes.
+
+    A revision reverts the one before if another user takes the page back to exactly its earlier
+    size. One row per revert: who undid whom, how quickly, and how many bytes.
+    """
     return revisions.size_reverts(Tables(spark, data_dir).archive())
 
 
@@ -137,7 +168,11 @@ SIZE_REVERTS_SQL = f"""
 
 
 def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who keep reverting each other on a page."""
+    """Pairs of users who keep reverting each other on a page.
+
+    One row per episode of three or more reverts with no pause above an hour, in which both took
+    part: when it started and ended, and the reverts of each.
+    """
     return revisions.edit_wars(Tables(spark, data_dir).archive())
 
 
@@ -190,7 +225,11 @@ FIRST_SAVE_OUTCOMES_SQL = f"""
 
 
 def patrol_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that still await patrol on each server."""
+    """The changes that still await patrol on each server.
+
+    One row per server that patrols: its ``changes``, how many and what share of them are
+    ``waiting``, and since when the oldest has been.
+    """
     return patrol.patrol_backlog(Tables(spark, data_dir).archive())
 
 
@@ -229,5 +268,9 @@ PATROL_DELAY_SQL = f"""
 
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Twenty human saves from every server, drawn at random but fixed by ``seed``, for checking by hand."""
+    """Twenty human saves from every server, drawn at random but fixed by ``seed``, for checking by hand.
+
+    A server with fewer gives all it has. Multiply a finding by its ``weight`` to estimate it for
+    the server's whole ``population``.
+    """
     return patrol.review_sample(Tables(spark, data_dir).archive(), seed=seed)

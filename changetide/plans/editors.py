@@ -10,7 +10,11 @@ from changetide.sources.tables import Tables
 
 
 def editor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary per user: volume, home server, sessions and pace."""
+    """One summary per user: volume, home server, sessions and pace.
+
+    The home server is where they have most events. A pause of more than half an hour starts a new
+    session, and the shorter ones add up to ``active_seconds``.
+    """
     return editors.editor_profiles(Tables(spark, data_dir).archive())
 
 
@@ -41,7 +45,11 @@ EDITOR_PROFILES_SQL = f"""
 
 
 def fast_unflagged_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who edit at machine speed without the bot flag."""
+    """Users who edit at machine speed without the bot flag.
+
+    That is ten or more saves within any sixty seconds, on all servers together. One row per user:
+    their ``edits``, their ``peak_rate`` and when they first reached it.
+    """
     return editors.fast_unflagged_editors(Tables(spark, data_dir).archive())
 
 
@@ -60,7 +68,11 @@ FAST_UNFLAGGED_EDITORS_SQL = f"""
 
 
 def server_editor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the human communities of every two servers overlap."""
+    """How much the human communities of every two servers overlap.
+
+    One row per two servers with an editor in common: the editors of each, those ``shared``, and
+    their Jaccard index.
+    """
     return editors.server_editor_overlap(Tables(spark, data_dir).archive())
 
 
@@ -77,7 +89,11 @@ SERVER_EDITOR_OVERLAP_SQL = f"""
 
 
 def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly cohorts of humans, and how many of them are active in each later hour."""
+    """Hourly cohorts of humans, and how many of them are active in each later hour.
+
+    A user's cohort is the hour of their first event. One row per cohort and hour in which any of it
+    was active, with ``retention`` as the active share.
+    """
     return editors.editor_retention(Tables(spark, data_dir).archive())
 
 
@@ -95,7 +111,11 @@ EDITOR_RETENTION_SQL = f"""
 
 
 def editor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each server depends on a few humans."""
+    """How much each server depends on a few humans.
+
+    One row per server: the busiest user's share of its events, the fewest users who make half of
+    them, and the Gini coefficient, which is 0 where all do the same amount.
+    """
     return editors.editor_concentration(Tables(spark, data_dir).archive())
 
 

@@ -30,7 +30,11 @@ def _with_cutoff_sql(qualifies: str, lateness: int) -> str:
 
 
 def edits_per_minute_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute counts under the two-minute lateness limit, with the events that came too late for each."""
+    """Minute counts under the two-minute lateness limit, with the events that came too late for each.
+
+    ``edits_per_minute`` is what the live job ends up publishing and ``dropped`` what it misses: the
+    price of keeping no state for closed minutes.
+    """
     report = standing_reports(Tables(spark, data_dir).server_suffix)["edits_per_minute"]
     replay = _replay(spark, data_dir, "edits_per_minute")
     job = report_job(report, replay.stream(), scratch_path(spark, "late-minutes"))
@@ -47,7 +51,11 @@ EDITS_PER_MINUTE_LATE_DATA_SQL = f"""
 
 
 def user_counts_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision of the per-user minute counts, labelled with the delivery that wrote it."""
+    """Every revision of the per-user minute counts, labelled with the delivery that wrote it.
+
+    A delivery writes only the counts that it raises, so the rows show what a reader would have seen
+    at any point.
+    """
     return _run(spark, data_dir, "user_counts_per_minute", deliveries.labelled_user_counts_job)
 
 
@@ -63,7 +71,11 @@ USER_COUNTS_CHANGELOG_SQL = f"""
 
 
 def avg_edit_length_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of current mean size changes, after every delivery has been upserted into it."""
+    """The table of current mean size changes, after every delivery has been upserted into it.
+
+    One row per sliding window, for readers that want a plain table instead of a changelog.
+    ``last_delivery`` is the latest that brought the window an edit.
+    """
     return _run(spark, data_dir, "avg_edit_length_change", deliveries.current_means_job)
 
 
@@ -76,7 +88,11 @@ AVG_EDIT_LENGTH_UPSERT_SQL = f"""
 
 
 def server_counts_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked running server counts as they stood after each delivery."""
+    """The ranked running server counts as they stood after each delivery.
+
+    One row per delivery and server seen so far, for looking back at how the ranking moved. Servers
+    with equal counts share a ``place``.
+    """
     return _run(spark, data_dir, "server_counts", deliveries.snapshot_history_job)
 
 

@@ -24,7 +24,11 @@ from changetide.streaming.replay import replay_in_halves
 
 
 def feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay the captured feed into a new topic, and read the envelopes back."""
+    """Relay the captured feed into a new topic, and read the envelopes back.
+
+    One row per published frame, with its ``data`` and ``event_type``. Comments and pings are left
+    out; everything else passes unread, so that a damaged payload stays visible downstream.
+    """
     return decode_envelope(_relayed(spark, data_dir).read())
 
 
@@ -32,7 +36,11 @@ FEED_RELAY_SQL = f"SELECT * FROM {sql.FEED_PAYLOADS}"
 
 
 def capture_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every topic record into a JSON archive, and read the archive back."""
+    """Decode every topic record into a JSON archive, and read the archive back.
+
+    The archive has as many rows as the topic has records: repeats stay, and an unreadable record
+    becomes an event of nulls.
+    """
     return _live_result(spark, data_dir, CAPTURE_ALL)
 
 
@@ -40,7 +48,11 @@ CAPTURE_ALL_SQL = f"SELECT {sql.EVENT} FROM {sql.TOPIC_EVENTS}"
 
 
 def server_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live snapshot of events per server, busiest first."""
+    """The live snapshot of events per server, busiest first.
+
+    Every record counts, however late and whoever made it, so the counts add up to the size of the
+    topic. Unreadable records fall under the null server.
+    """
     return _live_result(spark, data_dir, "server_counts")
 
 
@@ -48,7 +60,11 @@ SERVER_COUNTS_STREAM_SQL = sql.server_counts(sql.TOPIC_EVENTS)
 
 
 def edits_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Human changes per minute on the encyclopedias: the latest revisions of the live changelog."""
+    """Human changes per minute on the encyclopedias: the latest revisions of the live changelog.
+
+    One row per minute that had a change. Changes of every type count, not only edits. A minute
+    takes revisions until the stream is two minutes past its end.
+    """
     return _live_result(spark, data_dir, "edits_per_minute")
 
 
@@ -56,7 +72,10 @@ EDITS_PER_MINUTE_STREAM_SQL = sql.edits_per_minute(sql.TOPIC_EVENTS)
 
 
 def edits_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live snapshot of human events per change type, largest first."""
+    """The live snapshot of human events per change type, largest first.
+
+    Types that the feed is not known to send, and a missing type, each get a row too.
+    """
     return _live_result(spark, data_dir, "edits_by_type")
 
 
@@ -64,7 +83,11 @@ EDITS_BY_TYPE_STREAM_SQL = sql.edits_by_type(sql.TOPIC_EVENTS)
 
 
 def user_counts_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per human user and minute: the latest revisions of the live changelog, largest first."""
+    """Events per human user and minute: the latest revisions of the live changelog, largest first.
+
+    The order runs across all minutes, so the fiercest bursts lead. A minute takes revisions until
+    the stream is one minute past its end.
+    """
     return _live_result(spark, data_dir, "user_counts_per_minute")
 
 
@@ -72,7 +95,11 @@ USER_COUNTS_PER_MINUTE_STREAM_SQL = sql.user_counts_per_minute(sql.TOPIC_EVENTS)
 
 
 def avg_edit_length_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean size change per sliding window: the latest revisions of the live changelog."""
+    """Mean size change per sliding window: the latest revisions of the live changelog.
+
+    Windows are two minutes long and start every thirty seconds. A negative mean says that edits,
+    those of bots included, removed more than they added.
+    """
     return _live_result(spark, data_dir, "avg_edit_length_change")
 
 
@@ -90,7 +117,11 @@ JOB_TOTALS = {
 
 
 def consumer_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all six live jobs at once, and sum up what each has written."""
+    """Run all six live jobs at once, and sum up what each has written.
+
+    One row per job: the ``result_rows`` of its output and a ``total`` over them, to check a
+    deployment against the jobs run one by one.
+    """
     summaries = (
         rows.select(
             F.lit(name if name == CAPTURE_ALL else f"{name}_stream").alias("job"),
@@ -143,7 +174,10 @@ TIMED_RUN_RESUME_SQL = f"""
 
 
 def feed_to_server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain: raw feed, relay, topic, decoding and the snapshot of server counts."""
+    """The whole chain: raw feed, relay, topic, decoding and the snapshot of server counts.
+
+    The consumer sees nothing but the new topic, so this exercises every hand-over of a deployment.
+    """
     payloads = decode_envelope(_relayed(spark, data_dir).stream())
     return consume(payloads, ["server_counts"], scratch_path(spark, "consumer"))["server_counts"]
 
@@ -179,7 +213,11 @@ LIVE_TRIGGER_REVISIONS_SQL = f"""
 
 
 def batch_stream_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive as a stream, and compare each standing report with its batch result."""
+    """Replay the archive as a stream, and compare each standing report with its batch result.
+
+    One row per report, with the size of both results and the ``differing_rows``. Anything but 0
+    there means that a backfill would not match what the live job wrote.
+    """
     tables = Tables(spark, data_dir)
     return check_parity(tables.archive(), standing_reports(tables.server_suffix), scratch_path(spark, "parity"))
 

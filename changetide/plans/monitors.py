@@ -14,7 +14,11 @@ from changetide.streaming.jobs import StreamJob
 
 
 def closed_minutes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's minute counts, published once the minute is final."""
+    """Each server's minute counts, published once the minute is final.
+
+    That is when the stream is two minutes past its end, so the last minutes of a backlog have no
+    row yet. Rows are never revised, which suits readers that only append.
+    """
     return _watch(spark, data_dir, servers.closed_minutes_job)
 
 
@@ -27,7 +31,11 @@ CLOSED_MINUTES_STREAM_SQL = f"""
 
 
 def server_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Servers that fell silent for more than ten minutes, and when they came back."""
+    """Servers that fell silent for more than ten minutes, and when they came back.
+
+    Time is told by the events of all servers, so a silence shows while it lasts, with a null
+    ``resumed_at``.
+    """
     return _watch(spark, data_dir, servers.silence_job)
 
 
@@ -45,7 +53,11 @@ SERVER_SILENCE_STREAM_SQL = f"""
 
 
 def page_state_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every page, correct despite late and repeated events."""
+    """The current state of every page, correct despite late and repeated events.
+
+    One row per page: the time, id, user and size of its latest save, when it was created if that
+    was seen, and its number of ``changes``.
+    """
     return _watch(spark, data_dir, pages.page_state_job)
 
 
@@ -62,7 +74,11 @@ PAGE_STATE_UPSERT_STREAM_SQL = f"""
 
 
 def hot_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages that at least three people edit within ten minutes."""
+    """Pages that at least three people edit within ten minutes.
+
+    Such a rush is often the first sign of breaking news. One row per page and window, of which a
+    new one starts every five minutes, with its exact ``editors`` and ``edits``.
+    """
     return _watch(spark, data_dir, pages.hot_pages_job)
 
 
@@ -78,7 +94,11 @@ HOT_PAGES_STREAM_SQL = f"""
 
 
 def new_page_followups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page creations, matched with edits by other users in the following half-hour."""
+    """Page creations, matched with edits by other users in the following half-hour.
+
+    Each match is listed once, whichever side arrived first. They show which new pages others took
+    up at once, be it to help or to clean up.
+    """
     return _watch(spark, data_dir, pages.followups_job)
 
 
@@ -95,7 +115,11 @@ NEW_PAGE_FOLLOWUPS_STREAM_SQL = f"""
 
 
 def editor_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of human users, each published once it has ended."""
+    """The sessions of human users, each published once it has ended.
+
+    A pause of more than half an hour ends a session. One row per ended session: its first and last
+    event, and its ``events`` and ``edits``.
+    """
     return _watch(spark, data_dir, editors.sessions_job)
 
 
@@ -113,12 +137,20 @@ EDITOR_SESSIONS_STREAM_SQL = f"""
 
 
 def active_editors_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate, in bounded memory, of the different humans in each sliding hour."""
+    """An estimate, in bounded memory, of the different humans in each sliding hour.
+
+    A new window starts every ten minutes. ``events`` is exact, and ``editors`` has a standard error
+    below 1%.
+    """
     return _watch(spark, data_dir, editors.active_editors_job)
 
 
 def newcomers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Humans who turn up on a server where the archive has never seen them."""
+    """Humans who turn up on a server where the archive has never seen them.
+
+    One row per server and user, for welcoming or watching: when they were first seen, their
+    ``events`` since, and whether they are ``known_elsewhere``.
+    """
     return _watch(spark, data_dir, editors.newcomers_job, Tables(spark, data_dir).archive())
 
 
@@ -133,7 +165,11 @@ NEWCOMERS_STREAM_SQL = f"""
 
 
 def large_removal_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for human edits that remove nearly all of a page, with the user's past activity."""
+    """Alerts for human edits that remove nearly all of a page, with the user's past activity.
+
+    An edit alerts if it leaves a tenth or less of a page of at least 500 bytes. Few
+    ``archived_events`` point to a vandal, many to a clean-up.
+    """
     return _watch(spark, data_dir, editors.removal_alerts_job, Tables(spark, data_dir).archive())
 
 

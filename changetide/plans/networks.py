@@ -15,22 +15,39 @@ _EDITOR_PAGES_SQL = f"""
 
 
 def coediting_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of human editors who are linked by pages in common."""
+    """Groups of human editors who are linked by pages in common.
+
+    One row per editor: their ``component``, named after its least user name, and how many users and
+    pages it has. Small components work apart from everyone else.
+    """
     return collaboration.coediting_components(Tables(spark, data_dir).archive())
 
 
 def coediting_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collaborating core of editors."""
+    """The collaborating core of editors.
+
+    In the core every editor has two or more pages and every page two or more editors. One row per
+    editor in it, with their ``core_pages`` and ``all_pages``.
+    """
     return collaboration.coediting_core(Tables(spark, data_dir).archive())
 
 
 def editing_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of editors who work on the same pages."""
+    """Communities of editors who work on the same pages.
+
+    Nearly everyone who shares a page is linked to everyone else; this divides them where links are
+    sparse. One row per editor: their ``community``, named after its least user name, and how many
+    users and pages it has.
+    """
     return collaboration.editing_communities(Tables(spark, data_dir).archive())
 
 
 def similar_editors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of human accounts that edit nearly the same pages."""
+    """Pairs of human accounts that edit nearly the same pages.
+
+    Each has three or more pages, and they share at least half of those that either has: a lead on
+    one person with two accounts. No such pair is missed, and the figures are exact.
+    """
     return collaboration.similar_editors(Tables(spark, data_dir).archive())
 
 
@@ -44,12 +61,21 @@ SIMILAR_EDITORS_APPROX_SQL = f"""
 
 
 def page_attention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages ranked by how editors' attention flows to them from page to page."""
+    """Pages ranked by how editors' attention flows to them from page to page.
+
+    An editor who saves another page within half an hour has moved to it. ``score`` is the PageRank
+    over these moves after twenty iterations, and adds up to 1.
+    """
     return navigation.page_attention_rank(Tables(spark, data_dir).archive())
 
 
 def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything under each category, through nested ones."""
+    """Everything under each category, through nested ones.
+
+    Membership is rebuilt from the comments of categorize events. One row per category: its direct
+    and all members, the ``depth`` of the farthest, and whether it is ``in_loop``, containing
+    itself.
+    """
     return navigation.category_reach(Tables(spark, data_dir).archive())
 
 

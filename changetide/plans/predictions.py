@@ -10,12 +10,20 @@ from changetide.storage.scratch import scratch_path
 
 
 def bot_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each account behaves like a bot, so that automated accounts without the flag stand out."""
+    """How much each account behaves like a bot, so that automated accounts without the flag stand out.
+
+    One row per account with three or more events: whether most of them are flagged, a ``score``
+    from 0 to 1, and its ``split``. The model never saw the 'test' accounts, so measure it on those.
+    """
     return bots.classify_accounts(Tables(spark, data_dir).archive())
 
 
 def bot_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the archive, then score every topic event for how automated it looks."""
+    """Train on the archive, then score every topic event for how automated it looks.
+
+    One row per record with an event id: its own ``bot`` flag, which may be missing, and a ``score``
+    from 0 to 1 that ignores flag and user. ``unseen`` events are not in the archive.
+    """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "bot-scores")
     bots.train_event_scorer(tables.archive(spread=True), f"{path}/model")
     job = bots.event_scores_job(tables.topic(streaming=True), f"{path}/model", tables.archive(), f"{path}/scores")
@@ -23,20 +31,36 @@ def bot_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revert_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that each of the latest quarter of edits gets reverted, learned from the earlier ones."""
+    """The risk that each of the latest quarter of edits gets reverted, learned from the earlier ones.
+
+    One row per such edit: a ``score`` from 0 to 1 by which to order the patrol queue, and whether
+    it was in fact ``reverted``.
+    """
     return reverts.revert_risk(Tables(spark, data_dir).archive())
 
 
 def editor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Human users in five segments, by how much, how widely and how they edit."""
+    """Human users in five segments, by how much, how widely and how they edit.
+
+    One row per user: the four features and the ``segment``, from 1 for the least active to 5 for
+    the most.
+    """
     return segments.editor_segments(Tables(spark, data_dir).archive())
 
 
 def edit_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute forecasts of each server's human activity, tested on a late hour of the archive."""
+    """Five-minute forecasts of each server's human activity, tested on a late hour of the archive.
+
+    Twelve rows per server, each with the ``forecast`` for a slot, made from earlier slots alone,
+    and the ``actual`` count.
+    """
     return forecast.backtest_forecast(Tables(spark, data_dir).archive())
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring topics of edit comments, and their mix on each server."""
+    """The recurring topics of edit comments, and their mix on each server.
+
+    One row per server and topic: the topic's ``top_words``, the server's number of ``comments``,
+    and the topic's ``share`` of them.
+    """
     return topics.comment_topics(Tables(spark, data_dir).archive())

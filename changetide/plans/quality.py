@@ -17,7 +17,11 @@ from changetide.streaming import cleaning
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the good topic records, and list the damaged ones that were kept for repair."""
+    """Archive the good topic records, and list the damaged ones that were kept for repair.
+
+    One row per damaged record: its position, the size of its value, and the first ``reason`` that
+    applies of no_value, bad_envelope, no_data, bad_payload, wrong_kind and no_known_field.
+    """
     return _quarantined(spark, data_dir).select(*POSITION, "reason", F.octet_length("value").alias("value_bytes"))
 
 
@@ -72,7 +76,12 @@ QUARANTINE_REPAIR_SQL = f"""
 
 
 def event_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic record's event time, and whether it can be believed."""
+    """Every topic record's event time, and whether it can be believed.
+
+    The ``verdict`` is missing, out_of_range, future (over a minute ahead of the broker's clock),
+    stale (over a day behind it) or ok. Only ok events are passed on, since one from the future
+    would make windowed jobs drop the rest as late.
+    """
     records = Tables(spark, data_dir).topic(streaming=True)
     judged = cleaning.time_validation_job(records, scratch_path(spark, "event-times")).catch_up()
     return judged.select(*POSITION, "event_time", "verdict")
@@ -90,7 +99,11 @@ EVENT_TIME_VALIDATION_SQL = f"""
 
 
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one copy of each event that reaches the clean archive."""
+    """The one copy of each event that reaches the clean archive.
+
+    Records with the same ``meta.id`` are copies, and the one that reached the broker first wins.
+    The result gives its position and some of its fields.
+    """
     clean = cleaning.dedup_job(Tables(spark, data_dir).topic(streaming=True), scratch_path(spark, "dedup")).catch_up()
     return clean.select(F.col("meta.id").alias("event_id"), *POSITION, "server_name", "user", "comment")
 
@@ -103,7 +116,11 @@ DEDUP_STREAM_SQL = f"""
 
 
 def feed_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed connection: what the relay passes and skips, whether it broke off, and where to resume."""
+    """Per feed connection: what the relay passes and skips, whether it broke off, and where to resume.
+
+    ``resume_id`` is the id of the last finished frame that has one: what a new connection should
+    ask the feed to continue from.
+    """
     return transport.feed_frame_audit(Tables(spark, data_dir).feed())
 
 
@@ -117,7 +134,11 @@ FEED_FRAME_AUDIT_SQL = f"""
 
 
 def relay_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the raw feed with the topic, to find events that were lost or published twice."""
+    """Reconcile the raw feed with the topic, to find events that were lost or published twice.
+
+    One row per event of the feed: its ``frames`` there, its ``records`` on the topic, and a
+    ``status`` of delivered, doubled, lost, or pending if it is newer than all the topic has.
+    """
     tables = Tables(spark, data_dir)
     return transport.relay_loss_audit(tables.feed(), tables.topic())
 
@@ -140,7 +161,11 @@ RELAY_LOSS_AUDIT_SQL = f"""
 
 
 def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of source positions that never reached the archive."""
+    """The ranges of source positions that never reached the archive.
+
+    One row per gap in a partition of the source's own log: its bounds, its size, and in
+    ``resumed_dt`` when the event after it was sent. These are the ranges to request again.
+    """
     return transport.feed_offset_gaps(Tables(spark, data_dir).archive())
 
 
@@ -159,7 +184,11 @@ FEED_OFFSET_GAPS_SQL = """
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far events lag behind their own time when they reach the topic, per ten minutes."""
+    """How far events lag behind their own time when they reach the topic, per ten minutes.
+
+    The percentiles are exact and in seconds. ``over_two_minutes`` counts the records that are at
+    risk under the standing reports' lateness limit.
+    """
     return transport.delivery_lag(Tables(spark, data_dir).topic())
 
 
@@ -177,7 +206,11 @@ DELIVERY_LAG_SQL = f"""
 
 
 def lateness_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each candidate lateness limit would drop from the topic."""
+    """What each candidate lateness limit would drop from the topic.
+
+    One row per limit from none to an hour: the events that would be ``too_late`` and the
+    ``minutes_affected``. Weigh these against the state and delay that a longer limit costs.
+    """
     return transport.lateness_limit_tradeoff(Tables(spark, data_dir).topic())
 
 
@@ -195,7 +228,11 @@ LATENESS_LIMIT_TRADEOFF_SQL = f"""
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields each kind of archived event fills."""
+    """Which fields each kind of archived event fills.
+
+    One row per change type and field, nested ones included: how often it is null or empty, and its
+    exact number of different values.
+    """
     return profiling.field_profile(Tables(spark, data_dir).archive(spread=True))
 
 

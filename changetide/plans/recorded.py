@@ -17,7 +17,11 @@ from changetide.storage.scratch import scratch_path
 
 
 def server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded events per server, busiest first."""
+    """Recorded events per server, busiest first.
+
+    Bots and repeats count. Blank lines are skipped, and other unreadable ones fall under the null
+    server.
+    """
     return _report(spark, data_dir, "server_counts")
 
 
@@ -25,7 +29,10 @@ SERVER_COUNTS_SQL = sql.server_counts(sql.RECORDED_EVENTS)
 
 
 def edits_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded human changes per minute on the encyclopedias."""
+    """Recorded human changes per minute on the encyclopedias.
+
+    Changes of every type count, not only edits. A minute without any has no row.
+    """
     return _report(spark, data_dir, "edits_per_minute")
 
 
@@ -33,7 +40,10 @@ EDITS_PER_MINUTE_SQL = sql.edits_per_minute(sql.RECORDED_EVENTS)
 
 
 def edits_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded human events per change type, largest first."""
+    """Recorded human events per change type, largest first.
+
+    Types that the feed is not known to send, and a missing type, each get a row too.
+    """
     return _report(spark, data_dir, "edits_by_type")
 
 
@@ -41,7 +51,10 @@ EDITS_BY_TYPE_SQL = sql.edits_by_type(sql.RECORDED_EVENTS)
 
 
 def user_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded events per human user and minute, largest first."""
+    """Recorded events per human user and minute, largest first.
+
+    The order runs across all minutes, so the fiercest bursts lead.
+    """
     return _report(spark, data_dir, "user_counts_per_minute")
 
 
@@ -49,7 +62,11 @@ USER_COUNTS_PER_MINUTE_SQL = sql.user_counts_per_minute(sql.RECORDED_EVENTS)
 
 
 def avg_edit_length_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean size change of recorded edits per sliding window."""
+    """Mean size change of recorded edits per sliding window.
+
+    Windows are two minutes long and start every thirty seconds. Bots count, and page creations do
+    not.
+    """
     return _report(spark, data_dir, "avg_edit_length_change")
 
 
@@ -57,7 +74,11 @@ AVG_EDIT_LENGTH_CHANGE_SQL = sql.avg_edit_length_change(sql.RECORDED_EVENTS)
 
 
 def recorded_result_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the five reports over the recordings, and count the rows that break their acceptance rules."""
+    """Run the five reports over the recordings, and count the rows that break their acceptance rules.
+
+    One row per report and rule: the rows ``checked``, the ``violations`` among them and whether it
+    ``passed``. Wrong column names or a wrong row order are logged.
+    """
     return check_results(_consume_recordings(spark, data_dir, *standing_reports()))
 
 
@@ -81,7 +102,10 @@ RECORDED_RESULT_CHECKS_SQL = " UNION ALL ".join(
 
 
 def recorded_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the recordings into a new archive twice, of which the second adds nothing, and read it back."""
+    """Load the recordings into a new archive twice, of which the second adds nothing, and read it back.
+
+    One row per recorded event, with the ``event_date`` by which the archive is partitioned.
+    """
     archive = RecordedArchive(spark, scratch_path(spark, "recorded-archive"))
     for _ in range(2):
         archive.load(Tables(spark, data_dir).recordings())
@@ -92,7 +116,11 @@ RECORDED_ARCHIVE_BACKFILL_SQL = f"SELECT {sql.EVENT}, {sql.EVENT_DATE} AS event_
 
 
 def recorded_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that recorded events really have, and which of them the declared schema keeps."""
+    """The members that recorded events really have, and which of them the declared schema keeps.
+
+    One row per ``path``, two levels deep: the ``kind`` of its values, the lines in which it is
+    ``filled``, and whether it is ``declared``.
+    """
     return infer_schema(Tables(spark, data_dir).recordings())
 
 

@@ -19,7 +19,7 @@ from changetide.operators.joins import look_up
 from changetide.operators.percentiles import cumulative_histogram
 from changetide.schema import POSITION
 from changetide.storage.versions import VersionedFolder
-from changetide.streaming.jobs import LARGE_STATE, StreamJob
+from changetide.streaming.jobs import LARGE_STATE, SMALL_STATE, StreamJob
 from changetide.streaming.replay import Replay
 from changetide.streaming.sinks import batch_sink, changelog_sink, upsert_sink
 
@@ -60,14 +60,15 @@ def labelled_user_counts_job(events: DataFrame, path: str) -> StreamJob:
 def current_means_job(events: DataFrame, path: str) -> StreamJob:
     """A table with each window's current mean size change, and the last delivery that added to it."""
     means = reports.avg_edit_length_change(events, extra=[F.max("delivery_start").alias("last_delivery")])
-    return upsert_sink(means, path, ["window_start"])
+    return upsert_sink(means, path, ["window_start"]).with_settings(SMALL_STATE)
 
 
 def snapshot_history_job(events: DataFrame, path: str) -> StreamJob:
     """A snapshot of the running server counts after every delivery, all of them kept and read back ranked."""
     counts = events.groupBy("server_name").agg(F.count("*").alias("count"), F.max("delivery_start").alias("last_seen"))
     history = VersionedFolder(events.sparkSession, path, counts.schema, "json")
-    return batch_sink(counts, path, "complete", history.publish, history.has, lambda: _ranked(history))
+    job = batch_sink(counts, path, "complete", history.publish, history.has, lambda: _ranked(history))
+    return job.with_settings(SMALL_STATE)
 
 
 def _ranked(history: VersionedFolder) -> DataFrame:

@@ -142,6 +142,11 @@ def test_the_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
 
 
+def test_a_query_is_described_in_full(capsys):
+    assert main(["list", "edit_wars"]) == 0
+    assert "One row per episode" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments", ["consume", "watch newcomers", "watch bot-scores --archive a", "compact b", "query no_such_query ."]
 )

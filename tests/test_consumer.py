@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changetide.analytics.reports import standing_reports
 from changetide.consumer import JOB_NAMES, consume, report_job
+from changetide.functions.clock import event_date
 from changetide.operators.codec import decode_envelope, decode_records, encode_changes
 from changetide.sources.topic import FolderTopic, KafkaTopic
 from changetide.streaming.jobs import JobFailed, Pace, run_jobs, running
@@ -44,6 +45,14 @@ def test_all_jobs_resume_after_a_crash_without_losing_or_doubling(spark, inbox,
         assert_same_rows(streamed[name], recorded[name])
 
 
+def test_an_archive_can_be_parquet_partitioned_by_day(inbox, out):
+    inbox.send(event(-1), event(0), event(None))
+    dated = decode_records(inbox.stream(), ["timestamp"]).select(event_date().alias("day"), "timestamp")
+    stored = archive_sink(dated, out, "parquet", ["day"]).catch_up()
+    assert len(list(Path(out).glob("day=*"))) == 3
+    assert rows(stored.where("day = '2025-03-30'").select("timestamp")) == [(T0,)]
+
+
 def test_a_snapshot_is_one_sorted_file_and_old_ones_are_retired(spark, inbox, out):
     for server in "abbccc":
         inbox.send(event(server_name=server))
