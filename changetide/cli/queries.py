@@ -11,13 +11,17 @@ from changetide.analytics.acceptance import check_results
 from changetide.analytics.profiling import infer_schema
 from changetide.analytics.reports import standing_reports
 from changetide.cli.options import add_command, add_suffix_option
-from changetide.consumer import consume
+from changetide.consumer import consume, current_report
 from changetide.operators.codec import line_payloads
 from changetide.plans.catalog import catalog
 from changetide.sources.recordings import read_recordings
 
 
 def add_commands(commands) -> None:
+    show = add_command(commands, "show", _show)
+    show.add_argument("report", choices=list(standing_reports()), metavar="report", help="one of: %(choices)s")
+    show.add_argument("folder", help="what was given to 'consume' as its output")
+
     check, infer = add_command(commands, "check", _check), add_command(commands, "infer-schema", _infer_schema)
     for command in (check, infer):
         command.add_argument("recordings", help="JSON Lines files: a file, a folder or a pattern")
@@ -27,7 +31,7 @@ def add_commands(commands) -> None:
     query.add_argument("name", choices=list(catalog()), metavar="name", help="one of those that 'list' shows")
     query.add_argument("data", help="folder with the Parquet tables that the query reads")
 
-    for command in (check, infer, query):
+    for command in (show, check, infer, query):
         command.add_argument("-o", "--output", help="new folder for the whole result as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to show otherwise (default: %(default)s)")
 
@@ -42,6 +46,11 @@ def describe(name: str | None) -> str:
     return "\n".join(f"{name:32} {query.purpose}" for name, query in catalog().items())
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show a live report as it stands: its last snapshot, or the latest revisions of its changelog."""
+    _answer(current_report(spark, options.report, options.folder), options)
+
+
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run the standing reports over recordings, and count the rows that break their acceptance rules."""
     payloads = line_payloads(read_recordings(spark, options.recordings))

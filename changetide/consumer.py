@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX, Report, fields_read_by, standing_reports
 from changetide.operators.codec import decode_changes
-from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, require_columns
+from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, event_schema, require_columns
 from changetide.storage.scratch import materialize
-from changetide.storage.versions import VersionedFolder
-from changetide.streaming.jobs import BACKLOG, LARGE_STATE, SMALL_STATE, Pace, StreamJob, run_jobs
-from changetide.streaming.sinks import archive_sink, changelog_sink, in_order, publish_ordered, snapshot_sink
+from changetide.storage.versions import VersionedFolder, no_rows
+from changetide.streaming.jobs import BACKLOG, CHECKPOINT, LARGE_STATE, SMALL_STATE, Pace, StreamJob, run_jobs
+from changetide.streaming.sinks import archive_sink, changelog_sink, in_order, latest, publish_ordered, snapshot_sink
 
 CAPTURE_ALL = "capture_all"
 ARCHIVE_FOLDER = "archive"
@@ -64,6 +64,16 @@ def report_job(report: Report, events: DataFrame, output: str) -> StreamJob:
     return job.every(report.live_interval).with_settings(LARGE_STATE if report.grows_with_traffic else SMALL_STATE)
 
 
+def current_report(spark: SparkSession, name: str, output: str) -> DataFrame:
+    """A report as its stream has left it under ``output``, or has written it so far."""
+    report = standing_reports()[name]
+    schema = report.build(no_rows(spark, event_schema())).schema
+    batches = VersionedFolder(spark, f"{output}/{report.folder}", schema, "json")
+    if not (batches.root / CHECKPOINT).exists():
+        raise FileNotFoundError(f"no stream has written to {batches.root.path}")
+    return in_order(latest(batches, report.keys) if report.windowed else batches.read_latest(), report.order())
+
+
 def _events(source: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     if "data" in source.columns:
         return decode_changes(source, fields)

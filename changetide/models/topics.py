@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +33,17 @@ def comment_topics(
     )
     # A tool's stock comment is one document per server, so that it cannot drown out what people write.
     comments = materialize(worded, "comments").where(F.size("words") > 0)
-    if comments.isEmpty():
+    terms = _commonest_words(comments, vocabulary)
+    if not terms:
         return no_rows(events.sparkSession, TOPIC_MIX_SCHEMA)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(comments)
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
     # Inference costs far more than a document's few bytes suggest, so every core gets a share.
     vectors = counter.transform(comments).drop("words").repartition(events.sparkSession.sparkContext.defaultParallelism)
     documents = materialize(vectors, "comment-vectors")
     model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(documents)
     descriptions = model.describeTopics(8).orderBy("topic").collect()
-    top_words = F.lit([" ".join(counter.vocabulary[term] for term in topic.termIndices) for topic in descriptions])
+    top_words = F.lit([" ".join(terms[term] for term in topic.termIndices) for topic in descriptions])
     shares = vector_to_array(F.col("topicDistribution"))
     return (
         model.transform(documents)
@@ -50,3 +51,10 @@ def comment_topics(
         .groupBy("server_name", (F.col("index") + 1).alias("topic"), top_words[F.col("index")].alias("top_words"))
         .agg(F.sum("count").alias("comments"), (F.sum(F.col("share") * F.col("count")) / F.sum("count")).alias("share"))
     )
+
+
+def _commonest_words(comments: DataFrame, size: int) -> list[str]:
+    """The vocabulary. It is stored first, since collecting a top list fetches that of every task."""
+    counts = comments.select(F.explode("words").alias("word")).groupBy("word").count()
+    commonest = materialize(counts.orderBy(F.desc("count"), "word").limit(size), "vocabulary")
+    return sorted(row.word for row in commonest.collect())

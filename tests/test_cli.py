@@ -18,7 +18,7 @@ from tests.builders import T0, event, events_frame, payload
 from tests.compare import assert_same_rows, rows
 
 
-def test_relay_and_consumer_stop_and_restart_independently(spark, tmp_path, out):
+def test_relay_and_consumer_stop_and_restart_independently(spark, tmp_path, out, capsys):
     captures = tmp_path / "captures"
     captures.mkdir()
     shared = ["--topic-folder", str(tmp_path / "topic"), "--output", out, "--backlog"]
@@ -35,6 +35,8 @@ def test_relay_and_consumer_stop_and_restart_independently(spark, tmp_path, out)
     snapshot = spark.read.json(f"{out}/server_counts/batch_id=1")
     assert rows(snapshot.select("server_name", "count")) == [("b", 2), ("a", 1)]
     assert spark.read.json(f"{out}/archive").count() == 3
+    assert main(["show", "server_counts", out], spark) == 0
+    assert "|b|2|\n|a|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_recorded_mode_stores_every_chosen_result(spark, tmp_path, out):

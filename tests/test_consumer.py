@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changetide.analytics.reports import standing_reports
-from changetide.consumer import JOB_NAMES, consume, report_job
+from changetide.consumer import JOB_NAMES, consume, current_report, report_job
 from changetide.functions.clock import event_date
 from changetide.operators.codec import decode_envelope, decode_records, encode_changes
 from changetide.sources.topic import FolderTopic, KafkaTopic
@@ -43,6 +43,8 @@ def test_all_jobs_resume_after_a_crash_without_losing_or_doubling(spark, inbox,
     recorded = consume(encode_changes(events_frame(spark, FIRST + SECOND)), JOB_NAMES)
     for name in JOB_NAMES:
         assert_same_rows(streamed[name], recorded[name])
+    for name in standing_reports():
+        assert_same_rows(current_report(spark, name, out), recorded[name])
 
 
 def test_an_archive_can_be_parquet_partitioned_by_day(inbox, out):
@@ -155,6 +157,11 @@ def test_output_without_progress_is_refused(inbox, out):
         consume(decode_envelope(inbox.stream()), ["server_counts"], out)
 
 
+def test_a_report_that_never_ran_is_not_taken_for_an_empty_one(spark, out):
+    with pytest.raises(FileNotFoundError, match="server_counts"):
+        current_report(spark, "server_counts", out)
+
+
 def test_an_unknown_job_is_refused(inbox, out):
     with pytest.raises(ValueError, match="page_counts"):
         consume(decode_envelope(inbox.stream()), ["page_counts"], out)

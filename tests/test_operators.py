@@ -57,7 +57,7 @@ def test_sequence_functions_do_not_depend_on_the_cuts(spark, steps, monkeypatch,
 
 def test_only_long_sequences_are_cut_and_into_even_slices(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    given = spark.range(90_000).select(key.alias("key"), F.lit(7).alias("second"), "id")
+    given = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.lit(7).alias("second"), "id")
     with session_settings(spark, {sequences.SLICE_ROWS_SETTING: "1000"}):
         slices = sequences.balanced_slices(given, ["key"], ["second", "id"])
     sizes = rows(given.groupBy("key", slices).count())
