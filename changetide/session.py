@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Noting the Python call site of every Column costs several JVM calls per expression.
@@ -46,3 +47,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Put what this thread starts in a ``with`` block in a pool of its own, if the session schedules fairly."""
+    context, pool = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(pool)
+    context.setLocalProperty(pool, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(pool, before)

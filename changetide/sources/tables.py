@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changetide.schema import FEED_CAPTURE_SCHEMA, RECORDED_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, event_schema
 from changetide.sources.files import stream_parquet
@@ -70,4 +71,5 @@ def _is_read_by_at_most(file: Folder, tasks: int) -> bool:
         return True
     if file.size() > tasks * LARGE_ROW_GROUP_BYTES:
         return False
-    return file.spark.read.parquet(file.path).select(F.spark_partition_id()).distinct().count() <= tasks
+    no_columns = file.spark.read.schema(StructType()).parquet(file.path)
+    return len(no_columns.select(F.spark_partition_id()).distinct().collect()) <= tasks

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changetide.functions.clock import duration
-from changetide.session import is_local, session_settings
+from changetide.session import is_local, scheduler_pool, session_settings
 from changetide.storage.folders import Folder
 
 CHECKPOINT = "_checkpoint"
@@ -90,8 +90,10 @@ class StreamJob:
         interval = self.live_interval if pace.every is None else pace.every
         trigger = {"processingTime": duration(interval)} if pace.live else {"availableNow": True}
         writer = self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / CHECKPOINT).path)
-        with session_settings(self.folder.spark, {**self._local_defaults(), **self.settings}):
-            return writer.start(queryName=self.folder.path)
+        spark, name = self.folder.spark, self.folder.path
+        # In a pool of its own, a job with a long backlog does not hold up those beside it.
+        with session_settings(spark, {**self._local_defaults(), **self.settings}), scheduler_pool(spark, name):
+            return writer.start(queryName=name)
 
     def catch_up(self) -> DataFrame:
         """Work off the backlog and read the output."""

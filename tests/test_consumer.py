@@ -17,7 +17,7 @@ from changetide.sources.topic import FolderTopic, KafkaTopic
 from changetide.streaming.jobs import JobFailed, Pace, run_jobs, running
 from changetide.streaming.relay import republish
 from changetide.streaming.replay import Replay
-from changetide.streaming.sinks import archive_sink
+from changetide.streaming.sinks import archive_sink, batch_sink
 from tests.builders import T0, event, events_frame, forget_last_commit
 from tests.compare import assert_same_rows, rows
 
@@ -151,6 +151,18 @@ def test_jobs_leave_the_session_settings_alone(spark, inbox, out):
     assert spark.conf.getAll == before
 
 
+def test_a_job_runs_in_a_scheduler_pool_of_its_own(spark, inbox, out):
+    pools = []
+
+    def note_pool(*_):
+        pools.append(spark.sparkContext.getLocalProperty("spark.scheduler.pool"))
+
+    inbox.send(event())
+    run_jobs([batch_sink(inbox.stream(), out, "append", note_pool, lambda batch_id: False, inbox.topic.read)])
+    note_pool()
+    assert pools == [out, None]
+
+
 def test_output_without_progress_is_refused(inbox, out):
     Path(out, "server_counts", "batch_id=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="no saved progress"):
