@@ -13,7 +13,8 @@ from changetide.operators.aggregates import count_by
 from changetide.operators.codec import decode_envelope, decode_records
 from changetide.operators.joins import look_up
 from changetide.plans import sql
-from changetide.sources.tables import Tables
+from changetide.session import session_settings
+from changetide.sources.tables import FEW_CAPTURES_AT_ONCE, Tables
 from changetide.sources.topic import FolderTopic
 from changetide.storage.scratch import materialize, scratch_path
 from changetide.storage.versions import VersionedFolder
@@ -239,7 +240,8 @@ BATCH_STREAM_PARITY_SQL = " UNION ALL ".join(
 
 def _relayed(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    relay_job(Tables(spark, data_dir).feed(streaming=True), topic).catch_up()
+    with session_settings(spark, FEW_CAPTURES_AT_ONCE):
+        relay_job(Tables(spark, data_dir).feed(streaming=True), topic).catch_up()
     return topic
 
 

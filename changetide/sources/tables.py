@@ -16,6 +16,9 @@ from changetide.storage.folders import Folder
 SERVER_SUFFIX_SETTING = "spark.changetide.serverSuffix"
 SERVER_SUFFIX = "quorpedia.example"
 
+# By default a task holds 4,096 rows of Parquet at once, and a capture can be megabytes.
+FEW_CAPTURES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 # Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text, and never splits a row group.
 WORTH_SPREADING_BYTES = 2**19
 TASK_BYTES = 4 * 2**20
@@ -47,7 +50,7 @@ class Tables:
         return self._spread(self._read("recorded_lines", RECORDED_LINE_SCHEMA), "recorded_lines", "line_no")
 
     def feed(self, streaming: bool = False) -> DataFrame:
-        """Raw text of feed connections."""
+        """Raw text of feed connections. To spare memory, have the session read ``FEW_CAPTURES_AT_ONCE``."""
         return self._spread(self._read("feed_captures", FEED_CAPTURE_SCHEMA, streaming), "feed_captures", "capture_id")
 
     def _location(self, name: str) -> Folder:
