@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX, Report, fields_read_by, standing_reports
 from changetide.operators.codec import decode_changes
@@ -103,9 +103,11 @@ def _consume_recorded(
     return results
 
 
-def _stored(rows: DataFrame, path: str, order: Sequence = (), single_file: bool = False) -> DataFrame:
+def _stored(rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False) -> DataFrame:
     """Store the result of a recorded run as JSON under ``run=<n>``, and read it back."""
     runs = VersionedFolder(rows.sparkSession, path, rows.schema, "json", label="run")
+    if (runs.root / CHECKPOINT).exists():
+        raise ValueError(f"{path} belongs to a stream; give a recorded run an output folder of its own")
     run = runs.next_version()
     written = publish_ordered(runs, rows, run, order, single_file)
     return runs.read([run] if written else []).drop(runs.label)

@@ -25,7 +25,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# For state that does not grow with the traffic. Each partition of it costs files in every batch, however empty it is.
+# For state that does not grow with the traffic. Decoding and partial aggregation still use the whole cluster, and
+# only their totals reach these partitions, each of which costs files in every batch however empty it is.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 # A batch without input only acts on the watermark. Jobs that publish nothing then can leave that to the next batch.

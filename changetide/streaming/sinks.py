@@ -27,7 +27,7 @@ def archive_sink(rows: DataFrame, path: str, file_format: str = "json", partitio
         stored = spark.read.format(file_format).schema(rows.schema).load(path)
         return stored.select(*rows.columns)
 
-    return StreamJob(Folder(spark, path), writer, read, settings=ALSO_ON_WATERMARK)
+    return StreamJob(_resumable(rows, path), writer, read, settings=ALSO_ON_WATERMARK)
 
 
 def snapshot_sink(rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False) -> StreamJob:
@@ -112,9 +112,6 @@ def batch_sink(
     result: Callable[[], DataFrame],
 ) -> StreamJob:
     """Hand each batch to ``write``, unless it was written just before a stop and comes again."""
-    folder = Folder(rows.sparkSession, path)
-    if not (folder / CHECKPOINT).exists() and any(not entry.startswith(("_", ".")) for entry in folder.names()):
-        raise ValueError(f"{path} holds output but no saved progress; its batches would be taken for this job's")
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         if is_written(batch_id):
@@ -123,7 +120,7 @@ def batch_sink(
         else:
             write(batch, batch_id)
 
-    return StreamJob(folder, rows.writeStream.outputMode(mode).foreachBatch(write_once), result)
+    return StreamJob(_resumable(rows, path), rows.writeStream.outputMode(mode).foreachBatch(write_once), result)
 
 
 def latest(changelog: VersionedFolder, keys: Sequence[str]) -> DataFrame:
@@ -153,6 +150,14 @@ def publish_ordered(
         return output.publish(ordered, version)
 
 
+def _resumable(rows: DataFrame, path: str) -> Folder:
+    """A stream's output folder, which must be new or still have the progress that goes with its output."""
+    folder = Folder(rows.sparkSession, path)
+    if not (folder / CHECKPOINT).exists() and any(not entry.startswith(("_", ".")) for entry in folder.names()):
+        raise ValueError(f"{path} holds output but no saved progress; its batches would be taken for this job's")
+    return folder
+
+
 @contextmanager
 def _finished(batch: DataFrame, finish: Transform | None) -> Iterator[DataFrame]:
     """``finish(batch)`` over a cached batch: sorts and size checks read it twice, but state must be updated once."""

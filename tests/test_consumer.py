@@ -163,10 +163,18 @@ def test_a_job_runs_in_a_scheduler_pool_of_its_own(spark, inbox, out):
     assert pools == [out, None]
 
 
-def test_output_without_progress_is_refused(inbox, out):
-    Path(out, "server_counts", "batch_id=0").mkdir(parents=True)
+@pytest.mark.parametrize(("job", "folder"), [("server_counts", "server_counts"), ("capture_all", "archive")])
+def test_output_without_progress_is_refused(inbox, out, job, folder):
+    Path(out, folder, "batch_id=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="no saved progress"):
-        consume(decode_envelope(inbox.stream()), ["server_counts"], out)
+        consume(decode_envelope(inbox.stream()), [job], out)
+
+
+def test_a_recorded_run_keeps_out_of_the_folder_of_a_stream(spark, inbox, out):
+    inbox.send(event())
+    consume(decode_envelope(inbox.stream()), ["capture_all"], out)
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        consume(events_frame(spark, FIRST), ["capture_all"], out)
 
 
 def test_a_report_that_never_ran_is_not_taken_for_an_empty_one(spark, out):
