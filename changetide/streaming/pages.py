@@ -15,7 +15,7 @@ from changetide.streaming.jobs import LARGE_STATE, ONLY_ON_INPUT, StreamJob
 from changetide.streaming.shuffles import decoded_once, distinct_events
 from changetide.streaming.sinks import archive_sink, upsert_sink
 
-# The periods of the follow-up join, in multiples of its time limit. One creation in this many reaches into a second.
+# The periods of the follow-up join, in multiples of its time limit. In one lane of this many, a creation spans two.
 PERIOD_IN_SPANS = 4
 
 
@@ -86,16 +86,22 @@ def followups_job(
     """
     events = decode_records(records, [*PAGE, "type", "user", "timestamp"])
     events = decoded_once(timed(having(saves(events), *PAGE, "user")))
-    period, last_period = (quotient(F.col("timestamp") + later, within * PERIOD_IN_SPANS) for later in (0, within))
+
+    def period(seconds_later: int = 0) -> Column:
+        """Each lane's periods start at another time, so that the state does not swell whenever one ends."""
+        length = within * PERIOD_IN_SPANS
+        return quotient(F.col("timestamp") + seconds_later + quotient(F.col("lane") * length, spread), length)
+
     creations = (
         _distinct_saves(events, "new", lateness)
-        .withColumn("period", F.explode(F.sequence(period, last_period)))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        .withColumn("period", F.explode(F.sequence(period(), period(within))))
         .alias("creation")
     )
     edits = (
         _distinct_saves(events, "edit", lateness)
-        .withColumns({"period": period, "lane": F.pmod(F.hash("user", "timestamp"), F.lit(spread))})
+        .withColumn("lane", F.pmod(F.hash("user", "timestamp"), F.lit(spread)))
+        .withColumn("period", period())
         .alias("edit")
     )
     matches = creations.join(edits, _follows_up(within)).select(
