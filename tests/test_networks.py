@@ -58,6 +58,17 @@ def core(pairs) -> list[tuple]:
         left = kept
 
 
+def assert_all_similar_editors_are_found(spark, pages: dict[str, set]) -> None:
+    expected = [
+        (one, other, len(pages[one] & pages[other]), len(pages[one] & pages[other]) / len(pages[one] | pages[other]))
+        for one, other in itertools.combinations(sorted(user for user in pages if len(pages[user]) >= 3), 2)
+        if 2 * len(pages[one] & pages[other]) >= len(pages[one] | pages[other])
+    ]
+    saves = saves_of(spark, [(user, str(page)) for user in pages for page in pages[user]])
+    with session_settings(spark, {SLICE_ROWS_SETTING: "16"}):
+        assert_same_rows(collaboration.similar_editors(saves), expected)
+
+
 def test_components(spark, any_dir):
     assert_same_rows(networks.coediting_components(spark, any_dir), components(stored_pairs(any_dir)))
 
@@ -67,6 +78,12 @@ def test_components_of_long_chains_and_a_crowded_page(spark):
     assert_same_rows(collaboration.coediting_components(saves_of(spark, pairs)), components(pairs))
 
 
+def test_components_of_a_random_forest_with_a_few_loops(spark):
+    draw = random.Random(10)
+    pairs = {(f"user{draw.randrange(1000)}", f"page{draw.randrange(1000)}") for _ in range(1100)}
+    assert_same_rows(collaboration.coediting_components(saves_of(spark, pairs)), components(pairs))
+
+
 def test_core(spark, any_dir):
     assert_same_rows(networks.coediting_core(spark, any_dir), core(stored_pairs(any_dir)))
 
@@ -88,14 +105,18 @@ def test_similar_editors_are_all_found_for_small_and_large_sets(spark):
         base = [f"{size}-{at}" for at in range(2 * size)]
         pages |= {f"twin{size}-{at}": set(base[at : at + size]) for at in range(size // 2 + 1)}
         pages[f"double{size}"] = set(base)
-    expected = [
-        (one, other, len(pages[one] & pages[other]), len(pages[one] & pages[other]) / len(pages[one] | pages[other]))
-        for one, other in itertools.combinations(sorted(user for user in pages if len(pages[user]) >= 3), 2)
-        if 2 * len(pages[one] & pages[other]) >= len(pages[one] | pages[other])
-    ]
-    saves = saves_of(spark, [(user, str(page)) for user in pages for page in pages[user]])
-    with session_settings(spark, {SLICE_ROWS_SETTING: "16"}):
-        assert_same_rows(collaboration.similar_editors(saves), expected)
+    assert_all_similar_editors_are_found(spark, pages)
+
+
+def test_similar_editors_are_found_when_they_share_only_their_most_popular_pages(spark):
+    pages = {
+        f"{shared}+{rare}": {*range(shared), *(f"{shared}+{rare}:{at}" for at in range(rare))}
+        for shared in range(4, 64, 3)
+        for rare in (0, shared // 2, shared // 2 + 1, shared)
+    }
+    # A second editor keeps the rare pages in the graph.
+    pages["everywhere"] = set().union(*pages.values())
+    assert_all_similar_editors_are_found(spark, pages)
 
 
 def test_servers_overlap_through_an_editor_who_is_everywhere(spark):
