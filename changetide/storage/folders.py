@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,16 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at the path. An existing one is an error, never replaced."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: Folder) -> None:
         """Rename in one step. An existing target is an error, never replaced."""
         self._file_system.mkdirs(target._location.getParent())
