@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changetide.llm.byte_bpe import encode_documents
 from changetide.llm.corpus import read_table
 from changetide.llm.exact_duplicates import exact_duplicate_groups
+from changetide.llm.labels import in_fold
+from changetide.llm.near_duplicates import Likeness, near_duplicate_groups
 from changetide.llm.packing import cut_pieces, pack_pieces
+from changetide.llm.quality import KEEP_FROM, QualityClassifier
+from changetide.llm.secret_scan import Ownership, scan_secrets
 from changetide.llm.token_store import TokenStore
 from changetide.llm.tokenization import vocabulary_file
+from changetide.llm.toxicity import ToxicityClassifier
 from changetide.storage.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.7
+
+# The documents name no repositories, so each stands for one, owned by its source.
+BY_SOURCE = Ownership(owner="source", repository="doc_id")
 
 EXACT_DUPLICATES_SQL = r"""
 WITH squeezed AS (
@@ -26,6 +35,29 @@ FROM squeezed WINDOW same AS (PARTITION BY text)
 """
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id that it reaches over links of 85% shared five-word shingles."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), Likeness(percent=85)).drop("row_key")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, from a network that saw no label of the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    return _with_decision(quality_classifier(docs, sf_dir).score(docs), in_fold(0, of=5), KEEP_FROM)
+
+
+def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """The classifier that a data folder's labels give for these documents, with a fifth held out."""
+    return QualityClassifier.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(0, of=5)))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, from trees that saw no label of the held-out third."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, of=3)
+    classifier = ToxicityClassifier.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return _with_decision(classifier.score(docs), held_out, TOXIC_FROM)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays among those that differ from it only in white space."""
     return exact_duplicate_groups(read_table(spark, sf_dir, "documents")).drop("n_chunks", "row_key")
@@ -58,3 +90,26 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = TokenStore(spark, scratch_path(spark, "token-store"))
     store.write(read_table(spark, sf_dir, "documents"), vocabulary_file(WORD_TOKENIZER), end_id=1)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the base kinds, all spans, and how many are live or examples."""
+
+    def having(field: str, value: str | bool) -> Column:
+        return F.filter("findings", lambda found: found[field] == value)
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return scan_secrets(read_table(spark, sf_dir, "documents"), BY_SOURCE).select(
+        "doc_id",
+        *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(having("base", True)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
+    )
+
+
+def _with_decision(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from changetide.session import session_settings
-from changetide.storage.scratch import materialize, scratch_path, tidy_scratch
+from changetide.storage.folders import Folder, OwnFolder
+from changetide.storage.scratch import materialize, scratch_folder, tidy_scratch
 
 # Without this, shuffle files stay until the JVM happens to collect the plan that made them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -20,10 +21,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def stored_result(spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``steps`` returns, and delete the tables that it stored on the way."""
-    path = scratch_path(spark, purpose)
+    """Store what ``steps`` returns in the shared folder, by ``write_result``."""
+    table = scratch_folder(spark, purpose)
+    write_result(table, steps)
+    return spark.read.parquet(table.path)
+
+
+def write_result(table: Folder, steps: Callable[[], DataFrame]) -> None:
+    """Write what ``steps`` returns as a new table, whole or not at all, and delete what it stored on the way."""
+    staging = OwnFolder(Folder(table.spark, table.path.rpartition("/")[0]), "_staging")
     with tidy_scratch():
         result = steps()
-        with session_settings(spark, _FREE_SHUFFLES):
-            result.write.parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
+        with session_settings(table.spark, _FREE_SHUFFLES):
+            result.write.parquet(staging.path)
+    staging.move_to(table)
