@@ -1,13 +1,14 @@
 """A small convolutional network over raw bytes, with its training by back-propagation, in NumPy.
 
 Bytes are embedded, filters slide over every position, and their responses are max-pooled within
-chunks that overlap by half. A dense layer judges each chunk: maxima show which patterns occur, and
-also which are lacking, as in text that only repeats itself. The mean and the maximum of those
-judgements over all chunks of a document give one probability.
+chunks that overlap by half. A dense layer judges each chunk by those maxima, which show what patterns
+occur, and by the contrast between the maxima of its halves, which vanishes in text that repeats itself.
+The mean and the maximum of the judgements over all chunks of a document give one probability.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +25,14 @@ STRIDE = 64
 
 _PADDING = 256
 _STRIDES_AT_ONCE = 256
+_KINDS = (ascii_lowercase.encode() + bytes(range(128, 256)), ascii_uppercase.encode(), digits.encode())
+_KIND_SPREAD, _BYTE_SPREAD = 2.0, 0.3
+# The contrast is a sum over the filters, scaled to weigh about as much as all their maxima together.
+_CONTRAST_SCALE = 0.2
 
 
 class _Layout(NamedTuple):
-    """Texts end to end, each padded to a whole number of strides. One chunk starts at each stride."""
+    """Texts end to end, each padded to two or more whole strides. One chunk starts at each stride."""
 
     symbols: np.ndarray
     chunk_bounds: np.ndarray
@@ -35,7 +40,7 @@ class _Layout(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> _Layout:
         data, bounds = flat_bytes(texts)
-        chunk_bounds = bounds_of((np.diff(bounds) + FILTER_WIDTH - 1) // STRIDE + 1)
+        chunk_bounds = bounds_of(np.maximum((np.diff(bounds) + FILTER_WIDTH - 1) // STRIDE + 1, 2))
         symbols = np.full(chunk_bounds[-1] * STRIDE + FILTER_WIDTH, _PADDING, np.int16)
         # Padding before each text keeps the last windows of the one before from seeing it.
         for start, end, place in zip(bounds, bounds[1:], chunk_bounds * STRIDE + FILTER_WIDTH - 1):
@@ -43,9 +48,9 @@ class _Layout(NamedTuple):
         return cls(symbols, chunk_bounds)
 
     def partners(self) -> np.ndarray:
-        """The other stride of each chunk: the next one, or at the end of a text the one before, if there is one."""
+        """The other stride of each chunk: the next one, or at the end of a text the one before."""
         partners = np.arange(1, self.chunk_bounds[-1] + 1)
-        partners[self.chunk_bounds[1:] - 1] = np.maximum(self.chunk_bounds[1:] - 2, self.chunk_bounds[:-1])
+        partners[self.chunk_bounds[1:] - 1] = self.chunk_bounds[1:] - 2
         return partners
 
 
@@ -61,13 +66,16 @@ class ByteCnn(NamedTuple):
 
     @classmethod
     def initial(cls, random: np.random.Generator) -> ByteCnn:
+        """Bytes of one kind start out close together, so a few examples already carry over to other words and scripts."""
+        embedding = random.normal(0, _KIND_SPREAD, (_PADDING + 1, EMBEDDING))
+        for kind in _KINDS:
+            embedding[list(kind)] = embedding[kind[0]] + random.normal(0, _BYTE_SPREAD, (len(kind), EMBEDDING))
         window = FILTER_WIDTH * EMBEDDING
-        dense = random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN))
         weights = [
-            random.normal(0, 1, (_PADDING + 1, EMBEDDING)),
+            embedding - embedding[list(_KINDS[0])].mean(axis=0),
             random.normal(0, window**-0.5, (window, FILTERS)),
-            dense - dense.mean(axis=0),
-            np.full(HIDDEN, 0.1),
+            random.normal(0, FILTERS**-0.5, (FILTERS + 1, HIDDEN)),
+            np.zeros(HIDDEN),
             np.zeros(2 * HIDDEN),
             np.zeros(1),
         ]
@@ -75,9 +83,11 @@ class ByteCnn(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One for each text. It does not depend on the other texts of the batch."""
-        layout = _Layout.of(texts)
-        peaks = np.concatenate([responses.max(axis=0) for responses in self._responses(layout)])
-        return _sigmoid(self._head(peaks, layout)[-1].astype(np.float64))
+        return _sigmoid(self._forward(texts)[-1].astype(np.float64))
+
+    def centre_on(self, texts: pa.Array) -> None:
+        """Set the dense layer's biases so that each unit starts out active for about half of these texts' chunks."""
+        self.dense_bias[:] = -(self._forward(texts)[0] @ self.dense).mean(axis=0)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[ByteCnn, np.ndarray]:
         """The gradients of the weighted sum of cross-entropies, and each text's absolute error."""
@@ -95,9 +105,10 @@ class ByteCnn(NamedTuple):
         d_hidden = np.repeat(d_mean / counts[:, None], counts, axis=0) + highest * np.repeat(d_max, counts, axis=0)
         d_hidden = (d_hidden * (hidden > 0)).astype(np.float32)
 
-        d_pooled, own = d_hidden @ self.dense.T, pooled == peaks
-        d_peaks = d_pooled * own
-        np.add.at(d_peaks, layout.partners(), d_pooled * ~own)
+        d_maxima, d_contrast = np.split(d_hidden @ self.dense.T, [FILTERS], axis=1)
+        lead = np.sign(peaks - peaks[layout.partners()])
+        d_peaks = d_maxima * (lead >= 0) + d_contrast * lead * _CONTRAST_SCALE
+        np.add.at(d_peaks, layout.partners(), d_maxima - d_peaks)
 
         # Only the window at a filter's peak matters: sum, by filter and place in the window, what each byte is owed.
         places = np.arange(FILTER_WIDTH)
@@ -115,6 +126,10 @@ class ByteCnn(NamedTuple):
         )
         return gradients, np.abs(errors)
 
+    def _forward(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        layout = _Layout.of(texts)
+        return self._head(np.concatenate([responses.max(axis=0) for responses in self._responses(layout)]), layout)
+
     def _responses(self, layout: _Layout):
         """The filters' responses by (position in stride, stride, filter), for a few kilobytes at a time."""
         for first in range(0, layout.chunk_bounds[-1], _STRIDES_AT_ONCE):
@@ -124,16 +139,20 @@ class ByteCnn(NamedTuple):
             yield windows[: strides * STRIDE].reshape(strides, STRIDE, -1).swapaxes(0, 1) @ self.filters
 
     def _head(self, peaks: np.ndarray, layout: _Layout) -> tuple[np.ndarray, ...]:
-        pooled = np.maximum(peaks, peaks[layout.partners()])
+        """From the maxima of each stride: the chunks' inputs and judgements, and the texts' summaries and logits."""
+        others = peaks[layout.partners()]
+        pooled = np.column_stack([np.maximum(peaks, others), np.abs(peaks - others).sum(axis=1) * _CONTRAST_SCALE])
         hidden = np.maximum(pooled @ self.dense + self.dense_bias, 0)
         starts, counts = layout.chunk_bounds[:-1], np.diff(layout.chunk_bounds).astype(np.float32)
         summary = np.hstack([np.add.reduceat(hidden, starts) / counts[:, None], np.maximum.reduceat(hidden, starts)])
         return pooled, hidden, summary, summary @ self.output + self.output_bias
 
 
-def train(
-    texts: pa.Array, labels: np.ndarray, steps: int, batch_size: int = 16, rate: float = 0.01, seed: int = 0
-) -> ByteCnn:
+# Adam's step sizes, roughly in proportion to the weights that they move.
+LEARNING_RATES = ByteCnn(embedding=0.05, filters=0.005, dense=0.004, dense_bias=0.01, output=0.03, output_bias=0.03)
+
+
+def train(texts: pa.Array, labels: np.ndarray, steps: int, batch_size: int = 16, seed: int = 0) -> ByteCnn:
     """Fit by Adam. Without both labels there is nothing to learn, and every text gets their smoothed mean.
 
     Texts are drawn by how wrong the network last was about them, and shorter ones more often since
@@ -145,6 +164,7 @@ def train(
     if len(set(labels.tolist())) < 2:
         return model
 
+    model.centre_on(texts.take(random.choice(len(labels), 4 * batch_size)))
     cheapness = (np.diff(flat_bytes(texts)[1]) + 16 * STRIDE) ** -0.5
     errors = np.abs(labels - labels.mean())
     means, squares = ([np.zeros_like(array) for array in model] for _ in range(2))
@@ -154,11 +174,11 @@ def train(
         batch = random.choice(len(labels), batch_size, p=chances)
         weights = 1 / (chances[batch] * len(labels) * batch_size)
         gradients, errors[batch] = model.gradients(texts.take(batch), labels[batch], weights)
-        size = rate * min(1, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for array, gradient, mean, square in zip(model, gradients, means, squares):
+        size = min(1, 2 * (1 - step / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for array, gradient, mean, square, rate in zip(model, gradients, means, squares, LEARNING_RATES):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            array -= size * mean / (np.sqrt(square) + 1e-6)
+            array -= rate * size * mean / (np.sqrt(square) + 1e-6)
     return model
 
 
