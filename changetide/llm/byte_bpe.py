@@ -6,6 +6,8 @@ encoder takes the longest token that is compatible with the one before, and step
 Only one such sequence leads to any position, so none is visited twice.
 
 pyahocorasick matches strings, so bytes are read as Latin-1, which makes each byte one character.
+What counts as a letter or digit is up to the Unicode version of the ``regex`` package, so characters
+newer than another library's tables may be split differently there.
 """
 
 from __future__ import annotations
@@ -106,13 +108,16 @@ class BytePairCodec:
                 remaining += len(tokens.pop())
                 continue
             token = untried[remaining].pop(0)
-            if not tokens or self._compatible(tokens[-1], token):
+            if self._compatible(tokens[-1] if tokens else "", token):
                 tokens.append(token)
                 remaining -= len(token)
         return [self._ranks[token] for token in tokens]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in those two tokens."""
+        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in those tokens.
+
+        For the first token ``left`` is empty, which rules out one that no merges lead to.
+        """
         parts, rank = list(left + right), self._ranks.get
         ranks = [rank(one + other, inf) for one, other in pairwise(parts)]
         while ranks and (lowest := min(ranks)) < inf:
@@ -123,7 +128,7 @@ class BytePairCodec:
                 ranks[at - 1] = rank(parts[at - 1] + parts[at], inf)
             if at < len(ranks):
                 ranks[at] = rank(parts[at] + parts[at + 1], inf)
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
 
 
 _codec = lru_cache(maxsize=1)(BytePairCodec)

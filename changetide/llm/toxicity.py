@@ -83,7 +83,7 @@ class ToxicityClassifier:
         """``doc_id, score`` for every row: the calibrated probability of label 1, from the text alone.
 
         A null or empty text has all features 0, and the score for those. A long text is read to its
-        end, and its counts and densest window keep one passage from being diluted. Each row is scored
+        end, and its lexicon features are those of its worst passage. Each row is scored
         by itself, whatever its id. Other columns are ignored, and no rows give no rows.
         """
         return self.model.transform(_described(ids_and_texts(docs), self.lexicon)).select("doc_id", "score")

@@ -29,11 +29,13 @@ STEM_LENGTHS = (4, 5, 6)
 STEM_MARK = "-"
 NEAR_WORDS = 5
 WINDOW_WORDS = 50
+# Lexicon densities are those of a text's densest stretch of this many words, so that length cannot dilute them.
+PASSAGE_WORDS = 500
 
 FEATURES = (
     "log_words",
-    "sure_density", "sure_count", "sure_in_window",
-    "likely_density", "likely_count", "likely_in_window",
+    "sure_density", "sure_in_passage", "sure_in_window",
+    "likely_density", "likely_in_passage", "likely_in_window",
     "second_person_density", "aimed_share", "aimed_count",
     "capitals_rate", "exclamation_rate", "punctuation_rate", "obfuscation_rate", "obfuscated_hits",
 )
@@ -87,9 +89,14 @@ def features(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
     def count(found: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(found, words.bounds))
 
+    def most_within(found: np.ndarray, span: int) -> np.ndarray:
+        most = np.zeros(len(texts))
+        np.maximum.at(most, _owners(found, words.bounds), _around(found, found, 0, span - 1, words.bounds))
+        return most
+
     length = np.maximum(np.diff(words.bounds), 1)
     hits, addresses = positions(likely), positions(_any_in([plain], SECOND_PERSON))
-    aimed = count(hits[_around(hits, addresses, NEAR_WORDS, words.bounds) > 0])
+    aimed = count(hits[_around(hits, addresses, NEAR_WORDS, NEAR_WORDS, words.bounds) > 0])
     values = {
         "log_words": np.log1p(np.diff(words.bounds)),
         "second_person_density": count(addresses) / length,
@@ -99,17 +106,17 @@ def features(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
     }
     values |= {f"{name}_rate": count(positions(marked)) / length for name, marked in shapes.items()}
     for tier, found in (("sure", positions(sure)), ("likely", hits)):
-        densest = np.zeros(len(texts))
-        np.maximum.at(densest, _owners(found, words.bounds), _around(found, found, WINDOW_WORDS // 2, words.bounds))
-        values |= {f"{tier}_density": count(found) / length, f"{tier}_count": count(found), f"{tier}_in_window": densest}
+        values[f"{tier}_in_window"] = most_within(found, WINDOW_WORDS)
+        values[f"{tier}_in_passage"] = most_within(found, PASSAGE_WORDS)
+        values[f"{tier}_density"] = values[f"{tier}_in_passage"] / np.minimum(length, PASSAGE_WORDS)
     matrix = np.column_stack([values[name] for name in FEATURES])
     return [as_lists(matrix.ravel(), np.arange(len(texts) + 1) * len(FEATURES))]
 
 
-def _around(positions: np.ndarray, others: np.ndarray, reach: int, bounds: np.ndarray) -> np.ndarray:
-    """How many of ``others`` are within ``reach`` words of each position, in the same text."""
+def _around(positions: np.ndarray, others: np.ndarray, before: int, after: int, bounds: np.ndarray) -> np.ndarray:
+    """How many of ``others`` are at most so many words ``before`` or ``after`` each position, in the same text."""
     owners = _owners(positions, bounds)
-    first, end = np.maximum(positions - reach, bounds[owners]), np.minimum(positions + reach + 1, bounds[owners + 1])
+    first, end = np.maximum(positions - before, bounds[owners]), np.minimum(positions + after + 1, bounds[owners + 1])
     return np.searchsorted(others, end) - np.searchsorted(others, first)
 
 
