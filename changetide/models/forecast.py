@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.clock import HOUR, MINUTE, floor_to
-from changetide.models.scoring import as_numbers, assembler
+from changetide.models.scoring import as_numbers
 from changetide.operators.events import having, humans, timed
 from changetide.operators.percentiles import overall_percentile
 from changetide.storage.scratch import materialize
@@ -16,6 +16,8 @@ SLOT = 5 * MINUTE
 
 # The forecast blends the means over this many preceding slots.
 LOOK_BACKS = (1, 3, 6, 12, 24)
+# How strongly the blend is drawn towards equal weights. It counts for about as much as one event.
+RIDGE = 1.0
 
 
 def backtest_forecast(events: DataFrame, test_percent: int = 90) -> DataFrame:
@@ -42,20 +44,19 @@ def backtest_forecast(events: DataFrame, test_percent: int = 90) -> DataFrame:
     test_slots = F.sequence(F.lit(test_hour).cast("bigint"), F.lit(test_hour + HOUR - SLOT), F.lit(SLOT))
     test = past.select("server_name").distinct().withColumn("slot", F.explode(test_slots))
     test = test.join(slots, ["server_name", "slot"], "left").fillna(0)
-    return _with_prediction(test, past, means).select(
+    return test.select(
         "server_name",
         F.timestamp_seconds("slot").alias("slot_start"),
         "actual",
-        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        F.greatest(_fitted_blend(past, list(means)), F.lit(0.0)).alias("forecast"),
     )
 
 
-def _with_prediction(test: DataFrame, past: DataFrame, means: dict) -> DataFrame:
-    level = F.greatest(*means)
+def _fitted_blend(past: DataFrame, means: list[str]) -> Column:
+    """Ridge regression of ``actual`` on the means. Spark sums up the normal equations, which are always solvable."""
     # Counts vary about as much as they are large; the weights keep the busiest server from deciding alone.
-    training = past.where(level > 0).withColumn("weight", 1 / (1 + level))
-    if training.count() < 10 * len(means):
-        return test.withColumn("prediction", sum(F.col(name) for name in means) / len(means))
-    vectors = assembler(means)
-    regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False)
-    return regression.fit(vectors.transform(training)).transform(vectors.transform(test))
+    weight = 1 / (1 + F.greatest(*means))
+    sums = (F.zeroifnull(F.sum(weight * F.col(row) * F.col(column))) for row in means for column in [*means, "actual"])
+    equations = np.reshape(past.agg(*sums).first(), (len(means), -1))
+    blend = np.linalg.solve(equations[:, :-1] + RIDGE * np.eye(len(means)), equations[:, -1] + RIDGE / len(means))
+    return sum(F.col(name) * float(share) for name, share in zip(means, blend))

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.text import words
 from changetide.operators.events import having, saves
+from changetide.operators.joins import look_up
+from changetide.operators.ranking import first_per_key
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import no_rows
 
 TOPIC_MIX_SCHEMA = "server_name string, topic int, top_words string, comments bigint, share double"
 WIKI_LINK = r"\[\[[^\[\]]*\]\]"
+TOP_WORDS = 8
 
 
 def comment_topics(
-    events: DataFrame, topics: int = 10, vocabulary: int = 10_000, iterations: int = 20, seed: int = 0
+    events: DataFrame, topics: int = 10, features: int = 2**16, iterations: int = 12, seed: int = 0
 ) -> DataFrame:
     """Learn topics from the comments of saves (latent Dirichlet allocation), and give their mix per server.
 
     One row per server and topic: the topic's eight ``top_words``, the server's number of worded
     ``comments``, and the topic's mean ``share`` of them. Links are left out: they name pages and
-    users, not what was done.
+    users, not what was done. Every word is hashed to one of the ``features``, and every comment takes
+    part in each iteration.
     """
     worded = (
         having(saves(events), "server_name", "comment")
@@ -33,28 +37,30 @@ def comment_topics(
     )
     # A tool's stock comment is one document per server, so that it cannot drown out what people write.
     comments = materialize(worded, "comments").where(F.size("words") > 0)
-    terms = _commonest_words(comments, vocabulary)
-    if not terms:
+    if comments.isEmpty():
         return no_rows(events.sparkSession, TOPIC_MIX_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
+    hashed = comments.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(hashed).drop("words")
     # Inference costs far more than a document's few bytes suggest, so every core gets a share.
-    vectors = counter.transform(comments).drop("words").repartition(events.sparkSession.sparkContext.defaultParallelism)
-    documents = materialize(vectors, "comment-vectors")
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed).fit(documents)
-    descriptions = model.describeTopics(8).orderBy("topic").collect()
-    top_words = F.lit([" ".join(terms[term] for term in topic.termIndices) for topic in descriptions])
+    documents = materialize(vectors.repartition(events.sparkSession.sparkContext.defaultParallelism), "comment-vectors")
+    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
     shares = vector_to_array(F.col("topicDistribution"))
-    return (
+    mix = (
         model.transform(documents)
-        .select("server_name", "count", F.posexplode(shares).alias("index", "share"))
-        .groupBy("server_name", (F.col("index") + 1).alias("topic"), top_words[F.col("index")].alias("top_words"))
+        .select("server_name", "count", F.posexplode(shares).alias("topic", "share"))
+        .groupBy("server_name", "topic")
         .agg(F.sum("count").alias("comments"), (F.sum(F.col("share") * F.col("count")) / F.sum("count")).alias("share"))
     )
+    named = look_up(mix, _top_words(model, comments, features), ["topic"], "left").fillna({"top_words": ""})
+    return named.select("server_name", (F.col("topic") + 1).alias("topic"), "top_words", "comments", "share")
 
 
-def _commonest_words(comments: DataFrame, size: int) -> list[str]:
-    """The vocabulary. It is stored first, since collecting a top list fetches that of every task."""
+def _top_words(model: LDAModel, comments: DataFrame, features: int) -> DataFrame:
+    """``(topic, top_words)``. A feature is named after the commonest word that ``HashingTF`` sends to it."""
+    leading = model.describeTopics(TOP_WORDS).select("topic", F.posexplode("termIndices").alias("place", "feature"))
     counts = comments.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = materialize(counts.orderBy(F.desc("count"), "word").limit(size), "vocabulary")
-    return sorted(row.word for row in commonest.collect())
+    counts = counts.withColumn("feature", F.pmod(F.hash(F.xxhash64("word")), F.lit(features)))
+    names = first_per_key(counts.join(F.broadcast(leading), "feature"), ["topic", "place"], [F.desc("count"), "word"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return names.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

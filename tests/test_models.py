@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -144,6 +146,13 @@ def test_a_forecast_does_not_see_its_own_slot(spark):
     assert rush[7][3] > calm[7][3] == pytest.approx(3, rel=0.1)
 
 
+def test_the_forecast_is_fitted_on_a_few_slots_too(spark):
+    steady = [event(300 * slot) for slot in range(6, 18) for _ in range(50)]
+    first_slot = min(rows(forecast.backtest_forecast(events_frame(spark, steady))))
+    # Equal weights on the five means would give 37.5.
+    assert first_slot[2:] == (50, pytest.approx(50, abs=3))
+
+
 def test_topics_separate_servers_that_talk_about_different_things(spark):
     draw = random.Random(6)
     themes = {"ball": "goal match league coach score team cup fans", "sky": "star orbit moon comet dust sun void light"}
@@ -157,6 +166,14 @@ def test_topics_separate_servers_that_talk_about_different_things(spark):
     assert leading == {server: (set(words.split()), 300) for server, words in themes.items()}
 
 
+def test_a_server_gets_its_mix_however_rare_its_words(spark):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 12_000)]
+    events = [event(comment=" ".join(words[at : at + 200] * 2)) for at in range(0, len(words), 200)]
+    events += [event(server_name="rare", comment="zebra")]
+    mix = topics.comment_topics(events_frame(spark, events), topics=2, iterations=2)
+    assert dict(rows(mix.groupBy("server_name").sum("share"))) == pytest.approx({"en.wikipedia.org": 1, "rare": 1})
+
+
 def test_topic_shares_add_up_on_every_server(spark, any_dir):
     totals = defaultdict(float)
     for server, *_, share in rows(predictions.comment_topics(spark, any_dir)):
