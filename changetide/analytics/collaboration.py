@@ -31,8 +31,8 @@ def editor_graph(events: DataFrame) -> EditorGraph:
     Most pages have one editor. They count in that editor's degree, but link nobody and get no id.
     """
     pairs = materialize(having(humans(saves(events)), "user", *PAGE).select("user", *PAGE).distinct(), "editor-pages")
-    editors = numbered(pairs.groupBy("user").count()).toDF("user", "member_degree", "member")
-    pages = numbered(pairs.groupBy(*PAGE).count().where(F.col("count") > 1)).toDF(*PAGE, "item_degree", "item")
+    editors = numbered(pairs.groupBy("user").count(), "user").toDF("user", "member_degree", "member")
+    pages = numbered(pairs.groupBy(*PAGE).count().where(F.col("count") > 1), *PAGE).toDF(*PAGE, "item_degree", "item")
     links = look_up(look_up(pairs, pages, PAGE), editors, ["user"]).drop("user", *PAGE)
     return EditorGraph(editors, materialize(links, "links"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changetide.functions.clock import MINUTE
+from changetide.functions.columns import wide
 from changetide.graphs.pagerank import pagerank
 from changetide.graphs.paths import shortest_paths
 from changetide.operators.events import having, humans, of_type, saves, timed
@@ -44,7 +45,7 @@ def category_reach(events: DataFrame) -> DataFrame:
     """Everything under each category, through nested ones: how many titles, how deep, and whether it loops.
 
     Paths are followed between categories only. Ordinary pages join at the end, and those that
-    belong to just one category as a single row that stands for all of them.
+    belong to the same categories as a single bundle that stands for all of them.
     """
     memberships = materialize(category_memberships(events), "memberships")
     sizes = memberships.groupBy("category").agg(F.count("*").alias("direct_members"))
@@ -58,11 +59,12 @@ def category_reach(events: DataFrame) -> DataFrame:
         look_up(holders, _bundled(leaves).withColumnRenamed("category", "target"), ["target"])
         .groupBy("source", "bundle", "titles")
         .agg((F.min("steps") + 1).alias("steps"))
-        .select("source", F.col("bundle").alias("target"), "steps", "titles", F.lit(False).alias("is_itself"))
+        .select("source", "steps", "titles", F.lit(False).alias("is_itself"))
     )
     is_other = ~F.col("is_itself")
     reach = (
         paths.withColumns({"titles": F.lit(1), "is_itself": F.col("source") == F.col("target")})
+        .drop("target")
         .unionByName(leaves_reached)
         .groupBy(F.col("source").alias("category"))
         .agg(
@@ -77,10 +79,13 @@ def category_reach(events: DataFrame) -> DataFrame:
 
 
 def _bundled(leaves: DataFrame) -> DataFrame:
-    """``(category, bundle, titles)``: a page in several categories, or all that are in this one alone."""
-    counted = look_up(leaves, leaves.groupBy("member").count(), ["member"])
-    bundle = F.when(F.col("count") == 1, F.col("category")).otherwise(F.col("member"))
-    return counted.groupBy("category", bundle.alias("bundle")).agg(F.count("*").alias("titles"))
+    """``(category, bundle, titles)`` for the pages with one set of categories.
+
+    A set is known by two sums of 64-bit hashes, so that no page's categories have to fit in a row.
+    """
+    checksums = (F.sum(wide(F.xxhash64(F.lit(seed), "category"))) for seed in (0, 1))
+    bundles = leaves.groupBy("member").agg(F.struct(*checksums).alias("bundle"))
+    return look_up(leaves, bundles, ["member"]).groupBy("category", "bundle").agg(F.count("*").alias("titles"))
 
 
 def _moves(events: DataFrame, max_pause: int) -> DataFrame:

@@ -14,11 +14,11 @@ from changetide.operators.ranking import first_per_key
 from changetide.storage.scratch import Iterates, materialize
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(links: DataFrame) -> DataFrame:
     """``(member, community)`` for stored, distinct links ``(member, item, member_degree, item_degree)``.
 
     First each item joins the member that suits it best, and each member the best of those groups.
-    The many small groups are then united, until a pass raises modularity by less than ``min_gain``.
+    The many small groups are then united, until no merger of two would raise modularity.
     """
     total = max(links.count(), 1)
     alone = links.select("member", "member_degree", F.col("member").alias("community")).distinct()
@@ -31,11 +31,10 @@ def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     contracted = Iterates("community-links")
     while True:
         between = contracted.advance(between.groupBy("member", "item").agg(F.sum("links").alias("links")))
-        merges = materialize(_best_merges(between, total), "community-merges")
-        moves = merges.select("community", "partner")
-        members = _moved(members, "community", moves)
-        if merges.agg(F.zeroifnull(F.sum("gain"))).first()[0] <= min_gain * total:
+        moves = materialize(_best_merges(between, total).drop("gain"), "community-merges")
+        if moves.isEmpty():
             return members
+        members = _moved(members, "community", moves)
         between = _moved(_moved(between, "member", moves), "item", moves)
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from changetide.storage.scratch import materialize
 
 
-def numbered(nodes: DataFrame) -> DataFrame:
-    """Add a unique ``node`` id. Unlike a hash it cannot collide; storing it keeps it from changing."""
-    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+def numbered(nodes: DataFrame, *names: str) -> DataFrame:
+    """Add a unique ``node`` id. Unlike a hash it cannot collide; storing it keeps it from changing.
+
+    Ids rise with the columns ``names``, so a tie that they settle goes the same way under any partitioning.
+    """
+    in_order = nodes.orderBy(*names) if names else nodes
+    return materialize(in_order.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
 def from_both_ends(edges: DataFrame) -> DataFrame:

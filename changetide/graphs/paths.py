@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.operators.joins import look_up
-from changetide.storage.scratch import Iterates
+from changetide.operators.joins import look_up, narrowed_to
+from changetide.storage.scratch import scratch_path
 
 # A stride of more than one step may try this many candidates for each path that is already known.
 CANDIDATES_PER_PATH = 4
@@ -20,34 +20,36 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all shortest paths up to some length are known, each longer one starts with a path of
     exactly that length. Continuing those by whole known paths doubles the length, which gets
     through a long chain in few iterations, but finds each path of a tangle countless times. So
-    every iteration first measures how long a stride it can afford.
+    every iteration first measures how long a stride it can afford. It appends only the paths that
+    are new, and narrows the known ones to those it can meet before they are shuffled.
     """
-    states = Iterates("paths")
-    paths = states.advance(edges.select("source", "target", F.lit(1).alias("steps")))
-    length = 1
+    paths = edges.select("source", "target", F.lit(1).alias("steps"))
+    folder, reader = scratch_path(edges.sparkSession, "paths"), edges.sparkSession.read.schema(paths.schema)
+    new, length = paths, 1
     while True:
+        new.write.parquet(folder, mode="append")
+        paths = reader.parquet(folder)
         heads = paths.where(F.col("steps") == length).select("source", F.col("target").alias("via"))
-        tails = paths.withColumnRenamed("source", "via")
-        stride = min(_affordable_stride(heads, tails), length)
+        tails = narrowed_to(paths.withColumnRenamed("source", "via"), heads, ["via"])
+        stride = min(_affordable_stride(heads, tails, CANDIDATES_PER_PATH * paths.count()), length)
         if not stride:
             return paths
         longer = look_up(heads, tails.where(F.col("steps") <= stride), ["via"])
-        both = paths.union(longer.select("source", "target", F.col("steps") + length))
-        paths = states.advance(both.groupBy("source", "target").agg(F.min("steps").alias("steps")))
+        shortest = longer.groupBy("source", "target").agg((F.min("steps") + length).alias("steps"))
+        new = shortest.join(narrowed_to(paths, heads, ["source"]), ["source", "target"], "left_anti")
         length += stride
 
 
-def _affordable_stride(heads: DataFrame, tails: DataFrame) -> int:
+def _affordable_stride(heads: DataFrame, tails: DataFrame, budget: int) -> int:
     """The power of two up to which the ``steps`` of ``tails`` may go in a join with ``heads``; 0 if none meet."""
     sizes = (
         look_up(tails, heads.groupBy("via").count(), ["via"], "left")
         .groupBy(F.ceil(F.log2("steps")).alias("power"))
-        .agg(F.count("*").alias("paths"), F.zeroifnull(F.sum("count")).alias("candidates"))
+        .agg(F.zeroifnull(F.sum("count")).alias("candidates"))
         .collect()
     )
     sizes.sort()
     if not any(size.candidates for size in sizes):
         return 0
-    budget = CANDIDATES_PER_PATH * sum(size.paths for size in sizes)
     costs = accumulate(size.candidates for size in sizes)
     return max((2**size.power for size, cost in zip(sizes, costs) if cost <= budget), default=1)

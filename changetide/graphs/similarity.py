@@ -20,6 +20,7 @@ from changetide.storage.scratch import materialize
 
 # Members with few items are the many, and one item says little about them: they meet on two.
 FEW_ITEMS = 8
+MEMBERS_PER_BLOCK = 500
 
 
 def half_overlapping(links: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def half_overlapping(links: DataFrame) -> DataFrame:
     both_sizes = size + F.col("other_size")
     needed = _overlap_needed(both_sizes)
     candidates = (
-        smaller.join(larger, "witness")
+        _meetings(smaller, larger)
         .where(F.array("size", "member") < F.array("other_size", "other"))
         .where(F.least("room", "other_room") >= _least_room(needed))
         .groupBy("member", "other", "size", "other_size")
@@ -59,6 +60,23 @@ def half_overlapping(links: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """The join on ``witness``. A heavy witness is cut into blocks, of which each two meet under a key of their own.
+
+    Adaptive execution would not split it: it goes by a partition's input, and here the output is what is large.
+    """
+    blocks = F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks")
+    heavy = materialize(larger.groupBy("witness").agg(blocks).where(F.col("blocks") > 1), "heavy-witnesses")
+
+    def in_blocks(side: DataFrame, member: str, own: str, opposite: str) -> DataFrame:
+        side = look_up(side, heavy, ["witness"], "left").fillna({"blocks": 1})
+        side = side.withColumn(own, F.pmod(F.xxhash64(member), F.col("blocks")))
+        return side.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+
+    rows, columns = in_blocks(smaller, "member", "row", "column"), in_blocks(larger, "other", "column", "row")
+    return rows.join(columns.hint("merge"), ["witness", "row", "column"])
+
+
 def _overlap_needed(both_sizes: Column) -> Column:
     """The index is at least a half if and only if three times the overlap reaches the sum of the sizes."""
     return quotient(both_sizes + 2, 3)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from changetide.analytics import collaboration, editors, navigation
-from changetide.graphs import pagerank, paths
+from changetide.graphs import pagerank, paths, similarity
 from changetide.operators.sequences import SLICE_ROWS_SETTING
 from changetide.plans import networks, sql
 from changetide.session import session_settings
@@ -211,3 +211,21 @@ def test_communities_hold_far_more_links_than_chance_and_count_their_pages(spark
         for visitors in shared
     )
     assert above_chance / links > 0.75
+
+
+def test_communities_do_not_depend_on_the_partitioning(spark):
+    draw = random.Random(9)
+    saves = saves_of(spark, {(f"user{user}", f"page{draw.randrange(40)}") for user in range(60) for _ in range(2)})
+    found = []
+    for partitions in ("2", "3"):
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with session_settings(spark, settings):
+            found.append(sorted(rows(collaboration.editing_communities(saves))))
+    assert found[0] == found[1]
+
+
+def test_a_heavy_witness_is_split_without_losing_or_doubling_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MEMBERS_PER_BLOCK", 4)
+    users = [f"user{number:02d}" for number in range(15)]
+    found = collaboration.similar_editors(saves_of(spark, {(user, page) for user in users for page in "abc"}))
+    assert sorted(rows(found)) == [(*pair, 3, 1.0) for pair in itertools.combinations(users, 2)]
