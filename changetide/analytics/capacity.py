@@ -15,7 +15,10 @@ from changetide.storage.scratch import materialize
 
 
 def partition_load(records: DataFrame, period: int = 10 * MINUTE) -> DataFrame:
-    """Records and bytes per partition and period of record time, and their ``load`` relative to an even split."""
+    """Records and bytes per partition and period of record time, and their ``load`` relative to an even split.
+
+    The split is among all partitions that the topic's records name, also those that were idle in a period.
+    """
     keys = ["topic", "window_start"]
     loads = materialize(
         records.withColumn("window_start", period_start(period, F.unix_seconds("timestamp")))
@@ -23,7 +26,9 @@ def partition_load(records: DataFrame, period: int = 10 * MINUTE) -> DataFrame:
         .agg(F.count("*").alias("records"), F.sum(F.zeroifnull(F.octet_length("value"))).alias("bytes")),
         "partition-loads",
     )
-    even = loads.groupBy(*keys).agg(F.avg("records").alias("even"))
+    partitions = loads.select("topic", "partition").distinct().groupBy("topic").count()
+    totals = look_up(loads.groupBy(*keys).agg(F.sum("records").alias("total")), partitions, ["topic"])
+    even = totals.select(*keys, (F.col("total") / F.col("count")).alias("even"))
     return look_up(loads, even, keys).select(*loads.columns, (F.col("records") / F.col("even")).alias("load"))
 
 

@@ -12,13 +12,14 @@ from changetide.sources.tables import Tables
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bytes per partition and ten minutes, to spot the partition that will fall behind first.
 
-    ``load`` is 1 for a partition with an even share among those that got records, 2 for twice that.
+    ``load`` is 1 for a partition with an even share among all of the topic's, idle or not, 2 for twice that.
     """
     return capacity.partition_load(Tables(spark, data_dir).topic())
 
 
 TOPIC_PARTITION_LOAD_SQL = f"""
-    SELECT *, records / avg(records) OVER (PARTITION BY topic, window_start) AS load
+    SELECT *, records * count(DISTINCT ["partition"]) OVER (PARTITION BY topic)
+                      / sum(records) OVER (PARTITION BY topic, window_start) AS load
     FROM (
         SELECT topic, {sql.instant(sql.start_of(600, "arrived"))} AS window_start, "partition", count(*) AS records,
                coalesce(sum(octet_length(value)), 0)::BIGINT AS bytes
