@@ -23,6 +23,9 @@ ENCYCLOPEDIA_SUFFIX = "wikipedia.org"
 # Edit sizes are followed over windows of two minutes, a new one every thirty seconds.
 SIZE_WINDOW, SIZE_SLIDE = 2 * MINUTE, 30
 
+# How long after its end a window takes revisions. Per-user counts hold far more state, and close sooner.
+LATENESS, USER_LATENESS = 2 * MINUTE, MINUTE
+
 
 def server_counts(events: DataFrame) -> DataFrame:
     """Events per server, bots included. Unreadable events fall under the null server."""
@@ -35,20 +38,20 @@ def edits_by_type(events: DataFrame) -> DataFrame:
 
 
 def edits_per_minute(
-    events: DataFrame, server_suffix: str = ENCYCLOPEDIA_SUFFIX, lateness: int = 2 * MINUTE
+    events: DataFrame, server_suffix: str = ENCYCLOPEDIA_SUFFIX, lateness: int = LATENESS
 ) -> DataFrame:
     """Human changes of any type per minute, on the servers whose names end in ``server_suffix``."""
     counted = watermarked(on_servers(humans(events), server_suffix), lateness)
     return aggregate_by_window(counted, time_window(MINUTE), [F.count("*").alias("edits_per_minute")], prefix="minute")
 
 
-def user_counts_per_minute(events: DataFrame, lateness: int = MINUTE, extra: Sequence[Column] = ()) -> DataFrame:
+def user_counts_per_minute(events: DataFrame, lateness: int = USER_LATENESS, extra: Sequence[Column] = ()) -> DataFrame:
     """Events of each known human user per minute, with any ``extra`` aggregates."""
     counted = watermarked(having(humans(events), "user"), lateness)
     return aggregate_by_window(counted, time_window(MINUTE), [F.count("*").alias("activity_count"), *extra], ["user"])
 
 
-def avg_edit_length_change(events: DataFrame, lateness: int = 2 * MINUTE, extra: Sequence[Column] = ()) -> DataFrame:
+def avg_edit_length_change(events: DataFrame, lateness: int = LATENESS, extra: Sequence[Column] = ()) -> DataFrame:
     """Mean signed size change of edits per sliding window, bots included, with any ``extra`` aggregates.
 
     A window whose edits all lack one of the two sizes has a null mean.
@@ -62,16 +65,20 @@ def avg_edit_length_change(events: DataFrame, lateness: int = 2 * MINUTE, extra:
 class Report:
     """A report with what it takes to run it: the event fields it reads and how its rows are stored."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     fields: tuple[str, ...]
     keys: tuple[str, ...]
     folder: str
-    windowed: bool = False
+    lateness: int | None = None
     grows_with_traffic: bool = False
     sorted_by: str | None = None
     single_file: bool = False
     live_interval: int = 0
 
+    @property
+    def windowed(self) -> bool:
+        return self.lateness is not None
+
     def order(self) -> list[Column]:
         return largest_first(self.sorted_by, self.keys) if self.sorted_by else []
 
@@ -92,7 +99,7 @@ def standing_reports(server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> dict[str, Repo
             fields=("bot", "server_name", "timestamp"),
             keys=("minute_start",),
             folder="edits_per_minute",
-            windowed=True,
+            lateness=LATENESS,
             live_interval=30,
         ),
         "edits_by_type": Report(
@@ -108,7 +115,7 @@ def standing_reports(server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> dict[str, Repo
             fields=("bot", "user", "timestamp"),
             keys=("window_start", "user"),
             folder="user_counts",
-            windowed=True,
+            lateness=USER_LATENESS,
             grows_with_traffic=True,
             sorted_by="activity_count",
         ),
@@ -117,7 +124,7 @@ def standing_reports(server_suffix: str = ENCYCLOPEDIA_SUFFIX) -> dict[str, Repo
             fields=("type", "length", "timestamp"),
             keys=("window_start",),
             folder="avg_edit_length",
-            windowed=True,
+            lateness=LATENESS,
             single_file=True,
         ),
     }

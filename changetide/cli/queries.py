@@ -12,6 +12,7 @@ from changetide.analytics.profiling import infer_schema
 from changetide.analytics.reports import standing_reports
 from changetide.cli.options import add_command, add_suffix_option
 from changetide.consumer import consume, current_report
+from changetide.maintenance.sketches import PageSketches
 from changetide.operators.codec import line_payloads
 from changetide.plans.catalog import catalog
 from changetide.sources.recordings import read_recordings
@@ -31,7 +32,10 @@ def add_commands(commands) -> None:
     query.add_argument("name", choices=list(catalog()), metavar="name", help="one of those that 'list' shows")
     query.add_argument("data", help="folder with the Parquet tables that the query reads")
 
-    for command in (show, check, infer, query):
+    pages = add_command(commands, "distinct-pages", _distinct_pages)
+    pages.add_argument("sketches", help="folder that 'sketch-pages' has filled")
+
+    for command in (show, check, infer, query, pages):
         command.add_argument("-o", "--output", help="new folder for the whole result as Parquet")
         command.add_argument("--rows", type=int, default=50, help="rows to show otherwise (default: %(default)s)")
 
@@ -63,6 +67,11 @@ def _infer_schema(spark: SparkSession, options: Namespace) -> None:
     _answer(infer_schema(read_recordings(spark, options.recordings)).orderBy("declared", "path"), options)
 
 
+def _distinct_pages(spark: SparkSession, options: Namespace) -> None:
+    """Estimate the different pages per server and hour from stored sketches, without reading events."""
+    _answer(PageSketches(spark, options.sketches).distinct_pages(), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder."""
     _answer(catalog()[options.name].run(spark, options.data), options)

@@ -53,6 +53,8 @@ MONITORS = {
 MONITORS_WITH_ARCHIVE = {"newcomers": editors.newcomers_job, "removal-alerts": editors.removal_alerts_job}
 BOT_SCORES = "bot-scores"
 MONITOR_NAMES = (*MONITORS, *MONITORS_WITH_ARCHIVE, BOT_SCORES)
+# These look at bytes or members that decoding drops.
+MONITORS_OF_RAW_RECORDS = ("quarantine", "schema-drift", "log-actions")
 
 
 def add_commands(commands) -> None:
@@ -64,7 +66,6 @@ def add_commands(commands) -> None:
         consumer.add_argument(short, long, dest="jobs", action="append_const", const=job, help=purpose)
     source = consumer.add_mutually_exclusive_group()
     source.add_argument("--recorded", metavar="PATH", help="read JSON Lines recordings instead of the topic")
-    source.add_argument("--cleaned", metavar="PATH", help="follow the events that a cleaning job passes on instead")
     add_suffix_option(consumer)
 
     watch = add_command(commands, "watch", _watch)
@@ -72,6 +73,8 @@ def add_commands(commands) -> None:
     watch.add_argument("--model", metavar="PATH", help=f"what 'train' has saved, for {BOT_SCORES}")
     add_archive_options(watch, required=False)
 
+    for command in (source, watch):
+        command.add_argument("--cleaned", metavar="PATH", help="follow what a cleaning job passes on, not the topic")
     for command in (relay, consumer, watch):
         add_topic_options(command)
         _add_run_options(command)
@@ -84,6 +87,8 @@ def missing_option(options: Namespace) -> str | None:
     for monitor in getattr(options, "monitors", ()):
         if monitor not in MONITORS and not options.archive:
             return f"{monitor} needs --archive"
+        if monitor in MONITORS_OF_RAW_RECORDS and options.cleaned:
+            return f"{monitor} needs the topic itself, not --cleaned"
         if monitor == BOT_SCORES and not options.model:
             return f"{monitor} needs --model"
     return None
@@ -125,9 +130,13 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run cleaning jobs and monitors over the topic.
 
-    Each writes to the folder of its name under the output, and resumes from there.
+    Each writes to the folder of its name under the output, and resumes from there. With --cleaned
+    on the output of validate-times, a clock that runs ahead cannot close their windows early.
     """
-    records = _records(spark, options)
+    if options.cleaned:
+        records = follow_archive(spark, options.cleaned, options.max_per_batch)
+    else:
+        records = _records(spark, options)
     _run(spark, [_monitor(name, records, options) for name in dict.fromkeys(options.monitors)], options)
 
 

@@ -13,6 +13,7 @@ from changetide.maintenance.backfill import RecordedArchive
 from changetide.maintenance.compaction import FIGURES, compact
 from changetide.maintenance.merge import MergedArchive
 from changetide.maintenance.repair import repair
+from changetide.maintenance.sketches import PageSketches
 from changetide.maintenance.totals import HourlyTotals
 from changetide.models.bots import train_event_scorer
 from changetide.sources.recordings import read_recordings
@@ -35,6 +36,7 @@ def add_commands(commands) -> None:
         ("compact", _compact, "folder that gets the result as compaction=<n>"),
         ("merge", _merge, "folder of the merged archive"),
         ("refresh-totals", _refresh_totals, "folder of the totals"),
+        ("sketch-pages", _sketch_pages, "folder of the sketches"),
         ("train", _train, "new folder for the model"),
     ):
         command = add_command(commands, name, run)
@@ -75,6 +77,11 @@ def _refresh_totals(spark: SparkSession, options: Namespace) -> None:
     HourlyTotals(spark, options.target).refresh(chosen_archive(spark, options))
 
 
+def _sketch_pages(spark: SparkSession, options: Namespace) -> None:
+    """Add events to the hourly sketches from which 'distinct-pages' answers."""
+    PageSketches(spark, options.target).add(chosen_archive(spark, options))
+
+
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Learn from an archive how automated an event looks, for 'watch bot-scores'."""
     train_event_scorer(chosen_archive(spark, options), options.target)

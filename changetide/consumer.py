@@ -3,21 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from changetide.analytics.reports import ENCYCLOPEDIA_SUFFIX, Report, fields_read_by, standing_reports
+from changetide.functions.clock import event_date
 from changetide.operators.codec import decode_changes
 from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, JSON_NAMES, event_schema, require_columns
+from changetide.sources.files import UNBOUNDED, batch_bound, stream_parquet
+from changetide.storage.folders import Folder
 from changetide.storage.scratch import materialize
-from changetide.storage.versions import VersionedFolder, no_rows
-from changetide.streaming.jobs import BACKLOG, CHECKPOINT, LARGE_STATE, SMALL_STATE, Pace, StreamJob, run_jobs
-from changetide.streaming.sinks import archive_sink, changelog_sink, in_order, latest, publish_ordered, snapshot_sink
+from changetide.storage.versions import SnapshotFolder, VersionedFolder, no_rows
+from changetide.streaming.backlog import has_bounded_batches, with_lateness_limit
+from changetide.streaming.jobs import (
+    BACKLOG,
+    CHECKPOINT,
+    LARGE_STATE,
+    SMALL_STATE,
+    Pace,
+    StreamJob,
+    run_after,
+    run_jobs,
+)
+from changetide.streaming.sinks import (
+    archive_sink,
+    batch_sink,
+    changelog_sink,
+    in_order,
+    latest,
+    publish_ordered,
+    snapshot_sink,
+)
 
 CAPTURE_ALL = "capture_all"
 ARCHIVE_FOLDER = "archive"
 JOB_NAMES = (CAPTURE_ALL, *standing_reports())
 
+EVENT_DATE = "event_date"
+# A batch spans few days. With a file open for each, a task need not sort its events.
+FEW_DAYS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# From this many jobs on, storing the decoded events costs less than decoding them for each job.
+SHARE_DECODING_FROM = 3
+DECODED_FOLDER = "decoded"
+FOLLOWS_DECODED = "_follows_decoded"
+
 
 def consume(
     source: DataFrame,
@@ -29,7 +62,8 @@ def consume(
     """Run the named jobs over payloads (a ``data`` column) or decoded events, and return each job's result.
 
     Over a stream the jobs run at the same time, each with a folder and saved progress of its own
-    under ``output``. Over a table the results are stored only if ``output`` is given.
+    under ``output``. If three or more start together, the payloads are decoded once, into the folder
+    ``decoded``, which they all follow. Over a table the results are stored only if ``output`` is given.
     """
     if unknown := sorted(set(names) - set(JOB_NAMES)):
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(JOB_NAMES)}")
@@ -39,39 +73,86 @@ def consume(
     if output is None:
         raise ValueError("a stream needs an output folder")
 
+    folders = {name: ARCHIVE_FOLDER if name == CAPTURE_ALL else reports[name].folder for name in names}
+    followers = _followers(Folder(source.sparkSession, output), folders) if "data" in source.columns else set()
+    decoder, decoded = _shared_decoding(source, output) if followers else (None, None)
     jobs = {}
-    if CAPTURE_ALL in names:
-        jobs[CAPTURE_ALL] = archive_job(_events(source), output)
-    for name, report in reports.items():
-        jobs[name] = report_job(report, _events(source, report.fields), output)
-    run_jobs(jobs.values(), pace)
+    for name in folders:
+        events = decoded if name in followers else source
+        if name == CAPTURE_ALL:
+            jobs[name] = archive_job(_events(events), output)
+        else:
+            jobs[name] = report_job(reports[name], _events(events, reports[name].fields), output)
+    if decoder:
+        run_after(decoder, jobs.values(), pace)
+    else:
+        run_jobs(jobs.values(), pace)
     return {name: job.result() for name, job in jobs.items()}
 
 
 def archive_job(events: DataFrame, output: str) -> StreamJob:
-    """Append every event as JSON Lines under the feed's own member names, so that the archive is a recording too."""
-    job = archive_sink(events.withColumnsRenamed(JSON_NAMES), f"{output}/{ARCHIVE_FOLDER}")
-    return job.with_result(lambda: job.result().withColumnsRenamed(COLUMN_NAMES))
+    """Append every event as JSON Lines under the feed's own member names, so that the archive is a recording too.
+
+    Files lie under ``event_date=<day>``; events without a plausible time get the null day.
+    """
+    dated = events.withColumn(EVENT_DATE, event_date()).withColumnsRenamed(JSON_NAMES)
+    job = archive_sink(dated, f"{output}/{ARCHIVE_FOLDER}", partition_by=[EVENT_DATE]).with_settings(FEW_DAYS_UNSORTED)
+    return job.with_result(lambda: job.result().drop(EVENT_DATE).withColumnsRenamed(COLUMN_NAMES))
 
 
 def report_job(report: Report, events: DataFrame, output: str) -> StreamJob:
     """A report over a stream: running totals as a snapshot, time windows as a changelog."""
-    rows, path = report.build(events), f"{output}/{report.folder}"
+    path, layout = f"{output}/{report.folder}", {"order": report.order(), "single_file": report.single_file}
     if report.windowed:
-        job = changelog_sink(rows, path, report.keys, report.order(), report.single_file)
+        sink = partial(changelog_sink, keys=report.keys, **layout)
+        job = with_lateness_limit(lambda limit: report.build(events, lateness=limit), report.lateness, path, sink)
     else:
-        job = snapshot_sink(rows, path, report.order(), report.single_file)
+        job = snapshot_sink(report.build(events), path, **layout)
     return job.every(report.live_interval).with_settings(LARGE_STATE if report.grows_with_traffic else SMALL_STATE)
 
 
 def current_report(spark: SparkSession, name: str, output: str) -> DataFrame:
     """A report as its stream has left it under ``output``, or has written it so far."""
     report = standing_reports()[name]
-    schema = report.build(no_rows(spark, event_schema())).schema
-    batches = VersionedFolder(spark, f"{output}/{report.folder}", schema, "json")
-    if not (batches.root / CHECKPOINT).exists():
-        raise FileNotFoundError(f"no stream has written to {batches.root.path}")
-    return in_order(latest(batches, report.keys) if report.windowed else batches.read_latest(), report.order())
+    path, schema = f"{output}/{report.folder}", report.build(no_rows(spark, event_schema())).schema
+    if not (Folder(spark, path) / CHECKPOINT).exists():
+        raise FileNotFoundError(f"no stream has written to {path}")
+    if report.windowed:
+        return in_order(latest(VersionedFolder(spark, path, schema, "json"), report.keys), report.order())
+    return in_order(_copy_of(SnapshotFolder(spark, path, schema, "json")), report.order())
+
+
+def _copy_of(snapshots: SnapshotFolder) -> DataFrame:
+    """The current snapshot, set aside. If a running job replaces it meanwhile, the next one is taken."""
+    while True:
+        seen = snapshots.versions()
+        try:
+            rows = materialize(snapshots.read_latest(), "snapshot")
+            if snapshots.versions() == seen:
+                return rows
+        except (PySparkException, Py4JJavaError):
+            if snapshots.versions() == seen:
+                raise
+
+
+def _followers(output: Folder, folders: dict[str, str]) -> set[str]:
+    """The jobs that read the shared decoding. Progress is tied to a source, so a job stays with its first one."""
+    marks = {name: output / folder / FOLLOWS_DECODED for name, folder in folders.items()}
+    if len(folders) >= SHARE_DECODING_FROM or any(mark.exists() for mark in marks.values()):
+        for name, folder in folders.items():
+            if not (output / folder).names():
+                marks[name].write_bytes(b"")
+    return {name for name, mark in marks.items() if mark.exists()}
+
+
+def _shared_decoding(payloads: DataFrame, output: str) -> tuple[StreamJob, DataFrame]:
+    """A job that decodes payloads into Parquet, and the stream of its events, in batches bounded if its own are."""
+    spark = payloads.sparkSession
+    log = VersionedFolder(spark, f"{output}/{DECODED_FOLDER}", event_schema())
+    log.root.create()
+    job = batch_sink(decode_changes(payloads), log.root.path, "append", log.publish, log.has, log.read)
+    bound = batch_bound(spark) if has_bounded_batches(payloads) else UNBOUNDED
+    return job, stream_parquet(spark, log.root.path, log.schema, bound)
 
 
 def _events(source: DataFrame, fields: Sequence[str] = EVENT_COLUMNS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changetide.operators.joins import narrowed_to
+from changetide.functions.columns import wide
 from changetide.operators.ranking import first_per_key
 from changetide.schema import EVENT_COLUMNS, event_schema
 from changetide.storage.keyed_table import KeyedTable
@@ -25,16 +25,14 @@ class MergedArchive:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"event_id string, {event_schema()}, action string, merge int"
         self._events = KeyedTable(spark, f"{path}/events", schema, ["event_id"])
-        self.without_id = VersionedFolder(spark, f"{path}/without_id", event_schema(), label="merge")
+        self.without_id = VersionedFolder(spark, f"{path}/without_id", f"{event_schema()}, input string", label="merge")
 
     def merge(self, events: DataFrame, number: int) -> None:
         """Upsert stored, decoded events. Merges are numbered upwards; repeating one only completes it."""
         events = events.select(F.col("meta.id").alias("event_id"), *EVENT_COLUMNS)
         has_id = F.col("event_id").isNotNull()
         winners = first_per_key(events.where(has_id), ["event_id"], [F.desc(field) for field in VERSION_ORDER])
-        stored = self._events.read().select("event_id", _version().alias("stored"))
-        if self._events.version() >= 0:
-            stored = narrowed_to(stored, events, ["event_id"])
+        stored = self._events.read(for_keys_of=events).select("event_id", _version().alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(_version() > F.col("stored"), "updated")
         changes = (
             winners.join(stored, "event_id", "left")
@@ -43,7 +41,7 @@ class MergedArchive:
         )
         self._events.upsert(changes, number)
         if not self.without_id.has(number):
-            self.without_id.publish(events.where(~has_id).drop("event_id"), number)
+            self._set_aside(events.where(~has_id).drop("event_id"), events, number)
 
     def next_merge(self) -> int:
         """A number that no merge has used yet."""
@@ -53,11 +51,24 @@ class MergedArchive:
         """The current version of every event."""
         return self._events.read()
 
+    def all_events(self) -> DataFrame:
+        """The event columns of the current versions, and of the events without an id."""
+        return self.read().select(*EVENT_COLUMNS).union(self.without_id.read().select(*EVENT_COLUMNS))
+
     def outcome(self, merge: int) -> DataFrame:
         """The current events with what the latest merge did to each: inserted, updated or kept."""
         action = F.when(F.col("merge") == merge, F.col("action")).otherwise("kept")
         return self.read().withColumn("action", action).drop("merge")
 
+    def _set_aside(self, without_id: DataFrame, events: DataFrame, number: int) -> None:
+        """Events without an id cannot be recognised one by one, so their whole ``input`` is, by a checksum."""
+        if without_id.isEmpty():
+            return
+        identity = F.when(F.col("event_id").isNull(), F.to_json(F.struct("*"))).otherwise(F.col("event_id"))
+        checksum = "{}_{}".format(*events.select(F.count("*"), F.sum(wide(F.xxhash64(identity, _version())))).first())
+        if self.without_id.read().where(F.col("input") == checksum).isEmpty():
+            self.without_id.publish(without_id.withColumn("input", F.lit(checksum)), number, ["input"])
+
 
 def _version() -> Column:
     return F.struct(*VERSION_ORDER)

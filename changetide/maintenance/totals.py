@@ -26,7 +26,7 @@ class HourlyTotals:
         ledger_schema = "hour_start timestamp, server_name string, event_id string, event_date date"
         totals_schema = "hour_start timestamp, server_name string, events bigint"
         self._counted = VersionedFolder(spark, f"{path}/counted", ledger_schema, label="refresh")
-        self._totals = KeyedTable(spark, f"{path}/totals", totals_schema, KEY, small_bytes=0)
+        self._totals = KeyedTable(spark, f"{path}/totals", totals_schema, KEY)
 
     def refresh(self, events: DataFrame) -> None:
         """Count those of the stored, decoded events that are new. Only their hours are read and written."""

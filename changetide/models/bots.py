@@ -14,8 +14,9 @@ from changetide.functions.text import comment_habits, shape, words
 from changetide.models.scoring import as_numbers, learn_score, save_scorer, with_saved_score
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, timed
-from changetide.operators.joins import look_up, narrowed_to
+from changetide.operators.joins import look_up
 from changetide.schema import POSITION
+from changetide.storage.lookups import pruned_to, stored_lookup
 from changetide.storage.scratch import materialize
 from changetide.streaming.jobs import StreamJob
 from changetide.streaming.sinks import enriching_sink
@@ -57,12 +58,12 @@ def train_event_scorer(archive: DataFrame, model_path: str) -> None:
 def event_scores_job(records: DataFrame, model_path: str, archive: DataFrame, path: str) -> StreamJob:
     """Append a score for every identified event; ``unseen`` marks those that training cannot have met."""
     ids = having(archive, "meta.id").select(F.col("meta.id").alias("event_id")).distinct()
-    archived = materialize(ids, "archived-ids").withColumn("unseen", F.lit(False))
+    archived = stored_lookup(ids, ["event_id"], path).withColumn("unseen", F.lit(False))
     events = having(decode_records(records, ["meta.id", "bot", *EVENT_FIELDS]), "meta.id")
     tokens = events.select(*POSITION, "bot", F.col("meta.id").alias("event_id"), _event_tokens().alias("tokens"))
 
     def with_unseen(batch: DataFrame) -> DataFrame:
-        marked = look_up(batch, narrowed_to(archived, batch, ["event_id"]), ["event_id"], "left")
+        marked = look_up(batch, pruned_to(archived, batch, ["event_id"]), ["event_id"], "left")
         return marked.fillna({"unseen": True}).select(*POSITION, "bot", "unseen", "score")
 
     return enriching_sink(with_saved_score(tokens, model_path), path, with_unseen, "parquet")

@@ -71,8 +71,13 @@ def decode_changes(payloads: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, k
 
 
 def decode_records(records: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
-    """The events of topic records, beside each record's ``partition``, ``offset`` and ``record_time``."""
+    """The events of topic records, beside each record's ``partition``, ``offset`` and ``record_time``.
+
+    Records that a cleaning job has decoded already are only narrowed to the fields.
+    """
     keep = [*keep, *POSITION, "record_time"]
+    if "record_time" in records.columns:
+        return records.select(*keep, *dict.fromkeys(field.partition(".")[0] for field in fields))
     return decode_changes(decode_envelope(records.withColumnRenamed("timestamp", "record_time"), keep), fields, keep)
 
 

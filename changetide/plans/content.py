@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changetide.analytics import content, patrol, revisions
+from changetide.maintenance.sketches import PageSketches
 from changetide.plans import sql
 from changetide.sources.tables import Tables
-from changetide.storage.scratch import materialize
+from changetide.storage.scratch import scratch_path
 
 REVISIONS_SQL = f"""(
     SELECT *, row_number() OVER page AS revision_no, lag(revision) OVER page AS earlier,
@@ -123,24 +124,27 @@ def edit_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.edit_size_quantiles(Tables(spark, data_dir).archive())
 
 
-def distinct_pages_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_pages_rollup_approx(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a sketch of pages per server and hour, and answer coarser distinct counts from those alone.
 
     ``scope`` is server_hour, server, hour or all. ``events`` is exact, and ``pages`` is an estimate
-    with a standard error below 1%.
+    with a standard error below 1%. Give a ``path`` to keep the sketches there, for ``PageSketches``.
     """
-    sketches = materialize(content.page_sketches(Tables(spark, data_dir).archive()), "page-sketches")
-    return content.distinct_pages_rollup(sketches)
+    sketches = PageSketches(spark, path or scratch_path(spark, "page-sketches"))
+    sketches.add(Tables(spark, data_dir).archive())
+    return sketches.distinct_pages()
 
 
-def page_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_size_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every page's size history as a table, and read it back.
 
     One row per revision, with its ``size`` and the time from which and until which it was current.
     A ``chain_break`` is a revision that starts from another size than the one before it left, so
-    some are missing there.
+    some are missing there. Give a new ``path`` to keep the Parquet table there.
     """
-    return materialize(revisions.page_size_history(Tables(spark, data_dir).archive()), "page-size-history")
+    path = path or scratch_path(spark, "page-size-history")
+    revisions.page_size_history(Tables(spark, data_dir).archive()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 PAGE_SIZE_HISTORY_SQL = f"""

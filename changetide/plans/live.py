@@ -13,8 +13,8 @@ from changetide.operators.aggregates import count_by
 from changetide.operators.codec import decode_envelope, decode_records
 from changetide.operators.joins import look_up
 from changetide.plans import sql
-from changetide.session import session_settings
-from changetide.sources.tables import FEW_CAPTURES_AT_ONCE, Tables
+from changetide.sources.files import batch_bound
+from changetide.sources.tables import Tables
 from changetide.sources.topic import FolderTopic
 from changetide.storage.scratch import materialize, scratch_path
 from changetide.storage.versions import VersionedFolder
@@ -151,15 +151,16 @@ CONSUMER_FAN_OUT_SQL = f"""
 def timed_run_resume(spark: SparkSession, data_dir: str, limit: float | None = None) -> DataFrame:
     """Archive and count half the topic, stop, and resume once the rest has arrived.
 
-    Each run takes ``limit`` seconds at most. Per server: the count after the first run, the count
-    after the second, and the rows archived, which equal that count.
+    Each run takes ``limit`` seconds at most, and commits in bounded batches. Per server: the count after
+    the first run, the count after the second, and the rows archived, which equal that count.
     """
     path = scratch_path(spark, "resumed-run")
     topic = replay_in_halves(Tables(spark, data_dir).topic(), f"{path}/topic")
 
     def next_run() -> dict[str, DataFrame]:
         topic.deliver_next()
-        return consume(decode_envelope(topic.stream()), [CAPTURE_ALL, "server_counts"], path, Pace(limit=limit))
+        payloads = decode_envelope(topic.stream(batch_bound(spark)))
+        return consume(payloads, [CAPTURE_ALL, "server_counts"], path, Pace(limit=limit))
 
     first = materialize(next_run()["server_counts"].toDF("server_name", "first_count"), "first-snapshot")
     final = next_run()
@@ -194,8 +195,8 @@ def live_trigger_revisions(spark: SparkSession, data_dir: str, interval: int = 3
     """
     tables, path = Tables(spark, data_dir), scratch_path(spark, "live-minutes")
     report = standing_reports(tables.server_suffix)["edits_per_minute"]
-    topic = replay_in_halves(decode_records(tables.topic(), report.fields), f"{path}/topic")
-    job = report_job(report, topic.stream(), path).every(interval)
+    topic = replay_in_halves(tables.topic(), f"{path}/topic")
+    job = report_job(report, decode_records(topic.stream(), report.fields), path).every(interval)
     topic.run_on_the_clock(job, limit)
     revisions = VersionedFolder(spark, job.folder.path, job.result().schema, "json").read()
     is_latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy("minute_start"))
@@ -240,8 +241,8 @@ BATCH_STREAM_PARITY_SQL = " UNION ALL ".join(
 
 def _relayed(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(spark, scratch_path(spark, "topic"))
-    with session_settings(spark, FEW_CAPTURES_AT_ONCE):
-        relay_job(Tables(spark, data_dir).feed(streaming=True), topic).catch_up()
+    with Tables(spark, data_dir).feed(streaming=True) as captures:
+        relay_job(captures, topic).catch_up()
     return topic
 
 

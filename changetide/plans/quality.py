@@ -11,8 +11,7 @@ from changetide.analytics import profiling, transport
 from changetide.maintenance.repair import repair
 from changetide.plans import sql
 from changetide.schema import CHANGE_EVENT, JSON_NAMES, POSITION, leaf_fields
-from changetide.session import session_settings
-from changetide.sources.tables import FEW_CAPTURES_AT_ONCE, SERVER_SUFFIX, Tables
+from changetide.sources.tables import SERVER_SUFFIX, Tables
 from changetide.storage.scratch import materialize, scratch_path
 from changetide.streaming import cleaning
 
@@ -122,8 +121,8 @@ def feed_frame_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``resume_id`` is the id of the last finished frame that has one: what a new connection should
     ask the feed to continue from.
     """
-    with session_settings(spark, FEW_CAPTURES_AT_ONCE):
-        return materialize(transport.feed_frame_audit(Tables(spark, data_dir).feed()), "frame-audit")
+    with Tables(spark, data_dir).feed() as captures:
+        return materialize(transport.feed_frame_audit(captures), "frame-audit")
 
 
 FEED_FRAME_AUDIT_SQL = f"""
@@ -142,8 +141,8 @@ def relay_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` of delivered, doubled, lost, or pending if it is newer than all the topic has.
     """
     tables = Tables(spark, data_dir)
-    with session_settings(spark, FEW_CAPTURES_AT_ONCE):
-        return transport.relay_loss_audit(tables.feed(), tables.topic())
+    with tables.feed() as captures:
+        return transport.relay_loss_audit(captures, tables.topic())
 
 
 RELAY_LOSS_AUDIT_SQL = f"""
@@ -236,7 +235,7 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per change type and field, nested ones included: how often it is null or empty, and its
     exact number of different values.
     """
-    return profiling.field_profile(Tables(spark, data_dir).archive(spread=True))
+    return profiling.field_profile(Tables(spark, data_dir).archive())
 
 
 FIELD_PROFILE_SQL = " UNION ALL ".join(

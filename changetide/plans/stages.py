@@ -15,11 +15,13 @@ from changetide.operators import aggregates, codec, events
 from changetide.plans import sql
 from changetide.schema import POSITION
 from changetide.sources.tables import SERVER_SUFFIX, Tables
+from changetide.storage.scratch import materialize
 
 
 def sse_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame of the feed, comments and pings included."""
-    return codec.sse_frames(Tables(spark, data_dir).feed(), ["capture_id"]).drop("frame_no")
+    with Tables(spark, data_dir).feed() as captures:
+        return materialize(codec.sse_frames(captures, ["capture_id"]).drop("frame_no"), "frames")
 
 
 SSE_FRAMES_SQL = f"SELECT capture_id, data, event_type, frame_id, finished FROM {sql.FEED_FRAMES}"
@@ -27,7 +29,8 @@ SSE_FRAMES_SQL = f"SELECT capture_id, data, event_type, frame_id, finished FROM
 
 def filter_nonempty_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frames that carry data."""
-    return codec.feed_payloads(Tables(spark, data_dir).feed())
+    with Tables(spark, data_dir).feed() as captures:
+        return materialize(codec.feed_payloads(captures), "payloads")
 
 
 FILTER_NONEMPTY_PAYLOAD_SQL = f"SELECT * FROM {sql.FEED_PAYLOADS}"

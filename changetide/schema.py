@@ -50,6 +50,9 @@ PAGE = ("server_name", "title")
 # Together these identify a record of the topic.
 POSITION = ("partition", "offset")
 
+# What a decoded event keeps of its topic record.
+RECORD_FIELDS = "partition int, offset bigint, record_time timestamp"
+
 ENVELOPE_SCHEMA = "data string, event_type string"
 TOPIC_RECORD_SCHEMA = "offset bigint, partition int, topic string, timestamp timestamp, key binary, value binary"
 RECORDED_LINE_SCHEMA = "recording_id bigint, line_no bigint, line string"

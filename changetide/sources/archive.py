@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, event_schema
-from changetide.sources.files import stream_parquet
+from changetide.maintenance.merge import MergedArchive
+from changetide.schema import COLUMN_NAMES, EVENT_COLUMNS, RECORD_FIELDS, event_schema
+from changetide.sources.files import batch_bound, stream_parquet
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The event columns of a Parquet archive, or of the JSON one that the consumer writes."""
+    """The event columns of a Parquet archive, of a merged one, or of the JSON one that the consumer writes."""
+    if (merged := MergedArchive(spark, path)).next_merge():
+        return merged.all_events()
     schema = event_schema(json_names=file_format == "json")
     stored = spark.read.format(file_format).schema(schema).load(path)
     return stored.withColumnsRenamed(COLUMN_NAMES).select(*EVENT_COLUMNS)
 
 
 def follow_archive(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The events of a Parquet folder as it grows, such as what a cleaning job passes on.
+    """The events of a Parquet folder as it grows, such as what a cleaning job passes on, with their records' positions.
 
     Jobs that follow such a folder share its one decoding, and read only the columns they need.
     """
-    return stream_parquet(spark, path, event_schema(), max_files)
+    return stream_parquet(spark, path, f"{RECORD_FIELDS}, {event_schema()}", batch_bound(spark, max_files))

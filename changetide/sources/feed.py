@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.sources.files import file_stream
+from changetide.sources.files import batch_bound, file_stream
 
 
 def stream_captures(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -13,4 +13,5 @@ def stream_captures(spark: SparkSession, path: str, max_files: int | None = None
     Whatever listens to the feed should move finished files in, and roll over to a new one every
     few megabytes: a file is the unit of parallelism.
     """
-    return file_stream(spark, max_files).text(path, wholetext=True).withColumnRenamed("value", "body")
+    files = file_stream(spark, batch_bound(spark, max_files))
+    return files.text(path, wholetext=True).withColumnRenamed("value", "body")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -11,16 +13,30 @@ from changetide.storage.folders import Folder
 # By default a file source silently skips a file that is a week older than the newest it has seen.
 ANY_AGE = "36500d"
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+UNBOUNDED: Mapping[str, int] = {}
+
+
+def file_stream(spark: SparkSession, bound: Mapping[str, int] = UNBOUNDED) -> DataStreamReader:
+    """A reader of every file that appears in a folder, in batches within a ``batch_bound``."""
+    return spark.readStream.options(maxFileAge=ANY_AGE, **bound)
+
+
+def batch_bound(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
+    """Options for at most ``max_files`` in a batch, or else for at most ``batch_bytes``."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": batch_bytes(spark)}
+
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of every file that appears in a folder, at most ``max_files`` per batch."""
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+def batch_bytes(spark: SparkSession) -> int:
+    """As much as keeps every core busy for a minute or so."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, bound: Mapping[str, int] = UNBOUNDED
+) -> DataFrame:
     """Follow a folder of Parquet files and its sub-folders, or read a single file."""
-    reader = file_stream(spark, max_files).schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream(spark, bound).schema(schema).option("recursiveFileLookup", True)
     if Folder(spark, path).is_file():
         # A file source refuses the path of a file, but accepts a pattern that matches only that file.
         folder, slash, name = path.rpartition("/")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changetide.schema import FEED_CAPTURE_SCHEMA, RECORDED_LINE_SCHEMA, TOPIC_RECORD_SCHEMA, event_schema
-from changetide.sources.files import stream_parquet
+from changetide.session import session_settings
+from changetide.sources.files import UNBOUNDED, batch_bound, batch_bytes, stream_parquet
 from changetide.storage.folders import Folder
 
 # How the names of the encyclopedia servers end in the stored tables, unless the session says otherwise.
@@ -19,11 +20,6 @@ SERVER_SUFFIX = "quorpedia.example"
 # By default a task holds 4,096 rows of Parquet at once, and a capture can be megabytes.
 FEW_CAPTURES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
-# Spark gives a task at least 4 MiB of Parquet, which can hold twelve times as much text, and never splits a row group.
-WORTH_SPREADING_BYTES = 2**19
-TASK_BYTES = 4 * 2**20
-LARGE_ROW_GROUP_BYTES = 256 * 2**20
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -36,43 +32,28 @@ class Tables:
     def server_suffix(self) -> str:
         return self.spark.conf.get(SERVER_SUFFIX_SETTING, SERVER_SUFFIX)
 
-    def archive(self, spread: bool = False) -> DataFrame:
-        """Decoded events. Ask to ``spread`` them for work that costs far more per row than reading it."""
-        events = self._read("wiki_changes", event_schema())
-        return self._spread(events, "wiki_changes") if spread else events
+    def archive(self) -> DataFrame:
+        """Decoded events."""
+        return self._read("wiki_changes", event_schema())
 
     def topic(self, streaming: bool = False) -> DataFrame:
         """Records of the message topic."""
-        return self._spread(self._read("topic_records", TOPIC_RECORD_SCHEMA, streaming), "topic_records", "offset")
+        return self._read("topic_records", TOPIC_RECORD_SCHEMA, streaming)
 
     def recordings(self) -> DataFrame:
         """Lines of JSON Lines recordings."""
-        return self._spread(self._read("recorded_lines", RECORDED_LINE_SCHEMA), "recorded_lines", "line_no")
-
-    def feed(self, streaming: bool = False) -> DataFrame:
-        """Raw text of feed connections. To spare memory, have the session read ``FEW_CAPTURES_AT_ONCE``."""
-        return self._spread(self._read("feed_captures", FEED_CAPTURE_SCHEMA, streaming), "feed_captures", "capture_id")
+        return self._read("recorded_lines", RECORDED_LINE_SCHEMA)
 
-    def _location(self, name: str) -> Folder:
-        return Folder(self.spark, self.path) / f"{name}.parquet"
+    @contextmanager
+    def feed(self, streaming: bool = False) -> Iterator[DataFrame]:
+        """Raw text of feed connections. Tasks hold only a few at once while the block lasts, so read them in it."""
+        with session_settings(self.spark, FEW_CAPTURES_AT_ONCE):
+            yield self._read("feed_captures", FEED_CAPTURE_SCHEMA, streaming)
 
     def _read(self, name: str, schema: str, streaming: bool = False) -> DataFrame:
-        path = self._location(name).path
-        return stream_parquet(self.spark, path, schema) if streaming else self.spark.read.schema(schema).parquet(path)
-
-    def _spread(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
-        """Deal rows out to all cores, but only if their table is one file that would leave most of them idle."""
-        table, cores = self._location(name), self.spark.sparkContext.defaultParallelism
-        if table.is_file() and table.size() >= WORTH_SPREADING_BYTES and _is_read_by_at_most(table, cores // 2):
-            return rows.repartition(cores, *by)
-        return rows
-
-
-def _is_read_by_at_most(file: Folder, tasks: int) -> bool:
-    """Whether so many tasks get all rows of a Parquet file. Where its size cannot tell, its footer is read."""
-    if file.size() <= tasks * TASK_BYTES:
-        return True
-    if file.size() > tasks * LARGE_ROW_GROUP_BYTES:
-        return False
-    no_columns = file.spark.read.schema(StructType()).parquet(file.path)
-    return len(no_columns.select(F.spark_partition_id()).distinct().collect()) <= tasks
+        table = Folder(self.spark, self.path) / f"{name}.parquet"
+        if not streaming:
+            return self.spark.read.schema(schema).parquet(table.path)
+        # A stored table does not grow, so one that is within the bound is a single batch without being told.
+        bound = batch_bound(self.spark) if table.size() > batch_bytes(self.spark) else UNBOUNDED
+        return stream_parquet(self.spark, table.path, schema, bound)

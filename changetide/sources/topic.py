@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changetide.schema import TOPIC_RECORD_SCHEMA
-from changetide.sources.files import stream_parquet
+from changetide.sources.files import batch_bound, stream_parquet
 from changetide.storage.folders import Folder
 from changetide.storage.versions import VersionedFolder
 from changetide.streaming.jobs import CHECKPOINT, StreamJob
@@ -17,6 +20,7 @@ from changetide.streaming.sinks import batch_sink
 KAFKA_FORMAT = "kafka"
 DEFAULT_TOPIC = "sse-topic"
 DEFAULT_BROKERS = "localhost:9092"
+BATCH_RECORDS_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,23 +42,26 @@ class KafkaTopic:
         }
 
     def stream_options(self) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(self.max_per_batch)} if self.max_per_batch else {}
-        return {**self.read_options(), **limit}
+        limit = self.max_per_batch or BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {**self.read_options(), "maxOffsetsPerTrigger": str(limit)}
 
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
 
     def read(self) -> DataFrame:
         """The records that the topic holds now."""
-        return self.spark.read.format(KAFKA_FORMAT).options(**self.read_options()).load()
+        with self._connector():
+            return self.spark.read.format(KAFKA_FORMAT).options(**self.read_options()).load()
 
     def stream(self) -> DataFrame:
         """The records from the earliest on, at most ``max_per_batch`` in a batch."""
-        return self.spark.readStream.format(KAFKA_FORMAT).options(**self.stream_options()).load()
+        with self._connector():
+            return self.spark.readStream.format(KAFKA_FORMAT).options(**self.stream_options()).load()
 
     def publish(self, values: DataFrame) -> None:
         """Send a table of ``value``s as keyless records."""
-        values.select("value").write.format(KAFKA_FORMAT).options(**self.write_options()).save()
+        with self._connector():
+            values.select("value").write.format(KAFKA_FORMAT).options(**self.write_options()).save()
 
     def publisher(self, values: DataFrame, progress_path: str | None) -> StreamJob:
         """A job that sends a stream of ``value``s. Kafka may get a batch twice after a failure."""
@@ -63,6 +70,17 @@ class KafkaTopic:
         writer = values.select("value").writeStream.format(KAFKA_FORMAT).options(**self.write_options())
         return StreamJob(Folder(self.spark, progress_path), writer, self.read)
 
+    @contextmanager
+    def _connector(self) -> Iterator[None]:
+        """Say which package to add if Spark does not know the format."""
+        try:
+            yield
+        except AnalysisException as error:
+            if "Failed to find data source" not in str(error):
+                raise
+            package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{self.spark.version}"
+            raise RuntimeError(f"Kafka needs its connector: start Spark with --packages {package}") from error
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -79,7 +97,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The records from the earliest on, at most ``max_per_batch`` files in a batch."""
-        return stream_parquet(self.spark, self.path, TOPIC_RECORD_SCHEMA, self.max_per_batch)
+        return stream_parquet(self.spark, self.path, TOPIC_RECORD_SCHEMA, batch_bound(self.spark, self.max_per_batch))
 
     def publish(self, values: DataFrame) -> None:
         """Add a table of ``value``s as keyless records, all at once."""

@@ -32,7 +32,10 @@ class Folder:
         """The names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+        # Joined in the JVM, so that a listing costs a few calls and not two for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return f",{listing}".split(f",{paths[0].getParent()}/")[1:] if listing else []
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the entries named ``<label>=<number>``, in rising order."""
@@ -62,9 +65,12 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,83 +11,100 @@ from pyspark.sql.types import StructType
 
 from changetide.operators.joins import look_up
 from changetide.operators.ranking import first_per_key
-from changetide.storage.versions import VersionedFolder
+from changetide.storage.folders import Folder, OwnFolder
+from changetide.storage.lookups import KEY_HASH, pruned_to, with_key_hash
+from changetide.storage.scratch import cached
+from changetide.storage.versions import no_rows, stage
 
-VERSION = "version"
-SMALL_TABLE_BYTES = 64 * 2**20
-MAX_PATCHES = 64
-MAX_PATCH_SHARE = 0.25
+VERSION, BUCKET = "version", "bucket"
+LAYOUT = "_layout.json"
+
+# A segment is left alone while it has more than this many times the rows of those after it.
+SEGMENT_RATIO = 4
+
+# For each bucket its segments, oldest first, as [version, rows that went into it].
+Layout = list[list[list[int]]]
 
 
 class KeyedTable:
     """Upserts that are atomic and, being numbered, safe to repeat.
 
-    A small table is rewritten by each upsert. A large one stores only the changed rows, as a
-    patch that readers apply, until its patches have grown to a quarter of its size or become
-    too many. The cost of an upsert thus follows the size of the change, not of the table.
+    Keys are hashed into buckets: as many as the cluster has cores at the first upsert, unless given. An
+    upsert adds a segment to each bucket that it touches, and folds into it that bucket's latest
+    segments while they are of like size. A bucket thus has only logarithmically many segments, and is
+    rewritten whole only once its own changes amount to a quarter of it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        small_bytes: int = SMALL_TABLE_BYTES,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], buckets: int | None = None
     ):
         self.keys = list(keys)
-        self.small_bytes = small_bytes
-        self._whole = VersionedFolder(spark, f"{path}/whole", schema, label=VERSION)
-        self._patches = VersionedFolder(spark, f"{path}/patches", schema, label=VERSION)
+        self._root = Folder(spark, path)
+        self._schema = schema
+        self._buckets = buckets
+        self._written_here: dict[int, OwnFolder] = {}
 
     def version(self) -> int:
-        """The number of the last upsert that was stored; -1 for a new table."""
-        whole, patches = self._current()
-        return max(whole + patches, default=-1)
+        """The number of the last upsert that had rows; -1 for a new table."""
+        return max(self._root.numbered(VERSION), default=-1)
 
     def has(self, version: int) -> bool:
         return version <= self.version()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        whole, patches = self._current()
-        rows = self._whole.read(whole).drop(VERSION)
-        if not patches:
-            return rows
-        patched = self._newest(self._patches.read(patches))
-        return look_up(rows, patched, self.keys, "left_anti").unionByName(patched)
+    def read(self, for_keys_of: DataFrame | None = None) -> DataFrame:
+        """The current row of every key; or, reading less, at least of the keys of some stored or cached rows."""
+        layout = self._layout()
+        oldest = [(version, bucket) for bucket, segments in enumerate(layout) for version, _ in segments[:1]]
+        later = [(version, bucket) for bucket, segments in enumerate(layout) for version, _ in segments[1:]]
+        rows = self._segments(oldest).drop(VERSION)
+        if later:
+            patched = self._newest(self._segments(later))
+            rows = look_up(rows, patched, [KEY_HASH, *self.keys], "left_anti").unionByName(patched)
+        if oldest and for_keys_of is not None:
+            rows = pruned_to(rows, for_keys_of, self.keys)
+        return rows.drop(KEY_HASH)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows, given one per key. Repeating a version changes nothing."""
-        whole, patches = self._current()
-        if version <= max(whole + patches, default=-1):
+        """Insert or replace rows, given one per key. They are computed once. Repeating a version changes nothing."""
+        if self.has(version):
             return
-        if not whole:
-            self._whole.publish(changes, version)
-        elif self._is_due_for_rewrite(whole[0], patches):
-            self._rewrite(changes, version, whole[0], patches)
-        else:
-            self._patches.publish(changes, version)
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        """The newest whole version, if there is one, and the patches since."""
-        whole = self._whole.versions()[-1:]
-        return whole, [patch for patch in self._patches.versions() if whole and patch > whole[0]]
-
-    def _is_due_for_rewrite(self, whole: int, patches: list[int]) -> bool:
-        table_bytes = self._whole.folder(whole).size()
-        if table_bytes < self.small_bytes or len(patches) >= MAX_PATCHES:
-            return True
-        return sum(self._patches.folder(patch).size() for patch in patches) >= table_bytes * MAX_PATCH_SHARE
-
-    def _rewrite(self, changes: DataFrame, version: int, whole: int, patches: list[int]) -> None:
-        rows = self._whole.read([whole]).unionByName(changes.withColumn(VERSION, F.lit(version)))
-        if patches:
-            rows = rows.unionByName(self._patches.read(patches))
-        self._whole.publish(self._newest(rows), version)
-        # The generation just replaced stays for readers that are still on it.
-        self._whole.retire_before(whole)
-        self._patches.retire_before(whole)
+        layout = self._layout()
+        in_use = {number for segments in layout for number, _ in segments}
+        bucket = F.pmod(KEY_HASH, F.lit(len(layout))).alias(BUCKET)
+        with cached(with_key_hash(changes, self.keys)) as rows:
+            sizes, folded = rows.groupBy(bucket).count().collect(), []
+            if not sizes:
+                return
+            for touched, size in sizes:
+                segments = layout[touched]
+                while segments and segments[-1][1] <= SEGMENT_RATIO * size:
+                    folded.append((segments[-1][0], touched))
+                    size += segments.pop()[1]
+                segments.append([version, size])
+            if folded:
+                rows = self._newest(self._segments(folded).unionByName(rows.withColumn(VERSION, F.lit(version))))
+            in_order = rows.select("*", bucket).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, KEY_HASH)
+            staged = stage(in_order, self._root, "parquet", [BUCKET])
+        (staged / LAYOUT).write_bytes(json.dumps(layout).encode())
+        staged.move_to(self._root / f"{VERSION}={version}")
+
+        # What the version before needed stays for readers that are still on it.
+        for unused in self._written_here.keys() - in_use:
+            self._written_here.pop(unused).delete()
+        self._written_here[version] = staged
+
+    def _layout(self) -> Layout:
+        if (version := self.version()) >= 0:
+            return json.loads((self._root / f"{VERSION}={version}" / LAYOUT).read_bytes())
+        return [[] for _ in range(self._buckets or self._root.spark.sparkContext.defaultParallelism)]
+
+    def _segments(self, segments: Sequence[tuple[int, int]]) -> DataFrame:
+        nothing = with_key_hash(no_rows(self._root.spark, self._schema), self.keys).withColumn(VERSION, F.lit(0))
+        if not segments:
+            return nothing
+        paths = (f"{self._root.path}/{VERSION}={version}/{BUCKET}={bucket}" for version, bucket in segments)
+        reader = self._root.spark.read.schema(nothing.schema).option("basePath", self._root.path)
+        return reader.parquet(*paths).drop(BUCKET)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.desc(VERSION)]).drop(VERSION)
+        return first_per_key(rows, [KEY_HASH, *self.keys], [F.desc(VERSION)]).drop(VERSION)

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,11 @@ _tidying: ContextVar[ExitStack | None] = ContextVar("tidying", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under the cluster's ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="changetide-"))
-        root = context.getCheckpointDir()
-    folder = OwnFolder(Folder(spark, root), purpose)
+    """A new folder under the cluster's ``spark.checkpoint.dir``. Only a session in one JVM may lack that."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    folder = OwnFolder(Folder(spark, root or _single_machine_root()), purpose)
     if on_leaving := _tidying.get():
         on_leaving.callback(folder.delete)
     return folder
@@ -82,6 +79,11 @@ class Iterates:
         return stored
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="changetide-")
+
+
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -37,7 +37,6 @@ class VersionedFolder:
         self.schema = schema
         self.file_format = file_format
         self.label = label
-        self._published_here: dict[int, OwnFolder] = {}
 
     def versions(self) -> list[int]:
         return self.root.numbered(self.label)
@@ -57,15 +56,9 @@ class VersionedFolder:
         if self._is_empty(staged):
             staged.delete()
             return False
-        staged.move_to(self.folder(version))
-        self._published_here[version] = staged
+        self._expose(staged, version)
         return True
 
-    def retire_before(self, version: int) -> None:
-        """Delete the earlier versions that this object published. Those of other runs stay."""
-        for old in [old for old in self._published_here if old < version]:
-            self._published_here.pop(old).delete()
-
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, with their version in the label column."""
         versions = self.versions() if versions is None else versions
@@ -77,6 +70,9 @@ class VersionedFolder:
         """The rows of the newest version."""
         return self.read(self.versions()[-1:]).drop(self.label)
 
+    def _expose(self, staged: OwnFolder, version: int) -> None:
+        staged.move_to(self.folder(version))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(self.schema)
 
@@ -87,6 +83,31 @@ class VersionedFolder:
         return self._reader().load(staged.path).isEmpty()
 
 
+class SnapshotFolder(VersionedFolder):
+    """Versions of which only the newest is in sight, so that reading the whole folder gives the current rows.
+
+    A replaced version moves to ``_replaced``, which Spark's readers skip. The object that published
+    it deletes it there. The last version of an earlier run is not this run's to delete, and stays.
+    """
+
+    _own: OwnFolder | None = None
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest version, also between the two renames of a replacement."""
+        return super().read_latest() if self.versions() else self._replaced().read_latest()
+
+    def _expose(self, staged: OwnFolder, version: int) -> None:
+        for old in self.versions():
+            (self._own or self.folder(old)).move_to(self._replaced().folder(old))
+        super()._expose(staged, version)
+        if self._own:
+            self._own.delete()
+        self._own = staged
+
+    def _replaced(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, (self.root / "_replaced").path, self.schema, self.file_format, self.label)
+
+
 def stage(rows: DataFrame, root: Folder, file_format: str, partition_by: Sequence[str] = ()) -> OwnFolder:
     """Write rows to a new folder under ``root`` that readers of ``root`` ignore."""
     staged = OwnFolder(root / "_staging", "write")

@@ -12,6 +12,7 @@ from changetide.operators.codec import decode_records
 from changetide.schema import COLUMN_NAMES, ENVELOPE_SCHEMA, EVENT_COLUMNS, POSITION, event_schema
 from changetide.storage.versions import ROUTE, VersionedFolder
 from changetide.streaming.jobs import LARGE_STATE, StreamJob
+from changetide.streaming.shuffles import decoded_once
 from changetide.streaming.sinks import routed_sink
 
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string, value binary"
@@ -84,12 +85,11 @@ def dedup_job(records: DataFrame, path: str) -> StreamJob:
     Instead an aggregate remembers where each id was first seen, and a record passes if it lies at
     such a position. The state is a few numbers per id, and a batch never rereads earlier output.
     """
-    events = decode_records(records)
+    events = decoded_once(decode_records(records))
     # The time of the batch leads, so that no later batch can bring an earlier first copy.
     arrival = F.struct(F.current_timestamp(), "record_time", *POSITION)
     first_positions = (
-        decode_records(records, ["meta.id"])
-        .where(F.col("meta.id").isNotNull())
+        events.where(F.col("meta.id").isNotNull())
         .withColumn("arrival", arrival)
         .groupBy("meta.id")
         .agg(F.min("arrival").alias("first"))

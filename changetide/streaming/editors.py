@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from changetide.functions.sketches import distinct_estimate, distinct_sketch
 from changetide.operators.aggregates import aggregate_by_window, time_window, watermarked
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, humans, of_type, timed
-from changetide.operators.joins import look_up, narrowed_to
+from changetide.operators.joins import look_up
 from changetide.schema import PAGE, POSITION
-from changetide.storage.scratch import materialize
+from changetide.storage.lookups import pruned_to, stored_lookup
+from changetide.streaming.backlog import with_lateness_limit
 from changetide.streaming.jobs import LARGE_STATE, StreamJob
 from changetide.streaming.sinks import archive_sink, changelog_sink, enriching_sink, upsert_sink
 
@@ -24,38 +27,46 @@ MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 def sessions_job(records: DataFrame, path: str, max_pause: int = 30 * MINUTE, lateness: int = 2 * MINUTE) -> StreamJob:
     """Append each human user's session once it has ended, which takes a pause above ``max_pause``."""
     events = decode_records(records, ["user", "bot", "type", "timestamp"])
-    sessions = (
-        watermarked(having(humans(events), "user"), lateness)
-        .groupBy("user", F.session_window("event_time", duration(max_pause)))
-        .agg(
-            F.timestamp_seconds(F.min("timestamp")).alias("first_event"),
-            F.timestamp_seconds(F.max("timestamp")).alias("last_event"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("type") == "edit").alias("edits"),
+
+    def sessions(limit: int) -> DataFrame:
+        return (
+            watermarked(having(humans(events), "user"), limit)
+            .groupBy("user", F.session_window("event_time", duration(max_pause)))
+            .agg(
+                F.timestamp_seconds(F.min("timestamp")).alias("first_event"),
+                F.timestamp_seconds(F.max("timestamp")).alias("last_event"),
+                F.count("*").alias("events"),
+                F.count_if(F.col("type") == "edit").alias("edits"),
+            )
+            .drop("session_window")
         )
-        .drop("session_window")
-    )
-    return archive_sink(sessions, path, "parquet").with_settings({**LARGE_STATE, **MERGE_SESSIONS_EARLY})
+
+    job = with_lateness_limit(sessions, lateness, path, partial(archive_sink, file_format="parquet"))
+    return job.with_settings({**LARGE_STATE, **MERGE_SESSIONS_EARLY})
 
 
 def active_editors_job(
     records: DataFrame, path: str, size: int = HOUR, slide: int = 10 * MINUTE, lateness: int = 2 * MINUTE
 ) -> StreamJob:
     """Estimate the different humans of each sliding window, in a fixed 16 KiB of state per window."""
-    events = watermarked(having(humans(decode_records(records, ["user", "bot", "timestamp"])), "user"), lateness)
+    events = having(humans(decode_records(records, ["user", "bot", "timestamp"])), "user")
     measures = [F.count("*").alias("events"), distinct_estimate(distinct_sketch("user")).alias("editors")]
-    windows = aggregate_by_window(events, time_window(size, slide), measures)
-    return changelog_sink(windows, path, ["window_start"], single_file=True)
+
+    def windows(limit: int) -> DataFrame:
+        return aggregate_by_window(watermarked(events, limit), time_window(size, slide), measures)
+
+    sink = partial(changelog_sink, keys=["window_start"], single_file=True)
+    return with_lateness_limit(windows, lateness, path, sink)
 
 
 def newcomers_job(records: DataFrame, archive: DataFrame, path: str) -> StreamJob:
     """Keep a list of the humans who turn up on a server where the archive has never seen them.
 
     The stream is reduced to one row per server and user before it meets the archive, whose pairs
-    are extracted once per run.
+    are stored at the job's first start.
     """
     pair = ["server_name", "user"]
-    known = materialize(having(archive, "user").select(*pair).distinct(), "known-editors")
+    known = stored_lookup(having(archive, "user").select(*pair).distinct(), ["user"], path)
     seen = (
         timed(having(humans(decode_records(records, [*pair, "bot", "timestamp"])), *pair))
         .groupBy(*pair)
@@ -63,7 +74,7 @@ def newcomers_job(records: DataFrame, archive: DataFrame, path: str) -> StreamJo
     )
 
     def unknown(batch: DataFrame) -> DataFrame:
-        known_pairs = narrowed_to(known, batch, ["user"])
+        known_pairs = pruned_to(known, batch, ["user"])
         known_users = known_pairs.groupBy("user").agg(F.lit(True).alias("known_elsewhere"))
         newcomers = look_up(batch.join(known_pairs, pair, "left_anti"), known_users, ["user"], "left")
         return newcomers.select(*seen.columns, F.col("known_elsewhere").isNotNull().alias("known_elsewhere"))
@@ -76,11 +87,11 @@ def removal_alerts_job(
 ) -> StreamJob:
     """Append an alert for each human edit that leaves a tenth or less of a page of some size.
 
-    The alert carries the user's number of archived events, which tells a newcomer from a regular.
+    The alert carries the user's number of archived events as of the job's first start, which tells a
+    newcomer from a regular.
     """
-    past = materialize(
-        having(archive, "user").groupBy("user").agg(F.count("*").alias("archived_events")), "past-activity"
-    )
+    counts = having(archive, "user").groupBy("user").agg(F.count("*").alias("archived_events"))
+    past = stored_lookup(counts, ["user"], path)
     edits = of_type(humans(decode_records(records, [*PAGE, "user", "type", "bot", "length"])), "edit")
     old, new = F.col("length.old"), F.col("length.new").cast("bigint")
     removals = edits.where((old >= min_size) & (new * shrink_factor <= old)).select(
@@ -88,6 +99,6 @@ def removal_alerts_job(
     )
 
     def with_past(batch: DataFrame) -> DataFrame:
-        return look_up(batch, narrowed_to(past, batch, ["user"]), ["user"], "left").fillna({"archived_events": 0})
+        return look_up(batch, pruned_to(past, batch, ["user"]), ["user"], "left").fillna({"archived_events": 0})
 
     return enriching_sink(removals, path, with_past)

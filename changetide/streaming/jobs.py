@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +41,9 @@ LOCAL_DISK = {
     ),
 }
 
+# A held job learns the newest event time of its backlog from the progress that Spark retains.
+LONG_MEMORY = {"spark.sql.streaming.numRecentProgressUpdates": "10000"}
+
 
 class JobFailed(RuntimeError):
     """A stream ended with an error."""
@@ -60,6 +64,18 @@ class Pace:
 BACKLOG = Pace()
 
 
+class Hold(NamedTuple):
+    """How a job catches up without moving its watermark; see ``streaming.backlog``.
+
+    ``note`` is told of every run of the held ``job``. ``release`` lets the next batch move the watermark,
+    and says whether it has anywhere to go.
+    """
+
+    job: Callable[[], StreamJob]
+    note: Callable[[StreamingQuery], None]
+    release: Callable[[], bool]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the means to read what it has written.
@@ -73,6 +89,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
     live_interval: int = 0
     settings: Mapping[str, str] = field(default_factory=dict)
+    hold: Hold | None = None
 
     def every(self, seconds: int) -> StreamJob:
         """The same job, starting a batch every so many seconds when it runs live."""
@@ -96,11 +113,34 @@ class StreamJob:
         with session_settings(spark, {**self._local_defaults(), **self.settings}), scheduler_pool(spark, name):
             return writer.start(queryName=name)
 
+    def phases(self, pace: Pace) -> Generator[StreamingQuery]:
+        """Start the queries of one run, each when it is asked for, which is once the one before has ended."""
+        if self.hold:
+            held = replace(self, writer=self.hold.job().writer).with_settings({**LONG_MEMORY, **ALSO_ON_WATERMARK})
+            # Working off a long backlog lets another pile up.
+            while (yield from held._held_phase()) > 1 and pace.live:
+                pass
+            if self.hold.release() and not pace.live:
+                yield from held._held_phase()
+        if pace.live or not self.hold:
+            with running([self], pace) as queries:
+                yield queries[self.folder.path]
+
     def catch_up(self) -> DataFrame:
         """Work off the backlog and read the output."""
         run_jobs([self])
         return self.result()
 
+    def _held_phase(self) -> Generator[StreamingQuery, None, int]:
+        """Work off what is there now. Returns the number of batches that it took."""
+        query = self.start()
+        try:
+            yield query
+        finally:
+            query.stop()
+            self.hold.note(query)
+        return len(query.recentProgress)
+
     def _local_defaults(self) -> dict[str, str]:
         """Settings that suit a single machine, where the session has not chosen its own."""
         spark = self.folder.spark
@@ -123,19 +163,31 @@ def running(jobs: Iterable[StreamJob], pace: Pace) -> Iterator[dict[str, Streami
 
 def run_jobs(
     jobs: Iterable[StreamJob], pace: Pace = BACKLOG, is_done: Callable[[StreamingQuery], bool] = lambda query: False
-) -> None:
+) -> bool:
     """Run jobs at once until all have ended or are done, one fails, or the time limit has passed.
 
-    A batch that the stop cuts short is done again by the next run.
+    A batch that the stop cuts short is done again by the next run. Returns whether all finished in time.
     """
     deadline = float("inf") if pace.limit is None else time.monotonic() + pace.limit
-    with running(jobs, pace) as queries:
-        while True:
-            busy = [query for query in queries.values() if query.isActive and not is_done(query)]
+    with ExitStack() as stack:
+        runs = {job.folder.path: stack.enter_context(closing(job.phases(pace))) for job in jobs}
+        queries = {path: next(run) for path, run in runs.items()}
+        while queries and time.monotonic() < deadline:
+            # Unlike a wait inside the JVM, a sleep can be interrupted cleanly.
+            time.sleep(POLL_SECONDS)
             for path, query in queries.items():
+                is_over = not query.isActive or is_done(query)
                 if error := query.exception():
                     raise JobFailed(f"the job writing to {path} failed") from error
-            if not busy or time.monotonic() >= deadline:
-                return
-            # Unlike a wait inside the JVM, a sleep can be interrupted cleanly.
-            time.sleep(POLL_SECONDS)
+                if is_over:
+                    queries[path] = next(runs[path], None)
+            queries = {path: query for path, query in queries.items() if query}
+        return not queries
+
+
+def run_after(feeder: StreamJob, followers: Iterable[StreamJob], pace: Pace = BACKLOG) -> None:
+    """Run jobs that read the output of another. It catches up first, so that they find its whole backlog waiting."""
+    started = time.monotonic()
+    if run_jobs([feeder], Pace(limit=pace.limit)):
+        left = pace.limit and pace.limit - (time.monotonic() - started)
+        run_jobs([feeder, *followers] if pace.live else followers, replace(pace, limit=left))

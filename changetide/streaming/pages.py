@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from changetide.operators.aggregates import time_window, watermarked, window_bou
 from changetide.operators.codec import decode_records
 from changetide.operators.events import having, humans, of_type, saves, timed
 from changetide.schema import PAGE
+from changetide.storage.folders import Folder
+from changetide.streaming.backlog import with_lateness_limit
 from changetide.streaming.jobs import LARGE_STATE, ONLY_ON_INPUT, StreamJob
 from changetide.streaming.shuffles import decoded_once, distinct_events
 from changetide.streaming.sinks import archive_sink, upsert_sink
 
 # The periods of the follow-up join, in multiples of its time limit. In one lane of this many, a creation spans two.
 PERIOD_IN_SPANS = 4
+MIN_LANES = 16
 
 
 def page_state_job(records: DataFrame, path: str) -> StreamJob:
@@ -61,32 +66,46 @@ def hot_pages_job(
     editor's first edit in a window adds one to a plain sum.
     """
     events = decode_records(records, [*PAGE, "type", "bot", "user", "timestamp"])
-    edits = watermarked(decoded_once(having(humans(saves(events)), *PAGE, "user")), lateness)
-    edits = edits.withColumn("window", time_window(size, slide))
+    saved = decoded_once(having(humans(saves(events)), *PAGE, "user"))
     keys = ["window", *PAGE]
-    first_edits = distinct_events(edits, [*keys, "user"]).select(*keys, F.lit(True).alias("is_first"))
-    counts = (
-        first_edits.union(edits.select(*keys, F.lit(False)))
-        .groupBy(*keys)
-        .agg(F.count_if("is_first").alias("editors"), F.count_if(~F.col("is_first")).alias("edits"))
-    )
-    hot = window_bounds(counts).where(F.col("editors") >= min_editors)
-    return upsert_sink(hot, path, ["window_start", *PAGE]).with_settings(LARGE_STATE)
+
+    def hot(limit: int) -> DataFrame:
+        edits = watermarked(saved, limit).withColumn("window", time_window(size, slide))
+        first_edits = distinct_events(edits, [*keys, "user"]).select(*keys, F.lit(True).alias("is_first"))
+        counts = (
+            first_edits.union(edits.select(*keys, F.lit(False)))
+            .groupBy(*keys)
+            .agg(F.count_if("is_first").alias("editors"), F.count_if(~F.col("is_first")).alias("edits"))
+        )
+        return window_bounds(counts).where(F.col("editors") >= min_editors)
+
+    sink = partial(upsert_sink, keys=["window_start", *PAGE])
+    return with_lateness_limit(hot, lateness, path, sink).with_settings(LARGE_STATE)
 
 
 def followups_job(
-    records: DataFrame, path: str, within: int = 30 * MINUTE, lateness: int = 2 * MINUTE, spread: int = 16
+    records: DataFrame, path: str, within: int = 30 * MINUTE, lateness: int = 2 * MINUTE, spread: int | None = None
 ) -> StreamJob:
     """Append each pair of a page creation and another user's edit up to ``within`` seconds later.
 
     Either may arrive first; the join keeps both until the watermark rules out a partner. Its key
     includes a period of time and one of ``spread`` lanes, so that a page in a rush is shared
-    among tasks: an edit goes to one of these, the far rarer creation to all it could match.
-    Saved progress holds these keys, so ``within`` and ``spread`` are fixed for an output folder.
+    among tasks: an edit goes to one of these, the far rarer creation to all it could match. By
+    default a page can use a third of the cluster's cores. Saved progress holds these keys, so
+    ``within`` is fixed for an output folder, and the lanes of the first start are saved with it.
     """
     events = decode_records(records, [*PAGE, "type", "user", "timestamp"])
     events = decoded_once(timed(having(saves(events), *PAGE, "user")))
+    saved = Folder(records.sparkSession, path) / "_lanes"
+    if not saved.numbered("count"):
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        (saved / f"count={spread or max(MIN_LANES, cores // 3)}").create()
+    matches = partial(_followups, events, within, *saved.numbered("count"))
+    job = with_lateness_limit(matches, lateness, path, partial(archive_sink, file_format="parquet"))
+    return job.with_settings({**LARGE_STATE, **ONLY_ON_INPUT})
+
 
+def _followups(events: DataFrame, within: int, spread: int, lateness: int) -> DataFrame:
     def period(seconds_later: int = 0) -> Column:
         """Each lane's periods start at another time, so that the state does not swell whenever one ends."""
         length = within * PERIOD_IN_SPANS
@@ -104,7 +123,7 @@ def followups_job(
         .withColumn("period", period())
         .alias("edit")
     )
-    matches = creations.join(edits, _follows_up(within)).select(
+    return creations.join(edits, _follows_up(within)).select(
         "creation.server_name",
         "creation.title",
         F.col("creation.user").alias("creator"),
@@ -112,7 +131,6 @@ def followups_job(
         F.col("edit.user").alias("editor"),
         F.timestamp_seconds("edit.timestamp").alias("edited_at"),
     )
-    return archive_sink(matches, path, "parquet").with_settings({**LARGE_STATE, **ONLY_ON_INPUT})
 
 
 def _distinct_saves(events: DataFrame, change_type: str, lateness: int) -> DataFrame:

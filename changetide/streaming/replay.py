@@ -7,14 +7,14 @@ over history repeatable, and shows what the live job would have published along
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changetide.operators.joins import look_up
-from changetide.sources.files import stream_parquet
+from changetide.sources.files import UNBOUNDED, stream_parquet
 from changetide.storage.folders import Folder
 from changetide.storage.scratch import materialize
 from changetide.storage.versions import stage
@@ -39,9 +39,9 @@ class Replay:
             stage(rows.withColumn(DELIVERY, delivery), root, "parquet", [DELIVERY]).move_to(self._waiting)
         self._numbers = deque(self._waiting.numbered(DELIVERY))
 
-    def stream(self) -> DataFrame:
-        """The rows that have arrived, and those still to come."""
-        return stream_parquet(self._arrived.spark, self._arrived.path, self._schema)
+    def stream(self, bound: Mapping[str, int] = UNBOUNDED) -> DataFrame:
+        """The rows that have arrived, and those still to come. Without a bound, a delivery is never split."""
+        return stream_parquet(self._arrived.spark, self._arrived.path, self._schema, bound)
 
     def read(self) -> DataFrame:
         """The rows that have arrived."""
@@ -66,12 +66,14 @@ class Replay:
 
     def run_on_the_clock(self, job: StreamJob, limit: float) -> None:
         """Run a job at its live pace, a delivery arriving after each batch, for ``limit`` seconds at most."""
-        finished: set[int] = set()
+        committed: set[str] = set()
 
         def is_done(query: StreamingQuery) -> bool:
-            batches = {progress.batchId for progress in query.recentProgress if progress.numInputRows} - finished
-            finished.update(batches)
-            return bool(batches) and not self.deliver_next()
+            # Offsets tell, and not rows: a filter in the scan may leave a delivery without any.
+            batches = (batch for batch in query.recentProgress if "addBatch" in batch.durationMs)
+            offsets = {batch.sources[0].endOffset for batch in batches} - committed
+            committed.update(offsets)
+            return bool(offsets) and not self.deliver_next()
 
         if self.deliver_next():
             run_jobs([job.with_settings(ONLY_ON_INPUT)], Pace(live=True, limit=limit), is_done)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from changetide.functions.clock import MINUTE
 from changetide.functions.events import is_human
 from changetide.operators.aggregates import aggregate_by_window, time_window, watermarked
 from changetide.operators.codec import decode_records
-from changetide.operators.events import having, timed
+from changetide.operators.events import having
 from changetide.operators.timelines import merge_spells
+from changetide.storage.folders import Folder
 from changetide.storage.scratch import cached
-from changetide.storage.versions import VersionedFolder
+from changetide.storage.versions import SnapshotFolder, VersionedFolder
+from changetide.streaming.backlog import Clock, with_lateness_limit
 from changetide.streaming.jobs import StreamJob
 from changetide.streaming.sinks import archive_sink, batch_sink
 
@@ -21,17 +25,27 @@ SPELL_SCHEMA = "server_name string, first bigint, last bigint, resumed bigint"
 
 def closed_minutes_job(records: DataFrame, path: str, lateness: int = 2 * MINUTE) -> StreamJob:
     """Append each server's minute once, when it is final, for readers that cannot take revisions."""
-    events = watermarked(decode_records(records, ["server_name", "bot", "timestamp"]), lateness)
+    events = decode_records(records, ["server_name", "bot", "timestamp"])
     counts = [F.count("*").alias("events"), F.count_if(is_human()).alias("human_events")]
-    minutes = aggregate_by_window(events, time_window(MINUTE), counts, ["server_name"], prefix="minute")
-    return archive_sink(minutes.drop("minute_end"), path, "parquet")
+
+    def minutes(limit: int) -> DataFrame:
+        clocked = watermarked(events, limit)
+        counted = aggregate_by_window(clocked, time_window(MINUTE), counts, ["server_name"], prefix="minute")
+        return counted.drop("minute_end")
+
+    return with_lateness_limit(minutes, lateness, path, partial(archive_sink, file_format="parquet"))
 
 
 def silence_job(records: DataFrame, path: str, quiet: int = 10 * MINUTE, lateness: int = 2 * MINUTE) -> StreamJob:
     """Report servers without an event for more than ``quiet`` seconds, and when they came back."""
-    events = timed(having(decode_records(records, ["server_name", "timestamp"]), "server_name"))
-    log = SilenceLog(events, path, quiet, lateness)
-    return batch_sink(events.select("server_name", "timestamp"), path, "append", log.advance, log.has, log.read)
+    events = watermarked(having(decode_records(records, ["server_name", "timestamp"]), "server_name"), lateness)
+    log, clock = SilenceLog(events, path, quiet, lateness), Clock(Folder(records.sparkSession, path), lateness)
+
+    def job(held_at: int | None = None) -> StreamJob:
+        advance = partial(log.advance, held_at=held_at)
+        return batch_sink(events.select("server_name", "timestamp"), path, "append", advance, log.has, log.read)
+
+    return clock.holding(job(), events, lambda: job(held_at=clock.time()))
 
 
 class SilenceLog:
@@ -46,27 +60,31 @@ class SilenceLog:
     def __init__(self, events: DataFrame, path: str, quiet: int, lateness: int):
         self.quiet, self.lateness = quiet, lateness
         self._ended = VersionedFolder(events.sparkSession, f"{path}/ended", SPELL_SCHEMA)
-        self._recent = VersionedFolder(events.sparkSession, f"{path}/recent", f"{SPELL_SCHEMA}, is_silent boolean")
+        recent_schema = f"{SPELL_SCHEMA}, is_silent boolean, watermark bigint"
+        self._recent = SnapshotFolder(events.sparkSession, f"{path}/recent", recent_schema)
 
     def has(self, batch_id: int) -> bool:
         return self._recent.has(batch_id)
 
-    def advance(self, events: DataFrame, batch_id: int) -> None:
-        """Take in a batch, less the events that are more than ``lateness`` older than an earlier batch's newest."""
-        earlier = self._recent.versions()[-1:]
+    def advance(self, events: DataFrame, batch_id: int, held_at: int | None = None) -> None:
+        """Take in a batch, less the events before the watermark that earlier batches left.
+
+        That is ``lateness`` behind their newest event, except within a backlog, where it is ``held_at`` a time.
+        """
+        known = self._recent.read_latest()
+        watermark = max(_greatest(known, "watermark"), held_at or 0)
         spans = events.select("server_name", F.col("timestamp").alias("first"), F.col("timestamp").alias("last"))
-        if earlier:
-            known = self._recent.read(earlier).select(*spans.columns)
-            spans = spans.where(F.col("first") >= self._watermark(known)).union(known)
+        spans = spans.where(F.col("first") >= watermark).union(known.select(*spans.columns))
         resumed = F.lead("first").over(Window.partitionBy("server_name").orderBy("first"))
         with cached(merge_spells(spans, ["server_name"], self.quiet).withColumn("resumed", resumed)) as spells:
-            watermark = self._watermark(spells)
+            now = _greatest(spells, "last") - self.lateness
+            watermark = now if held_at is None else watermark
             is_final = F.coalesce(F.col("resumed") <= watermark, F.lit(False))
-            is_silent = F.col("resumed").isNotNull() | (F.col("last") + self.quiet < watermark)
+            is_silent = F.col("resumed").isNotNull() | (F.col("last") + self.quiet < now)
             if not self._ended.has(batch_id):
                 self._ended.publish(spells.where(is_final), batch_id)
-            self._recent.publish(spells.where(~is_final).withColumn("is_silent", is_silent), batch_id)
-        self._recent.retire_before(max(earlier, default=0))
+            state = {"is_silent": is_silent, "watermark": F.lit(watermark).cast("bigint")}
+            self._recent.publish(spells.where(~is_final).withColumns(state), batch_id)
 
     def read(self) -> DataFrame:
         """Every silence so far; ``resumed_at`` is null while it lasts."""
@@ -77,5 +95,6 @@ class SilenceLog:
             F.timestamp_seconds("resumed").alias("resumed_at"),
         )
 
-    def _watermark(self, spells: DataFrame) -> int:
-        return (spells.agg(F.max("last")).first()[0] or 0) - self.lateness
+
+def _greatest(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(column)).first()[0] or 0

@@ -8,15 +8,19 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetide.operators.joins import look_up
 from changetide.operators.ranking import first_per_key
 from changetide.storage.folders import Folder
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.scratch import cached
-from changetide.storage.versions import WRITE_OPTIONS, VersionedFolder, publish_routed
+from changetide.storage.versions import WRITE_OPTIONS, SnapshotFolder, VersionedFolder, publish_routed
 from changetide.streaming.jobs import ALSO_ON_WATERMARK, CHECKPOINT, ONLY_ON_INPUT, StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A changelog's revisions are folded into a table of current rows after every so many batches.
+FOLD_EVERY = 64
+
 
 def archive_sink(rows: DataFrame, path: str, file_format: str = "json", partition_by: Sequence[str] = ()) -> StreamJob:
     """Append every row once, through Spark's own file sink."""
@@ -31,17 +35,11 @@ def archive_sink(rows: DataFrame, path: str, file_format: str = "json", partitio
 
 
 def snapshot_sink(rows: DataFrame, path: str, order: Sequence[Column] = (), single_file: bool = False) -> StreamJob:
-    """Replace a JSON copy of the whole result after each batch.
-
-    The new snapshot appears as ``batch_id=<n>`` beside its predecessor, which stays for readers
-    that are still on it; older ones are retired.
-    """
-    snapshots = VersionedFolder(rows.sparkSession, path, rows.schema, "json")
+    """Replace a JSON copy of the whole result after each batch. It is the folder's only ``batch_id=<n>``."""
+    snapshots = SnapshotFolder(rows.sparkSession, path, rows.schema, "json")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = max(snapshots.versions(), default=0)
-        if publish_ordered(snapshots, batch, batch_id, order, single_file):
-            snapshots.retire_before(previous)
+        publish_ordered(snapshots, batch, batch_id, order, single_file)
 
     return batch_sink(rows, path, "complete", write, snapshots.has, lambda: in_order(snapshots.read_latest(), order))
 
@@ -51,9 +49,12 @@ def changelog_sink(
 ) -> StreamJob:
     """Append each batch's changed rows as JSON under ``batch_id=<n>``; the result is each key's latest."""
     changelog = VersionedFolder(rows.sparkSession, path, rows.schema, "json")
+    folded = _folded(changelog, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_ordered(changelog, batch, batch_id, order, single_file)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            folded.upsert(_latest_since(changelog, keys, folded.version()), batch_id)
 
     job = batch_sink(rows, path, "update", write, changelog.has, lambda: in_order(latest(changelog, keys), order))
     return job.with_settings(ONLY_ON_INPUT)
@@ -124,12 +125,11 @@ def batch_sink(
 
 
 def latest(changelog: VersionedFolder, keys: Sequence[str]) -> DataFrame:
-    """Each key's row from the last batch that revised it."""
-    versions = changelog.versions()
-    revisions = changelog.read(versions)
-    if len(versions) > 1:
-        revisions = first_per_key(revisions, keys, [F.desc(changelog.label)])
-    return revisions.drop(changelog.label)
+    """Each key's row from the last batch that revised it. Only the batches since the last fold are read."""
+    folded = _folded(changelog, keys)
+    last_fold = folded.version()
+    recent = _latest_since(changelog, keys, last_fold)
+    return recent if last_fold < 0 else look_up(folded.read(), recent, keys, "left_anti").unionByName(recent)
 
 
 def in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -150,6 +150,18 @@ def publish_ordered(
         return output.publish(ordered, version)
 
 
+def _folded(changelog: VersionedFolder, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(changelog.spark, (changelog.root / "_folded" / "rows").path, changelog.schema, keys)
+
+
+def _latest_since(changelog: VersionedFolder, keys: Sequence[str], since: int) -> DataFrame:
+    versions = [version for version in changelog.versions() if version > since]
+    revisions = changelog.read(versions)
+    if len(versions) > 1:
+        revisions = first_per_key(revisions, keys, [F.desc(changelog.label)])
+    return revisions.drop(changelog.label)
+
+
 def _resumable(rows: DataFrame, path: str) -> Folder:
     """A stream's output folder, which must be new or still have the progress that goes with its output."""
     folder = Folder(rows.sparkSession, path)

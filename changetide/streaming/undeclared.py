@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from changetide.operators.aggregates import aggregate_by_window, time_window, wa
 from changetide.operators.codec import decode_changes, decode_envelope, decode_records
 from changetide.operators.events import of_type
 from changetide.schema import EVENT_COLUMNS, JSON_NAMES, LOG_MEMBERS
+from changetide.streaming.backlog import with_lateness_limit
 from changetide.streaming.jobs import StreamJob
 from changetide.streaming.sinks import changelog_sink, upsert_sink
 
@@ -35,6 +38,10 @@ def schema_drift_job(records: DataFrame, path: str) -> StreamJob:
 def log_actions_job(records: DataFrame, path: str, size: int = 10 * MINUTE, lateness: int = 2 * MINUTE) -> StreamJob:
     """Count blocks, deletions, moves and the like per window and server, into a changelog."""
     keys = ["server_name", *LOG_MEMBERS]
-    actions = watermarked(of_type(decode_records(records, [*keys, "type", "bot", "timestamp"]), "log"), lateness)
+    actions = of_type(decode_records(records, [*keys, "type", "bot", "timestamp"]), "log")
     counts = [F.count("*").alias("actions"), F.count_if("bot").alias("bot_actions")]
-    return changelog_sink(aggregate_by_window(actions, time_window(size), counts, keys), path, ["window_start", *keys])
+
+    def windows(limit: int) -> DataFrame:
+        return aggregate_by_window(watermarked(actions, limit), time_window(size), counts, keys)
+
+    return with_lateness_limit(windows, lateness, path, partial(changelog_sink, keys=["window_start", *keys]))

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from changetide.schema import CHANGE_EVENT, JSON_NAMES, event_schema
+from changetide.schema import CHANGE_EVENT, JSON_NAMES, TOPIC_RECORD_SCHEMA, event_schema
+from changetide.sources.files import stream_parquet
 from changetide.sources.topic import FolderTopic
 
 # Midnight UTC on 30 March 2025.
@@ -111,7 +112,12 @@ class Inbox:
         self._sent += len(records)
 
     def stream(self) -> DataFrame:
-        return self.topic.stream()
+        """Whatever has been sent since the last run, as one batch."""
+        return stream_parquet(self.topic.spark, self.topic.path, TOPIC_RECORD_SCHEMA)
+
+    def stream_by_file(self) -> DataFrame:
+        """A batch for each call of ``send``."""
+        return FolderTopic(self.topic.spark, self.topic.path, max_per_batch=1).stream()
 
 
 def forget_last_commit(folder: str) -> None:

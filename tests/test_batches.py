@@ -1,4 +1,4 @@
-"""The live jobs give the same result when the stored topic comes in several batches, none of them late."""
+"""The live jobs give the same result when the stored topic is a backlog of several batches, out of order."""
 
 from __future__ import annotations
 
@@ -13,11 +13,11 @@ from changetide.sources.tables import Tables
 from changetide.sources.topic import FolderTopic
 from tests.compare import assert_matches_sql, duck
 
-BATCHES = 4
+BATCHES = 3
 QUERIES = catalog()
 NAMES = [name for name, query in QUERIES.items() if name.endswith("_stream") and query.sql]
 
-# Which copy of an event is the first depends on arrival; for every other job, lateness depends on the event's time.
+# Which copy of an event is the first depends on arrival. For every other job, each batch spans the whole night.
 ORDER = {"dedup_stream": 'record_time, "partition", "offset"'}
 
 
@@ -36,7 +36,7 @@ def write_batches(data_dir: str, folder: Path, order: str) -> None:
 
 @pytest.mark.parametrize("name", [*NAMES, "capture_all", "decode_quarantine", "event_time_validation"])
 def test_the_cuts_between_batches_do_not_matter(spark, data_dir, tmp_path, monkeypatch, name):
-    write_batches(data_dir, tmp_path, ORDER.get(name, '"timestamp"'))
+    write_batches(data_dir, tmp_path, ORDER.get(name, 'hash("partition", "offset")'))
     topic = FolderTopic(spark, str(tmp_path), max_per_batch=1)
     monkeypatch.setattr(Tables, "topic", lambda self, streaming: topic.stream())
     assert assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir) > 0

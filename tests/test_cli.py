@@ -14,6 +14,7 @@ from changetide.maintenance.merge import MergedArchive
 from changetide.maintenance.totals import HourlyTotals
 from changetide.plans.catalog import catalog
 from changetide.sources.archive import read_archive
+from changetide.streaming.servers import silence_job
 from tests.builders import T0, event, events_frame, payload
 from tests.compare import assert_same_rows, rows
 
@@ -93,7 +94,7 @@ def test_late_events_are_logged(spark, inbox, out, caplog):
         inbox.send(event(at))
         assert main(["consume", "-e", "--topic-folder", inbox.topic.path, "--output", out, "--backlog"], spark) == 0
     warnings = {entry.getMessage() for entry in caplog.records if entry.levelno == logging.WARNING}
-    assert warnings == {f"{out}/edits_per_minute: batch 2 dropped 1 updates that came too late"}
+    assert warnings == {f"{out}/edits_per_minute: batch 6 dropped 1 updates that came too late"}
 
 
 def test_the_upkeep_commands_take_the_archive_that_the_consumer_writes(spark, inbox, out):
@@ -155,3 +156,25 @@ def test_a_query_is_described_in_full(capsys):
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(arguments.split())
+
+
+def test_a_repeated_merge_adds_nothing_and_its_archive_feeds_other_commands(spark, out):
+    events = events_frame(spark, [event(uid="a"), event(title="Other"), event(title="Other")])
+    events.write.parquet(f"{out}/events")
+    for _ in range(2):
+        assert main(["merge", "--archive", f"{out}/events", f"{out}/merged"], spark) == 0
+    assert_same_rows(read_archive(spark, f"{out}/merged"), events)
+
+    assert main(["sketch-pages", "--archive", f"{out}/merged", f"{out}/sketches"], spark) == 0
+    assert main(["distinct-pages", f"{out}/sketches", "--output", f"{out}/pages"], spark) == 0
+    assert rows(spark.read.parquet(f"{out}/pages").where("scope = 'all'").select("events", "pages")) == [(3, 2)]
+
+
+def test_a_monitor_on_validated_times_survives_a_clock_a_day_ahead(spark, inbox, out):
+    watch = ["watch", "--output", out, "--backlog"]
+    for arrived, times in ((0, [0, 86_400]), (900, range(60, 901, 60))):
+        inbox.send(*map(event, times), arrived=arrived)
+        assert main([*watch, "validate-times", "--topic-folder", inbox.topic.path], spark) == 0
+        assert main([*watch, "silences", "closed-minutes", "--cleaned", f"{out}/validate-times/valid"], spark) == 0
+    assert silence_job(inbox.stream(), f"{out}/silences").result().isEmpty()
+    assert spark.read.parquet(f"{out}/closed-minutes").count() == 13

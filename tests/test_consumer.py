@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -14,9 +15,11 @@ from changetide.consumer import JOB_NAMES, consume, current_report, report_job
 from changetide.functions.clock import event_date
 from changetide.operators.codec import decode_envelope, decode_records, encode_changes
 from changetide.sources.topic import FolderTopic, KafkaTopic
+from changetide.streaming import sinks
 from changetide.streaming.jobs import JobFailed, Pace, run_jobs, running
 from changetide.streaming.relay import republish
 from changetide.streaming.replay import Replay
+from changetide.streaming.servers import closed_minutes_job
 from changetide.streaming.sinks import archive_sink, batch_sink
 from tests.builders import T0, event, events_frame, forget_last_commit
 from tests.compare import assert_same_rows, rows
@@ -60,12 +63,65 @@ def test_a_snapshot_is_one_sorted_file_and_old_ones_are_retired(spark, inbox, ou
         inbox.send(event(server_name=server))
     topic = FolderTopic(spark, inbox.topic.path, max_per_batch=2)
     consume(decode_envelope(topic.stream()), ["server_counts"], out)
-    assert batches(f"{out}/server_counts") == ["batch_id=1", "batch_id=2"]
+    assert batches(f"{out}/server_counts") == ["batch_id=2"]
     newest = Path(out, "server_counts", "batch_id=2")
     assert len(list(newest.glob("*.json"))) == 1
     assert written(newest) == [{"server_name": name, "count": count} for name, count in zip("cba", (3, 2, 1))]
 
 
+def test_a_plain_reader_sees_the_current_counts_after_several_runs(spark, inbox, out):
+    for _ in range(4):
+        inbox.send(event())
+        consume(decode_envelope(inbox.stream()), ["server_counts"], out)
+    assert rows(spark.read.json(f"{out}/server_counts").select("count")) == [(4,)]
+
+
+def test_jobs_that_start_together_share_one_decoding_and_stay_with_it(spark, inbox, out):
+    for names in (["edits_by_type"], JOB_NAMES[:4], ["server_counts"]):
+        inbox.send(event())
+        results = consume(decode_envelope(inbox.stream()), names, out)
+    assert rows(results["server_counts"]) == [("en.wikipedia.org", 3)]
+    assert rows(current_report(spark, "edits_by_type", out)) == [("edit", 2)]
+    sources = {file.parts[-5]: file.read_text() for file in Path(out).glob("*/_checkpoint/sources/0/0")}
+    assert {name for name, files in sources.items() if inbox.topic.path in files} == {"decoded", "edits_by_type"}
+    assert [day.name for day in Path(out, "archive").glob("event_date=*")] == ["event_date=2025-03-30"]
+
+
+def test_a_folded_changelog_is_read_without_its_old_batches(inbox, out, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    for users in ("ab", "bc", "cd"):
+        inbox.send(*(event(user=user) for user in users))
+        counts = consume(decode_envelope(inbox.stream()), ["user_counts_per_minute"], out)["user_counts_per_minute"]
+    assert [row[2:] for row in rows(counts)] == [("b", 2), ("c", 2), ("a", 1), ("d", 1)]
+    assert {file.split("/")[-2] for file in counts.inputFiles() if file.endswith(".json")} == {"batch_id=2"}
+
+
+def test_nothing_in_a_backlog_is_late_however_often_it_is_cut_short(inbox, out):
+    def job():
+        return report_job(standing_reports()["edits_per_minute"], decode_records(inbox.stream_by_file()), out)
+
+    for at in (9000, 600, 0, 1):
+        inbox.send(event(at))
+    for _ in range(2):
+        with closing(job().phases(Pace())) as run:
+            query = next(run)
+            while query.isActive and not query.lastProgress:
+                time.sleep(0.01)
+    expected = [(T0 + start, T0 + start + 60, count) for start, count in ((0, 2), (600, 1), (9000, 1))]
+    assert_same_rows(job().catch_up(), expected)
+
+    inbox.send(event(2), event(8879), event(8880))
+    assert_same_rows(job().catch_up(), [*expected, (T0 + 8880, T0 + 8940, 1)])
+
+
+def test_a_live_job_catches_up_before_its_lateness_limit_applies(inbox, out):
+    for at in (9000, 600, 0):
+        inbox.send(event(at))
+    job = closed_minutes_job(inbox.stream_by_file(), out)
+    run_jobs([job], Pace(live=True, limit=60), lambda query: query.lastProgress and not job.result().isEmpty())
+    assert sorted(rows(job.result().select("minute_start"))) == [(T0,), (T0 + 600,)]
+
+
 def test_a_changelog_batch_is_sorted_and_holds_only_changes(spark, inbox, out):
     for arrivals in ([event(user=user) for user in "abbccc"], [event(bot=True)], [event(user="a")]):
         inbox.send(*arrivals)
@@ -135,6 +191,18 @@ def test_live_minute_counts_wait_for_their_trigger(inbox, out):
     assert rows(job.result()) == [(T0, T0 + 60, 1)]
 
 
+@pytest.mark.parametrize(("interval", "limit", "expected"), [(1, 60, [(T0, T0 + 60, 1)]), (10**9, 3, [])])
+def test_a_replay_on_the_clock_gets_past_a_delivery_without_rows_or_ends_at_its_limit(
+    spark, out, interval, limit, expected
+):
+    replay = Replay(events_frame(spark, [event(id=0, bot=True), event(id=1)]), F.col("id"), f"{out}/replay")
+    job = report_job(standing_reports()["edits_per_minute"], replay.stream(), out).every(interval)
+    started = time.monotonic()
+    replay.run_on_the_clock(job, limit)
+    assert (time.monotonic() - started < limit) == bool(expected)
+    assert rows(job.result()) == expected
+
+
 def test_a_failing_job_is_named_and_ends_the_others(spark, inbox, out):
     inbox.send(event())
     healthy = archive_sink(inbox.stream(), f"{out}/healthy")

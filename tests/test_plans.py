@@ -6,8 +6,6 @@ import io
 import re
 from contextlib import redirect_stdout
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,7 +14,8 @@ from changetide.operators import joins, sequences
 from changetide.plans import content, recorded, stages
 from changetide.session import session_settings
 from changetide.sources import tables
-from changetide.streaming import pages
+from changetide.storage import lookups
+from changetide.streaming import cleaning, pages
 from tests.builders import event
 from tests.compare import assert_same_rows, rows
 
@@ -48,12 +47,12 @@ def test_a_line_is_parsed_once_and_only_for_the_fields_of_its_report(spark, data
     assert re.findall(r"StructField\(([a-z]\w+)", minutes) == ["bot", "server_name", "timestamp"]
 
 
-@pytest.mark.parametrize("job_of", [pages.hot_pages_job, pages.followups_job])
+@pytest.mark.parametrize("job_of", [pages.hot_pages_job, pages.followups_job, cleaning.dedup_job])
 def test_a_stream_with_two_branches_reads_the_topic_once(inbox, out, job_of):
     inbox.send(event())
     query = job_of(inbox.stream(), out).start()
     query.awaitTermination()
-    assert plan(query).count("FileScan") == 1
+    assert plan(query).count("FileScan parquet") == 1
 
 
 @pytest.mark.parametrize(
@@ -89,10 +88,15 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, ke
     assert ("Broadcast" in plan(narrowed)) == (kept == 3)
 
 
-@pytest.mark.parametrize(("row_groups", "is_spread"), [(1, True), (1000, False)])
-def test_a_table_is_shuffled_only_if_its_scan_leaves_cores_idle(spark, tmp_path, monkeypatch, row_groups, is_spread):
-    lines = pa.table({"recording_id": [1] * 100_000, "line_no": range(100_000), "line": ["{}"] * 100_000})
-    pq.write_table(lines, tmp_path / "recorded_lines.parquet", row_group_size=len(lines) // row_groups)
-    monkeypatch.setattr(tables, "TASK_BYTES", 1024)
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1024"}):
-        assert ("Exchange" in plan(tables.Tables(spark, str(tmp_path)).recordings())) == is_spread
+def test_a_stored_table_is_read_without_a_shuffle(spark, larger_dir):
+    assert "Exchange" not in plan(tables.Tables(spark, larger_dir).recordings())
+
+
+def test_a_stored_look_up_is_built_once_and_asked_in_the_scan(spark, out, monkeypatch):
+    lookups.stored_lookup(spark.range(1000), ["id"], out)
+    table = lookups.stored_lookup(spark.range(0), ["id"], out)
+    found = lookups.pruned_to(table, spark.range(990, 1020), ["id"])
+    assert_same_rows(found, spark.range(990, 1000))
+    assert "PushedFilters: [In(key_hash" in plan(found)
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", 5)
+    assert_same_rows(lookups.pruned_to(table, spark.range(990, 1020), ["id"]), found)

@@ -9,7 +9,7 @@ from changetide.analytics import acceptance, reports
 from changetide.analytics.profiling import infer_schema
 from changetide.consumer import consume
 from changetide.operators.codec import encode_changes
-from changetide.plans import live, recorded
+from changetide.plans import live, recorded, stages
 from changetide.session import session_settings
 from changetide.sources.recordings import read_inferred
 from changetide.sources.tables import SERVER_SUFFIX_SETTING
@@ -91,7 +91,10 @@ def test_names_in_the_wrong_case_do_not_stop_the_inference(spark, tmp_path):
         recorded.edits_by_type,
         recorded.user_counts_per_minute,
         live.server_counts_stream,
+        live.edits_by_type_stream,
         live.user_counts_per_minute_stream,
+        stages.sort_totals,
+        stages.sort_activity,
     ],
 )
 def test_totals_come_largest_first(spark, data_dir, query):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changetide.storage import keyed_table, scratch
+from changetide.storage import scratch
 from changetide.storage.keyed_table import KeyedTable
-from changetide.storage.versions import VersionedFolder
+from changetide.storage.versions import SnapshotFolder, VersionedFolder
 from tests.builders import frame
 from tests.compare import rows
 
@@ -34,15 +34,19 @@ def test_a_failed_write_leaves_nothing_for_readers(spark, out):
     assert spark.read.parquet(out).count() == 3
 
 
-def test_a_version_is_never_replaced_and_only_own_versions_are_retired(spark, out):
+def test_a_version_is_never_replaced(spark, out):
     VersionedFolder(spark, out, "id long").publish(spark.range(1), 0)
-    folder = VersionedFolder(spark, out, "id long")
     with pytest.raises(OSError):
-        folder.publish(spark.range(1), 0)
-    for version in (1, 2):
-        folder.publish(spark.range(1), version)
-    folder.retire_before(2)
-    assert folder.versions() == [0, 2]
+        VersionedFolder(spark, out, "id long").publish(spark.range(1), 0)
+
+
+def test_only_the_newest_snapshot_is_in_sight_and_only_own_ones_are_deleted(spark, out):
+    SnapshotFolder(spark, out, "id long").publish(spark.range(1), 0)
+    folder = SnapshotFolder(spark, out, "id long")
+    for version in (1, 2, 3):
+        folder.publish(spark.range(version), version)
+    assert folder.versions() == [3] and spark.read.parquet(out).count() == 3
+    assert [entry.name for entry in Path(out, "_replaced").iterdir()] == ["batch_id=0"]
 
 
 def test_instants_survive_json(spark, out):
@@ -53,20 +57,30 @@ def test_instants_survive_json(spark, out):
     assert folder.read_latest().exceptAll(given).isEmpty()
 
 
-@pytest.mark.parametrize("small_bytes", [0, 2**30])
-def test_upserts_leave_one_current_row_per_key(spark, out, monkeypatch, small_bytes):
-    monkeypatch.setattr(keyed_table, "MAX_PATCH_SHARE", 100)
-    monkeypatch.setattr(keyed_table, "MAX_PATCHES", 2)
-    table, expected = KeyedTable(spark, out, PAIRS, ["key"], small_bytes), {}
-    for version, changes in enumerate([{"a": 1, None: 1}, {None: 2}, {"a": None, None: 3}, {}, {"b": 4}, {"b": 5}]):
+def test_upserts_leave_one_current_row_per_key(spark, out):
+    table, expected = KeyedTable(spark, out, PAIRS, ["key"], buckets=2), {}
+    first = {"a": 1, None: 1} | {str(number): number for number in range(40)}
+    for version, changes in enumerate([first, {None: 2}, {"a": None, None: 3}, {}, first | {"b": 4}, {"b": 5}]):
         table.upsert(frame(spark, changes.items(), PAIRS), version)
         expected |= changes
         assert sorted(rows(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert Path(out, "patches").exists() == (small_bytes == 0)
 
-    reopened = KeyedTable(spark, out, PAIRS, ["key"], small_bytes)
+    reopened = KeyedTable(spark, out, PAIRS, ["key"])
     reopened.upsert(frame(spark, [("a", 99)], PAIRS), 5)
     assert dict(rows(reopened.read())) == expected
+    assert dict(rows(reopened.read(frame(spark, [("b", 0), (None, 0), ("z", 0)], PAIRS)))) == {"b": 5, None: 1}
+
+
+def test_many_small_upserts_leave_the_rest_of_the_table_alone(spark, out):
+    table = KeyedTable(spark, out, PAIRS, ["key"], buckets=4)
+    table.upsert(spark.range(1000).selectExpr("string(id) AS key", "0 AS value"), 0)
+    untouched = set(Path(out).rglob("*.parquet"))
+    for version in range(1, 9):
+        table.upsert(frame(spark, [("7", version)], PAIRS), version)
+    added = set(Path(out).rglob("*.parquet")) - untouched
+    assert all(file.exists() for file in untouched)
+    assert len({file.parent.name for file in added}) == 1 and len(added) <= 3
+    assert rows(table.read().agg(F.count("*"), F.sum("value"))) == [(1000, 8)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
