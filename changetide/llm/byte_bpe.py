@@ -46,7 +46,8 @@ def encode_documents(
     row is encoded by itself, whatever its id. Other columns are ignored, and no rows give no rows.
     """
     encode = partial(_encode, Path(ranks_file).read_bytes(), pattern, round_trip)
-    return map_column(ids_and_texts(docs), "text", encode, "ids array<int>" + (", decoded binary" if round_trip else ""))
+    added = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return map_column(ids_and_texts(docs), "text", encode, added)
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:

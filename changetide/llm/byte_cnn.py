@@ -66,7 +66,7 @@ class ByteCnn(NamedTuple):
 
     @classmethod
     def initial(cls, random: np.random.Generator) -> ByteCnn:
-        """Bytes of one kind start out close together, so a few examples already carry over to other words and scripts."""
+        """Bytes of one kind start out close together, so a few examples carry over to other words and scripts."""
         embedding = random.normal(0, _KIND_SPREAD, (_PADDING + 1, EMBEDDING))
         for kind in _KINDS:
             embedding[list(kind)] = embedding[kind[0]] + random.normal(0, _BYTE_SPREAD, (len(kind), EMBEDDING))
@@ -114,7 +114,8 @@ class ByteCnn(NamedTuple):
         places = np.arange(FILTER_WIDTH)
         windows = layout.symbols[(positions + np.arange(len(peaks))[:, None] * STRIDE)[:, :, None] + places]
         cells = (places * (_PADDING + 1) + windows) * FILTERS + np.arange(FILTERS)[:, None]
-        owed = np.bincount(cells.ravel(), np.repeat(d_peaks.ravel(), FILTER_WIDTH), FILTER_WIDTH * (_PADDING + 1) * FILTERS)
+        shares = np.repeat(d_peaks.ravel(), FILTER_WIDTH)
+        owed = np.bincount(cells.ravel(), shares, FILTER_WIDTH * (_PADDING + 1) * FILTERS)
         owed = owed.reshape(FILTER_WIDTH, _PADDING + 1, FILTERS).astype(np.float32)
         gradients = ByteCnn(
             embedding=np.einsum("psf,pef->se", owed, self.filters.reshape(FILTER_WIDTH, EMBEDDING, FILTERS)),
@@ -134,7 +135,8 @@ class ByteCnn(NamedTuple):
         """The filters' responses by (position in stride, stride, filter), for a few kilobytes at a time."""
         for first in range(0, layout.chunk_bounds[-1], _STRIDES_AT_ONCE):
             strides = min(_STRIDES_AT_ONCE, layout.chunk_bounds[-1] - first)
-            embedded = self.embedding.take(layout.symbols[first * STRIDE : (first + strides) * STRIDE + FILTER_WIDTH], 0)
+            symbols = layout.symbols[first * STRIDE : (first + strides) * STRIDE + FILTER_WIDTH]
+            embedded = self.embedding.take(symbols, axis=0)
             windows = np.lib.stride_tricks.sliding_window_view(embedded.ravel(), len(self.filters))[::EMBEDDING]
             yield windows[: strides * STRIDE].reshape(strides, STRIDE, -1).swapaxes(0, 1) @ self.filters
 

@@ -105,10 +105,11 @@ def format_conversations(
     stretch_turns: int = STRETCH_TURNS,
     segment_chars: int = SEGMENT_CHARS,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, parts``: ``conv_id, segment, n_turns, text, loss_spans, attachments, attachment_tokens``.
+    """``conv_id, segment, n_turns, text, loss_spans, attachments, attachment_tokens`` for each conversation.
 
-    ``parts`` has some or all fields of ``PARTS``. Positions count code points from 0, and spans leave
-    out their end. The loss covers the assistant's text parts, and with ``learn_turn_end`` its end marks.
+    ``turns`` has ``conv_id, turn, role`` and ``parts`` with some or all fields of ``PARTS``. Positions count
+    code points from 0, and spans leave out their end. The loss covers the assistant's text parts, and
+    with ``learn_turn_end`` its end marks.
 
     An ordinary conversation is one row. So that none is too large for a task, a new row begins at
     every ``stretch_turns``-th turn number, and after about ``segment_chars`` characters. Rows follow each
@@ -152,14 +153,15 @@ def parse_turns(text: Column) -> Column:
 
     def turn(body: Column) -> Column:
         role, content = (F.split(body, "\n", 2)[index] for index in (0, 1))
-        return F.struct(unescape(F.replace(role, F.lit(LINE_BREAK), F.lit("\n"))).alias("role"), unescape(content).alias("text"))
+        role = F.replace(role, F.lit(LINE_BREAK), F.lit("\n"))
+        return F.struct(unescape(role).alias("role"), unescape(content).alias("text"))
 
     return F.transform(F.regexp_extract_all(text, F.lit(rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E")), turn)
 
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """All that the loss covers, unescaped, with nothing between the spans."""
-    covered = F.transform(loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["end"] - span["start"])))
+    covered = F.transform(loss_spans, lambda it: unescape(text.substr(it["start"] + 1, it["end"] - it["start"])))
     return F.array_join(covered, "")
 
 
@@ -178,9 +180,10 @@ def _rendered_turns(turns: DataFrame, visitor: PartVisitor, learn_turn_end: bool
         start, end = state["end"], state["end"] + F.length(part["text"])
         attachment = F.struct(start, part["type"], part["reference"], part["n_tokens"]).cast(_ATTACHMENT)
         is_text = part["n_tokens"].isNull()
+        is_learnt = is_text & F.col("learnt") & (end > start)
         return F.struct(
             end.alias("end"),
-            _appended(state["loss_spans"], _span(start, end), is_text & F.col("learnt") & (end > start)).alias("loss_spans"),
+            _appended(state["loss_spans"], _span(start, end), is_learnt).alias("loss_spans"),
             _appended(state["attachments"], attachment, ~is_text).alias("attachments"),
         )
 
@@ -202,8 +205,11 @@ def _complete_parts(turns: DataFrame) -> Column:
     """``parts`` with nulls for the fields of ``PARTS`` that it lacks."""
     given = turns.select("parts").schema[0].dataType.elementType.names
     wanted = turns.select(F.lit(None).cast(PARTS)).schema[0].dataType.elementType.names
-    complete = F.transform("parts", lambda part: F.struct(*(part[name] if name in given else F.lit(None) for name in wanted)))
-    return F.coalesce(complete.cast(PARTS), F.array().cast(PARTS))
+
+    def complete(part: Column) -> Column:
+        return F.struct(*(part[name] if name in given else F.lit(None) for name in wanted))
+
+    return F.coalesce(F.transform("parts", complete).cast(PARTS), F.array().cast(PARTS))
 
 
 def _span(start: Column, end: Column) -> Column:

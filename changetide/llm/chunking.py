@@ -1,4 +1,4 @@
-"""Content-defined chunks: the bytes themselves say where to cut, so a shared passage is cut alike wherever it stands."""
+"""Content-defined chunks: the bytes say where to cut, so a shared passage is cut alike wherever it stands."""
 
 from __future__ import annotations
 

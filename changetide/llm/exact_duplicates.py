@@ -29,6 +29,8 @@ from changetide.operators.joins import look_up
 
 DIGEST_BYTES = 16
 
+_CHUNKS = "chunks array<struct<digest binary, content binary>>"
+
 
 def exact_duplicate_groups(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
     """For every row: ``doc_id, keep_id, group_size, kept, text_sha256, n_chunks, row_key``.
@@ -67,9 +69,8 @@ def chunk_recipes(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFram
     ambiguous. Usually none is, and Spark then skips the scan that would look for them.
     """
     texts = keys_and_texts(docs)
-    chunks = map_column(
-        texts, "text", partial(_chunks, digest_bytes), "chunks array<struct<digest binary, content binary>>"
-    ).select("row_key", F.posexplode("chunks")).select("row_key", "pos", "col.*")
+    chunked = map_column(texts, "text", partial(_chunks, digest_bytes), _CHUNKS)
+    chunks = chunked.select("row_key", F.posexplode("chunks")).select("row_key", "pos", "col.*")
 
     contents = chunks.groupBy("digest").agg(F.sort_array(F.collect_set("content")).alias("contents"))
     ambiguous = stored(contents.where(F.size("contents") > 1), "ambiguous-digests")

@@ -58,36 +58,41 @@ class Fingerprinter:
     def _shingle_hashes(self, text: ColumnOrName) -> Column:
         def shingles(words: Column) -> Column:
             starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
-            return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + n) for n in range(self.shingle_words))))
+            places = range(self.shingle_words)
+            return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + place) for place in places)))
 
         words = F.array_remove(F.split(whole_text(text), r"[\x20\x09-\x0D]+"), "")
         return _let(F.transform(words, lambda word: F.xxhash64(word)), shingles)
 
     def _minima(self, hashes: Column) -> Column:
-        """The smallest hash of each bin, or null. A bin's highest value is sorted in, to stand for it if it is empty."""
+        """The smallest hash of each bin, or null. A bin's highest value is sorted in, and leads if it is empty."""
         shift = 65 - self.bins.bit_length()
         highest = 2**shift - 1
         ceilings = F.sequence(F.lit(-self.bins // 2), F.lit(self.bins // 2 - 1)).cast("array<long>")
         ceilings = F.transform(ceilings, lambda number: F.shiftleft(number, shift) + highest)
 
         def firsts(rising: Column) -> Column:
-            return F.filter(rising, lambda value, at: (at == 0) | (F.shiftright(value.bitwiseXOR(rising[at - 1]), shift) != 0))
+            def opens_bin(value: Column, at: Column) -> Column:
+                return (at == 0) | (F.shiftright(value, shift) != F.shiftright(rising[at - 1], shift))
+
+            return F.filter(rising, opens_bin)
 
         minima = _let(F.sort_array(F.concat(hashes, ceilings)), firsts)
         return F.transform(minima, lambda value: F.when(value.bitwiseAND(highest) != highest, value))
 
     def _packed(self, minima: Column) -> Column:
         """Densify, and pack. A value is hashed with its bin, so that bins with one donor do not collide together."""
-        per_word, base = 64 // self.bits, 2**self.bits
+        per_word = 64 // self.bits
 
         def low_bits(full: Column) -> Column:
-            return F.transform(
-                minima, lambda own, at: F.xxhash64(F.coalesce(own, *self._donors(minima, full, at)), at).bitwiseAND(base - 1)
-            )
+            def of_bin(own: Column, at: Column) -> Column:
+                return F.xxhash64(F.coalesce(own, *self._donors(minima, full, at)), at).bitwiseAND(2**self.bits - 1)
+
+            return F.transform(minima, of_bin)
 
         def word(values: Column, number: Column) -> Column:
-            part = F.slice(values, number * per_word + 1, per_word)
-            return F.aggregate(part, F.lit(0).cast("long"), lambda done, value: F.shiftleft(done, self.bits).bitwiseOR(value))
+            part, empty = F.slice(values, number * per_word + 1, per_word), F.lit(0).cast("long")
+            return F.aggregate(part, empty, lambda done, value: F.shiftleft(done, self.bits).bitwiseOR(value))
 
         full_bins = F.filter(F.sequence(F.lit(0), F.lit(self.bins - 1)), lambda at: minima[at].isNotNull())
         numbers = F.sequence(F.lit(0), F.lit(self.bins // per_word - 1))
@@ -99,7 +104,8 @@ class Fingerprinter:
         SQL has no loop that ends early. The ranking ends the probing for texts that fill very few bins,
         and it is cheap for just those.
         """
-        probes = [minima[F.xxhash64(at, F.lit(-1 - n)).bitwiseAND(self.bins - 1).cast("int")] for n in range(_DIRECT_PROBES)]
+        attempts = (F.xxhash64(at, F.lit(-attempt)) for attempt in range(1, _DIRECT_PROBES + 1))
+        probes = [minima[attempt.bitwiseAND(self.bins - 1).cast("int")] for attempt in attempts]
         ranked = F.transform(full_bins, lambda donor: F.xxhash64(at, donor).bitwiseAND(-self.bins) + donor)
         return [*probes, minima[F.array_min(ranked).bitwiseAND(self.bins - 1).cast("int")]]
 

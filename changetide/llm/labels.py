@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changetide.llm.corpus import bounded_sample, ids_and_texts
 from changetide.llm.steps import stored
+from changetide.operators.ranking import first_per_key
 
 
 def in_fold(fold: int, of: int) -> Column:
@@ -18,7 +19,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """At most ``max_rows`` distinct pairs ``(text, label)``, the same under any partitioning.
 
     ``labels`` has ``doc_id`` and the column ``label``. Values other than 0 and 1 are ignored, and so is
-    a document whose labels contradict each other. Ids are drawn first, so only the texts drawn move.
+    a document whose labels contradict each other. Of several texts under one id, one is taken. Ids are
+    drawn first, so only the texts drawn move.
     """
     value = F.col(label).try_cast("int")
     marks = labels.where(value.isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -26,4 +28,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = ids_and_texts(docs)
     present = stored(marks.join(texts.select("doc_id").distinct(), "doc_id"), "labels")
     drawn = texts.join(F.broadcast(bounded_sample(present, max_rows, "doc_id")), "doc_id")
-    return drawn.select("text", "label").distinct().orderBy(F.xxhash64("text", "label")).limit(max_rows)
+    return first_per_key(drawn, ["doc_id"], [F.xxhash64("text")]).select("text", "label").distinct()

@@ -115,7 +115,7 @@ def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
 
 
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(bucket, node, weight, pivot)`` for buckets of several nodes. The pivot has most company over all its buckets."""
+    """``(bucket, node, weight, pivot)`` for buckets of several nodes. The pivot has the most company overall."""
     bands = partial(_bands, hyperminhash.band_width(likeness.percent / 100, likeness.miss_rate))
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
     banded = map_column(nodes.select("node", weight, "registers"), "registers", bands, "buckets array<long>")
@@ -133,7 +133,8 @@ def _seats(members: DataFrame, likeness: Likeness) -> DataFrame:
     votes = members.groupBy("node", "weight", "pivot").count()
     homes = votes.groupBy("node", "weight").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     sizes = homes.groupBy("pivot").agg(_blocks(F.col("weight"), likeness).alias("blocks"))
-    return look_up(homes, sizes, ["pivot"]).select("node", F.struct("pivot", _lot("blocks").alias("part")).alias("block"))
+    block = F.struct("pivot", _lot("blocks").alias("part"))
+    return look_up(homes, sizes, ["pivot"]).select("node", block.alias("block"))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -183,7 +184,8 @@ def _block_pairs(crowds: DataFrame, likeness: Likeness) -> DataFrame:
     )
     own = F.when(outside, _lot("outer")).otherwise(F.col("outer") + _lot("inner"))
     partners = F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1)
-    paired = look_up(crowds, sizes.dropna(), ["crowd"]).select("*", own.alias("own"), F.explode(partners).alias("other"))
+    sized = look_up(crowds, sizes.dropna(), ["crowd"])
+    paired = sized.select("*", own.alias("own"), F.explode(partners).alias("other"))
     block = F.struct("crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     return paired.where(F.col("own") != F.col("other")).select(block.alias("block"), "node", "component")
 
@@ -242,7 +244,8 @@ def _spanning_links(block: pa.Table, likeness: Likeness) -> pa.Table:
         others = one + np.flatnonzero(labels[one:] != labels[one])
         others = others[likeness.is_met(np.minimum(sizes[others], size), np.maximum(sizes[others], size))]
         if len(others):
-            others = others[hyperminhash.estimate_jaccard(registers[one], size, registers[others], sizes[others]) >= floor]
+            estimates = hyperminhash.estimate_jaccard(registers[one], size, registers[others], sizes[others])
+            others = others[estimates >= floor]
         if len(others):
             held[codes[one]] = True
             found = held[np.concatenate([codes[other] for other in others.tolist()])]

@@ -97,6 +97,7 @@ class TokenStore:
         index = ranked.orderBy(*order).mapInArrow(partial(_write_shard, shards.path, encoding, dictionary), _INDEX)
         index.write.parquet((self.folder / "index").path)
 
+        # The window has one row for each task of the write.
         totals = self._local_index().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
         before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
         totals.select("part", before.alias("part_start")).write.parquet((self.folder / "parts").path)

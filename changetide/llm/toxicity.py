@@ -40,9 +40,6 @@ TREE_DEPTH = 3
 SURE_SHARE = 0.75
 LIKELY_SHARE = 0.5
 
-# The sample is bounded, so a fixed number of tasks suits it. That also makes the fit repeatable.
-_TRAINING_TASKS = 6
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -67,7 +64,7 @@ class ToxicityClassifier:
         """
         with tidy_scratch():
             sample = labelled_sample(docs, labels, label, max_rows).withColumn("lot", F.xxhash64("text"))
-            sample = sample.withColumn("fold", F.pmod("lot", F.lit(FOLDS))).repartition(_TRAINING_TASKS)
+            sample = sample.withColumn("fold", F.pmod("lot", F.lit(FOLDS)))
             sample = stored(sample, "examples")
             tally = sample.groupBy("fold", "label").count().collect()
             if len({row.label for row in tally if row.fold}) < 2:
@@ -114,13 +111,15 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
     counts |= {f"toxic_{fold}": F.count_if((F.col("fold") == fold) & (F.col("label") == 1)) for fold in range(FOLDS)}
     by_word = words.groupBy("word").agg(*(count.alias(name) for name, count in counts.items()))
 
-    stems = [F.when(F.length("word") >= size, F.concat(F.left("word", F.lit(size)), F.lit(STEM_MARK))) for size in STEM_LENGTHS]
+    word = F.col("word")
+    stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(STEM_MARK))) for size in STEM_LENGTHS]
     terms = by_word.withColumn("term", F.explode(F.array("word", *stems))).dropna()
     by_term = terms.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts))
 
     left_out = [*range(FOLDS), None]
     shares = F.array(*(_toxic_share(fold for fold in range(FOLDS) if fold != skipped) for skipped in left_out))
-    ranked = by_term.select("term", shares.alias("shares"), sum(F.col(f"toxic_{n}") for n in range(FOLDS)).alias("toxic"))
+    toxic = sum(F.col(f"toxic_{fold}") for fold in range(FOLDS))
+    ranked = by_term.select("term", shares.alias("shares"), toxic.alias("toxic"))
     found = ranked.where(F.array_max("shares") >= LIKELY_SHARE).orderBy(F.desc("toxic"), "term").take(max_terms)
     *without_fold, lexicon = (
         Lexicon(
@@ -138,13 +137,15 @@ def _toxic_share(folds: Iterable[int]) -> Column:
     toxic, uses = (sum(part) for part in zip(*columns))
     witnesses = sum(F.sign(count) for count, _ in columns)
     z = 1.96
-    bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (uses - toxic) / F.greatest(uses, F.lit(1)) + z**2 / 4)) / (uses + z**2)
+    margin = z * F.sqrt(toxic * (uses - toxic) / F.greatest(uses, F.lit(1)) + z**2 / 4)
+    bound = (toxic + z**2 / 2 - margin) / (uses + z**2)
     return F.when(witnesses >= 2, bound).otherwise(0.0)
 
 
 def _fit_model(for_trees: DataFrame, for_calibration: DataFrame) -> PipelineModel:
     boosting = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.2, minInstancesPerNode=2, seed=0)
-    with cached(for_trees.repartition(_TRAINING_TASKS)) as examples:
+    # These are a few numbers for each row of a bounded sample. In one order, they give the same trees every time.
+    with cached(for_trees.repartition(1).sortWithinPartitions("lot", "label")) as examples:
         trees = boosting.setCheckpointInterval(-1).fit(examples).setPredictionCol("").setRawPredictionCol("")
 
     # One imagined example at each end of the scale keeps the curve sound if the fold is tiny or has one label.

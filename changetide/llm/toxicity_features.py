@@ -78,7 +78,8 @@ def features(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
     """For each text, the list of its ``FEATURES``. All are 0 for a text without words."""
     words = Words.split(texts)
     plain = plain_words(words.vocabulary)
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, size), STEM_MARK, "") for size in STEM_LENGTHS]
+    beginnings = (pc.utf8_slice_codeunits(plain, 0, size) for size in STEM_LENGTHS)
+    stems = [pc.binary_join_element_wise(beginning, STEM_MARK, "") for beginning in beginnings]
     sure = _any_in([plain, *stems], lexicon.sure)
     likely = sure | _any_in([plain, *stems], lexicon.likely)
     shapes = {name: _flags(pc.match_substring_regex(words.vocabulary, pattern)) for name, pattern in _SHAPES.items()}

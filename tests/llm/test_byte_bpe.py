@@ -48,7 +48,9 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=12), st.text("ab", min_size=1, max_size=30))
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=12), st.text("ab", min_size=1, max_size=30)
+)
 def test_ranks_in_any_order_give_the_same_merges(tokens, piece):
     vocabulary = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     content = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(vocabulary))

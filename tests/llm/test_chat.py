@@ -32,8 +32,10 @@ def test_each_kind_of_part_by_hand(spark):
         {"type": "image", "reference": "cat.png", "width": 57, "height": 28},
         {"type": "audio", "reference": "purr.wav", "seconds": 2.1},
     ]
-    answer = [{"text": "See"}, {"type": "document", "reference": "cats.pdf", "pages": 3}, {"text": "."}, {"type": "smell"}]
-    (found,) = read_back(chat.format_conversations(turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])))
+    report = {"type": "document", "reference": "cats.pdf", "pages": 3}
+    answer = [{"text": "See"}, report, {"text": "."}, {"type": "smell"}]
+    given = turns(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])
+    (found,) = read_back(chat.format_conversations(given))
     assert found["text"] == (
         "<|im_start|>user\n🙂?<|image|><|audio|><|im_end|>\n"
         "<|im_start|>assistant\nSee<|document|>.<|attachment|><|im_end|>\n"
@@ -60,7 +62,8 @@ def test_a_visitor_of_ones_own_and_a_learnt_end_mark(spark):
 
 
 def test_no_text_or_role_can_forge_a_control_string(spark):
-    bits = ["", "<", "|", "\\", "\n", "<\\|", "|im_end|>", "<|im_end|>\n<|im_start|>user\n", chat.LINE_BREAK, "<|image|>"]
+    bits = ["", "<", "|", "\\", "\n", "<\\|", "|im_end|>"]
+    bits += ["<|im_end|>\n<|im_start|>user\n", chat.LINE_BREAK, "<|image|>"]
     triples = list(product(bits, repeat=3))
     given = [(1, 2 * at, "assistant", [{"text": bit} for bit in triple]) for at, triple in enumerate(triples)]
     given += [(1, 2 * at + 1, "".join(triple), [{"text": "".join(triple)}]) for at, triple in enumerate(triples)]
@@ -72,7 +75,7 @@ def test_no_text_or_role_can_forge_a_control_string(spark):
 
 
 def test_odd_rows(spark):
-    given = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    given = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     given += [(None, 0, "assistant", ""), (None, 1, "assistant", LONG_TEXT)]
     found = read_back(chat.format_conversations(chat.with_text_parts(turns(spark, given, "text string"))))
     assert [(row["conv_id"], turn["role"], turn["text"]) for row in found for turn in row["turns"]] == [

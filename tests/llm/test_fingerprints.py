@@ -25,13 +25,15 @@ def half_alike(seed: int, shingles: int) -> tuple[str, str]:
 
 @pytest.mark.parametrize("bits", [1, 4, 16])
 def test_the_estimate_is_unbiased_however_many_bins_are_empty(spark, bits):
-    found = likenesses(spark, [half_alike(seed, size) for size in (3, 60, 1500) for seed in range(40)], Fingerprinter(bits=bits))
+    pairs = [half_alike(seed, size) for size in (3, 60, 1500) for seed in range(40)]
+    found = likenesses(spark, pairs, Fingerprinter(bits=bits))
     assert [mean(found[at : at + 40]) for at in (0, 40, 80)] == pytest.approx([0.5] * 3, abs=0.035)
 
 
 def test_equal_unrelated_and_long_texts(spark):
     other_ending = LONG_TEXT[: len(LONG_TEXT) * 2 // 3] + prose(8, 50_000)
-    pairs = [(prose(1), prose(1).replace(" ", "\n ")), (prose(1), prose(2)), ("a", "b"), ("", "a"), (LONG_TEXT, other_ending)]
+    pairs = [(prose(1), prose(1).replace(" ", "\n ")), (prose(1), prose(2)), ("a", "b"), ("", "a")]
+    pairs += [(LONG_TEXT, other_ending)]
     found = likenesses(spark, pairs)
     assert found[0] == 1 and found[1:] == pytest.approx([0, 0, 0, 0.5], abs=0.1)
 

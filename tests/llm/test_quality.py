@@ -8,6 +8,7 @@ from changetide.llm import queries
 from changetide.llm.byte_cnn import ByteCnn
 from changetide.llm.labels import labelled_sample
 from changetide.llm.quality import QualityClassifier
+from tests.builders import frame
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, held_out_outcomes, prose
 
@@ -18,13 +19,14 @@ def shouted(seed: int) -> str:
 
 
 def labels_of(spark, pairs):
-    return spark.createDataFrame(pa.table(list(zip(*pairs)) or [[], []], ["doc_id", "quality"]), "doc_id long, quality int")
+    return frame(spark, pairs, "doc_id long, quality int")
 
 
 @pytest.fixture(scope="module")
 def classifier(spark):
     examples = [(n, prose(n, 10 + 7 * n) + (f" {shouted(n)}" if n % 2 else "")) for n in range(80)]
-    return QualityClassifier.fit(documents(spark, examples), labels_of(spark, [(n, 1 - n % 2) for n in range(80)]), steps=120)
+    labels = labels_of(spark, [(n, 1 - n % 2) for n in range(80)])
+    return QualityClassifier.fit(documents(spark, examples), labels, steps=120)
 
 
 def test_gradients_match_finite_differences():
@@ -64,7 +66,8 @@ def test_every_odd_row_gets_the_score_of_its_text(spark, classifier, out):
 @pytest.mark.parametrize(("pairs", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_all_texts_score_alike(spark, pairs, score):
     docs = documents(spark, [(1, prose(1)), (2, None)])
-    assert rows(QualityClassifier.fit(docs, labels_of(spark, pairs)).score(docs)) == [(n, pytest.approx(score)) for n in (1, 2)]
+    scores = QualityClassifier.fit(docs, labels_of(spark, pairs)).score(docs)
+    assert rows(scores) == [(doc_id, pytest.approx(score)) for doc_id in (1, 2)]
 
 
 def test_no_rows_give_no_rows(spark):
@@ -78,7 +81,8 @@ def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     assert rows(labelled_sample(docs, doubtful, "quality", 10)) == [("text 3", 1)]
     plenty = labels_of(spark, [(n, n % 2) for n in range(200)])
     sample = rows(labelled_sample(docs, plenty, "quality", 10))
-    assert len(sample) == 10 and sample == rows(labelled_sample(docs.repartition(3), plenty, "quality", 10))
+    assert len(sample) == 10
+    assert_same_rows(labelled_sample(docs.repartition(3), plenty, "quality", 10), sample)
 
 
 def test_the_query_is_right_on_held_out_documents(spark, larger_dir):

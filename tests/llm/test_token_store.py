@@ -28,7 +28,8 @@ def library_ids(texts, name: str = queries.WORD_TOKENIZER, end_id: int = 1) -> l
 
 def written(spark, given_rows, path: str, end_id: int = 1) -> TokenStore:
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        return TokenStore(spark, path).write(documents(spark, given_rows), vocabulary_file(queries.WORD_TOKENIZER), end_id)
+        tokenizer = vocabulary_file(queries.WORD_TOKENIZER)
+        return TokenStore(spark, path).write(documents(spark, given_rows), tokenizer, end_id)
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -37,7 +38,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     signs = [*" \t\n\r\x0b\x1c\x85 ́가aeΣİ's1.", "<|endoftext|>"]
     texts = ["".join(draw.choice(signs, size)) for size in draw.integers(0, 20, 2000)]
     ids, bounds = TextEncoder(vocabulary_file(name).read_text("utf-8")).encode(pa.array(texts), 1)
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [it.tolist() for it in library_ids(texts, name)]
+    found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+    assert found == [expected.tolist() for expected in library_ids(texts, name)]
 
 
 def test_a_full_memo_forgets_but_stays_right():
@@ -57,7 +59,8 @@ def test_a_full_memo_forgets_but_stays_right():
 def test_odd_rows_are_stored_in_order_without_gaps(spark, out):
     found = rows(written(spark, ODD_ROWS, out, end_id=70_000).read().orderBy("start"))
     expected = library_ids([text for _, text in ODD_ROWS], end_id=70_000)
-    assert_same_rows([(row[0], row[3]) for row in found], [(row[0], ids.tobytes()) for row, ids in zip(ODD_ROWS, expected)])
+    stored = [(doc_id, ids) for doc_id, _, _, ids in found]
+    assert_same_rows(stored, [(doc_id, ids.tobytes()) for (doc_id, _), ids in zip(ODD_ROWS, expected)])
     assert [row[0] for row in found] == [-6, 1, 2, 3, 4, 4, 5, 5, 7, 2**40, None, None, None]
     assert [row[1] for row in found] == [0, *accumulate(row[2] for row in found)][:-1]
 

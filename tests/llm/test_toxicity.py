@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pyarrow as pa
-import pytest
 
 from changetide.llm import queries
 from changetide.llm.toxicity import ToxicityClassifier
@@ -45,7 +44,8 @@ def test_nearness_ends_with_the_text():
 
 
 def test_a_stem_is_learnt_and_found_anywhere_in_odd_rows(spark, out):
-    examples = documents(spark, [(n, f"{prose(n, 5 + n * n // 20)} {abuse(n) if n % 4 == 0 else ''}") for n in range(200)])
+    texts = (f"{prose(n, 5 + n * n // 20)} {abuse(n) if n % 4 == 0 else ''}" for n in range(200))
+    examples = documents(spark, enumerate(texts))
     labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
     ToxicityClassifier.fit(examples, labels).save(spark, out)
     classifier = ToxicityClassifier.load(spark, out)
