@@ -19,7 +19,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changetide.llm.corpus import ids_and_texts
@@ -34,7 +34,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 20_000
 FOLDS = 4
 TREES = 20
-TREE_DEPTH = 3
+TREE_DEPTH = 2
 
 # The share of a term's uses that must, with 95% confidence, be in toxic texts.
 SURE_SHARE = 0.75
@@ -121,6 +121,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
     toxic = sum(F.col(f"toxic_{fold}") for fold in range(FOLDS))
     ranked = by_term.select("term", shares.alias("shares"), toxic.alias("toxic"))
     found = ranked.where(F.array_max("shares") >= LIKELY_SHARE).orderBy(F.desc("toxic"), "term").take(max_terms)
+    found = _without_loose_stems(found)
     *without_fold, lexicon = (
         Lexicon(
             sure=(*INSULTS, *(row.term for row in found if row.shares[index] >= SURE_SHARE)),
@@ -131,6 +132,16 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
     return lexicon, without_fold
 
 
+def _without_loose_stems(terms: list[Row]) -> list[Row]:
+    """Drop a stem if a longer one has nine tenths of its toxic uses. All that it would add is innocent words."""
+    longer: dict[str, int] = {}
+    for row in terms:
+        if row.term.endswith(STEM_MARK):
+            shorter = row.term.removesuffix(STEM_MARK)[:-1] + STEM_MARK
+            longer[shorter] = max(longer.get(shorter, 0), row.toxic)
+    return [row for row in terms if longer.get(row.term, 0) < 0.9 * row.toxic]
+
+
 def _toxic_share(folds: Iterable[int]) -> Column:
     """Wilson's lower bound on a term's toxic share in some folds; 0 unless toxic texts of two of them use it."""
     columns = [(F.col(f"toxic_{fold}"), F.col(f"uses_{fold}")) for fold in folds]
@@ -143,7 +154,10 @@ def _toxic_share(folds: Iterable[int]) -> Column:
 
 
 def _fit_model(for_trees: DataFrame, for_calibration: DataFrame) -> PipelineModel:
-    boosting = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.2, minInstancesPerNode=2, seed=0)
+    # Each split sees half of the features, so that no verdict hangs on the one threshold that fitted best.
+    boosting = GBTClassifier(
+        maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.2, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=0
+    )
     # These are a few numbers for each row of a bounded sample. In one order, they give the same trees every time.
     with cached(for_trees.repartition(1).sortWithinPartitions("lot", "label")) as examples:
         trees = boosting.setCheckpointInterval(-1).fit(examples).setPredictionCol("").setRawPredictionCol("")

@@ -25,7 +25,7 @@ SECOND_PERSON = (
 # Signs that are written for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 STEM_MARK = "-"
 NEAR_WORDS = 5
 WINDOW_WORDS = 50
@@ -78,10 +78,14 @@ def features(lexicon: Lexicon, texts: pa.Array) -> list[pa.Array]:
     """For each text, the list of its ``FEATURES``. All are 0 for a text without words."""
     words = Words.split(texts)
     plain = plain_words(words.vocabulary)
-    beginnings = (pc.utf8_slice_codeunits(plain, 0, size) for size in STEM_LENGTHS)
-    stems = [pc.binary_join_element_wise(beginning, STEM_MARK, "") for beginning in beginnings]
-    sure = _any_in([plain, *stems], lexicon.sure)
-    likely = sure | _any_in([plain, *stems], lexicon.likely)
+    beginnings = [pc.utf8_slice_codeunits(plain, 0, size) for size in STEM_LENGTHS]
+
+    def listed_in(terms: tuple[str, ...]) -> np.ndarray:
+        stems = tuple(term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK))
+        return _any_in([plain], terms) | _any_in(beginnings, stems)
+
+    sure = listed_in(lexicon.sure)
+    likely = sure | listed_in(lexicon.likely)
     shapes = {name: _flags(pc.match_substring_regex(words.vocabulary, pattern)) for name, pattern in _SHAPES.items()}
 
     def positions(marked: np.ndarray) -> np.ndarray:
