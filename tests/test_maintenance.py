@@ -71,7 +71,8 @@ def test_a_refresh_writes_only_the_hours_it_changes(spark, out):
     for _ in range(2):
         totals.refresh(news)
     assert sorted(rows(totals.read())) == [(T0, None, 1), (T0 + 3600, None, 2)]
-    assert rows(spark.read.parquet(f"{out}/totals/patches")) == [(T0 + 3600, None, 2, 1)]
+    written = spark.read.parquet(f"{out}/totals/version=1").select("hour_start", "server_name", "events")
+    assert rows(written) == [(T0 + 3600, None, 2)]
 
 
 def test_an_interrupted_refresh_is_completed_by_the_next(spark, out, monkeypatch):
