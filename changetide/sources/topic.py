@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +77,8 @@ class KafkaTopic:
         """Say which package to add if Spark does not know the format."""
         try:
             yield
-        except AnalysisException as error:
-            if "Failed to find data source" not in str(error):
+        except (AnalysisException, Py4JJavaError) as error:
+            if not re.search("Failed to find (the )?data source", str(error)):
                 raise
             package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{self.spark.version}"
             raise RuntimeError(f"Kafka needs its connector: start Spark with --packages {package}") from error

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from changetide.cli import main
+from changetide.sources.topic import KafkaTopic
 from tests.builders import event, payload
 from tests.compare import rows
 
@@ -78,3 +79,9 @@ def test_what_the_relay_sends_reaches_the_consumer(connected, tmp_path, out, mon
     assert len(list((tmp_path / "broker.example" / "sse-topic").iterdir())) == 3
     assert main(["consume", "--server-counts", "--output", out, "--backlog"], connected) == 0
     assert rows(connected.read.json(f"{out}/server_counts").select("server_name", "count")) == [("b", 2), ("a", 1)]
+
+
+def test_a_missing_connector_is_named(spark, monkeypatch):
+    monkeypatch.setattr("changetide.sources.topic.KAFKA_FORMAT", "no_such_connector")
+    with pytest.raises(RuntimeError, match="--packages org.apache.spark:spark-sql-kafka"):
+        KafkaTopic(spark).stream()
