@@ -70,7 +70,9 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
 
     suspects = docs.where(suspect).select(row_key().alias("row_key"), F.struct("*").alias("row"))
     text = F.arrow_udf(_redacted, "string")(whole_text("row.text"), F.col("spans.start"), F.col("spans.end"))
-    redacted = look_up(suspects, spans, ["row_key"], "left").select(F.col("row").withField("text", text).alias("row"))
+    # A shuffle of the few suspects keeps the two Python steps in separate tasks, and so to one worker for each core.
+    joined = look_up(suspects, spans.hint("merge"), ["row_key"], "left")
+    redacted = joined.select(F.col("row").withField("text", text).alias("row"))
     return docs.where(~suspect).union(redacted.select("row.*"))
 
 

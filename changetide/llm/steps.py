@@ -10,13 +10,17 @@ from changetide.session import session_settings
 from changetide.storage.folders import Folder, OwnFolder
 from changetide.storage.scratch import materialize, scratch_folder, tidy_scratch
 
-# Without this, shuffle files stay until the JVM happens to collect the plan that made them.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Without this, shuffle files stay until the JVM happens to collect the plan that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default both the JVM and Python hold 64 MiB of rows at once, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a table in the shared folder, and free the shuffles that led to them."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _FRUGAL):
         return materialize(rows, purpose)
 
 
@@ -32,6 +36,6 @@ def write_result(table: Folder, steps: Callable[[], DataFrame]) -> None:
     staging = OwnFolder(Folder(table.spark, table.path.rpartition("/")[0]), "_staging")
     with tidy_scratch():
         result = steps()
-        with session_settings(table.spark, _FREE_SHUFFLES):
+        with session_settings(table.spark, _FRUGAL):
             result.write.parquet(staging.path)
     staging.move_to(table)

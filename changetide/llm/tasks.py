@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from changetide.storage.scratch import scratch_folder
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 
 def map_column(rows: DataFrame, column: str, work: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
@@ -41,6 +41,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
     for batch in batches:
         for start, end in _stretches(batch[column]):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow would hold on to the most that each ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def small_arrays(values: pa.Array) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from changetide.llm.arrays import Words, flat_lists
 
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 32 * 2**20
 ID_LISTS = pa.list_(pa.int32())
 
 _WORDS_AT_ONCE = 8192
