@@ -50,10 +50,11 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     A bucket's minimum is close to exponential, with the set's load per bucket as its rate. The sum runs
     over the counts of leading zeros; each of them divides its range into ``2**MANTISSA_BITS`` cells.
     """
-    load, other_loads = size / BUCKETS, other_sizes / BUCKETS
+    distinct_sizes, places = np.unique(other_sizes, return_inverse=True)
+    load, other_loads = size / BUCKETS, distinct_sizes / BUCKETS
     beyond = np.exp(-np.outer(load + other_loads, _SCALES))
     cells = (beyond - beyond**2) @ (_SCALES / 2**MANTISSA_BITS)
-    return BUCKETS * load * other_loads / (load + other_loads) * cells
+    return (BUCKETS * load * other_loads / (load + other_loads) * cells)[places]
 
 
 def standard_error(similarity: float) -> float:

@@ -8,9 +8,10 @@ yet connected and returns a spanning forest. There are two passes:
    buckets with. A large following is split into blocks that each get the pivot, so a group of
    copies of any size is connected in linear work.
 2. Buckets that still span several components are finished exactly: their outsiders meet every other
-   member, block by block. Where a crowd needs several blocks, outsiders with too many shingles that
-   no other component has are first ruled out. That settles, in linear work again, the many documents
-   that have only some boilerplate in common.
+   member, block by block. First the shingles that no other component has are counted, since two
+   nodes that have too many of those between them need not meet.
+   That settles, in linear work again, the many documents that have only some boilerplate in common,
+   and the many copies that were each edited a little too much.
 
 Nothing is capped. Work grows faster than the input only in a crowd of unlinked documents that are
 made up almost wholly of each other's shingles.
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changetide.functions.columns import quotient
 from changetide.graphs.components import connected_components
 from changetide.llm import hyperminhash
 from changetide.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, flat_lists
@@ -38,8 +40,12 @@ from changetide.operators.joins import look_up, narrowed_to
 
 # A node counts as this many shingles at least, which bounds the number of nodes in a block.
 _LEAST_WEIGHT = 512
+# The first pass is linear at any block size, so it takes small blocks, which spread more evenly over the tasks.
+_FIRST_PASS_FINER = 16
 # A pair goes on to verification unless its estimate is this many standard errors below the threshold.
 _SCREEN_ERRORS = 6
+# The nodes of a crowd are sorted into this many levels of handicap.
+_LEVELS = 7
 
 
 @dataclass(frozen=True)
@@ -105,11 +111,11 @@ def _components(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
     sets = stored(_full_sets(texts, nodes.join(seats, "node", "left_semi"), likeness), "shingle-sets")
 
     pivots = seats.select(F.col("block.pivot").alias("node"), "block")
-    guests = seats.union(pivots).distinct().withColumn("component", F.col("node"))
+    guests = seats.union(pivots).distinct().withColumns({"component": F.col("node"), "handicap": F.lit(0)})
     first = _connect(guests, sets, likeness)
 
     crowds = stored(_unsettled_crowds(members, _labelled(seats, first)), "crowds")
-    second = _connect(_block_pairs(_hopeful(crowds, sets, likeness), likeness), sets, likeness)
+    second = _connect(_block_pairs(_with_handicaps(crowds, sets, likeness), likeness), sets, likeness)
     merged = look_up(_labelled(seats, first), second.toDF("component", "merged"), ["component"], "left")
     return stored(merged.select("node", F.coalesce("merged", "component").alias("component")), "components")
 
@@ -132,7 +138,7 @@ def _seats(members: DataFrame, likeness: Likeness) -> DataFrame:
     """``(node, block)``: each node's one block of the first pass."""
     votes = members.groupBy("node", "weight", "pivot").count()
     homes = votes.groupBy("node", "weight").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    sizes = homes.groupBy("pivot").agg(_blocks(F.col("weight"), likeness).alias("blocks"))
+    sizes = homes.groupBy("pivot").agg(_blocks(F.col("weight") * _FIRST_PASS_FINER, likeness).alias("blocks"))
     block = F.struct("pivot", _lot("blocks").alias("part"))
     return look_up(homes, sizes, ["pivot"]).select("node", block.alias("block"))
 
@@ -157,37 +163,48 @@ def _unsettled_crowds(members: DataFrame, seats: DataFrame) -> DataFrame:
     return look_up(seated, buckets, ["bucket"]).select("crowd", "node", "weight", "component").distinct()
 
 
-def _hopeful(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Crowds less the outsiders of large ones that share too few shingles with other components to have a link."""
-    large = crowds.groupBy("crowd").agg(_blocks(F.col("weight"), likeness).alias("blocks")).where("blocks > 1")
-    large = stored(large, "large-crowds")
-    if large.isEmpty():
-        return crowds
-    crowds = look_up(crowds, large, ["crowd"], "left")
-    outside, in_large = F.col("component") != F.col("crowd"), F.col("blocks").isNotNull()
+def _with_handicaps(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add a ``handicap`` such that those of two linked nodes sum to ``_LEVELS`` at most.
 
-    nodes = crowds.where(in_large).groupBy("node", "component").agg(F.max(outside).alias("outside")).join(sets, "node")
-    shingles = nodes.select("node", "component", "outside", F.size("shingles").alias("size"), F.explode("shingles"))
-    common = shingles.groupBy("col").agg((F.min("component") != F.max("component")).alias("common")).where("common")
-    counted = look_up(shingles.where("outside"), common, ["col"]).groupBy("node", "size").count()
-    hopeful = counted.where(likeness.is_met(F.col("count"), F.col("size").cast("long"))).select("node", "size")
-    kept = look_up(crowds, hopeful, ["node"], "left").where(~in_large | ~outside | F.col("size").isNotNull())
-    return stored(kept.drop("blocks", "size"), "hopeful")
+    A link between components gains only from the shingles ``common`` to several, and the others of both
+    ends count against it. At a threshold t, the ratios of other to common shingles at the two ends can
+    therefore sum to (1 - t) / t at most. A handicap is a node's part of that allowance, rounded down.
+    """
+    nodes = crowds.select("node", "component").distinct().join(sets, "node")
+    size = F.size("shingles").cast("long").alias("size")
+    shingles = nodes.select("node", "component", size, F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_common"))
+    found = look_up(shingles, stored(spread.where("is_common"), "common-shingles"), ["shingle"])
+    counts = found.groupBy("node", "size").agg(F.count("*").alias("common"))
+
+    others, allowance = F.col("size") - F.col("common"), F.col("common") * max(100 - likeness.percent, 1)
+    handicaps = counts.select("node", quotient(others * likeness.percent * _LEVELS, allowance).alias("handicap"))
+    return stored(crowds.join(handicaps.where(F.col("handicap") <= _LEVELS), "node"), "handicaps")
 
 
 def _block_pairs(crowds: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(block, node, component)`` such that each outsider of a crowd meets every other member."""
-    outside = F.col("component") != F.col("crowd")
-    sizes = crowds.groupBy("crowd").agg(
-        _blocks(F.when(outside, F.col("weight")), likeness).alias("outer"),
-        _blocks(F.when(~outside, F.col("weight")), likeness).alias("inner"),
-    )
-    own = F.when(outside, _lot("outer")).otherwise(F.col("outer") + _lot("inner"))
-    partners = F.sequence(F.lit(0), F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1)
-    sized = look_up(crowds, sizes.dropna(), ["crowd"])
-    paired = sized.select("*", own.alias("own"), F.explode(partners).alias("other"))
-    block = F.struct("crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return paired.where(F.col("own") != F.col("other")).select(block.alias("block"), "node", "component")
+    """``(block, node, component, handicap)`` such that each outsider of a crowd meets all its possible partners.
+
+    A small crowd is one block. In a large one, the insiders and the outsiders of each handicap are dealt
+    into parts, and a block is made of two parts.
+    """
+    keys = ["crowd", "inside", "handicap"]
+    crowds = crowds.withColumn("inside", F.col("component") == F.col("crowd"))
+    weight = F.col("weight")
+    sizes = crowds.groupBy(*keys).agg(F.sum(weight).alias("weight"), _blocks(weight, likeness).alias("parts"))
+    # A crowd has at most two kinds for each level.
+    kinds = F.collect_list(F.struct("inside", "handicap", "parts")).alias("kinds")
+    listed = sizes.groupBy("crowd").agg(kinds, (_blocks(weight, likeness) > 1).alias("large"))
+
+    def may_meet(kind: Column) -> Column:
+        return ~(kind["inside"] & F.col("inside")) & (kind["handicap"] + F.col("handicap") <= _LEVELS)
+
+    partners = listed.select("*", F.inline("kinds")).withColumn("kinds", F.filter("kinds", may_meet))
+    paired = look_up(crowds, partners, keys).withColumn("kind", F.explode("kinds"))
+    paired = paired.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("kind.parts") - 1)))
+    pair = F.struct("inside", "handicap", _lot("parts").alias("part")), F.struct("kind.inside", "kind.handicap", "part")
+    block = F.struct("crowd", F.when(F.col("large"), F.sort_array(F.array(*pair))).alias("pair"))
+    return paired.select(block.alias("block"), "node", "component", "handicap").distinct()
 
 
 def _connect(guests: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -235,13 +252,13 @@ def _spanning_links(block: pa.Table, likeness: Likeness) -> pa.Table:
     labels, registers = block["component"].to_numpy().copy(), _registers(block["registers"].combine_chunks())
     hashes, bounds = flat_lists(block["shingles"].combine_chunks())
     codes, sizes = split_sets(pa.array(hashes).dictionary_encode().indices.to_numpy(), bounds), np.diff(bounds)
-    held = np.zeros(len(hashes), bool)
+    held, handicaps = np.zeros(len(hashes), bool), block["handicap"].to_numpy()
     threshold = likeness.percent / 100
     floor = threshold - _SCREEN_ERRORS * hyperminhash.standard_error(min(threshold, 0.9))
 
     links = []
     for one, size in enumerate(sizes[:-1]):
-        others = one + np.flatnonzero(labels[one:] != labels[one])
+        others = one + np.flatnonzero((labels[one:] != labels[one]) & (handicaps[one:] + handicaps[one] <= _LEVELS))
         others = others[likeness.is_met(np.minimum(sizes[others], size), np.maximum(sizes[others], size))]
         if len(others):
             estimates = hyperminhash.estimate_jaccard(registers[one], size, registers[others], sizes[others])
