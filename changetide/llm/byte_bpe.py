@@ -13,8 +13,9 @@ newer than another library's tables may be split differently there.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import inf
 from pathlib import Path
 
@@ -24,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changetide.llm.arrays import Words, as_binary, as_lists, flat_bytes, flat_lists
+from changetide.llm.arrays import Words, as_binary, as_lists, bounds_of, flat_bytes, flat_lists
 from changetide.llm.corpus import ids_and_texts
 from changetide.llm.tasks import map_column
 from changetide.llm.tokenization import WordMemo
@@ -33,6 +34,9 @@ from changetide.llm.tokenization import WordMemo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED_PAIRS = 2**18
+PIECES_AT_ONCE = 2**18
+
+_NO_TOKEN = -1
 
 
 def encode_documents(
@@ -69,22 +73,25 @@ class BytePairCodec:
         self._ranks.pop("", None)
         if any(chr(byte) not in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        by_id = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        self._bytes = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(max(by_id) + 2)], pa.binary())
+        self._tokens = {_NO_TOKEN: ""} | {rank: token for token, rank in self._ranks.items()}
+        by_id = (self._tokens.get(rank, "").encode("latin-1") for rank in range(max(self._tokens) + 2))
+        self._bytes = pa.array([token or "\ufffd".encode() for token in by_id], pa.binary())
 
         # The automaton reports matches by their end. Run backwards, it reports those that start at each position.
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token[::-1], token)
+        for token, rank in self._ranks.items():
+            self._automaton.add_word(token[::-1], rank)
         self._automaton.make_automaton()
+        self._shorter = {rank: self._longest_prefix(token[:-1]) for token, rank in self._ranks.items()}
 
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._memo = WordMemo(lambda pieces: [self.encode_piece(piece.encode()) for piece in pieces])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = [pa.array([self._split(text)], pa.list_(pa.string())) for text in texts.to_pylist()]
-        return as_lists(*self._memo.encode(Words.from_lists(pa.concat_arrays(pieces))))
+        pieces = [self._split(text) for text in texts.to_pylist()]
+        by_text = as_lists(pa.concat_arrays(pieces), bounds_of([len(own) for own in pieces]))
+        return as_lists(*self._memo.encode(Words.from_lists(by_text)))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids, bounds = flat_lists(id_lists)
@@ -97,28 +104,43 @@ class BytePairCodec:
         text = piece.decode("latin-1")
         if text in self._ranks:
             return [self._ranks[text]]
-        # By the number of bytes still to encode: the tokens not yet tried there, longest first.
-        untried: list[list[str]] = [[] for _ in range(len(text) + 1)]
+        # By the number of bytes still to encode: the longest token not yet tried there. The others are its prefixes.
+        untried = array("i", [_NO_TOKEN]) * (len(text) + 1)
         for end, token in self._automaton.iter(text[::-1]):
-            untried[end + 1].append(token)
+            if untried[end + 1] == _NO_TOKEN:
+                untried[end + 1] = token
 
-        tokens: list[str] = []
+        tokens: list[int] = []
         remaining = len(text)
         while remaining:
-            if not untried[remaining]:
-                remaining += len(tokens.pop())
+            if (token := untried[remaining]) == _NO_TOKEN:
+                remaining += len(self._tokens[tokens.pop()])
                 continue
-            token = untried[remaining].pop(0)
-            if self._compatible(tokens[-1] if tokens else "", token):
+            untried[remaining] = self._shorter[token]
+            if self._compatible(tokens[-1] if tokens else _NO_TOKEN, token):
                 tokens.append(token)
-                remaining -= len(token)
-        return [self._ranks[token] for token in tokens]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
+                remaining -= len(self._tokens[token])
+        return tokens
+
+    def _split(self, text: str) -> pa.Array:
+        """The matches of the split pattern. Only ``PIECES_AT_ONCE`` of them are Python objects at a time."""
+        if len(text) <= PIECES_AT_ONCE:
+            return pa.array(self._pattern.findall(text), pa.string())
+        pieces = batched((match[0] for match in self._pattern.finditer(text)), PIECES_AT_ONCE)
+        return pa.chunked_array((pa.array(some, pa.string()) for some in pieces), pa.string()).combine_chunks()
+
+    def _longest_prefix(self, text: str) -> int:
+        """The longest token that a text begins with."""
+        while text and text not in self._ranks:
+            text = text[:-1]
+        return self._ranks.get(text, _NO_TOKEN)
+
+    def _stay_apart(self, before: int, token: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in those tokens.
 
-        For the first token ``left`` is empty, which rules out one that no merges lead to.
+        The first token is tested with none ``before`` it, which rules out one that no merges lead to.
         """
+        left, right = self._tokens[before], self._tokens[token]
         parts, rank = list(left + right), self._ranks.get
         ranks = [rank(one + other, inf) for one, other in pairwise(parts)]
         while ranks and (lowest := min(ranks)) < inf:

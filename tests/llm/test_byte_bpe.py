@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tracemalloc
 import unicodedata
 from functools import cache
 
@@ -11,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changetide.llm import queries
+from changetide.llm import byte_bpe, queries
 from changetide.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
 from changetide.llm.tokenization import vocabulary_file
 from tests.compare import assert_same_rows, rows
@@ -64,6 +65,19 @@ def test_odd_rows_and_an_endless_word_make_the_round_trip(spark):
     assert rows(decode_documents(encoded, ranks)) == [(doc_id, (text or "").encode()) for doc_id, text in given_rows]
 
 
+@pytest.mark.parametrize("text", ["-" * 50_000, "to be or " * 20_000], ids=["one piece", "many pieces"])
+def test_a_long_text_takes_few_python_objects(text, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PIECES_AT_ONCE", 1000)
+    codec, library = BytePairCodec(vocabulary_file(queries.BYTE_RANKS).read_bytes()), both()[1]
+    codec.encode(pa.array([text[:1000]]))
+    tracemalloc.start()
+    ids = codec.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode_ordinary(text)]
+    assert peak < 16 * len(text)
+
+
 def test_unknown_ids_and_no_rows(spark):
     ranks = vocabulary_file(queries.BYTE_RANKS)
     damaged = spark.sql("SELECT * FROM VALUES (1, array(-5, NULL, 99999)), (2, NULL) AS rows(doc_id, ids)")
