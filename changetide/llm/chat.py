@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from changetide.functions.columns import quotient
 from changetide.llm.corpus import whole_text
+from changetide.llm.steps import stored
+from changetide.operators.joins import look_up
 
 PARTS = "array<struct<type string, text string, reference string, width int, height int, seconds double, pages int>>"
 
@@ -30,7 +32,10 @@ LINE_BREAK = "<|line_break|>"
 
 STRETCH_TURNS = 1024
 SEGMENT_CHARS = 2**22
+CROWD_TURNS = 50_000
 
+_STRETCH = ("conv_id", "stretch")
+_ORDER = ("turn", "text", "attachments", "loss_spans")
 _ATTACHMENT = "struct<position long, type string, reference string, n_tokens long>"
 
 
@@ -104,6 +109,7 @@ def format_conversations(
     learn_turn_end: bool = False,
     stretch_turns: int = STRETCH_TURNS,
     segment_chars: int = SEGMENT_CHARS,
+    crowd_turns: int = CROWD_TURNS,
 ) -> DataFrame:
     """``conv_id, segment, n_turns, text, loss_spans, attachments, attachment_tokens`` for each conversation.
 
@@ -112,19 +118,22 @@ def format_conversations(
     with ``learn_turn_end`` its end marks.
 
     An ordinary conversation is one row. So that none is too large for a task, a new row begins at
-    every ``stretch_turns``-th turn number, and after about ``segment_chars`` characters. Rows follow each
-    other in the order of ``segment``, and a turn is never cut, however long.
+    every ``stretch_turns``-th turn number, and after about ``segment_chars`` characters. A stretch in
+    which null or equal numbers crowd more than ``crowd_turns`` rows is shared among tasks as well. Rows
+    follow each other in the order of ``segment``, and a turn is never cut, however long.
 
     Null parts, texts and roles are empty. Rows without ``conv_id`` are one conversation. Null turns come
     last, equal ones are ordered by their formatted text, and repeated rows are all kept. Other columns
     are ignored, and no rows give no rows.
     """
-    rendered = _rendered_turns(turns, visitor, learn_turn_end)
-    stretch = F.coalesce(quotient("turn", stretch_turns), F.lit(2**63 - 1))
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "text", "attachments", "loss_spans")
+    stretch = F.coalesce(quotient(F.col("turn").cast("long"), stretch_turns), F.lit(2**63 - 1)).alias("stretch")
+    crowded = turns.groupBy("conv_id", stretch).count().where(F.col("count") > crowd_turns)
+    rendered = _rendered_turns(turns, visitor, learn_turn_end).select("*", stretch)
+
+    in_order = Window.partitionBy(*_STRETCH, "lane").orderBy(*_ORDER)
     before = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = rendered.withColumn("stretch", stretch).withColumn("at", F.coalesce(before, F.lit(0)))
-    segments = placed.groupBy("conv_id", "stretch", quotient("at", segment_chars).alias("part")).agg(
+    placed = _with_lanes(rendered, stored(crowded, "crowded-stretches")).withColumn("at", F.coalesce(before, F.lit(0)))
+    segments = placed.groupBy(*_STRETCH, "lane", quotient("at", segment_chars).alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("at", "text", "loss_spans", "attachments"))).alias("turns")
     )
 
@@ -138,7 +147,7 @@ def format_conversations(
 
     formatted = segments.select(
         "conv_id",
-        F.struct("stretch", "part").alias("segment"),
+        F.struct("stretch", "lane", "part").alias("segment"),
         F.size("turns").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
         gathered("loss_spans", "start", "end").alias("loss_spans"),
@@ -201,6 +210,17 @@ def _rendered_turns(turns: DataFrame, visitor: PartVisitor, learn_turn_end: bool
     )
 
 
+def _with_lanes(rendered: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add a ``lane`` that is 0, except in ``crowded`` stretches, which it cuts into ranges of their order."""
+    if crowded.isEmpty():
+        return rendered.withColumn("lane", F.lit(0))
+    calm, crowds = (look_up(rendered, crowded, _STRETCH, how) for how in ("left_anti", "left_semi"))
+    # The row number only parts identical rows. Ranges come from a sample, so they are stored and not drawn again.
+    ranged = crowds.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(*_STRETCH, *_ORDER, "row")
+    lanes = stored(ranged.drop("row").withColumn("lane", F.spark_partition_id()), "crowded-turns")
+    return calm.withColumn("lane", F.lit(0)).unionByName(lanes)
+
+
 def _complete_parts(turns: DataFrame) -> Column:
     """``parts`` with nulls for the fields of ``PARTS`` that it lacks."""
     given = turns.select("parts").schema[0].dataType.elementType.names

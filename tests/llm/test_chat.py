@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changetide.llm import chat
+from changetide.session import session_settings
 from tests.compare import rows
 from tests.llm.corpora import LONG_TEXT
 
@@ -91,6 +92,23 @@ def test_a_huge_conversation_comes_in_bounded_segments(spark):
     assert "".join(segment["learnt"] for segment in found) == "".join(f"{number:04d}" for number in range(1000))
 
 
+def test_crowds_of_null_equal_and_repeated_turns_are_shared_among_tasks_in_the_same_order(spark):
+    given = [(None, number % 3, "assistant", f"{number:03d}") for number in range(400)]
+    given += [(1, None, "user", f"{number:03d}") for number in range(400)]
+    given += [(2, 0, "user", "again")] * 400 + [(1, 0, "user", "first"), (3, 0, "user", "a"), (3, 1, "assistant", "b")]
+    table = chat.with_text_parts(turns(spark, given, "text string"))
+    whole = read_back(chat.format_conversations(table))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = read_back(chat.format_conversations(table, crowd_turns=100))
+
+    def in_order(segments: list[dict]) -> list[tuple]:
+        return [(segment["conv_id"], turn) for segment in segments for turn in segment["turns"]]
+
+    assert in_order(shared) == in_order(whole) and len(in_order(whole)) == len(given)
+    assert max(segment["n_turns"] for segment in shared) < 250
+    assert [segment["n_turns"] for segment in shared if segment["conv_id"] == 3] == [2]
+
+
 def test_no_rows_and_no_parts(spark):
     assert chat.format_conversations(turns(spark, [])).isEmpty()
     formatted = chat.format_conversations(turns(spark, [(1, 0, "assistant", None)]))
