@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from changetide.functions.clock import HOUR, MINUTE, floor_to
 from changetide.functions.columns import quotient, wide
 from changetide.operators.events import having, humans, saves, timed
+from changetide.operators.joins import look_up
 from changetide.operators.percentiles import cumulative_histogram, percentile
 from changetide.operators.sequences import along_distinct, previous
 from changetide.operators.timelines import with_trailing
 
-SERVERS_PER_STEP = 32
+SERVERS_PER_BLOCK = 32
 
 
 def editor_profiles(events: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
@@ -100,26 +101,20 @@ def editor_concentration(events: DataFrame) -> DataFrame:
 def server_editor_overlap(events: DataFrame) -> DataFrame:
     """How many human editors each two servers share, for the servers that share any.
 
-    No editor is joined with anything. Editors with the same set of servers become one weighted
-    row, and equal tails of those sorted sets are merged again before they are counted. A set of n
-    servers means n(n - 1)/2 result rows, so it is always small beside the result, and it is shared
-    out in steps, so that an editor who is on every server does not stall one task.
+    An editor's servers are dealt into blocks of about ``SERVERS_PER_BLOCK``, of which each two meet
+    under a key of their own, so no row and no task holds all servers of an editor who is everywhere.
+    Editors with the same two blocks become one weighted row before the servers are paired.
     """
     memberships = having(humans(events), "server_name", "user").select("server_name", "user").distinct()
     sizes = memberships.groupBy("server_name").count()
-    count = F.size("servers")
     shared = (
-        memberships.groupBy("user")
-        .agg(F.sort_array(F.collect_list("server_name")).alias("servers"))
-        .where(count > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), count - 1, F.lit(SERVERS_PER_STEP))))
-        .groupBy(F.slice("servers", "start", count).alias("servers"))
+        _server_block_pairs(memberships)
+        .groupBy("servers", "others", "is_same")
         .agg(F.count("*").alias("editors"))
-        .select("*", F.posexplode(F.slice("servers", 1, SERVERS_PER_STEP)).alias("index", "server_a"))
-        .groupBy("server_a", F.slice("servers", F.col("index") + 2, count).alias("tail"))
-        .agg(F.sum("editors").alias("editors"))
-        .withColumn("server_b", F.explode("tail"))
-        .groupBy("server_a", "server_b")
+        .withColumn("one", F.explode("servers"))
+        .withColumn("other", F.explode("others"))
+        .where(~F.col("is_same") | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("server_a"), F.greatest("one", "other").alias("server_b"))
         .agg(F.sum("editors").alias("shared"))
     )
     jaccard = F.col("shared") / (F.col("editors_a") + F.col("editors_b") - F.col("shared"))
@@ -130,6 +125,21 @@ def server_editor_overlap(events: DataFrame) -> DataFrame:
     )
 
 
+def _server_block_pairs(memberships: DataFrame) -> DataFrame:
+    """``(servers, others, is_same)`` for each two blocks of an editor with several servers, and each with itself."""
+    counts = memberships.groupBy("user").count().where(F.col("count") > 1)
+    blocks = (
+        look_up(memberships, counts.select("user", F.ceil(F.col("count") / SERVERS_PER_BLOCK).alias("of")), ["user"])
+        .groupBy("user", "of", F.pmod(F.xxhash64("server_name"), F.col("of")).alias("block"))
+        .agg(F.sort_array(F.collect_list("server_name")).alias("servers"))
+    )
+    later, earlier = F.explode(F.sequence("block", F.col("of") - 1)), F.explode(F.sequence(F.lit(0), "block"))
+    rows = blocks.select("user", F.col("block").alias("row"), later.alias("column"), "servers")
+    columns = blocks.select("user", earlier, "block", "servers").toDF("user", "row", "column", "others")
+    is_same = (F.col("row") == F.col("column")).alias("is_same")
+    return rows.join(columns.hint("merge"), ["user", "row", "column"]).select("servers", "others", is_same)
+
+
 def _volumes(events: DataFrame) -> DataFrame:
     per_server = events.groupBy("user", "server_name").agg(
         F.count("*").alias("events"),
