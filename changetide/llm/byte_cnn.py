@@ -4,10 +4,13 @@ Bytes are embedded, filters slide over every position, and their responses are m
 chunks that overlap by half. A dense layer judges each chunk by those maxima, which show what patterns
 occur, and by the contrast between the maxima of its halves, which vanishes in text that repeats itself.
 The mean and the maximum of the judgements over all chunks of a document give one probability.
+
+Scoring and training both work through a few kilobytes of chunks at a time, however long a text is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -24,13 +27,31 @@ HIDDEN = 24
 STRIDE = 64
 
 _PADDING = 256
-_STRIDES_AT_ONCE = 256
+_CHUNKS_AT_ONCE = 256
 _KINDS = (ascii_lowercase.encode() + bytes(range(128, 256)), ascii_uppercase.encode(), digits.encode())
 _KIND_SPREAD, _BYTE_SPREAD = 2.0, 0.3
 # The contrast is a sum over the filters, scaled to weigh about as much as all their maxima together.
 _CONTRAST_SCALE = 0.2
 
 
+class _Stretch(NamedTuple):
+    """Some consecutive chunks, and the ``symbols`` of the strides that they cover."""
+
+    symbols: np.ndarray
+    halves: np.ndarray
+    """In two rows, the stride at which each chunk starts and its other one."""
+    owners: np.ndarray
+    """The number of each chunk's text."""
+
+    @property
+    def texts(self) -> slice:
+        return slice(self.owners[0], self.owners[-1] + 1)
+
+    def per_text(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """The values of the chunks, combined into one row for each of the ``texts``."""
+        return combine.reduceat(values, np.searchsorted(self.owners, np.arange(self.owners[0], self.owners[-1] + 1)))
+
+
 class _Layout(NamedTuple):
     """Texts end to end, each padded to two or more whole strides. One chunk starts at each stride."""
 
@@ -47,11 +68,15 @@ class _Layout(NamedTuple):
             symbols[place : place + end - start] = data[start:end]
         return cls(symbols, chunk_bounds)
 
-    def partners(self) -> np.ndarray:
-        """The other stride of each chunk: the next one, or at the end of a text the one before."""
-        partners = np.arange(1, self.chunk_bounds[-1] + 1)
-        partners[self.chunk_bounds[1:] - 1] = self.chunk_bounds[1:] - 2
-        return partners
+    def stretches(self) -> Iterator[_Stretch]:
+        """All chunks in order. A chunk's other stride is the next one, or at the end of a text the one before."""
+        total = self.chunk_bounds[-1]
+        for first in range(0, total, _CHUNKS_AT_ONCE):
+            chunks = np.arange(first, min(first + _CHUNKS_AT_ONCE, total))
+            owners = np.searchsorted(self.chunk_bounds, chunks, side="right") - 1
+            halves = np.array([chunks, np.where(chunks + 1 < self.chunk_bounds[owners + 1], chunks + 1, chunks - 1)])
+            start, end = halves.min(), halves.max() + 1
+            yield _Stretch(self.symbols[start * STRIDE : end * STRIDE + FILTER_WIDTH], halves - start, owners)
 
 
 class ByteCnn(NamedTuple):
@@ -83,71 +108,76 @@ class ByteCnn(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One for each text. It does not depend on the other texts of the batch."""
-        return _sigmoid(self._forward(texts)[-1].astype(np.float64))
+        return self._probabilities(self._summaries(_Layout.of(texts)))
 
     def centre_on(self, texts: pa.Array) -> None:
         """Set the dense layer's biases so that each unit starts out active for about half of these texts' chunks."""
-        self.dense_bias[:] = -(self._forward(texts)[0] @ self.dense).mean(axis=0)
+        layout = _Layout.of(texts)
+        peaks = (self._responses(stretch).max(axis=0)[stretch.halves] for stretch in layout.stretches())
+        mean = sum(_pooled(*halves).sum(axis=0) for halves in peaks) / layout.chunk_bounds[-1]
+        self.dense_bias[:] = -mean @ self.dense
 
     def gradients(self, texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[ByteCnn, np.ndarray]:
-        """The gradients of the weighted sum of cross-entropies, and each text's absolute error."""
+        """The gradients of the weighted sum of cross-entropies, and each text's absolute error.
+
+        The way back computes each stretch again, instead of holding on to all of them.
+        """
         layout = _Layout.of(texts)
-        found = [(responses.max(axis=0), responses.argmax(axis=0)) for responses in self._responses(layout)]
-        peaks, positions = (np.concatenate(part) for part in zip(*found))
-        pooled, hidden, summary, logits = self._head(peaks, layout)
-        errors = _sigmoid(logits) - labels
+        summaries = self._summaries(layout)
+        errors = self._probabilities(summaries) - labels
         d_logits = (errors * weights).astype(np.float32)
-
-        starts, counts = layout.chunk_bounds[:-1], np.diff(layout.chunk_bounds)
         d_mean, d_max = np.split(np.outer(d_logits, self.output), 2, axis=1)
-        highest = hidden == np.repeat(summary[:, HIDDEN:], counts, axis=0)
-        d_max /= np.add.reduceat(highest, starts, dtype=np.float32)
-        d_hidden = np.repeat(d_mean / counts[:, None], counts, axis=0) + highest * np.repeat(d_max, counts, axis=0)
-        d_hidden = (d_hidden * (hidden > 0)).astype(np.float32)
-
-        d_maxima, d_contrast = np.split(d_hidden @ self.dense.T, [FILTERS], axis=1)
-        lead = np.sign(peaks - peaks[layout.partners()])
-        d_peaks = d_maxima * (lead >= 0) + d_contrast * lead * _CONTRAST_SCALE
-        np.add.at(d_peaks, layout.partners(), d_maxima - d_peaks)
-
-        # Only the window at a filter's peak matters: sum, by filter and place in the window, what each byte is owed.
-        places = np.arange(FILTER_WIDTH)
-        windows = layout.symbols[(positions + np.arange(len(peaks))[:, None] * STRIDE)[:, :, None] + places]
-        cells = (places * (_PADDING + 1) + windows) * FILTERS + np.arange(FILTERS)[:, None]
-        shares = np.repeat(d_peaks.ravel(), FILTER_WIDTH)
-        owed = np.bincount(cells.ravel(), shares, FILTER_WIDTH * (_PADDING + 1) * FILTERS)
-        owed = owed.reshape(FILTER_WIDTH, _PADDING + 1, FILTERS).astype(np.float32)
+        d_mean /= np.diff(layout.chunk_bounds)[:, None]
+
+        d_dense = d_dense_bias = owed = 0
+        for stretch in layout.stretches():
+            responses = self._responses(stretch)
+            own, other = responses.max(axis=0)[stretch.halves]
+            pooled = _pooled(own, other)
+            hidden = self._hidden(pooled)
+
+            # The chunks that reach a text's maximum share its gradient, in the first stretch that has any.
+            highest = (hidden == summaries[stretch.owners, HIDDEN:]).astype(np.float32)
+            ties = stretch.per_text(np.add, highest)
+            shares = highest / np.maximum(ties, 1)[stretch.owners - stretch.owners[0]]
+            d_hidden = (d_mean[stretch.owners] + shares * d_max[stretch.owners]) * (hidden > 0)
+            d_max[stretch.texts] *= ties == 0
+
+            d_dense += pooled.T @ d_hidden
+            d_dense_bias += d_hidden.sum(axis=0)
+            owed += _owed_to_bytes(stretch, responses.argmax(axis=0), np.sign(own - other), d_hidden @ self.dense.T)
+
         gradients = ByteCnn(
             embedding=np.einsum("psf,pef->se", owed, self.filters.reshape(FILTER_WIDTH, EMBEDDING, FILTERS)),
             filters=(self.embedding.T @ owed).reshape(self.filters.shape),
-            dense=pooled.T @ d_hidden,
-            dense_bias=d_hidden.sum(axis=0),
-            output=summary.T @ d_logits,
+            dense=d_dense,
+            dense_bias=d_dense_bias,
+            output=summaries.T @ d_logits,
             output_bias=d_logits.sum(keepdims=True),
         )
         return gradients, np.abs(errors)
 
-    def _forward(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        layout = _Layout.of(texts)
-        return self._head(np.concatenate([responses.max(axis=0) for responses in self._responses(layout)]), layout)
-
-    def _responses(self, layout: _Layout):
-        """The filters' responses by (position in stride, stride, filter), for a few kilobytes at a time."""
-        for first in range(0, layout.chunk_bounds[-1], _STRIDES_AT_ONCE):
-            strides = min(_STRIDES_AT_ONCE, layout.chunk_bounds[-1] - first)
-            symbols = layout.symbols[first * STRIDE : (first + strides) * STRIDE + FILTER_WIDTH]
-            embedded = self.embedding.take(symbols, axis=0)
-            windows = np.lib.stride_tricks.sliding_window_view(embedded.ravel(), len(self.filters))[::EMBEDDING]
-            yield windows[: strides * STRIDE].reshape(strides, STRIDE, -1).swapaxes(0, 1) @ self.filters
-
-    def _head(self, peaks: np.ndarray, layout: _Layout) -> tuple[np.ndarray, ...]:
-        """From the maxima of each stride: the chunks' inputs and judgements, and the texts' summaries and logits."""
-        others = peaks[layout.partners()]
-        pooled = np.column_stack([np.maximum(peaks, others), np.abs(peaks - others).sum(axis=1) * _CONTRAST_SCALE])
-        hidden = np.maximum(pooled @ self.dense + self.dense_bias, 0)
-        starts, counts = layout.chunk_bounds[:-1], np.diff(layout.chunk_bounds).astype(np.float32)
-        summary = np.hstack([np.add.reduceat(hidden, starts) / counts[:, None], np.maximum.reduceat(hidden, starts)])
-        return pooled, hidden, summary, summary @ self.output + self.output_bias
+    def _summaries(self, layout: _Layout) -> np.ndarray:
+        """For each text, the means and then the maxima of its chunks' judgements."""
+        counts = np.diff(layout.chunk_bounds)
+        sums, maxima = np.zeros((2, len(counts), HIDDEN))
+        for stretch in layout.stretches():
+            hidden = self._hidden(_pooled(*self._responses(stretch).max(axis=0)[stretch.halves]))
+            sums[stretch.texts] += stretch.per_text(np.add, hidden)
+            maxima[stretch.texts] = np.maximum(maxima[stretch.texts], stretch.per_text(np.maximum, hidden))
+        return np.hstack([sums / counts[:, None], maxima])
+
+    def _responses(self, stretch: _Stretch) -> np.ndarray:
+        """The filters' responses by (position in stride, stride, filter)."""
+        embedded = self.embedding.take(stretch.symbols[:-1], axis=0)
+        windows = np.lib.stride_tricks.sliding_window_view(embedded.ravel(), len(self.filters))[::EMBEDDING]
+        return windows.reshape(-1, STRIDE, len(self.filters)).swapaxes(0, 1) @ self.filters
+
+    def _hidden(self, pooled: np.ndarray) -> np.ndarray:
+        return np.maximum(pooled @ self.dense + self.dense_bias, 0)
+
+    def _probabilities(self, summaries: np.ndarray) -> np.ndarray:
+        return _sigmoid(summaries @ self.output + self.output_bias)
 
 
 # Adam's step sizes, roughly in proportion to the weights that they move.
@@ -184,5 +214,25 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, batch_size: int = 16,
     return model
 
 
+def _pooled(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The input of the dense layer, from the filters' peaks in the two halves of each chunk."""
+    return np.column_stack([np.maximum(own, other), np.abs(own - other).sum(axis=1) * _CONTRAST_SCALE])
+
+
+def _owed_to_bytes(stretch: _Stretch, positions: np.ndarray, lead: np.ndarray, d_pooled: np.ndarray) -> np.ndarray:
+    """Gradients summed by (place in window, byte, filter). Only the window at each peak's position matters."""
+    d_maxima, d_contrast = np.split(d_pooled, [FILTERS], axis=1)
+    d_own = d_maxima * (lead >= 0) + d_contrast * lead * _CONTRAST_SCALE
+    d_peaks = np.zeros(positions.shape, d_own.dtype)
+    d_peaks[stretch.halves[0]] = d_own
+    np.add.at(d_peaks, stretch.halves[1], d_maxima - d_own)
+
+    places = np.arange(FILTER_WIDTH)[:, None, None]
+    windows = stretch.symbols[positions + np.arange(len(positions))[:, None] * STRIDE + places]
+    cells = (places * (_PADDING + 1) + windows) * FILTERS + np.arange(FILTERS)
+    owed = np.bincount(cells.ravel(), np.tile(d_peaks.ravel(), FILTER_WIDTH), FILTER_WIDTH * (_PADDING + 1) * FILTERS)
+    return owed.reshape(FILTER_WIDTH, _PADDING + 1, FILTERS).astype(np.float32)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from changetide.llm import queries
+from changetide.llm import byte_cnn, queries
 from changetide.llm.byte_cnn import ByteCnn
 from changetide.llm.labels import labelled_sample
 from changetide.llm.quality import QualityClassifier
@@ -44,6 +46,27 @@ def test_gradients_match_finite_differences():
         assert (getattr(gradients, name) * step).sum() == pytest.approx(rise / 2, rel=1e-2), name
 
 
+@pytest.mark.parametrize("chunks", [1, 3])
+def test_scores_and_gradients_do_not_depend_on_where_stretches_end(chunks, monkeypatch):
+    random = np.random.default_rng(2)
+    network = ByteCnn(*(array + random.normal(0, 0.02, array.shape) for array in ByteCnn.initial(random)))
+    batch = pa.array([prose(1, 90), "", "ab" * 400, shouted(2)]), np.array([1, 1, 0, 0]), np.ones(4)
+    whole, errors = network.gradients(*batch)
+    monkeypatch.setattr(byte_cnn, "_CHUNKS_AT_ONCE", chunks)
+    cut, cut_errors = network.gradients(*batch)
+    for found, expected in zip([*cut, cut_errors], [*whole, errors]):
+        assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_learning_from_a_long_text_takes_little_more_memory_than_the_text():
+    network, texts = ByteCnn.initial(np.random.default_rng(3)), pa.array([LONG_TEXT * 4])
+    tracemalloc.start()
+    network.gradients(texts, np.ones(1), np.ones(1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
 def test_a_score_does_not_depend_on_the_neighbours(classifier):
     texts = ["x" * 124, shouted(1), "", prose(2), "y" * 125, "é"]
     alone = [classifier.network.probabilities(pa.array([text]))[0] for text in texts]
