@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from changetide.llm import byte_cnn
 from changetide.llm.corpus import whole_text
 from changetide.llm.labels import labelled_sample
+from changetide.llm.steps import stored
 from changetide.llm.tasks import ship_package, small_arrays
 from changetide.storage.folders import Folder
+from changetide.storage.scratch import tidy_scratch
 
 MAX_TRAINING_ROWS = 6000
 MAX_TRAINING_BYTES = 32 * 2**20
@@ -43,10 +45,13 @@ class QualityClassifier:
         Where the bytes do not suffice, the longest texts are left out. The fit is repeatable. With one
         kind of label or none, every text scores their smoothed mean, which is 0.5 for none.
         """
-        by_size = Window.orderBy(F.octet_length("text"), F.xxhash64("text", "label"))
-        sample = labelled_sample(docs, labels, label, max_rows)
-        sample = sample.withColumn("bytes", F.sum(F.octet_length("text")).over(by_size))
-        table = sample.where(F.col("bytes") <= max_bytes).toArrow()
+        with tidy_scratch():
+            place = F.struct(F.octet_length("text").alias("size"), F.xxhash64("text", "label").alias("lot"))
+            sample = stored(labelled_sample(docs, labels, label, max_rows).withColumn("place", place), "examples")
+            # Only the sizes are summed in one task. The texts stay where they are until they are known to fit.
+            totals = sample.select("place", F.sum("place.size").over(Window.orderBy("place")).alias("bytes"))
+            fitting = sample.join(totals.where(F.col("bytes") <= max_bytes), "place", "left_semi")
+            table = fitting.toArrow().sort_by("place")
         return cls(byte_cnn.train(table["text"].combine_chunks(), table["label"].to_numpy(), steps))
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     assert_same_rows(labelled_sample(docs.repartition(3), plenty, "quality", 10), sample)
 
 
+def test_the_longest_texts_are_left_out_where_the_bytes_do_not_suffice(spark):
+    docs = documents(spark, [(1, "a" * 10), (2, "b" * 20), (3, "c" * 30)])
+    fitted = QualityClassifier.fit(docs, labels_of(spark, [(1, 1), (2, 1), (3, 0)]), max_bytes=59)
+    assert [score for _, score in rows(fitted.score(docs))] == pytest.approx([0.75] * 3)
+
+
 def test_the_query_is_right_on_held_out_documents(spark, larger_dir):
     junk_found, good_kept = held_out_outcomes(queries.quality_scores(spark, larger_dir), larger_dir, "quality")
     assert junk_found >= 0.9 and good_kept >= 0.99
