@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ MIN_CHUNK_BYTES = 256
 MEAN_GAP_BYTES = 1024
 MAX_CHUNK_BYTES = 8192
 
+_WINDOWS_AT_ONCE = 2**16
 # Odd multipliers for the two halves of the window.
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -29,7 +31,7 @@ def squeeze_white_space(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
 
 def cut_chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[list[int], list[int]]:
     """The bounds of all chunks in ``data``, and the bounds of each text in those chunks. An empty text has none."""
-    marks = [*_marks(data).tolist(), len(data) + MAX_CHUNK_BYTES]
+    marks = [*_marks(data), len(data) + MAX_CHUNK_BYTES]
     cuts, text_bounds = [0], [0]
     for position, end in pairwise(bounds.tolist()):
         while position < end:
@@ -39,12 +41,12 @@ def cut_chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[list[int], list[in
     return cuts, text_bounds
 
 
-def _marks(data: np.ndarray) -> np.ndarray:
+def _marks(data: np.ndarray) -> Iterator[int]:
     """The positions at which the hash of the window just before them is small."""
-    if len(data) < WINDOW_BYTES:
-        return np.empty(0, np.int64)
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = eights[:-8] * _MIX[0]
-    hashes += eights[8:]
-    hashes *= _MIX[1]
-    return np.flatnonzero(hashes < 2**64 // MEAN_GAP_BYTES) + WINDOW_BYTES
+    for start in range(0, len(data) - WINDOW_BYTES + 1, _WINDOWS_AT_ONCE):
+        stretch = data[start : start + _WINDOWS_AT_ONCE + WINDOW_BYTES - 1]
+        eights = np.ndarray(len(stretch) - 7, "<u8", stretch, strides=(1,))
+        hashes = eights[:-8] * _MIX[0]
+        hashes += eights[8:]
+        hashes *= _MIX[1]
+        yield from (np.flatnonzero(hashes < 2**64 // MEAN_GAP_BYTES) + start + WINDOW_BYTES).tolist()
