@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from changetide.functions.columns import ColumnOrName, as_column
 
 _LOTS = 2**62
+# Every field is nullable, as in a key read from Parquet. A join of the two kinds would otherwise shuffle again.
+_ROW_KEY = "struct<no_id boolean, doc_id long, text_hash long>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +30,7 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def row_key() -> Column:
     """What identifies and orders a document: by id, null last, and under one id by a hash of the text."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text())).cast(_ROW_KEY)
 
 
 def keys_and_texts(docs: DataFrame) -> DataFrame:
