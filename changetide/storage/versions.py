@@ -108,6 +108,22 @@ class SnapshotFolder(VersionedFolder):
         return VersionedFolder(self.spark, (self.root / "_replaced").path, self.schema, self.file_format, self.label)
 
 
+class InterimFolder(VersionedFolder):
+    """Versions that are needed only for a while. Those of an earlier run are not this run's to delete, and stay."""
+
+    _own: tuple[OwnFolder, ...] = ()
+
+    def delete_own(self) -> None:
+        """Delete the versions that this object has published."""
+        for folder in self._own:
+            folder.delete()
+        self._own = ()
+
+    def _expose(self, staged: OwnFolder, version: int) -> None:
+        super()._expose(staged, version)
+        self._own += (staged,)
+
+
 def stage(rows: DataFrame, root: Folder, file_format: str, partition_by: Sequence[str] = ()) -> OwnFolder:
     """Write rows to a new folder under ``root`` that readers of ``root`` ignore."""
     staged = OwnFolder(root / "_staging", "write")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from changetide.functions.columns import all_of, expand_once
 from changetide.functions.json_text import UNPARSED, if_complete, is_object, parse_object, utf8_text
 from changetide.operators.codec import decode_records
 from changetide.schema import COLUMN_NAMES, ENVELOPE_SCHEMA, EVENT_COLUMNS, POSITION, event_schema
-from changetide.storage.versions import ROUTE, VersionedFolder
-from changetide.streaming.jobs import LARGE_STATE, StreamJob
+from changetide.storage.scratch import cached
+from changetide.storage.versions import ROUTE, InterimFolder, VersionedFolder
+from changetide.streaming.jobs import LARGE_STATE, Hold, StreamJob
 from changetide.streaming.shuffles import decoded_once
-from changetide.streaming.sinks import routed_sink
+from changetide.streaming.sinks import batch_sink, routed_sink
 
 QUARANTINE_SCHEMA = "partition int, offset bigint, reason string, value binary"
 
@@ -84,6 +87,9 @@ def dedup_job(records: DataFrame, path: str) -> StreamJob:
     ``dropDuplicates`` would keep an arbitrary copy and send all copies of an id to one task.
     Instead an aggregate remembers where each id was first seen, and a record passes if it lies at
     such a position. The state is a few numbers per id, and a batch never rereads earlier output.
+
+    The batches of a backlog come in any order, so their copies wait until all of it is read, and the
+    least record time, partition and offset wins. An event that has been passed on is never replaced.
     """
     events = decoded_once(decode_records(records))
     # The time of the batch leads, so that no later batch can bring an earlier first copy.
@@ -98,13 +104,46 @@ def dedup_job(records: DataFrame, path: str) -> StreamJob:
     outputs = _outputs(events, path, "clean", "without_id")
 
     def route(batch: DataFrame) -> DataFrame:
-        is_marker = F.col("record_time").isNull()
-        is_first = F.max(is_marker).over(Window.partitionBy(*POSITION))
-        output = F.when(F.col("meta.id").isNull(), "without_id").when(is_first, "clean")
-        return batch.withColumn(ROUTE, output).where(~is_marker & F.col(ROUTE).isNotNull())
+        output = F.when(F.col("meta.id").isNull(), "without_id").when(F.col("is_new"), "clean")
+        return _with_is_new(batch).withColumn(ROUTE, output).where(F.col(ROUTE).isNotNull()).drop("is_new")
 
     marked = events.unionByName(first_positions, allowMissingColumns=True)
-    return routed_sink(marked, path, route, outputs, outputs["clean"].read, "update").with_settings(LARGE_STATE)
+    job = routed_sink(marked, path, route, outputs, outputs["clean"].read, "update").with_settings(LARGE_STATE)
+    return replace(job, hold=_hold_copies(marked, path, **outputs))
+
+
+def _with_is_new(marked: DataFrame) -> DataFrame:
+    """The records without the markers. One ``is_new`` if a marker says that its id was first seen at its position."""
+    is_marker = F.col("record_time").isNull()
+    return marked.withColumn("is_new", F.max(is_marker).over(Window.partitionBy(*POSITION))).where(~is_marker)
+
+
+def _hold_copies(marked: DataFrame, path: str, clean: VersionedFolder, without_id: VersionedFolder) -> Hold:
+    """Store a backlog's copies batch by batch, and at its end publish the first copy of each id that was new in it."""
+    waiting = InterimFolder(marked.sparkSession, f"{path}/_waiting/copies", _with_is_new(marked).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clean.root.create()
+        without_id.root.create()
+        with cached(_with_is_new(batch)) as records:
+            for output, belongs in ((waiting, F.isnotnull("meta.id")), (without_id, F.isnull("meta.id"))):
+                if not output.has(batch_id):
+                    output.publish(records.where(belongs), batch_id)
+
+    def is_written(batch_id: int) -> bool:
+        return waiting.has(batch_id) and without_id.has(batch_id)
+
+    def release() -> bool:
+        # A backlog is published under the number of its last batch, so one rename also marks it as settled.
+        settled = clean.next_version()
+        if batches := [batch_id for batch_id in waiting.versions() if batch_id >= settled]:
+            first = F.min_by(F.struct(*clean.schema.names), F.struct("record_time", *POSITION)).alias("first")
+            ids = waiting.read(batches).groupBy("meta.id").agg(first, F.max("is_new").alias("is_new"))
+            clean.publish(ids.where("is_new").select("first.*"), batches[-1])
+        waiting.delete_own()
+        return False
+
+    return Hold(lambda: batch_sink(marked, path, "update", write, is_written, clean.read), lambda query: None, release)
 
 
 def _outputs(rows: DataFrame, path: str, *names: str) -> dict[str, VersionedFolder]:

@@ -65,10 +65,10 @@ BACKLOG = Pace()
 
 
 class Hold(NamedTuple):
-    """How a job catches up without moving its watermark; see ``streaming.backlog``.
+    """How a job catches up without moving its watermark (see ``streaming.backlog``), or without publishing.
 
-    ``note`` is told of every run of the held ``job``. ``release`` lets the next batch move the watermark,
-    and says whether it has anywhere to go.
+    ``note`` is told of every run of the held ``job``. ``release`` publishes what was held back, or lets
+    the next batch move the watermark, and says whether such a batch is needed.
     """
 
     job: Callable[[], StreamJob]

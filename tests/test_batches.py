@@ -17,12 +17,10 @@ BATCHES = 3
 QUERIES = catalog()
 NAMES = [name for name, query in QUERIES.items() if name.endswith("_stream") and query.sql]
 
-# Which copy of an event is the first depends on arrival. For every other job, each batch spans the whole night.
-ORDER = {"dedup_stream": 'record_time, "partition", "offset"'}
 
-
-def write_batches(data_dir: str, folder: Path, order: str) -> None:
-    tables = duck(data_dir)
+def write_batches(data_dir: str, folder: Path) -> None:
+    """Each batch spans the whole night."""
+    tables, order = duck(data_dir), 'hash("partition", "offset")'
     tables.execute(f"""
         CREATE TABLE cut AS
         SELECT "partition", "offset", ntile({BATCHES}) OVER (ORDER BY {order}) AS batch FROM {sql.TOPIC_EVENTS}
@@ -36,7 +34,7 @@ def write_batches(data_dir: str, folder: Path, order: str) -> None:
 
 @pytest.mark.parametrize("name", [*NAMES, "capture_all", "decode_quarantine", "event_time_validation"])
 def test_the_cuts_between_batches_do_not_matter(spark, data_dir, tmp_path, monkeypatch, name):
-    write_batches(data_dir, tmp_path, ORDER.get(name, 'hash("partition", "offset")'))
+    write_batches(data_dir, tmp_path)
     topic = FolderTopic(spark, str(tmp_path), max_per_batch=1)
     monkeypatch.setattr(Tables, "topic", lambda self, streaming: topic.stream())
     assert assert_matches_sql(QUERIES[name].run(spark, data_dir), QUERIES[name].sql, data_dir) > 0

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from pathlib import Path
+
 import pytest
 
 from changetide.streaming import cleaning, editors, pages, servers, undeclared
+from changetide.streaming.jobs import BACKLOG
 from tests.builders import T0, event, events_frame, forget_last_commit
 from tests.compare import rows
 
@@ -51,6 +55,29 @@ def test_copies_are_recognised_after_a_restart(spark, step, out):
     assert spark.read.parquet(f"{out}/without_id").count() == 1
 
 
+def test_the_first_copy_wins_from_any_batch_of_a_backlog(spark, inbox, step, out):
+    def by_file(_, path):
+        return cleaning.dedup_job(inbox.stream_by_file(), path)
+
+    inbox.send(event(uid="a", comment="second"), event(), arrived=9)
+    assert step(by_file, event(uid="a", comment="first"), partition=1, arrived=5, columns="comment") == [("first",)]
+    inbox.send(event(uid="a", comment="stamped earlier"), event(uid="b", comment="tied"), partition=1, arrived=1)
+    assert step(by_file, event(uid="b", comment="new"), arrived=1, columns="comment") == [("first",), ("new",)]
+    assert spark.read.parquet(f"{out}/without_id").count() == 1
+    assert not list(Path(out, "_waiting").rglob("*.parquet"))
+
+
+def test_a_backlog_that_is_cut_short_is_settled_by_the_next_run(inbox, step, out):
+    inbox.send(event(uid="a", comment="second"), event(uid="b", comment="only"), arrived=9)
+    job = cleaning.dedup_job(inbox.stream_by_file(), out)
+    with closing(job.phases(BACKLOG)) as phases:
+        next(phases).awaitTermination()
+    assert job.result().isEmpty()
+    first = event(uid="a", comment="first")
+    assert step(cleaning.dedup_job, first, arrived=1, columns="comment") == [("first",), ("only",)]
+    assert step(cleaning.dedup_job, first, columns="comment") == [("first",), ("only",)]
+
+
 def test_an_open_minute_is_published_by_a_later_run(step):
     columns = "minute_start events human_events"
     assert step(servers.closed_minutes_job, event(0), event(179), columns=columns) == []
