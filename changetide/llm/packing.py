@@ -1,13 +1,14 @@
 """Packing documents into training sequences of fixed capacity, cutting only those that are too long for one.
 
 Pieces are dealt at random into pools of bounded size, so every pool has the corpus's own mix of
-lengths, and each pool is packed by ``bin_completion`` in a task of its own. Splitting the problem
-costs about one partly filled sequence per pool.
+lengths, and each pool is packed by ``bin_completion`` in a task of its own. The sequences that
+pools leave partly filled are then pooled and packed again, the emptiest together, until they have all
+met in one pool or a pass saves no sequence. Only lengths go through these passes.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changetide.llm.arrays import as_binary, as_lists, bounds_of
 from changetide.llm.bin_completion import pack_lengths
@@ -29,6 +29,7 @@ CAPACITY = 2048
 POOL_PIECES = 20_000
 
 _PIECES = "pieces array<struct<piece int, start long, length long, ids binary>>"
+_PLACES = "row long, length long, lot long, sequence_id long, offset long, sequence_lot long, filled long"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -62,17 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int =
         ),
         "pieces",
     )
-    pooled = lots.withColumn("pool", F.pmod("lot", F.lit(max(1, -(-lots.count() // pool_pieces)))))
-    overfull = pooled.groupBy("pool").agg(F.ceil(F.count("*") / pool_pieces).alias("lanes")).where(F.col("lanes") > 2)
-    lane = F.pmod(F.xxhash64("row"), F.coalesce("lanes", F.lit(1)))
-    schema = StructType([lots.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
-    return (
-        look_up(pooled, stored(overfull, "overfull-pools"), ["pool"], "left")
-        .withColumn("lane", lane)
-        .groupBy("pool", "lane")
-        .applyInArrow(lambda pool: _place(pool, capacity), schema)
-        .select("piece.*", "sequence_id", "offset")
-    )
+    places = _plan(lots.drop("piece").where(F.col("length") > 0), capacity, pool_pieces)
+    return lots.join(places, "row", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -101,19 +93,65 @@ def _cut(tokenizer: str, end_id: int, capacity: int, texts: pa.Array) -> list[pa
     return [as_lists(pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"]), text_bounds)]
 
 
+def _plan(lots: DataFrame, capacity: int, pool_pieces: int) -> DataFrame:
+    """``row, sequence_id, offset`` for pieces that fit, each of which starts as a sequence of its own."""
+    pools = max(1, -(-lots.count() // pool_pieces))
+    alone = lots.selectExpr("*", "row AS sequence_id", "0L AS offset", "lot AS sequence_lot", "length AS filled")
+    placed = _pack_pools(alone.withColumn("pool", F.pmod("lot", F.lit(pools))), capacity, pool_pieces)
+    full, room_before = [], None
+    while pools > 1:
+        partly = placed.where(F.col("filled") < capacity)
+        counts = F.count("*").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences")
+        fills = partly.groupBy("filled").agg(*counts).toArrow().sort_by("filled")
+        room = (capacity - fills["filled"].to_numpy()) @ fills["sequences"].to_numpy()
+        if room < capacity or room == room_before:
+            break
+        # Sequences line up by their fill, and by lot among equals. The line is cut into pools.
+        bounds = bounds_of(fills["pieces"].to_numpy())
+        line = lots.sparkSession.createDataFrame(fills.append_column("ahead", pa.array(bounds[:-1])))
+        pool = F.floor((F.col("ahead") + F.pmod(F.xxhash64("sequence_lot"), "pieces")) / pool_pieces)
+        full.append(placed.where(F.col("filled") == capacity))
+        placed = _pack_pools(partly.join(F.broadcast(line), "filled").withColumn("pool", pool), capacity, pool_pieces)
+        pools, room_before = -(-bounds[-1] // pool_pieces), room
+    return reduce(DataFrame.unionByName, full, placed).select("row", "sequence_id", "offset")
+
+
+def _pack_pools(pooled: DataFrame, capacity: int, pool_pieces: int) -> DataFrame:
+    """Pack each ``pool`` of whole sequences anew. One that repeated rows overfill is split into lanes."""
+    overfull = pooled.groupBy("pool").agg(F.ceil(F.count("*") / pool_pieces).alias("lanes")).where(F.col("lanes") > 2)
+    placed = (
+        look_up(pooled, stored(overfull, "overfull-pools"), ["pool"], "left")
+        .withColumn("lane", F.pmod(F.xxhash64("sequence_id"), F.coalesce("lanes", F.lit(1))))
+        .groupBy("pool", "lane")
+        .applyInArrow(lambda pool: _place(pool, capacity), _PLACES)
+    )
+    return stored(placed, "places")
+
+
 def _place(pool: pa.Table, capacity: int) -> pa.Table:
-    """Pack a pool's lengths, and give the places of each length to its pieces in the order of their lots."""
+    """Pack a pool's lengths, and give the places of each length to its pieces in the order of their lots.
+
+    The pieces stay where they are unless that saves a sequence.
+    """
     lengths, lots, rows = (pool[name].to_numpy() for name in ("length", "lot", "row"))
-    unfit = lengths == 0
-    bins = pack_lengths(lengths[~unfit].tolist(), capacity)
+    bins = pack_lengths(lengths.tolist(), capacity)
+    if len(bins) >= len(pool["sequence_id"].unique()):
+        return pool.select(["row", "length", "lot", "sequence_id", "offset", "sequence_lot", "filled"])
 
     places = np.fromiter(chain.from_iterable(bins), np.int64)
     holders = np.empty(len(places), np.int64)
-    holders[np.argsort(places, kind="stable")] = np.lexsort((rows, lots, lengths))[unfit.sum() :]
+    holders[np.argsort(places, kind="stable")] = np.lexsort((rows, lots, lengths))
     sizes = np.fromiter(map(len, bins), np.int64)
-    first, before = np.repeat(bounds_of(sizes)[:-1], sizes), bounds_of(places)[:-1]
-
-    sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
-    sequence_ids[holders], offsets[holders] = rows[holders[first]], before - before[first]
-    placed = {"sequence_id": pa.array(sequence_ids, mask=unfit), "offset": pa.array(offsets, mask=unfit)}
-    return pa.table({"piece": pool["piece"], **placed})
+    bounds, before = bounds_of(sizes), bounds_of(places)
+    first, end = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+    return pa.table(
+        {
+            "row": rows[holders],
+            "length": places,
+            "lot": lots[holders],
+            "sequence_id": rows[holders[first]],
+            "offset": before[:-1] - before[first],
+            "sequence_lot": lots[holders[first]],
+            "filled": before[end] - before[first],
+        }
+    )

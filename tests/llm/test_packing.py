@@ -7,6 +7,7 @@ from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,6 +89,14 @@ def test_repeats_of_one_row_are_split_and_unfit_pieces_get_no_place(spark):
     assert count_sound_sequences(packed.dropna(), 100) < 280
 
 
+@pytest.mark.parametrize("capacity", [100, 101])
+def test_the_partly_filled_sequences_of_pools_are_combined(spark, capacity):
+    pieces = spark.range(2000).withColumn("length", F.lit(10))
+    packed = pack_pieces(pieces, capacity, pool_pieces=200)
+    assert_same_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert count_sound_sequences(packed, capacity) == 200
+
+
 def test_company_does_not_depend_on_the_partitioning(spark):
     def company(partitions: int):
         packed = pack_pieces(spark.range(0, 500, 1, partitions).withColumn("length", F.col("id") % 61 + 1), 64, 100)
