@@ -65,13 +65,12 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most 2,048 tokens."""
-    return packing_plan(read_table(spark, sf_dir, "documents"))
+    return pack_pieces(checksummed_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of documents that end in id 0, with a checksum in place of each piece's ids."""
-    pieces = cut_pieces(docs, vocabulary_file(WORD_TOKENIZER), end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of documents that end in id 0, with a checksum beside each piece's ids."""
+    return cut_pieces(docs, vocabulary_file(WORD_TOKENIZER), end_id=0).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences: filter, deduplicate, redact and pack.
+"""From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``. All
 stages but the last return documents, with the columns that they were given.
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from changetide.llm.corpus import read_table
 from changetide.llm.exact_duplicates import drop_exact_duplicates
 from changetide.llm.near_duplicates import drop_near_duplicates
-from changetide.llm.queries import BY_SOURCE, packing_plan, quality_classifier
+from changetide.llm.packing import pack_pieces
+from changetide.llm.queries import BY_SOURCE, checksummed_pieces, quality_classifier
 from changetide.llm.secret_scan import redact_secrets
 from changetide.llm.steps import write_result
 from changetide.session import build_session
@@ -45,8 +46,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 2,048 tokens. A null or empty text is its end id alone."""
-    return packing_plan(docs)
+    """Place every piece of every row in a sequence of 2,048 tokens. A null or empty text is its end id alone.
+
+    Pieces keep their token ``ids``, so ``assemble_sequences`` can read the table.
+    """
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

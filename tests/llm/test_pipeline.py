@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.compare import assert_same_rows
+from changetide.llm.packing import assemble_sequences
+from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import CLASHING, DOCUMENT_SCHEMA, ODD_ROWS, documents, edited, prose, words
+from tests.llm.test_packing import expected_pieces
 
 
 def write_corpus(spark, folder: Path, given_rows, labels: dict) -> str:
@@ -50,6 +53,16 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path, out):
     assert set(packed) == set(distinct[-1]) and packed.count(2**40) > 100
 
 
+def test_the_last_stage_keeps_the_tokens_of_its_sequences(spark, tmp_path):
+    given_rows = [(1, prose(1, 3000)), (2, prose(2, 100)), (3, None)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, given_rows), str(tmp_path))
+    sequences = dict(rows(assemble_sequences(packed).select("sequence_id", "ids")))
+    expected = [(*piece, zlib.crc32(piece[-1])) for piece in expected_pieces(given_rows)]
+    assert_same_rows(packed.drop("sequence_id", "offset"), expected)
+    for sequence_id, offset, ids in rows(packed.select("sequence_id", "offset", "ids")):
+        assert sequences[sequence_id][4 * offset :].startswith(ids)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}))
     assert packed.isEmpty() and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
