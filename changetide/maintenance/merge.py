@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from changetide.functions.columns import wide
 from changetide.operators.ranking import first_per_key
+from changetide.operators.repeats import RepeatedKeys
 from changetide.schema import EVENT_COLUMNS, event_schema
 from changetide.storage.keyed_table import KeyedTable
+from changetide.storage.scratch import tidy_scratch
 from changetide.storage.versions import VersionedFolder
 
 # An event is sent again when it changes. These fields, in this order, say which version is the later.
@@ -31,15 +33,9 @@ class MergedArchive:
         """Upsert stored, decoded events. Merges are numbered upwards; repeating one only completes it."""
         events = events.select(F.col("meta.id").alias("event_id"), *EVENT_COLUMNS)
         has_id = F.col("event_id").isNotNull()
-        winners = first_per_key(events.where(has_id), ["event_id"], [F.desc(field) for field in VERSION_ORDER])
         stored = self._events.read(for_keys_of=events).select("event_id", _version().alias("stored"))
-        action = F.when(F.col("stored").isNull(), "inserted").when(_version() > F.col("stored"), "updated")
-        changes = (
-            winners.join(stored, "event_id", "left")
-            .select(*winners.columns, action.alias("action"), F.lit(number).alias("merge"))
-            .where(F.col("action").isNotNull())
-        )
-        self._events.upsert(changes, number)
+        with tidy_scratch():
+            self._events.upsert(_changes(events.where(has_id), stored).withColumn("merge", F.lit(number)), number)
         if not self.without_id.has(number):
             self._set_aside(events.where(~has_id).drop("event_id"), events, number)
 
@@ -70,5 +66,18 @@ class MergedArchive:
             self.without_id.publish(without_id.withColumn("input", F.lit(checksum)), number, ["input"])
 
 
+def _changes(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events to write, each with its ``action``. Only those whose id has another version are shuffled."""
+    repeated = RepeatedKeys(events.select("event_id").union(stored.select("event_id")), F.xxhash64("event_id"))
+    winners = first_per_key(repeated.contested(events), ["event_id"], [F.desc(field) for field in VERSION_ORDER])
+    action = F.when(F.col("stored").isNull(), "inserted").when(_version() > F.col("stored"), "updated")
+    return (
+        winners.join(repeated.contested(stored), "event_id", "left")
+        .select(*winners.columns, action.alias("action"))
+        .where(F.col("action").isNotNull())
+        .unionByName(repeated.single(events).withColumn("action", F.lit("inserted")))
+    )
+
+
 def _version() -> Column:
     return F.struct(*VERSION_ORDER)

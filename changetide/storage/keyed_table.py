@@ -5,15 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changetide.operators.joins import look_up
 from changetide.operators.ranking import first_per_key
+from changetide.operators.repeats import RepeatedKeys
 from changetide.storage.folders import Folder, OwnFolder
 from changetide.storage.lookups import KEY_HASH, pruned_to, with_key_hash
-from changetide.storage.scratch import cached
+from changetide.storage.scratch import cached, tidy_scratch
 from changetide.storage.versions import no_rows, stage
 
 VERSION, BUCKET = "version", "bucket"
@@ -22,6 +23,9 @@ LAYOUT = "_layout.json"
 # A segment is left alone while it has more than this many times the rows of those after it.
 SEGMENT_RATIO = 4
 
+# From this many rows on, a segment fills files of its own, and folding it needs no shuffle to gather them.
+LARGE_SEGMENT_ROWS = 50_000
+
 # For each bucket its segments, oldest first, as [version, rows that went into it].
 Layout = list[list[list[int]]]
 
@@ -71,20 +75,19 @@ class KeyedTable:
         layout = self._layout()
         in_use = {number for segments in layout for number, _ in segments}
         bucket = F.pmod(KEY_HASH, F.lit(len(layout))).alias(BUCKET)
-        with cached(with_key_hash(changes, self.keys)) as rows:
-            sizes, folded = rows.groupBy(bucket).count().collect(), []
+        with tidy_scratch(), cached(with_key_hash(changes, self.keys)) as rows:
+            sizes, small, large = rows.groupBy(bucket).count().collect(), [], []
             if not sizes:
                 return
             for touched, size in sizes:
                 segments = layout[touched]
                 while segments and segments[-1][1] <= SEGMENT_RATIO * size:
-                    folded.append((segments[-1][0], touched))
-                    size += segments.pop()[1]
+                    number, folded = segments.pop()
+                    (small if folded < LARGE_SEGMENT_ROWS else large).append((number, touched))
+                    size += folded
                 segments.append([version, size])
-            if folded:
-                rows = self._newest(self._segments(folded).unionByName(rows.withColumn(VERSION, F.lit(version))))
-            in_order = rows.select("*", bucket).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, KEY_HASH)
-            staged = stage(in_order, self._root, "parquet", [BUCKET])
+            current = self._fold(rows.withColumn(VERSION, F.lit(version)), small, large, bucket)
+            staged = stage(current.sortWithinPartitions(BUCKET, KEY_HASH), self._root, "parquet", [BUCKET])
         (staged / LAYOUT).write_bytes(json.dumps(layout).encode())
         staged.move_to(self._root / f"{VERSION}={version}")
 
@@ -93,6 +96,27 @@ class KeyedTable:
             self._written_here.pop(unused).delete()
         self._written_here[version] = staged
 
+    def _fold(
+        self, rows: DataFrame, small: Sequence[tuple[int, int]], large: Sequence[tuple[int, int]], bucket: Column
+    ) -> DataFrame:
+        """Each key's newest row among ``rows`` and the segments, with its bucket, in tasks that hold few buckets.
+
+        The rows of large segments are in their buckets already. Only those whose key recurs are shuffled.
+        """
+
+        def gathered(moved: DataFrame) -> DataFrame:
+            return moved.select("*", bucket).drop(VERSION).hint("rebalance", BUCKET)
+
+        if small:
+            rows = self._segments(small).unionByName(rows)
+        if not large:
+            return gathered(self._newest(rows) if small else rows)
+        stored = self._segments(large)
+        every = stored.unionByName(rows)
+        repeated = RepeatedKeys(every, F.col(KEY_HASH))
+        moved = self._newest(repeated.contested(every)).unionByName(repeated.single(rows).drop(VERSION))
+        return gathered(moved).unionByName(repeated.single(stored).select("*", bucket).drop(VERSION))
+
     def _layout(self) -> Layout:
         if (version := self.version()) >= 0:
             return json.loads((self._root / f"{VERSION}={version}" / LAYOUT).read_bytes())

@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changetide.maintenance.merge import MergedArchive
 from changetide.operators import joins, sequences
 from changetide.plans import content, recorded, stages
 from changetide.session import session_settings
 from changetide.sources import tables
 from changetide.storage import lookups
+from changetide.storage.keyed_table import KeyedTable
+from changetide.storage.scratch import materialize
 from changetide.streaming import cleaning, pages
-from tests.builders import event
+from tests.builders import event, events_frame
 from tests.compare import assert_same_rows, rows
 
 SMALL_SKEW = {
@@ -34,6 +37,39 @@ def plan(query) -> str:
     return shown.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark) -> int:
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def noise(seed: str, size: int):
+    """Made-up text of ``size`` bytes that a shuffle cannot compress."""
+    return F.concat(*(F.sha2(F.concat(seed, F.lit(f"-{part}")), 256) for part in range(size // 64)))
+
+
+def test_a_merge_shuffles_new_events_only_once(spark, out):
+    ids = spark.range(4000).select(F.col("id").cast("string").alias("uid"))
+    events = ids.crossJoin(events_frame(spark, [event(uid="")]))
+    events = events.withColumns({"meta": F.col("meta").withField("id", F.col("uid")), "title": noise("uid", 2048)})
+    events, archive = materialize(events, "events"), MergedArchive(spark, out)
+    before = shuffled_bytes(spark)
+    archive.merge(events, 0)
+    assert 0 < shuffled_bytes(spark) - before < 1.5 * 4000 * 2048
+    assert archive.read().count() == 4000
+
+
+def test_folding_a_large_segment_does_not_shuffle_its_unchanged_rows(spark, out):
+    table = KeyedTable(spark, out, "id bigint, value string", ["id"], buckets=1)
+    table.upsert(spark.range(60_000).withColumn("value", noise("id", 256)), 0)
+    before = shuffled_bytes(spark)
+    table.upsert(spark.range(59_000, 80_000).withColumn("value", F.lit("new")), 1)
+    assert 0 < shuffled_bytes(spark) - before < 0.5 * 60_000 * 256
+    assert all("version=1" in path for path in table.read().inputFiles())
+    assert rows(table.read().agg(F.count("*"), F.count_if(F.col("value") == "new"))) == [(80_000, 21_000)]
+
+
 def test_filters_and_nested_fields_reach_the_scan(spark, data_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         minutes, backlog = plan(stages.count_by_window(spark, data_dir)), plan(content.patrol_backlog(spark, data_dir))

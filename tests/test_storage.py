@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changetide.storage import scratch
+from changetide.operators import repeats
+from changetide.storage import keyed_table, scratch
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.versions import SnapshotFolder, VersionedFolder
 from tests.builders import frame
@@ -71,6 +72,20 @@ def test_upserts_leave_one_current_row_per_key(spark, out):
     assert dict(rows(reopened.read(frame(spark, [("b", 0), (None, 0), ("z", 0)], PAIRS)))) == {"b": 5, None: 1}
 
 
+@pytest.mark.parametrize("filter_words", [1, repeats.FILTER_WORDS])
+def test_large_and_small_segments_fold_to_the_newest_rows(spark, out, monkeypatch, filter_words):
+    monkeypatch.setattr(keyed_table, "LARGE_SEGMENT_ROWS", 10)
+    monkeypatch.setattr(repeats, "FILTER_WORDS", filter_words)
+    table, expected = KeyedTable(spark, out, PAIRS, ["key"], buckets=2), {}
+    for version, keys in enumerate([range(400), range(380, 420), range(399, 401), range(415, 600)]):
+        changes = dict.fromkeys([None, *map(str, keys)], version)
+        table.upsert(frame(spark, changes.items(), PAIRS), version)
+        expected |= changes
+    assert all("version=3" in path for path in table.read().inputFiles())
+    assert sorted(rows(table.read()), key=str) == sorted(expected.items(), key=str)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("repeated-keys-*"))
+
+
 def test_many_small_upserts_leave_the_rest_of_the_table_alone(spark, out):
     table = KeyedTable(spark, out, PAIRS, ["key"], buckets=4)
     table.upsert(spark.range(1000).selectExpr("string(id) AS key", "0 AS value"), 0)
