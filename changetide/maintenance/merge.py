@@ -10,7 +10,7 @@ from changetide.operators.ranking import first_per_key
 from changetide.operators.repeats import RepeatedKeys
 from changetide.schema import EVENT_COLUMNS, event_schema
 from changetide.storage.keyed_table import KeyedTable
-from changetide.storage.scratch import tidy_scratch
+from changetide.storage.scratch import cached, tidy_scratch
 from changetide.storage.versions import VersionedFolder
 
 # An event is sent again when it changes. These fields, in this order, say which version is the later.
@@ -33,11 +33,13 @@ class MergedArchive:
         """Upsert stored, decoded events. Merges are numbered upwards; repeating one only completes it."""
         events = events.select(F.col("meta.id").alias("event_id"), *EVENT_COLUMNS)
         has_id = F.col("event_id").isNotNull()
-        stored = self._events.read(for_keys_of=events).select("event_id", _version().alias("stored"))
-        with tidy_scratch():
-            self._events.upsert(_changes(events.where(has_id), stored).withColumn("merge", F.lit(number)), number)
-        if not self.without_id.has(number):
-            self._set_aside(events.where(~has_id).drop("event_id"), events, number)
+        with tidy_scratch(), cached(_inventory(events)) as inventory:
+            stored = self._events.read(for_keys_of=inventory).select("event_id", _version().alias("stored"))
+            changes = _changes(events.where(has_id), inventory.where(has_id).select("event_id"), stored)
+            is_update = F.col("action") == "updated"
+            self._events.upsert(changes.withColumn("merge", F.lit(number)), number, is_update)
+            if not self.without_id.has(number):
+                self._set_aside(inventory, number)
 
     def next_merge(self) -> int:
         """A number that no merge has used yet."""
@@ -56,19 +58,29 @@ class MergedArchive:
         action = F.when(F.col("merge") == merge, F.col("action")).otherwise("kept")
         return self.read().withColumn("action", action).drop("merge")
 
-    def _set_aside(self, without_id: DataFrame, events: DataFrame, number: int) -> None:
+    def _set_aside(self, inventory: DataFrame, number: int) -> None:
         """Events without an id cannot be recognised one by one, so their whole ``input`` is, by a checksum."""
-        if without_id.isEmpty():
-            return
-        identity = F.when(F.col("event_id").isNull(), F.to_json(F.struct("*"))).otherwise(F.col("event_id"))
-        checksum = "{}_{}".format(*events.select(F.count("*"), F.sum(wide(F.xxhash64(identity, _version())))).first())
-        if self.without_id.read().where(F.col("input") == checksum).isEmpty():
+        total, with_id, digest = inventory.select(F.count("*"), F.count("event_id"), F.sum(wide("digest"))).first()
+        checksum = f"{total}_{digest}"
+        if with_id < total and self.without_id.read().where(F.col("input") == checksum).isEmpty():
+            without_id = inventory.where(F.col("event_id").isNull()).select("without_id.*")
             self.without_id.publish(without_id.withColumn("input", F.lit(checksum)), number, ["input"])
 
 
-def _changes(events: DataFrame, stored: DataFrame) -> DataFrame:
+def _inventory(events: DataFrame) -> DataFrame:
+    """What a merge's bookkeeping needs: each event's id and ``digest``, and its fields only if it has no id."""
+    has_no_id = F.col("event_id").isNull()
+    identity = F.when(has_no_id, F.to_json(F.struct("*"))).otherwise(F.col("event_id"))
+    return events.select(
+        "event_id",
+        F.xxhash64(identity, _version()).alias("digest"),
+        F.when(has_no_id, F.struct(*EVENT_COLUMNS)).alias("without_id"),
+    )
+
+
+def _changes(events: DataFrame, ids: DataFrame, stored: DataFrame) -> DataFrame:
     """The events to write, each with its ``action``. Only those whose id has another version are shuffled."""
-    repeated = RepeatedKeys(events.select("event_id").union(stored.select("event_id")), F.xxhash64("event_id"))
+    repeated = RepeatedKeys(ids.union(stored.select("event_id")), F.xxhash64("event_id"))
     winners = first_per_key(repeated.contested(events), ["event_id"], [F.desc(field) for field in VERSION_ORDER])
     action = F.when(F.col("stored").isNull(), "inserted").when(_version() > F.col("stored"), "updated")
     return (

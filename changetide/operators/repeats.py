@@ -15,11 +15,13 @@ class RepeatedKeys:
     """A bit set of the ``key_hash`` values that several rows have. Building it shuffles only the 8-byte hashes.
 
     It never misses a repeated key. A single key may share a bit with one, and is then compared needlessly.
-    Rows are read more than once, so they should be stored or cached.
+    Rows are read more than once, so they should be stored or cached. If the keys of the given rows are
+    ``known`` to recur elsewhere, all are taken without counting.
     """
 
-    def __init__(self, rows: DataFrame, key_hash: Column):
-        repeated = rows.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1)
+    def __init__(self, rows: DataFrame, key_hash: Column, known: bool = False):
+        hashes = rows.select(key_hash.alias("hash"))
+        repeated = hashes if known else hashes.groupBy("hash").count().where(F.col("count") > 1)
         words = repeated.groupBy(_word(F.col("hash")).alias("_word")).agg(F.bit_or(_bit(F.col("hash"))).alias("_bits"))
         self._words = materialize(words, "repeated-keys")
         self._is_set = (_word(key_hash) == F.col("_word")) & (_bit(key_hash).bitwiseAND(F.col("_bits")) != 0)

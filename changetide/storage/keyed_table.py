@@ -26,7 +26,7 @@ SEGMENT_RATIO = 4
 # From this many rows on, a segment fills files of its own, and folding it needs no shuffle to gather them.
 LARGE_SEGMENT_ROWS = 50_000
 
-# For each bucket its segments, oldest first, as [version, rows that went into it].
+# For each bucket its segments, oldest first, as [version, about how many rows went into it].
 Layout = list[list[list[int]]]
 
 
@@ -68,17 +68,53 @@ class KeyedTable:
             rows = pruned_to(rows, for_keys_of, self.keys)
         return rows.drop(KEY_HASH)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or replace rows, given one per key. They are computed once. Repeating a version changes nothing."""
+    def upsert(self, changes: DataFrame, version: int, is_update: Column | None = None) -> None:
+        """Insert or replace rows, given one per key. They are computed once. Repeating a version changes nothing.
+
+        A caller that has looked the keys up can spare a second search with ``is_update``, which must hold
+        for every row whose key the table has.
+        """
         if self.has(version):
             return
         layout = self._layout()
         in_use = {number for segments in layout for number, _ in segments}
         bucket = F.pmod(KEY_HASH, F.lit(len(layout))).alias(BUCKET)
-        with tidy_scratch(), cached(with_key_hash(changes, self.keys)) as rows:
+        rows = with_key_hash(changes, self.keys)
+        if in_use:
+            staged = self._stage_changes(rows, version, layout, bucket, is_update)
+        else:
+            staged = self._stage_first(rows, version, layout, bucket)
+        if staged is None:
+            return
+        (staged / LAYOUT).write_bytes(json.dumps(layout).encode())
+        staged.move_to(self._root / f"{VERSION}={version}")
+
+        # What the version before needed stays for readers that are still on it.
+        for unused in self._written_here.keys() - in_use:
+            self._written_here.pop(unused).delete()
+        self._written_here[version] = staged
+
+    def _stage_first(self, rows: DataFrame, version: int, layout: Layout, bucket: Column) -> OwnFolder | None:
+        """Write a new table's rows, if any, and enter them in ``layout``. With nothing to fold, one pass does."""
+        staged = self._stage(_gathered(rows, bucket))
+        filled = staged.numbered(BUCKET)
+        if not filled:
+            staged.delete()
+            return None
+        # Sizes only decide when to fold, and distinct keys hash evenly, so one bucket's stands for all.
+        size = rows.sparkSession.read.schema(rows.schema).parquet((staged / f"{BUCKET}={filled[0]}").path).count()
+        for touched in filled:
+            layout[touched].append([version, size])
+        return staged
+
+    def _stage_changes(
+        self, rows: DataFrame, version: int, layout: Layout, bucket: Column, is_update: Column | None
+    ) -> OwnFolder | None:
+        """Write rows, if any, with the segments that their number says to fold, and enter them in ``layout``."""
+        with tidy_scratch(), cached(rows):
             sizes, small, large = rows.groupBy(bucket).count().collect(), [], []
             if not sizes:
-                return
+                return None
             for touched, size in sizes:
                 segments = layout[touched]
                 while segments and segments[-1][1] <= SEGMENT_RATIO * size:
@@ -86,36 +122,37 @@ class KeyedTable:
                     (small if folded < LARGE_SEGMENT_ROWS else large).append((number, touched))
                     size += folded
                 segments.append([version, size])
-            current = self._fold(rows.withColumn(VERSION, F.lit(version)), small, large, bucket)
-            staged = stage(current.sortWithinPartitions(BUCKET, KEY_HASH), self._root, "parquet", [BUCKET])
-        (staged / LAYOUT).write_bytes(json.dumps(layout).encode())
-        staged.move_to(self._root / f"{VERSION}={version}")
+            return self._stage(self._fold(rows.withColumn(VERSION, F.lit(version)), small, large, bucket, is_update))
 
-        # What the version before needed stays for readers that are still on it.
-        for unused in self._written_here.keys() - in_use:
-            self._written_here.pop(unused).delete()
-        self._written_here[version] = staged
+    def _stage(self, rows: DataFrame) -> OwnFolder:
+        return stage(rows.sortWithinPartitions(BUCKET, KEY_HASH), self._root, "parquet", [BUCKET])
 
     def _fold(
-        self, rows: DataFrame, small: Sequence[tuple[int, int]], large: Sequence[tuple[int, int]], bucket: Column
+        self,
+        rows: DataFrame,
+        small: Sequence[tuple[int, int]],
+        large: Sequence[tuple[int, int]],
+        bucket: Column,
+        is_update: Column | None,
     ) -> DataFrame:
         """Each key's newest row among ``rows`` and the segments, with its bucket, in tasks that hold few buckets.
 
         The rows of large segments are in their buckets already. Only those whose key recurs are shuffled.
         """
-
-        def gathered(moved: DataFrame) -> DataFrame:
-            return moved.select("*", bucket).drop(VERSION).hint("rebalance", BUCKET)
-
         if small:
             rows = self._segments(small).unionByName(rows)
         if not large:
-            return gathered(self._newest(rows) if small else rows)
+            return _gathered(self._newest(rows) if small else rows, bucket)
         stored = self._segments(large)
         every = stored.unionByName(rows)
-        repeated = RepeatedKeys(every, F.col(KEY_HASH))
+        folded = [touched for _, touched in (*small, *large)]
+        if is_update is not None and len(set(folded)) == len(folded):
+            # No bucket folds two segments, so only the keys of updates recur.
+            repeated = RepeatedKeys(rows.where(is_update), F.col(KEY_HASH), known=True)
+        else:
+            repeated = RepeatedKeys(every, F.col(KEY_HASH))
         moved = self._newest(repeated.contested(every)).unionByName(repeated.single(rows).drop(VERSION))
-        return gathered(moved).unionByName(repeated.single(stored).select("*", bucket).drop(VERSION))
+        return _gathered(moved, bucket).unionByName(repeated.single(stored).select("*", bucket).drop(VERSION))
 
     def _layout(self) -> Layout:
         if (version := self.version()) >= 0:
@@ -132,3 +169,7 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, [KEY_HASH, *self.keys], [F.desc(VERSION)]).drop(VERSION)
+
+
+def _gathered(rows: DataFrame, bucket: Column) -> DataFrame:
+    return rows.select("*", bucket).drop(VERSION).hint("rebalance", BUCKET)

@@ -64,6 +64,19 @@ def test_merging_the_same_events_again_changes_none(spark, out):
     assert_same_rows(archive.read(), before)
 
 
+def test_events_without_an_id_are_set_aside_whole_and_once_for_each_input(spark, out):
+    without_id = [{}, {}, {"meta": {}, "length": {}}, event(comment="", user=None)]
+    with_id = [event(uid=""), event(None, uid="a", server_name=None)]
+    archive = MergedArchive(spark, out)
+    for events in ([], with_id * 2):
+        archive.merge(events_frame(spark, events), archive.next_merge())
+    assert archive.without_id.versions() == []
+
+    for events in (without_id + with_id, with_id + without_id, without_id):
+        archive.merge(events_frame(spark, events), archive.next_merge())
+    assert_same_rows(archive.all_events(), events_frame(spark, with_id + without_id * 2))
+
+
 def test_a_refresh_writes_only_the_hours_it_changes(spark, out):
     totals = HourlyTotals(spark, out)
     totals.refresh(events_frame(spark, [event(0, uid="a", server_name=None), event(3600, uid="b", server_name=None)]))

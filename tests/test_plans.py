@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 from contextlib import redirect_stdout
 
 import pytest
@@ -15,7 +16,7 @@ from changetide.operators import joins, sequences
 from changetide.plans import content, recorded, stages
 from changetide.session import session_settings
 from changetide.sources import tables
-from changetide.storage import lookups
+from changetide.storage import keyed_table, lookups
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.scratch import materialize
 from changetide.streaming import cleaning, pages
@@ -44,6 +45,29 @@ def shuffled_bytes(spark) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def rows_read(spark, action) -> int:
+    """The rows that scans deliver while ``action`` runs. A cached batch counts as one."""
+    context = spark.sparkContext._jsc.sc()
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    retained = filter(tracker.getStageInfo, stage_ids)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in retained)
+
+
+def numbered_events(spark, start: int, end: int, dt: str):
+    """Stored events with the given range of ids, of which every hundredth has none."""
+    ids = spark.range(start, end).selectExpr("if(id % 100 = 0, null, string(id)) AS uid")
+    events = ids.crossJoin(events_frame(spark, [event(meta={"dt": dt})]))
+    return materialize(events.withColumn("meta", F.col("meta").withField("id", F.col("uid"))), "events")
+
+
 def noise(seed: str, size: int):
     """Made-up text of ``size`` bytes that a shuffle cannot compress."""
     return F.concat(*(F.sha2(F.concat(seed, F.lit(f"-{part}")), 256) for part in range(size // 64)))
@@ -60,6 +84,25 @@ def test_a_merge_shuffles_new_events_only_once(spark, out):
     assert archive.read().count() == 4000
 
 
+def test_a_merge_scans_its_events_three_times_and_the_table_four_times(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "LARGE_SEGMENT_ROWS", 1)
+    size, archive = 20_000, MergedArchive(spark, out)
+    first, second = numbered_events(spark, 0, size, "1"), numbered_events(spark, size - 100, 2 * size - 100, "2")
+    assert size <= rows_read(spark, lambda: archive.merge(first, 0)) < 3.1 * size
+    assert size <= rows_read(spark, lambda: archive.merge(second, 1)) < 7.1 * size
+    actions = dict(rows(archive.outcome(1).groupBy("action").count()))
+    assert actions == {"kept": 19_701, "updated": 99, "inserted": 19_701}
+    assert archive.without_id.read().count() == 400
+
+
+def test_a_new_table_is_written_without_caching_its_rows(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "cached", lambda rows: pytest.fail("the rows were cached"))
+    table, numbers = KeyedTable(spark, out, "id bigint", ["id"], buckets=4), materialize(spark.range(1000), "numbers")
+    read = rows_read(spark, lambda: table.upsert(numbers, 0))
+    assert read == 1000 + spark.read.parquet(f"{out}/version=0/bucket=0").count()
+    assert_same_rows(table.read(), numbers)
+
+
 def test_folding_a_large_segment_does_not_shuffle_its_unchanged_rows(spark, out):
     table = KeyedTable(spark, out, "id bigint, value string", ["id"], buckets=1)
     table.upsert(spark.range(60_000).withColumn("value", noise("id", 256)), 0)

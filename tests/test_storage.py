@@ -12,7 +12,7 @@ from changetide.storage import keyed_table, scratch
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.versions import SnapshotFolder, VersionedFolder
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 
 PAIRS = "key string, value int"
 
@@ -86,6 +86,27 @@ def test_large_and_small_segments_fold_to_the_newest_rows(spark, out, monkeypatc
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("repeated-keys-*"))
 
 
+@pytest.mark.parametrize("filter_words", [1, repeats.FILTER_WORDS])
+def test_marked_updates_replace_their_rows_however_many_segments_fold(spark, out, monkeypatch, filter_words):
+    monkeypatch.setattr(keyed_table, "LARGE_SEGMENT_ROWS", 10)
+    monkeypatch.setattr(repeats, "FILTER_WORDS", filter_words)
+    table, expected = KeyedTable(spark, out, PAIRS, ["key"], buckets=2), {}
+    for version, keys in enumerate([range(400), range(300, 500), range(480, 520), range(510, 800)], 1):
+        changes = {key: -version if key in expected else version for key in [None, *map(str, keys)]}
+        table.upsert(frame(spark, changes.items(), PAIRS), version, is_update=F.col("value") == -version)
+        expected |= changes
+        assert_same_rows(table.read(), list(expected.items()))
+    assert all("version=4" in path for path in table.read().inputFiles())
+
+
+def test_no_rows_leave_a_new_table_without_a_version(spark, out):
+    table = KeyedTable(spark, out, PAIRS, ["key"])
+    table.upsert(frame(spark, [], PAIRS), 0)
+    assert table.version() == -1 and not list(Path(out).glob("_staging/*"))
+    table.upsert(frame(spark, [(None, None)], PAIRS), 0)
+    assert rows(table.read()) == [(None, None)]
+
+
 def test_many_small_upserts_leave_the_rest_of_the_table_alone(spark, out):
     table = KeyedTable(spark, out, PAIRS, ["key"], buckets=4)
     table.upsert(spark.range(1000).selectExpr("string(id) AS key", "0 AS value"), 0)
