new_page_followups_stream: read and write far less join state

Symptom: The job spent about three quarters of its CPU in the state store. Each creation was stored 20 times, and on a large cluster in proportion to its cores.
Evidence: On 0.045 GB the join took in 467,448 rows, 281,560 of them copies of creations, and used 19 of 34 JVM CPU seconds; parsing used 6. Its stores also reserved over 0.3 GB of disk on the smallest input, so the figures before were taken with that reservation off.
Fix: Shorter periods spread a busy page, so lanes need only grow with the square root of the cores: 8 copies of a creation here. RocksDB no longer reserves disk or looks up each key just to count it, so this job's progress has no total of state rows. Saved progress keeps its lanes and periods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 847 s, shuffle 0.85 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2899 -> 1910 s, shuffle 4.63 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1066 -> 796 s, shuffle 0.85 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,6 +26,14 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For large state in many stores, to which nearly every event adds a key. Counting the keys for the progress report
+# costs a look-up before each write, and by default every store reserves megabytes of disk however empty it is.
+WRITE_HEAVY_STATE = {
+    **LARGE_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 # For state that does not grow with the traffic. Decoding and partial aggregation still use the whole cluster, and
 # only their totals reach these partitions, each of which costs files in every batch however empty it is.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}

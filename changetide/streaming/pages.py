@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from changetide.operators.events import having, humans, of_type, saves, timed
 from changetide.schema import PAGE
 from changetide.storage.folders import Folder
 from changetide.streaming.backlog import with_lateness_limit
-from changetide.streaming.jobs import LARGE_STATE, ONLY_ON_INPUT, StreamJob
+from changetide.streaming.jobs import LARGE_STATE, ONLY_ON_INPUT, WRITE_HEAVY_STATE, StreamJob
 from changetide.streaming.shuffles import decoded_once, distinct_events
 from changetide.streaming.sinks import archive_sink, upsert_sink
 
-# The periods of the follow-up join, in multiples of its time limit. In one lane of this many, a creation spans two.
-PERIOD_IN_SPANS = 4
-MIN_LANES = 16
+# The periods of the follow-up join, in multiples of its time limit; and those of saved progress that names none.
+PERIOD_IN_SPANS = 1
+LEGACY_PERIOD_IN_SPANS = 4
+MIN_LANES = 4
 
 
 def page_state_job(records: DataFrame, path: str) -> StreamJob:
@@ -90,25 +92,33 @@ def followups_job(
 
     Either may arrive first; the join keeps both until the watermark rules out a partner. Its key
     includes a period of time and one of ``spread`` lanes, so that a page in a rush is shared
-    among tasks: an edit goes to one of these, the far rarer creation to all it could match. By
-    default a page can use a third of the cluster's cores. Saved progress holds these keys, so
-    ``within`` is fixed for an output folder, and the lanes of the first start are saved with it.
+    among tasks: an edit goes to one of these, the far rarer creation to all it could match. Every
+    lane thus stores every creation, so by default lanes grow only with the square root of the
+    cluster's cores. Saved progress holds these keys, so ``within`` is fixed for an output folder,
+    and the lanes and periods of the first start are saved with it.
     """
     events = decode_records(records, [*PAGE, "type", "user", "timestamp"])
     events = decoded_once(timed(having(saves(events), *PAGE, "user")))
-    saved = Folder(records.sparkSession, path) / "_lanes"
-    if not saved.numbered("count"):
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        (saved / f"count={spread or max(MIN_LANES, cores // 3)}").create()
-    matches = partial(_followups, events, within, *saved.numbered("count"))
+    matches = partial(_followups, events, within, *_join_layout(Folder(records.sparkSession, path), spread))
     job = with_lateness_limit(matches, lateness, path, partial(archive_sink, file_format="parquet"))
-    return job.with_settings({**LARGE_STATE, **ONLY_ON_INPUT})
+    return job.with_settings({**WRITE_HEAVY_STATE, **ONLY_ON_INPUT})
+
+
+def _join_layout(job_folder: Folder, spread: int | None) -> tuple[int, int]:
+    """The number of lanes and the spans in a period, as chosen at the job's first start."""
+    saved = job_folder / "_lanes"
+    if not saved.numbered("count"):
+        cores = job_folder.spark.sparkContext.defaultParallelism
+        (saved / f"spans={PERIOD_IN_SPANS}").create()
+        (saved / f"count={spread or max(MIN_LANES, isqrt(cores))}").create()
+    (lanes,) = saved.numbered("count")
+    return lanes, max(saved.numbered("spans"), default=LEGACY_PERIOD_IN_SPANS)
 
 
-def _followups(events: DataFrame, within: int, spread: int, lateness: int) -> DataFrame:
+def _followups(events: DataFrame, within: int, spread: int, spans: int, lateness: int) -> DataFrame:
     def period(seconds_later: int = 0) -> Column:
         """Each lane's periods start at another time, so that the state does not swell whenever one ends."""
-        length = within * PERIOD_IN_SPANS
+        length = within * spans
         return quotient(F.col("timestamp") + seconds_later + quotient(F.col("lane") * length, spread), length)
 
     creations = (

@@ -6,6 +6,7 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 
 from changetide.streaming import cleaning, editors, pages, servers, undeclared
 from changetide.streaming.jobs import BACKLOG
@@ -130,13 +131,38 @@ def test_a_follow_up_is_matched_at_any_time_of_day(step):
 
 
 def test_events_that_can_match_no_more_are_forgotten(inbox, out):
-    held = []
+    held, counting = [], {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     for at in (0, 10_000, 20_000, 30_000):
         inbox.send(event(at, type="new"), event(at + 1, user="bob"))
-        query = pages.followups_job(inbox.stream(), out).start()
+        query = pages.followups_job(inbox.stream(), out).with_settings(counting).start()
         query.awaitTermination()
         held.append(sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators))
-    assert held[1] == held[2] == held[3]
+    assert 0 < held[1] == held[2] == held[3]
+
+
+@pytest.mark.parametrize(("cores", "copies"), [(8, 8), (900, 60)])
+def test_a_creation_is_stored_only_a_few_times_even_on_a_large_cluster(spark, inbox, out, monkeypatch, cores, copies):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    inbox.send(event(type="new"))
+    pages.followups_job(inbox.stream(), out).catch_up()
+    assert spark.read.format("statestore").option("joinSide", "left").load(f"{out}/_checkpoint").count() == copies
+
+
+def test_saved_progress_that_names_no_period_keeps_its_long_ones(step, out, monkeypatch):
+    Path(out, "_lanes", "count=16").mkdir(parents=True)
+    with monkeypatch.context() as first_start:
+        first_start.setattr(pages, "_join_layout", lambda *_: (16, 4))
+        first_start.setattr(pages, "WRITE_HEAVY_STATE", pages.LARGE_STATE)
+        assert step(pages.followups_job, event(0, type="new")) == []
+    assert step(pages.followups_job, event(60, user="bob"), columns="editor edited_at") == [("bob", 60)]
+
+
+def test_copies_and_incomplete_events_add_no_follow_up(step):
+    pair = [event(0, type="new", title="", user=""), event(0, title="")]
+    incomplete = [save | {field: None} for save in pair for field in ("server_name", "title", "user", "timestamp")]
+    # The stray bytes are made up, and stand for a record damaged in transit.
+    found = step(pages.followups_job, *pair * 3, *incomplete, {}, None, b"\x80junk")
+    assert found == [("en.wikipedia.org", "", "", 0, "ann", 0)]
 
 
 def test_an_open_session_survives_a_stop(step):
