@@ -80,7 +80,9 @@ class VersionedFolder:
         """Judged from the files, since asking the DataFrame would compute it a second time."""
         if self.file_format == "json":
             return staged.size() == 0
-        return self._reader().load(staged.path).isEmpty()
+        # Only the first task writes a file even without rows. Any other file, or a partition's folder, has some.
+        may_be_empty = all(name.startswith(("_", ".", "part-00000-")) for name in staged.names())
+        return may_be_empty and self._reader().load(staged.path).isEmpty()
 
 
 class SnapshotFolder(VersionedFolder):

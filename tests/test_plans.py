@@ -19,6 +19,7 @@ from changetide.sources import tables
 from changetide.storage import keyed_table, lookups
 from changetide.storage.keyed_table import KeyedTable
 from changetide.storage.scratch import materialize
+from changetide.storage.versions import VersionedFolder
 from changetide.streaming import cleaning, pages
 from tests.builders import event, events_frame
 from tests.compare import assert_same_rows, rows
@@ -103,6 +104,14 @@ def test_a_new_table_is_written_without_caching_its_rows(spark, out, monkeypatch
     assert_same_rows(table.read(), numbers)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_version_is_published_without_reading_it_back(spark, out, partition_by):
+    numbers = materialize(spark.range(1000, numPartitions=4).withColumn("day", F.lit(1)), "numbers")
+    folder = VersionedFolder(spark, out, numbers.schema)
+    assert rows_read(spark, lambda: folder.publish(numbers.repartition(4), 0, partition_by)) == 1000
+    assert_same_rows(folder.read_latest(), numbers)
+
+
 def test_folding_a_large_segment_does_not_shuffle_its_unchanged_rows(spark, out):
     table = KeyedTable(spark, out, "id bigint, value string", ["id"], buckets=1)
     table.upsert(spark.range(60_000).withColumn("value", noise("id", 256)), 0)

@@ -26,6 +26,16 @@ def test_no_rows_publish_no_version(spark, out, file_format):
     assert rows(folder.read()) == [(None, None, 1)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_a_row_of_nulls_in_any_one_task_makes_a_version(spark, out, partition_by):
+    folder = VersionedFolder(spark, out, PAIRS)
+    for task in range(4):
+        kept = spark.range(3, numPartitions=3).where(F.col("id") == task)
+        folder.publish(kept.selectExpr("string(null) AS key", "int(null) AS value"), task, partition_by)
+    assert folder.versions() == [0, 1, 2]
+    assert rows(folder.read().select("key", "value")) == [(None, None)] * 3
+
+
 def test_a_failed_write_leaves_nothing_for_readers(spark, out):
     folder = VersionedFolder(spark, out, "id long")
     folder.publish(spark.range(3), 0)
